@@ -29,6 +29,11 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def log_size(value: ColumnOrName) -> Column:
+    """``ln(1 + value)``, with null and negative values read as 0."""
+    return F.log1p(F.greatest(as_column(value).cast("double"), F.lit(0.0)))
+
+
 def total(value: ColumnOrName) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return or_zero(F.sum(value))

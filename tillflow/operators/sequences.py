@@ -43,6 +43,14 @@ class Sequences:
         """Add the greatest of each value over all earlier rows."""
         return self._scan(rows, values, F.asc, fold=F.max, of_slice=F.max, combine=F.greatest)
 
+    def with_running_sum(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add the sum of each value over all earlier rows."""
+
+        def add(one: Column, other: Column) -> Column:
+            return F.coalesce(one + other, one, other)
+
+        return self._scan(rows, values, F.asc, fold=F.sum, of_slice=F.sum, combine=add)
+
     def _nearest(
         self,
         rows: DataFrame,

@@ -18,8 +18,13 @@ def replace_snapshot(rows: DataFrame, path: str, *partition_by: str) -> DataFram
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The rows that were last stored at ``path``."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(snapshot_path(spark, path))
+
+
+def snapshot_path(spark: SparkSession, path: str) -> str:
+    """The folder that holds what was last stored at ``path``."""
     revision = Revisions(Location(spark, path)).current()
     if revision is None:
         raise FileNotFoundError(f"nothing has been stored at {path}")
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{revision.path}/{BASE_BATCH}")
+    return f"{revision.path}/{BASE_BATCH}"
