@@ -9,7 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    IntegralType,
+    MapType,
+    StructField,
+    StructType,
+)
 
 from tillflow.functions.columns import ColumnOrName, as_column, named, with_computed_once
 from tillflow.functions.numbers import parse_integer
@@ -54,12 +62,11 @@ def typed_fields(record: ColumnOrName, schema: StructType) -> list[Column]:
 
 def json_object(text: ColumnOrName, shape: StructType | MapType = IMAGE) -> Column:
     """The object in ``text`` as ``as_text(shape)``; null unless it is exactly one JSON object."""
+    text = _quote_fractions(as_column(text)) if _may_hold_amounts(shape) else as_column(text)
     # Spark's parsers stop after the first value and ignore what follows. Inside a frame, trailing
     # text is a syntax error or shows as a second value.
     frame = struct(values=ArrayType(as_text(shape)), closed=FLAG, rejected=TEXT)
-    framed = F.concat(
-        F.lit('{"values":['), _quote_fractions(as_column(text)), F.lit('],"closed":true}')
-    )
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     # The second parser only sees documents in which the first met a value of the wrong shape. It
     # is slower, but loses just that value where the first would lose the array around it.
     return F.coalesce(
@@ -68,12 +75,16 @@ def json_object(text: ColumnOrName, shape: StructType | MapType = IMAGE) -> Colu
     )
 
 
-def json_fields(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+def json_fields(rows: DataFrame, text: str, schema: StructType, trusted: bool = False) -> DataFrame:
     """Replace the JSON column ``text`` by the typed columns of ``schema``.
 
-    Rows whose text is not a JSON object are left out.
+    Rows whose text is not a JSON object are left out. ``trusted`` text was written by ``json_rows``
+    from these types, so it is decoded directly and a fault in it is an error.
     """
     others = [name for name in rows.columns if name != text]
+    if trusted:
+        decoded = F.from_json(text, schema, {"mode": "FAILFAST"})
+        return with_computed_once(rows, text, decoded).select(f"{text}.*", *others)
     parsed = with_computed_once(rows, text, json_object(text, schema))
     return parsed.where(F.col(text).isNotNull()).select(*typed_fields(text, schema), *others)
 
@@ -89,6 +100,14 @@ def describe_fields(image: ColumnOrName) -> Column:
     return F.array_join(F.transform(entries, lambda e: F.concat_ws("=", e.key, e.value)), "|")
 
 
+def _may_hold_amounts(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return any(_may_hold_amounts(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _may_hold_amounts(kind.elementType)
+    return isinstance(kind, DecimalType | MapType)
+
+
 def _quote_fractions(text: Column) -> Column:
     """Quote field values such as ``12.50``, which a parser would pass through a double."""
     quoted = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')

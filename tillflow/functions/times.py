@@ -16,6 +16,7 @@ SHOP_UTC_OFFSET = timedelta(hours=8)
 SHOP_ZONE = timezone(SHOP_UTC_OFFSET)
 DAY = timedelta(days=1)
 
+_OFFSET_S = int(SHOP_UTC_OFFSET.total_seconds())
 _DATE_LAYOUT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_LAYOUT = _DATE_LAYOUT + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
@@ -36,8 +37,8 @@ def interval(span: timedelta) -> Column:
 def parse_time(text: ColumnOrName) -> Column:
     """The instant that ``yyyy-MM-dd HH:mm:ss`` shop time names; null for any other text."""
     text = as_column(text)
-    zoned = F.concat(text, F.lit(f" {SHOP_ZONE}"))
-    return F.when(text.rlike(rf"\A{_TIME_LAYOUT}\z"), zoned.try_cast("timestamp"))
+    as_if_utc = F.unix_seconds(F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A{_TIME_LAYOUT}\z"), F.timestamp_seconds(as_if_utc - _OFFSET_S))
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -69,7 +70,7 @@ def format_time(instant: ColumnOrName) -> Column:
 
 def shop_date(instant: ColumnOrName) -> Column:
     """The shop's calendar day at an instant."""
-    shop_seconds = F.unix_seconds(instant) + int(SHOP_UTC_OFFSET.total_seconds())
+    shop_seconds = F.unix_seconds(instant) + _OFFSET_S
     return F.date_from_unix_date(F.floor(shop_seconds / DAY.total_seconds()).cast("int"))
 
 

@@ -28,7 +28,7 @@ def change_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "db_changes")
     topic = replay.json_topic("raw_changes")
     jobs.capture_changes(spark, replay.source("db_changes"), topic, replay.run()).awaitTermination()
-    return read_topic(spark, topic, schemas.CHANGE_ENVELOPE).select(
+    return read_topic(spark, topic, schemas.CHANGE_ENVELOPE, trusted=True).select(
         "seq",
         F.col("database").alias("database_name"),
         F.col("tableName").alias("table_name"),
@@ -49,7 +49,7 @@ def snapshot_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     image = F.when(F.col("type") == "delete", F.col("before")).otherwise(F.col("data"))
-    return read_topic(spark, topic, schemas.CHANGE_ENVELOPE).select(
+    return read_topic(spark, topic, schemas.CHANGE_ENVELOPE, trusted=True).select(
         "seq",
         F.when(F.col("snapshot"), "snapshot").otherwise("change").alias("phase"),
         F.col("type").alias("change_type"),
@@ -115,7 +115,7 @@ def sku_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a copy of the SKU dimension; returns it with each SKU's change count."""
     tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "sku-dimension")
     skus = _stored_copy(tables, "dim_sku_info", f"{folder}/skus")
-    changes = table_changes(tables.read("db_changes"), "sku_info", UPSERTS)
+    changes = table_changes(tables.read_to_parse("db_changes"), "sku_info", UPSERTS)
     backfills.merge_changes(changes, skus, f"{folder}/rejected")
     counts = keyed_changes(changes).groupBy("id").agg(F.count("*").alias("change_ct"))
     return skus.read().join(counts, "id", "left").fillna({"change_ct": 0})
@@ -136,7 +136,7 @@ def dimension_table_definitions(spark: SparkSession, data_dir: str) -> DataFrame
 def routing_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the stored feed again by today's rules; returns what became of every change."""
     tables = ShopTables(spark, data_dir)
-    feed, rules = tables.read("db_changes"), tables.read("route_rules")
+    feed, rules = tables.read_to_parse("db_changes"), tables.read("route_rules")
     return backfills.replay_routing(feed, rules, scratch_folder(spark, "routed"))
 
 
@@ -177,7 +177,7 @@ def order_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopTables(spark, data_dir).read("db_changes")
+    return ShopTables(spark, data_dir).read_to_parse("db_changes")
 
 
 def _stored_copy(tables: ShopTables, name: str, path: str) -> KeyedTable:

@@ -90,13 +90,13 @@ def log_topic_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log lines as a stored, flat table of launches and page views."""
     folder = scratch_folder(spark, "typed-log")
-    lines = ShopTables(spark, data_dir).read("log_lines")
+    lines = ShopTables(spark, data_dir).read_to_parse("log_lines")
     return backfills.store_typed_log(lines, f"{folder}/records", f"{folder}/quarantine")
 
 
 def log_dirty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined log lines, each with the reason why it cannot be used."""
-    lines = ShopTables(spark, data_dir).read("log_lines")
+    lines = ShopTables(spark, data_dir).read_to_parse("log_lines")
     return backfills.quarantine_lines(lines, scratch_folder(spark, "quarantine")).drop("received_at")
 
 
@@ -109,7 +109,7 @@ def impression_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_flag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new-visitor flag of every clean line, as claimed and as repaired in both ways."""
-    lines = ShopTables(spark, data_dir).read("log_lines")
+    lines = ShopTables(spark, data_dir).read_to_parse("log_lines")
     records = logs.clean_records(logs.classify_lines(lines, logs.CLAIM_FIELDS))
     parsed_once = materialize(records.select("seq", "mid", "common", "start"), "claims")
     return logs.compare_flag_repairs(parsed_once)

@@ -16,6 +16,8 @@ from tillflow.sources.shop_tables import ShopTables
 from tillflow.sources.topics import JSON, write_topic
 from tillflow.streaming.runtime import Mode, Run
 
+_JSON_TABLES = {"log_lines", "db_changes"}
+
 # Every state partition costs files and a task per batch, so small inputs get fewer of them.
 _INPUT_BYTES_PER_CORE = 2**19
 _INPUT_BYTES_PER_PARTITION = 2**24
@@ -34,6 +36,7 @@ class Replay:
         self._data_dir = data_dir
         self._folder = scratch_folder(spark, "replay")
         self._input_bytes = sum(map(self.tables.size, streamed))
+        self._parsers = self.tables.parsers(*_JSON_TABLES.intersection(streamed))
 
     def source(self, table: str) -> str:
         """The address at which a stored table is read as a topic."""
@@ -55,6 +58,7 @@ class Replay:
             self.path(f"checkpoints/{name}"),
             Mode.FINAL,
             keep_late=True,
+            parsers=self._parsers,
             state_partitions=self._state_partitions(),
             state_on_disk=self._input_bytes > _HEAP_STATE_INPUT_BYTES,
         )

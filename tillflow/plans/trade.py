@@ -31,7 +31,7 @@ def order_wide_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     """Join orders to their lines and enrich them; returns the order-wide topic."""
     replay = Replay(spark, data_dir, "order_info", "order_detail")
     topic = _widen_orders(replay, _bulk_orders(replay), as_of=as_of)
-    return read_topic(spark, topic, schemas.ORDER_WIDE)
+    return read_topic(spark, topic, schemas.ORDER_WIDE, trusted=True)
 
 
 def payment_wide_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -39,7 +39,7 @@ def payment_wide_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     replay = Replay(spark, data_dir, "order_info", "order_detail", "payment_info")
     spread = _bulk_orders(replay)
     topic = _widen_payments(replay, spread, _widen_orders(replay, spread, as_of=as_of))
-    return read_topic(spark, topic, schemas.PAYMENT_WIDE)
+    return read_topic(spark, topic, schemas.PAYMENT_WIDE, trusted=True)
 
 
 def province_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +120,9 @@ def payment_topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_topic(replay.tables.read("payment_info"), topic)
 
     fields = schemas.omit(schemas.PAYMENT, "received_at")
-    messages = read_messages(spark, topic, streaming=True)
+    messages = read_messages(spark, topic, replay.run().intake)
     counted = messages.withColumn("field_ct", F.array_size(F.json_object_keys("value")))
-    typed = json_fields(counted, "value", fields).select(
+    typed = json_fields(counted, "value", fields, trusted=True).select(
         *fields.names,
         "field_ct",
         F.unix_millis(event_time("create_time", "received_at")).alias("event_ms"),

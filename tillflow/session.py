@@ -15,12 +15,19 @@ _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _MOST_CONCURRENT_WRITES = 8
 
+_DEFAULTS = {
+    # Jobs build expressions for every micro-batch; recording each call site triples that cost.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A dozen jobs in one session would otherwise keep evicting each other's generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     name: str = "tillflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the warehouse. Cluster size and memory are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     split_skewed_joins(spark)
     return spark

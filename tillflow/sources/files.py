@@ -7,6 +7,7 @@ this needs a file system with atomic renames. Published data is never deleted or
 
 from __future__ import annotations
 
+import copy
 import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,17 +22,17 @@ class Location:
     """A file or folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._hadoop_path(self.path)
         self._fs = self._hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return self._on_same_file_system(f"{self.path}/{name}")
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, posixpath.dirname(self.path))
+        return self._on_same_file_system(posixpath.dirname(self.path))
 
     def is_mounted(self) -> bool:
         """Whether this lies on a local or network disk rather than a distributed store."""
@@ -92,6 +93,11 @@ class Location:
                 stream.close()
             draft.move_to(self)
 
+    def _on_same_file_system(self, path: str) -> Location:
+        other = copy.copy(self)
+        other.path, other._hadoop = path, self._hadoop_path(path)
+        return other
+
 
 class Revisions:
     """A folder whose content can be added to or replaced while others read it.

@@ -9,6 +9,7 @@ from tillflow import schemas
 from tillflow.operators.lookups import Dimensions
 from tillflow.session import split_skewed_joins
 from tillflow.sources.files import Location
+from tillflow.sources.topics import Intake
 
 TABLE_SCHEMAS = {
     "log_lines": schemas.LOG_LINE,
@@ -27,6 +28,10 @@ TABLE_SCHEMAS = {
 
 PRODUCT_DIMENSIONS = ("skus", "spus", "trademarks", "categories")
 
+# Compressed JSON is slow to parse for its size, and a scan has at most one task per row group.
+_BYTES_WORTH_A_PARSER = 2**18
+_BYTES_PER_ROW_GROUP = 2**23
+
 
 class ShopTables:
     """The tables ``NAME.parquet`` in a folder, read with their declared schemas."""
@@ -46,6 +51,16 @@ class ShopTables:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
+    def parsers(self, *tables: str) -> int | None:
+        """How many tasks should parse the tables' text, if their scans would leave cores idle."""
+        size, cores = sum(map(self.size, tables)), self.spark.sparkContext.defaultParallelism
+        worthwhile = min(cores, size // _BYTES_WORTH_A_PARSER)
+        return worthwhile if worthwhile > 1 and size < cores * _BYTES_PER_ROW_GROUP else None
+
+    def read_to_parse(self, table: str) -> DataFrame:
+        """A table of JSON text, in enough partitions to parse it on all cores."""
+        return Intake(parsers=self.parsers(table)).dealt_out(self.read(table))
+
     def dimensions(self, *kinds: str) -> Dimensions:
         """The named dimensions, by default all six, as their files are now."""
         readers = {

@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,43 +33,65 @@ MESSAGE = struct(seq=LONG, value=TEXT, received_at=INSTANT)
 _PARTITION_BITS = 16
 
 
+@dataclass(frozen=True)
+class Intake:
+    """How a topic is taken in.
+
+    Attributes:
+        streaming: Read it as a stream instead of as the batch of what it holds now.
+        batch_limit: The most files, or Kafka messages, per micro-batch.
+        parsers: Deal text out to this many tasks before it is parsed. That costs a shuffle, and
+            pays if the topic has too few files or partitions to keep the cores busy.
+    """
+
+    streaming: bool = False
+    batch_limit: int | None = None
+    parsers: int | None = None
+
+    def dealt_out(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.parsers) if self.parsers else rows
+
+
+AS_BATCH = Intake()
+AS_STREAM = Intake(streaming=True)
+
+
 def read_topic(
     spark: SparkSession,
     address: str,
     schema: StructType,
-    streaming: bool = False,
-    batch_limit: int | None = None,
+    intake: Intake = AS_BATCH,
+    trusted: bool = False,
 ) -> DataFrame:
     """The rows of a topic, typed by ``schema``. Messages that are no JSON object are skipped.
 
-    ``batch_limit`` is the most files, or Kafka messages, that a stream takes per micro-batch.
+    A ``trusted`` topic holds only what ``write_topic`` made of such rows, and is decoded faster.
     """
     if not _holds_messages(address):
-        return _read_files(spark, address, schema, streaming, batch_limit)
-    messages = read_messages(spark, address, streaming, batch_limit).drop("seq")
-    return json_fields(messages, "value", omit(schema, "received_at")).select(*schema.names)
+        return _read_files(spark, address, schema, intake)
+    messages = read_messages(spark, address, intake).drop("seq")
+    rows = json_fields(messages, "value", omit(schema, "received_at"), trusted)
+    return rows.select(*schema.names)
 
 
-def read_lines(
-    spark: SparkSession, address: str, streaming: bool = False, batch_limit: int | None = None
-) -> DataFrame:
+def read_lines(spark: SparkSession, address: str, intake: Intake = AS_BATCH) -> DataFrame:
     """A topic of raw text as ``seq``, ``line`` and ``received_at``."""
     if not _holds_messages(address):
-        return _read_files(spark, address, LOG_LINE, streaming, batch_limit)
-    return read_messages(spark, address, streaming, batch_limit).withColumnRenamed("value", "line")
+        return intake.dealt_out(_read_files(spark, address, LOG_LINE, intake))
+    return read_messages(spark, address, intake).withColumnRenamed("value", "line")
 
 
-def read_messages(
-    spark: SparkSession, address: str, streaming: bool = False, batch_limit: int | None = None
-) -> DataFrame:
+def read_messages(spark: SparkSession, address: str, intake: Intake = AS_BATCH) -> DataFrame:
     """The undecoded messages of a Kafka or JSON topic."""
     if not address.startswith(KAFKA):
-        return _read_files(spark, address.removeprefix(JSON), MESSAGE, streaming, batch_limit)
+        return intake.dealt_out(_read_files(spark, address.removeprefix(JSON), MESSAGE, intake))
     servers, name = _kafka_parts(address)
-    reader = (spark.readStream if streaming else spark.read).format("kafka")
+    reader = (spark.readStream if intake.streaming else spark.read).format("kafka")
     reader.options(**{"kafka.bootstrap.servers": servers}, subscribe=name)
-    if batch_limit:
-        reader.option("maxOffsetsPerTrigger", batch_limit)
+    if intake.batch_limit:
+        reader.option("maxOffsetsPerTrigger", intake.batch_limit)
+    if intake.parsers:
+        reader.option("minPartitions", intake.parsers)
     return from_kafka_records(reader.option("startingOffsets", "earliest").load())
 
 
@@ -138,12 +162,10 @@ def _kafka_parts(address: str) -> tuple[str, str]:
     return servers, name
 
 
-def _read_files(
-    spark: SparkSession, path: str, schema: StructType, streaming: bool, batch_limit: int | None
-) -> DataFrame:
-    reader = (spark.readStream if streaming else spark.read).schema(schema)
-    if batch_limit:
-        reader.option("maxFilesPerTrigger", batch_limit)
+def _read_files(spark: SparkSession, path: str, schema: StructType, intake: Intake) -> DataFrame:
+    reader = (spark.readStream if intake.streaming else spark.read).schema(schema)
+    if intake.batch_limit:
+        reader.option("maxFilesPerTrigger", intake.batch_limit)
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 

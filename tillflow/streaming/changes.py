@@ -61,7 +61,7 @@ def capture_changes(
 ) -> StreamingQuery:
     """Turn captured row changes of the listed databases and tables into uniform envelopes."""
     create_topics(spark, envelopes)
-    captured = run.read(spark, feed, schemas.CAPTURED_CHANGE)
+    captured = _read_feed(spark, feed, run)
     changes = normalize_changes(read_changes(captured, databases, tables, startup))
     return run.start(changes, lambda rows, batch: write_topic(rows, envelopes, batch.name))
 
@@ -87,9 +87,9 @@ def route_change_stream(
     """
     create_topics(spark, unrouted, rejected, *([journal] if journal else []))
     if uncaptured:
-        envelopes = normalize_changes(read_changes(run.read(spark, changes, schemas.CAPTURED_CHANGE)))
+        envelopes = normalize_changes(read_changes(_read_feed(spark, changes, run)))
     else:
-        envelopes = run.read(spark, changes, schemas.CHANGE_ENVELOPE)
+        envelopes = run.read(spark, changes, schemas.CHANGE_ENVELOPE, trusted=True)
     dimensions = DimensionStore(spark, store)
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -140,7 +140,7 @@ def mirror_table(
         refresh_view()
 
     refresh_view()
-    captured = run.read(spark, feed, schemas.CAPTURED_CHANGE)
+    captured = _read_feed(spark, feed, run)
     return run.start(table_changes(captured, source_table), write)
 
 
@@ -155,7 +155,7 @@ def sync_dimension(
     """Upsert one source table's inserts and updates into an existing typed dimension table."""
     create_topics(spark, rejected)
     dimension = KeyedTable(spark, table)
-    changes = table_changes(run.read(spark, feed, schemas.CAPTURED_CHANGE), source_table, UPSERTS)
+    changes = table_changes(_read_feed(spark, feed, run), source_table, UPSERTS)
     return run.start(changes, lambda rows, batch: merge_changes(rows, dimension, rejected, batch.name))
 
 
@@ -167,7 +167,7 @@ def price_order_lines(
     The job keeps the keyed table ``skus`` current from the same feed.
     """
     create_topics(spark, priced_lines)
-    captured = run.read(spark, feed, schemas.CAPTURED_CHANGE)
+    captured = _read_feed(spark, feed, run)
     is_line = F.col("tableName") == "order_detail"
     wanted = read_changes(captured, tables=["order_detail", "sku_info"]).where(
         (F.col("type") == "insert") | (~is_line & (F.col("type") == "update"))
@@ -188,3 +188,7 @@ def price_order_lines(
             dimension.upsert_images(edits, batch.name)
 
     return run.start(images, write)
+
+
+def _read_feed(spark: SparkSession, feed: str, run: Run) -> DataFrame:
+    return run.intake.dealt_out(run.read(spark, feed, schemas.CAPTURED_CHANGE))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -17,7 +18,7 @@ from tillflow.operators.visits import BOUNCE_TIMEOUT
 from tillflow.session import cached, concurrently
 from tillflow.sources.day_table import DayTable
 from tillflow.sources.keyed_table import KeyedTable
-from tillflow.sources.topics import create_topics, write_lines, write_topic
+from tillflow.sources.topics import create_topics, read_lines, write_lines, write_topic
 from tillflow.streaming.runtime import Batch, Run
 from tillflow.streaming.state import decide_bounces, first_arrivals, hold_until_decided
 
@@ -38,7 +39,8 @@ def archive_logs(
             partial(write_lines, lines, raw_log, batch.name),
         )
 
-    return run.start(run.read_lines(spark, collected).where(F.col("line").isNotNull()), write)
+    lines = read_lines(spark, collected, replace(run.intake, parsers=None))
+    return run.start(lines.where(F.col("line").isNotNull()), write)
 
 
 def split_logs(
@@ -49,7 +51,7 @@ def split_logs(
     The state is one number for each device that has ever claimed to be new.
     """
     create_topics(spark, starts, pages, displays, dirty)
-    lines = run.read_lines(spark, raw_log)
+    lines = read_lines(spark, raw_log, run.intake)
     claims = logs.clean_records(logs.classify_lines(lines, logs.CLAIM_FIELDS)).where(logs.claims_new())
     honoured = first_arrivals(claims, ["mid"], ["seq"]).withColumn("honoured", F.lit(True))
 

@@ -96,7 +96,7 @@ def widen_payments(
 ) -> StreamingQuery:
     """Join each payment to the wide lines of its order."""
     create_topics(spark, wide_payments)
-    lines = parse_orders(run.read(spark, wide_orders, schemas.ORDER_WIDE))
+    lines = parse_orders(run.read(spark, wide_orders, schemas.ORDER_WIDE, trusted=True))
     paid = parse_payments(run.read(spark, payments, schemas.PAYMENT))
     joined = payment_wide(
         run.expiring(lines, "order_time", lateness + LINE_BOUNDS.upper),

@@ -19,7 +19,7 @@ from tillflow.functions.columns import named
 from tillflow.functions.times import duration
 from tillflow.session import overridden
 from tillflow.sources.files import Location
-from tillflow.sources.topics import read_lines, read_topic
+from tillflow.sources.topics import Intake, read_topic
 
 # Longer than the calendar, so that no row is ever late, and an instant further off than that.
 _UNLIMITED = timedelta(days=4_000_000)
@@ -76,6 +76,7 @@ class Run:
         keep_late: Ignore the job's lateness limit, as a replay of stored input needs. Windows then
             stay open until a ``FINAL`` run.
         batch_limit: The most files or messages per input and micro-batch, except when finishing.
+        parsers: Tasks that JSON text is dealt out to, for inputs with few files or partitions.
         state_partitions: Fixed at the first start; by default the session's shuffle partitions.
         state_on_disk: Keep state in RocksDB, so that it may outgrow the executors' heap.
     """
@@ -85,6 +86,7 @@ class Run:
     trigger: timedelta = timedelta(seconds=5)
     keep_late: bool = False
     batch_limit: int | None = None
+    parsers: int | None = None
     state_partitions: int | None = None
     state_on_disk: bool = True
 
@@ -92,13 +94,17 @@ class Run:
         """The same settings with a restart location of its own, for one job of a chain."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def read(self, spark: SparkSession, address: str, schema: StructType) -> DataFrame:
-        """A topic as a typed stream."""
-        return read_topic(spark, address, schema, streaming=True, batch_limit=self._batch_limit())
+    @property
+    def intake(self) -> Intake:
+        # The end of the input must not come before the last row, so a final run takes all at once.
+        limit = None if self.mode is Mode.FINAL else self.batch_limit
+        return Intake(streaming=True, batch_limit=limit, parsers=self.parsers)
 
-    def read_lines(self, spark: SparkSession, address: str) -> DataFrame:
-        """A topic of raw text as a stream."""
-        return read_lines(spark, address, streaming=True, batch_limit=self._batch_limit())
+    def read(
+        self, spark: SparkSession, address: str, schema: StructType, trusted: bool = False
+    ) -> DataFrame:
+        """A topic as a typed stream."""
+        return read_topic(spark, address, schema, self.intake, trusted)
 
     def expiring(self, rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
         """``watermarked``, for jobs that only need a watermark to let go of old state."""
@@ -158,10 +164,6 @@ class Run:
         with _starting, overridden(spark, self._settings(checkpoint)):
             return stream.option("checkpointLocation", self.checkpoint).start()
 
-    def _batch_limit(self) -> int | None:
-        # The end of the input must not be seen before the last row, so a final run takes all at once.
-        return None if self.mode is Mode.FINAL else self.batch_limit
-
     def _settings(self, checkpoint: Location) -> dict[str, str]:
         settings = dict(_ON_DISK_STATE) if self.state_on_disk else {}
         if checkpoint.is_mounted():

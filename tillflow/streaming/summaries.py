@@ -198,7 +198,7 @@ def _read_actions(spark: SparkSession, actions: str | Mapping[str, str], run: Ru
 
 def _read_wide_orders(spark: SparkSession, topic: str, run: Run, *columns: str) -> DataFrame:
     needed = _with_arrival(schemas.ORDER_WIDE, "order_id", "create_time", *columns)
-    return run.read(spark, topic, needed).withColumn("order_time", parse_time("create_time"))
+    return run.read(spark, topic, needed, trusted=True).withColumn("order_time", parse_time("create_time"))
 
 
 def _read_wide_payments(spark: SparkSession, topic: str, run: Run, *columns: str) -> DataFrame:
@@ -207,7 +207,7 @@ def _read_wide_payments(spark: SparkSession, topic: str, run: Run, *columns: str
         "order_time": parse_time("order_create_time"),
         "payment_time": epoch_time("payment_ts"),
     }
-    return run.read(spark, topic, needed).withColumns(times)
+    return run.read(spark, topic, needed, trusted=True).withColumns(times)
 
 
 def _with_arrival(schema: StructType, *names: str) -> StructType:
