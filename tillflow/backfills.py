@@ -1,56 +1,57 @@
-"""Batch jobs that build or repair stored layers from stored input. All can safely be run again."""
+"""Batch jobs that build or repair stored layers from the shop's stored tables.
+
+Each replaces its output, or the days of it that the input covers, so all can safely be run again.
+"""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-from functools import partial
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.times import interval, shop_date
-from tillflow.operators import lateness, logs, routing, sketches, summaries
-from tillflow.operators.changes import keyed_changes
+from tillflow.operators import lateness, logs, orders, routing, sketches, summaries
 from tillflow.operators.history import inserted_orders
-from tillflow.operators.lookups import Dimensions, with_province
-from tillflow.operators.orders import LINE_BOUNDS, Bounds, order_lines, parse_details, parse_orders
-from tillflow.session import cached, concurrently
+from tillflow.operators.lookups import with_province
+from tillflow.operators.orders import LINE_BOUNDS, Bounds
+from tillflow.operators.products import LINE_SHARE
+from tillflow.session import cached
 from tillflow.sources.day_table import DayTable, replace_stats
 from tillflow.sources.dimension_store import DimensionStore
 from tillflow.sources.keyed_table import KeyedTable
+from tillflow.sources.shop_tables import PRODUCT_DIMENSIONS, TABLE_SCHEMAS, ShopTables
 from tillflow.sources.snapshots import replace_snapshot
-from tillflow.sources.topics import write_topic
 
 
-def quarantine_lines(lines: DataFrame, quarantine: str) -> DataFrame:
+def quarantine_lines(tables: ShopTables, quarantine: str) -> DataFrame:
     """Store the unusable log lines with their reasons, and return them."""
-    return replace_snapshot(logs.dirty_lines(logs.classify_lines(lines, logs.CLAIM_FIELDS)), quarantine)
+    classified = logs.classify_lines(tables.read_to_parse("log_lines"), logs.CLAIM_FIELDS)
+    return replace_snapshot(logs.dirty_lines(classified), quarantine)
 
 
-def store_typed_log(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
+def store_typed_log(tables: ShopTables, table: str, quarantine: str) -> DataFrame:
     """Store clean log lines as a flat typed table, which is returned, and the rest aside."""
-    with cached(logs.classify_lines(lines)) as classified:
+    with cached(logs.classify_lines(tables.read_to_parse("log_lines"))) as classified:
         replace_snapshot(logs.dirty_lines(classified), quarantine)
         return replace_snapshot(logs.flatten_records(logs.clean_records(classified)), table)
 
 
-def store_typed_orders(captured: DataFrame, table: str, quarantine: str) -> DataFrame:
+def store_typed_orders(tables: ShopTables, table: str, quarantine: str) -> DataFrame:
     """Store the feed's new orders as a typed table, which is returned, and unusable ones aside."""
     fields = schemas.omit(schemas.ORDER, "received_at").names
-    with cached(inserted_orders(captured)) as orders:
-        unusable = orders.where(~F.col("usable")).select(*schemas.CAPTURED_CHANGE.names)
+    derived = ["create_date", "create_hour", "create_ts"]
+    with cached(inserted_orders(tables.read_to_parse("db_changes"))) as inserted:
+        unusable = inserted.where(~F.col("usable")).select(*schemas.CAPTURED_CHANGE.names)
         replace_snapshot(unusable, quarantine)
-        typed = orders.where("usable").select("seq", *fields, "create_date", "create_hour", "create_ts")
-        return replace_snapshot(typed, table)
+        return replace_snapshot(inserted.where("usable").select("seq", *fields, *derived), table)
 
 
-def store_order_lines(
-    orders: DataFrame, details: DataFrame, table: str, bounds: Bounds = LINE_BOUNDS
-) -> DayTable:
-    """Store orders joined to their lines, in place of the order days that they cover."""
+def store_order_lines(tables: ShopTables, table: str, bounds: Bounds = LINE_BOUNDS) -> DayTable:
+    """Store orders joined to their lines, by order day."""
     lag = F.unix_seconds("detail_time") - F.unix_seconds("order_time")
-    pairs = order_lines(orders, details, bounds).select(
+    pairs = tables.order_lines(bounds).select(
         "detail_id",
         "order_id",
         "sku_id",
@@ -61,115 +62,127 @@ def store_order_lines(
         "total_amount",
         "create_time",
         lag.cast("int").alias("lag_s"),
-        shop_date("order_time").alias("dt"),
     )
-    days = DayTable(orders.sparkSession, table)
-    days.replace_days(pairs)
-    return days
+    return replace_stats(pairs, table, time="create_time")
+
+
+def store_wide_orders(tables: ShopTables, table: str, as_of: date | None = None) -> DayTable:
+    """Store enriched order lines, by order day."""
+    wide = orders.order_wide(tables.order_lines(), tables.dimensions(), as_of)
+    return replace_stats(wide, table, time="create_time")
 
 
-def store_visitor_stats(pages: DataFrame, table: str) -> DayTable:
-    """Rebuild the visitor summary for the days of ``pages``."""
-    return replace_stats(summaries.visitor_stats(summaries.all_visitor_measures(pages)), table)
+def store_wide_payments(tables: ShopTables, table: str, as_of: date | None = None) -> DayTable:
+    """Store payments joined to their enriched order lines, by order day."""
+    wide = orders.order_wide(tables.order_lines(), tables.dimensions(), as_of)
+    payments = orders.parse_payments(tables.read("payment_info"))
+    paid = orders.payment_wide(orders.with_order_time(wide), payments)
+    return replace_stats(paid.select(*schemas.PAYMENT_WIDE.names), table, time="order_create_time")
 
 
-def store_keyword_stats(pages: DataFrame, dictionary: DataFrame, table: str) -> DayTable:
-    """Rebuild the keyword summary for the days of ``pages``."""
-    return replace_stats(summaries.keyword_stats(summaries.searched_words(pages, dictionary)), table)
+def store_visitor_stats(tables: ShopTables, table: str) -> DayTable:
+    """Rebuild the visitor summary."""
+    measures = summaries.all_visitor_measures(tables.read("page_log"))
+    return replace_stats(summaries.visitor_stats(measures), table)
 
 
-def store_product_stats(events: DataFrame, dimensions: Dimensions, table: str) -> DayTable:
-    """Rebuild the product summary for the days of ``events``."""
-    stats = summaries.enrich_product_stats(summaries.product_stats(events), dimensions)
-    return replace_stats(stats, table)
+def store_keyword_stats(tables: ShopTables, table: str) -> DayTable:
+    """Rebuild the keyword summary."""
+    words = summaries.searched_words(tables.read("page_log"), tables.read("search_words"))
+    return replace_stats(summaries.keyword_stats(words), table)
+
+
+def store_product_stats(tables: ShopTables, table: str, amount: str = LINE_SHARE) -> DayTable:
+    """Rebuild the product summary."""
+    stats = summaries.product_stats(tables.product_events(amount))
+    dimensions = tables.dimensions(*PRODUCT_DIMENSIONS)
+    return replace_stats(summaries.enrich_product_stats(stats, dimensions), table)
 
 
 def store_province_stats(
-    orders: DataFrame, details: DataFrame, provinces: DataFrame | None, table: str
+    tables: ShopTables, table: str, amount: str = LINE_SHARE, until: datetime | None = None
 ) -> DayTable:
-    """Rebuild the province summary for the days of ``orders``."""
-    return replace_stats(_province_stats(orders, details, provinces), table)
+    """Rebuild the province summary, from the rows that had arrived before ``until`` if given."""
+    arrived = F.col("received_at") < until if until else F.lit(True)
+    placed, listed = (tables.read(name).where(arrived) for name in ("order_info", "order_detail"))
+    return replace_stats(_province_stats(tables, placed, listed, amount), table)
 
 
 def repair_province_stats(
-    orders: DataFrame,
-    details: DataFrame,
-    new_orders: DataFrame,
-    new_details: DataFrame,
-    provinces: DataFrame | None,
-    table: str,
+    tables: ShopTables, table: str, since: datetime, amount: str = LINE_SHARE
 ) -> list[date]:
-    """Recompute only those days of the province summary that newly arrived rows can touch.
+    """Recompute just the days of the province summary that rows arrived ``since`` can touch.
 
-    ``orders`` and ``details`` are all rows, the new ones included, so a pair with one old and one
-    new side is found. Returns the replaced days.
+    Those days are computed from all rows, so a pair with one old and one new side is found. Returns
+    the days.
     """
-    # A line just before or after midnight can belong to an order of the neighbouring day.
-    ends = [F.col("detail_time") - interval(end) for end in (LINE_BOUNDS.lower, LINE_BOUNDS.upper)]
-    times = parse_orders(new_orders).select("order_time")
-    times = times.union(parse_details(new_details).select(F.explode(F.array(*ends))))
-    days = sorted(row[0] for row in times.select(shop_date("order_time")).distinct().collect())
+    placed, listed = tables.read("order_info"), tables.read("order_detail")
+    is_new = F.col("received_at") >= since
+    days = _order_days(placed.where(is_new), listed.where(is_new))
     if days:
-        # Valid times sort as text, so these tests reach the scans and skip the other days' files.
-        first, last = str(days[0] - timedelta(days=1)), str(days[-1] + timedelta(days=2))
-        near = F.col("create_time").between(first, last)
+        # Valid times sort as text, so this range reaches the scans and skips other days' files.
+        first, last = days[0] - timedelta(days=1), days[-1] + timedelta(days=2)
+        near = F.col("create_time").between(str(first), str(last))
         on_days = F.substring("create_time", 1, 10).isin([str(day) for day in days])
-        stats = _province_stats(orders.where(near & on_days), details.where(near), provinces)
+        stats = _province_stats(tables, placed.where(near & on_days), listed.where(near), amount)
         replace_stats(stats, table, days)
     return days
 
 
-def store_device_sketches(pages: DataFrame, table: str) -> DayTable:
-    """Store one device sketch per day and channel, in place of the days of ``pages``."""
-    days = DayTable(pages.sparkSession, table)
-    days.replace_days(sketches.daily_device_sketches(pages))
+def store_device_sketches(tables: ShopTables, table: str) -> DayTable:
+    """Store one sketch of the active devices for each day and channel."""
+    days = DayTable(tables.spark, table)
+    days.replace_days(sketches.daily_device_sketches(tables.read("page_log")))
     return days
 
 
 def replay_page_windows(
-    pages: DataFrame, late_rows: str, allowed: timedelta = timedelta(seconds=10)
+    tables: ShopTables, late_rows: str, allowed: timedelta = timedelta(seconds=10)
 ) -> DataFrame:
     """Page windows as a live job counts them. The rows that it would drop are stored aside."""
+    pages = tables.read("page_log")
     late = replace_snapshot(lateness.late_pages(pages, allowed), late_rows)
     return lateness.on_time_page_stats(pages, late, allowed)
 
 
-def replay_routing(captured: DataFrame, rule_changes: DataFrame, outputs: str) -> DataFrame:
+def replay_routing(tables: ShopTables, outputs: str) -> DataFrame:
     """Route the whole stored feed by today's rules, and return the account of what went where.
 
     ``outputs`` gets a folder for each outcome, and within it one for each sink table.
     """
-    replayed = routing.replay_routes(captured, routing.current_rules(rule_changes))
+    rules = routing.current_rules(tables.read("route_rules"))
+    replayed = routing.replay_routes(tables.read_to_parse("db_changes"), rules)
     by_sink = replayed.withColumn("sink", F.col("sink_table"))
     return routing.account_for_changes(replace_snapshot(by_sink, outputs, "outcome", "sink"))
 
 
-def ensure_dim_tables(
-    store: DimensionStore, rule_changes: DataFrame, follow_edits: bool = False
-) -> None:
-    """Create the dimension tables that inserted rules call for and the store lacks.
+def create_dimension_tables(tables: ShopTables, store: DimensionStore) -> DataFrame:
+    """Create the missing tables that inserted rules call for, and list the store's columns."""
+    store.ensure_tables(tables.read("route_rules"))
+    return store.columns()
 
-    With ``follow_edits``, tables also gain the columns that any later rule names.
-    """
-    layouts = routing.dimension_layouts(rule_changes, follow_edits).collect()
-    for layout in sorted(layouts, key=lambda layout: layout["rank"]):
-        if follow_edits or not store.table(layout.sink_table).exists():
-            store.ensure(layout.sink_table, layout.fields, layout.sink_pk)
-
-
-def merge_changes(
-    changes: DataFrame, table: KeyedTable, rejected: str, batch: str | None = None
-) -> None:
-    """Upsert one source table's captured changes. Those without a usable key go to ``rejected``."""
-    key = table.definition().key
-    with cached(keyed_changes(changes, key)) as keyed:
-        keyless = keyed.where(F.col(key).isNull()).select(*schemas.CAPTURED_CHANGE.names)
-        concurrently(
-            changes.sparkSession,
-            partial(table.upsert_images, keyed.where(F.col(key).isNotNull()), batch),
-            partial(write_topic, keyless, rejected, batch),
-        )
-
-
-def _province_stats(orders: DataFrame, details: DataFrame, provinces: DataFrame | None) -> DataFrame:
-    return summaries.province_stats(with_province(order_lines(orders, details), provinces))
+
+def seed_dimension_store(tables: ShopTables, store: DimensionStore) -> None:
+    """Give the dimension store its initial content, which the routing job then keeps current."""
+    store.load_dimensions(tables.dimensions())
+
+
+def seed_dimension(tables: ShopTables, name: str, table: str) -> KeyedTable:
+    """Copy one stored dimension into a typed keyed table, for a job to keep current."""
+    return KeyedTable(tables.spark, table).ensure(TABLE_SCHEMAS[name], "id").load(tables.read(name))
+
+
+def _order_days(placed: DataFrame, listed: DataFrame) -> list[date]:
+    """The days of these orders, and of any order that one of these lines could belong to."""
+    ends = [F.col("detail_time") - interval(end) for end in (LINE_BOUNDS.lower, LINE_BOUNDS.upper)]
+    of_lines = orders.parse_details(listed).select(F.explode(F.array(*ends)))
+    times = orders.parse_orders(placed).select("order_time").union(of_lines)
+    return sorted(day for (day,) in times.select(shop_date("order_time")).distinct().collect())
+
+
+def _province_stats(
+    tables: ShopTables, placed: DataFrame, listed: DataFrame, amount: str
+) -> DataFrame:
+    provinces = tables.dimensions("provinces").provinces
+    lines = with_province(orders.order_lines(placed, listed), provinces)
+    return summaries.province_stats(lines, amount=amount)

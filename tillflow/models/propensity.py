@@ -22,7 +22,7 @@ from tillflow.functions.times import epoch_time, format_time
 from tillflow.models.store import load_model, save_model
 from tillflow.operators.orders import PAYMENT_BOUNDS, parse_orders, parse_payments
 from tillflow.operators.sales import order_day
-from tillflow.operators.visits import bounce_reasons
+from tillflow.operators.visits import bounce_reasons, narrowed
 from tillflow.session import materialize
 from tillflow.sources.snapshots import replace_snapshot
 
@@ -40,14 +40,14 @@ _SCORE_BINS = 10_000
 
 def bounce_examples(pages: DataFrame) -> DataFrame:
     """One example per entry page, by ``seq``, with only what is known when the page opens."""
-    return bounce_reasons(pages).select(
+    known = [f"common.{name}" for name in ("ch", "vc", "os", "ba", "is_new")]
+    known += ["page.page_id", "page.item_type"]
+    return bounce_reasons(narrowed(pages, *known, "common.uid")).select(
         "seq",
         page_day().alias("dt"),
         F.col("reason").isNotNull().alias("outcome"),
-        *(f"common.{name}" for name in ("ch", "vc", "os", "ba", "is_new")),
+        *known,
         F.col("common.uid").isNull().alias("is_guest"),
-        "page.page_id",
-        "page.item_type",
         F.substring(format_time(epoch_time("ts")), 12, 2).alias("hour"),
     )
 

@@ -13,11 +13,13 @@ from tillflow.operators.keywords import search_terms, split_keywords
 from tillflow.operators.products import LINE_SHARE, shown_skus
 from tillflow.operators.sequences import Sequences
 from tillflow.operators.skew import join_back
-from tillflow.operators.visits import PAGE_ORDER, with_next_page
+from tillflow.operators.visits import PAGE_ORDER, narrowed, with_next_page
 from tillflow.session import materialize
 
 PAY_STATE = "page:pay"
 
+_PAGE_CONTENT = ("page.page_id", "page.item", "page.item_type")
+
 # Iterations between two cuts of the lineage, which keeps plans small over any number of moves.
 _MOVES_PER_PLAN = 10
 
@@ -61,7 +63,7 @@ def impression_click_through(pages: DataFrame) -> DataFrame:
     """How often a shown SKU is the very next page of the visit, by page, placement and position."""
     opened = F.when(is_product_click() & ~is_entry(), F.col("page.item")).alias("opened")
     counts = (
-        shown_skus(with_next_page(pages, opened))
+        shown_skus(with_next_page(narrowed(pages, *_PAGE_CONTENT, "displays"), opened))
         .groupBy("page.page_id", "shown.display_type", "shown.display_order")
         .agg(
             F.count("*").alias("display_ct"),
@@ -75,7 +77,7 @@ def search_word_outcomes(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each word, its searches and how many were followed by a product or by another search."""
     clicked = (~is_entry() & is_product_click()).alias("clicked")
     retried = (~is_entry() & (is_search() | (F.col("page.page_id") == "search"))).alias("retried")
-    searches = search_terms(with_next_page(pages, clicked, retried))
+    searches = search_terms(with_next_page(narrowed(pages, *_PAGE_CONTENT), clicked, retried))
     words = split_keywords(searches, "phrase", dictionary).select("seq", "mid", "word", "next.*")
     return (
         words.distinct()
@@ -99,7 +101,8 @@ def purchase_chance(pages: DataFrame, moves: int = 10) -> DataFrame:
     state = F.when(is_product_click() & item.isNotNull(), F.concat(F.lit("sku:"), item)).otherwise(
         F.concat_ws("", F.lit("page:"), "page.page_id")
     )
-    followed = with_next_page(pages, F.when(~is_entry(), state).alias("target"))
+    target = F.when(~is_entry(), state).alias("target")
+    followed = with_next_page(narrowed(pages, *_PAGE_CONTENT), target)
     counts = materialize(followed.groupBy(state.alias("state"), "next.target").count(), "moves")
     states = counts.groupBy("state").agg(F.sum("count").alias("page_ct"))
 

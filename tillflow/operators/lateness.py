@@ -17,6 +17,7 @@ from tillflow.functions.pages import has_time, is_entry, page_day
 from tillflow.functions.times import format_time
 from tillflow.operators.sequences import Sequences
 from tillflow.operators.summaries import WINDOW_SIZE
+from tillflow.session import materialize
 
 _MS = timedelta(milliseconds=1)
 
@@ -43,7 +44,8 @@ def late_page_audit(
 def late_pages(pages: DataFrame, lateness: timedelta, size: timedelta = WINDOW_SIZE) -> DataFrame:
     """The whole page views that came too late for their window."""
     late = arrival_clock(pages).where(_has_closed(F.col("clock") - lateness // _MS, size))
-    return pages.join(late.select("seq"), "seq", "left_semi")
+    # Stored, the list has a known size, and a short one spares the whole rows a shuffle.
+    return pages.join(materialize(late.select("seq"), "late"), "seq", "left_semi")
 
 
 def on_time_page_stats(

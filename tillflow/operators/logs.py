@@ -74,6 +74,13 @@ def claims_new() -> Column:
     return F.col("common.is_new") == "1"
 
 
+def claiming_records(lines: DataFrame) -> DataFrame:
+    """The clean records that claim to be new. Lines whose text rules that out are not parsed."""
+    line = F.col("line")
+    possible = lines.where(line.contains(r"\u00") | line.rlike(r'"is_new"\s*:\s*"?1'))
+    return clean_records(classify_lines(possible, CLAIM_FIELDS)).where(claims_new())
+
+
 def first_claims(records: DataFrame) -> DataFrame:
     """The ``seq`` of each device's first claim to be new."""
     return records.where(claims_new()).groupBy("mid").agg(F.min("seq").alias("seq")).select("seq")

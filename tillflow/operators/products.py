@@ -18,7 +18,7 @@ from tillflow.functions.columns import ColumnOrName, as_column
 from tillflow.functions.numbers import parse_digits
 from tillflow.functions.pages import is_product_click
 from tillflow.functions.times import epoch_time, parse_time
-from tillflow.operators.orders import order_lines, parse_payments, payment_wide
+from tillflow.operators.orders import parse_payments, payment_wide
 from tillflow.schemas import LONG, MONEY, TEXT, struct
 
 # Sales are the lines' shares. ``"total_amount"`` instead counts a whole order on each of its lines.
@@ -85,16 +85,19 @@ def union_measures(*measures: DataFrame) -> DataFrame:
 
 
 def product_events(
-    pages: DataFrame, orders: DataFrame, details: DataFrame, payments: DataFrame, actions: DataFrame
+    pages: DataFrame,
+    actions: DataFrame,
+    lines: DataFrame,
+    payments: DataFrame,
+    amount: str = LINE_SHARE,
 ) -> DataFrame:
-    """All eight kinds of event, from the stored tables."""
-    lines = order_lines(orders, details)
+    """All eight kinds of event, from page views, actions, joined order lines and payments."""
     return union_measures(
         product_displays(pages),
         product_clicks(pages),
         product_actions(actions),
-        product_orders(lines),
-        product_payments(payment_wide(lines, parse_payments(payments))),
+        product_orders(lines, amount=amount),
+        product_payments(payment_wide(lines, parse_payments(payments)), amount=amount),
     )
 
 

@@ -33,6 +33,7 @@ from tillflow.operators.visits import (
     VISITOR_KEYS,
     VISITOR_MEASURES,
     bounces,
+    narrowed,
     unique_visits,
     visitor_measures,
 )
@@ -88,7 +89,8 @@ def with_window_bounds(windowed: DataFrame) -> DataFrame:
 
 def all_visitor_measures(pages: DataFrame) -> DataFrame:
     """The visitor measures of stored page views, with visits and bounces derived from them."""
-    return union_measures(*visitor_measures(pages, unique_visits(pages), bounces(pages)))
+    keyed = narrowed(pages, *(f"common.{key}" for key in VISITOR_KEYS))
+    return union_measures(*visitor_measures(pages, unique_visits(keyed), bounces(keyed)))
 
 
 def visitor_sums() -> list[Column]:

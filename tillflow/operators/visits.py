@@ -23,6 +23,20 @@ VISITOR_MEASURES = ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
 PAGE_ORDER = ("ts", "seq")
 
 
+def narrowed(pages: DataFrame, *fields: str) -> DataFrame:
+    """Pages with just what places them in a visit and the given fields, such as ``common.ch``.
+
+    Spark does not prune the inside of a struct across a window, so without this every field would
+    be scanned and shuffled.
+    """
+    wanted = dict.fromkeys(["seq", "mid", "ts", "page.last_page_id", *fields])
+    columns = []
+    for name in dict.fromkeys(field.partition(".")[0] for field in wanted):
+        inner = [field for field in wanted if field.startswith(f"{name}.")]
+        columns.append(F.struct(*inner).alias(name) if inner else F.col(name))
+    return pages.select(*columns)
+
+
 def with_next_page(pages: DataFrame, *fields: Column, within: Sequence[str] = ()) -> DataFrame:
     """Timed pages with the struct ``next``: ``fields`` of the device's next page, or null."""
     timed = pages.where(has_time())
@@ -75,7 +89,7 @@ def visitor_measures(pages: DataFrame, visits: DataFrame, bounced: DataFrame) ->
 
 def visit_sessions(pages: DataFrame) -> DataFrame:
     """One row per visit, which runs from an entry page, or a device's first page, to the next."""
-    timed = pages.where(has_time())
+    timed = narrowed(pages, "page.page_id", "page.during_time", "common.ch").where(has_time())
     entry_seq = F.when(is_entry(), F.col("seq"))
     placed = Sequences(timed, ["mid"], PAGE_ORDER).with_previous(timed, entered_at=entry_seq)
     first = F.struct(*PAGE_ORDER, "page.page_id", "common.ch", is_entry().alias("is_entry"))
@@ -102,7 +116,7 @@ def visit_sessions(pages: DataFrame) -> DataFrame:
 def landing_page_bounces(pages: DataFrame, timeout: timedelta = BOUNCE_TIMEOUT) -> DataFrame:
     """Visits and both kinds of bounce for each landing page and channel."""
     counts = (
-        bounce_reasons(pages, timeout)
+        bounce_reasons(narrowed(pages, "page.page_id", "common.ch"), timeout)
         .groupBy("page.page_id", "common.ch")
         .agg(
             F.count("*").alias("sv_ct"),

@@ -16,8 +16,7 @@ from tillflow.operators.upserts import version_of
 from tillflow.plans.replay import Replay
 from tillflow.session import scratch_folder
 from tillflow.sources.dimension_store import DimensionStore
-from tillflow.sources.keyed_table import KeyedTable
-from tillflow.sources.shop_tables import TABLE_SCHEMAS, ShopTables
+from tillflow.sources.shop_tables import ShopTables
 from tillflow.sources.sql_tables import camel_case, read_table
 from tillflow.sources.topics import read_topic
 from tillflow.streaming import changes as jobs
@@ -94,7 +93,7 @@ def user_dimension_upsert_stream(spark: SparkSession, data_dir: str) -> DataFram
     """Keep a copy of the user dimension current across a restart; returns the stored table."""
     replay = Replay(spark, data_dir, "db_changes")
     table, rejected = replay.path("users"), replay.path("rejected")
-    users = _stored_copy(replay.tables, "dim_user_info", table)
+    users = backfills.seed_dimension(replay.tables, "dim_user_info", table)
     replay.with_restart(
         "db_changes",
         lambda feed, run: jobs.sync_dimension(spark, feed, table, rejected, run, "user_info"),
@@ -106,7 +105,7 @@ def order_lines_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new order line with the name, price and brand that its SKU had at that moment."""
     replay = Replay(spark, data_dir, "db_changes")
     feed, skus, output = replay.source("db_changes"), replay.path("skus"), replay.path("lines")
-    _stored_copy(replay.tables, "dim_sku_info", skus)
+    backfills.seed_dimension(replay.tables, "dim_sku_info", skus)
     jobs.price_order_lines(spark, feed, skus, output, replay.run()).awaitTermination()
     return read_topic(spark, output, jobs.PRICED_LINE)
 
@@ -114,9 +113,9 @@ def order_lines_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a copy of the SKU dimension; returns it with each SKU's change count."""
     tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "sku-dimension")
-    skus = _stored_copy(tables, "dim_sku_info", f"{folder}/skus")
+    skus = backfills.seed_dimension(tables, "dim_sku_info", f"{folder}/skus")
     changes = table_changes(tables.read_to_parse("db_changes"), "sku_info", UPSERTS)
-    backfills.merge_changes(changes, skus, f"{folder}/rejected")
+    jobs.merge_changes(changes, skus, f"{folder}/rejected")
     counts = keyed_changes(changes).groupBy("id").agg(F.count("*").alias("change_ct"))
     return skus.read().join(counts, "id", "left").fillna({"change_ct": 0})
 
@@ -129,15 +128,12 @@ def current_route_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_table_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the dimension tables that inserted rules call for; returns their columns."""
     store = DimensionStore(spark, scratch_folder(spark, "dimensions"))
-    backfills.ensure_dim_tables(store, ShopTables(spark, data_dir).read("route_rules"))
-    return store.columns()
+    return backfills.create_dimension_tables(ShopTables(spark, data_dir), store)
 
 
 def routing_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the stored feed again by today's rules; returns what became of every change."""
-    tables = ShopTables(spark, data_dir)
-    feed, rules = tables.read_to_parse("db_changes"), tables.read("route_rules")
-    return backfills.replay_routing(feed, rules, scratch_folder(spark, "routed"))
+    return backfills.replay_routing(ShopTables(spark, data_dir), scratch_folder(spark, "routed"))
 
 
 def dimension_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +158,8 @@ def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_facts_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's new orders as a stored, typed table with their event time, date and hour."""
-    feed, folder = _feed(spark, data_dir), scratch_folder(spark, "typed-orders")
-    return backfills.store_typed_orders(feed, f"{folder}/orders", f"{folder}/quarantine")
+    tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "typed-orders")
+    return backfills.store_typed_orders(tables, f"{folder}/orders", f"{folder}/quarantine")
 
 
 def sku_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,10 +176,6 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ShopTables(spark, data_dir).read_to_parse("db_changes")
 
 
-def _stored_copy(tables: ShopTables, name: str, path: str) -> KeyedTable:
-    return KeyedTable(tables.spark, path).ensure(TABLE_SCHEMAS[name], "id").load(tables.read(name))
-
-
 def _route(replay: Replay, journal: str | None) -> None:
     jobs.route_change_stream(
         replay.spark,

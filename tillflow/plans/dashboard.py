@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import backfills, dashboard
 from tillflow.operators.lookups import Dimensions
-from tillflow.operators.orders import order_lines
 from tillflow.operators.products import product_orders
+from tillflow.operators.summaries import enrich_product_stats, product_stats
 from tillflow.plans.calendar import REPORT_DAY
 from tillflow.session import scratch_folder
-from tillflow.sources.day_table import DayTable
+from tillflow.sources.day_table import DayTable, replace_stats
 from tillflow.sources.shop_tables import ShopTables
 
 
@@ -21,14 +21,8 @@ def gmv(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) -> DataFrame:
 
 def province_amounts(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) -> DataFrame:
     """The day's order amount by province."""
-    tables = ShopTables(spark, data_dir)
-    stats = backfills.store_province_stats(
-        tables.read("order_info"),
-        tables.read("order_detail"),
-        tables.dimensions("provinces").provinces,
-        scratch_folder(spark, "province-stats"),
-    )
-    return dashboard.province_amounts(stats, day)
+    tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "province-stats")
+    return dashboard.province_amounts(backfills.store_province_stats(tables, folder), day)
 
 
 def top_brands(spark: SparkSession, data_dir: str, day: int = REPORT_DAY, limit: int = 10) -> DataFrame:
@@ -56,9 +50,8 @@ def top_keywords(
     spark: SparkSession, data_dir: str, day: int = REPORT_DAY, limit: int = 20
 ) -> DataFrame:
     """The day's most searched words, with their weighted counts."""
-    tables, path = ShopTables(spark, data_dir), scratch_folder(spark, "keyword-stats")
-    stats = backfills.store_keyword_stats(tables.read("page_log"), tables.read("search_words"), path)
-    return dashboard.top_keywords(stats, day, limit)
+    tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "keyword-stats")
+    return dashboard.top_keywords(backfills.store_keyword_stats(tables, folder), day, limit)
 
 
 def visitors_by_flag(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) -> DataFrame:
@@ -84,11 +77,11 @@ def hourly_series(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) ->
 def _ordered_products(spark: SparkSession, data_dir: str, *kinds: str) -> DayTable:
     """A product summary of the order events, enriched from the named dimensions."""
     tables = ShopTables(spark, data_dir)
-    events = product_orders(order_lines(tables.read("order_info"), tables.read("order_detail")))
     dimensions = tables.dimensions(*kinds) if kinds else Dimensions()
-    return backfills.store_product_stats(events, dimensions, scratch_folder(spark, "product-stats"))
+    stats = enrich_product_stats(product_stats(product_orders(tables.order_lines())), dimensions)
+    return replace_stats(stats, scratch_folder(spark, "product-stats"))
 
 
 def _visitors(spark: SparkSession, data_dir: str) -> DayTable:
-    pages = ShopTables(spark, data_dir).read("page_log")
-    return backfills.store_visitor_stats(pages, scratch_folder(spark, "visitor-stats"))
+    tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "visitor-stats")
+    return backfills.store_visitor_stats(tables, folder)

@@ -89,15 +89,14 @@ def log_topic_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log lines as a stored, flat table of launches and page views."""
-    folder = scratch_folder(spark, "typed-log")
-    lines = ShopTables(spark, data_dir).read_to_parse("log_lines")
-    return backfills.store_typed_log(lines, f"{folder}/records", f"{folder}/quarantine")
+    tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "typed-log")
+    return backfills.store_typed_log(tables, f"{folder}/records", f"{folder}/quarantine")
 
 
 def log_dirty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined log lines, each with the reason why it cannot be used."""
-    lines = ShopTables(spark, data_dir).read_to_parse("log_lines")
-    return backfills.quarantine_lines(lines, scratch_folder(spark, "quarantine")).drop("received_at")
+    tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "quarantine")
+    return backfills.quarantine_lines(tables, folder).drop("received_at")
 
 
 def impression_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.session import scratch_folder, shuffle_partitions
+from tillflow.session import local_heap_bytes, scratch_folder, shuffle_partitions
 from tillflow.sources.dimensions import DimensionSource
 from tillflow.sources.shop_tables import ShopTables
 from tillflow.sources.topics import JSON, write_topic
@@ -23,8 +23,8 @@ _INPUT_BYTES_PER_CORE = 2**19
 _INPUT_BYTES_PER_PARTITION = 2**24
 _LEAST_STATE_PARTITIONS = 4
 
-# The state of a replay over at most this much compressed input is known to fit on the heap.
-_HEAP_STATE_INPUT_BYTES = 2**24
+# State is faster on the heap, and is kept there if that is this many times the compressed input.
+_HEAP_PER_INPUT_BYTE = 128
 
 
 class Replay:
@@ -60,7 +60,7 @@ class Replay:
             keep_late=True,
             parsers=self._parsers,
             state_partitions=self._state_partitions(),
-            state_on_disk=self._input_bytes > _HEAP_STATE_INPUT_BYTES,
+            state_on_disk=self._input_bytes * _HEAP_PER_INPUT_BYTE > local_heap_bytes(self.spark),
         )
 
     def deliveries(self, table: str, count: int) -> Iterator[DataFrame]:

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import audits, baskets, journeys, products, sales
 from tillflow.operators.lookups import Lookup, enrich
-from tillflow.operators.orders import order_lines
 from tillflow.plans.calendar import AS_OF
-from tillflow.plans.trade import stored_product_events
 from tillflow.sources.shop_tables import ShopTables
 
 _TRADE_TABLES = ("order_info", "order_detail", "payment_info")
@@ -20,18 +18,18 @@ _TRADE_TABLES = ("order_info", "order_detail", "payment_info")
 def order_amount_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales and payments under each way of counting an order's amount."""
     tables = ShopTables(spark, data_dir)
-    return sales.amount_bases(_lines(tables), tables.read("payment_info"))
+    return sales.amount_bases(tables.order_lines(), tables.read("payment_info"))
 
 
 def order_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by the traffic source and channel of the buyer's last click on the SKU."""
     tables = ShopTables(spark, data_dir)
-    return journeys.click_attribution(tables.read("page_log"), _lines(tables))
+    return journeys.click_attribution(tables.read("page_log"), tables.order_lines())
 
 
 def sku_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's conversion from impression to click, order and payment."""
-    return sales.sku_conversion(stored_product_events(ShopTables(spark, data_dir)))
+    return sales.sku_conversion(ShopTables(spark, data_dir).product_events())
 
 
 def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +51,14 @@ def payment_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_age_and_gender(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Sales by the buyers' age band and gender and by category."""
     tables = ShopTables(spark, data_dir)
-    return sales.sales_by_age_and_gender(_lines(tables), tables.dimensions("users", "skus"), as_of)
+    return sales.sales_by_age_and_gender(tables.order_lines(), tables.dimensions("users", "skus"), as_of)
 
 
 def brand_refunds_and_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of sales refunded and of good reviews."""
     tables = ShopTables(spark, data_dir)
     events = products.union_measures(
-        products.product_orders(_lines(tables)),
+        products.product_orders(tables.order_lines()),
         products.product_actions(tables.read("sku_actions"), kinds=["refund", "comment"]),
     )
     return sales.brand_refunds_and_reviews(events, tables.dimensions("skus", "trademarks"))
@@ -69,7 +67,7 @@ def brand_refunds_and_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_skus_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling SKUs of every category on every day."""
     tables = ShopTables(spark, data_dir)
-    return sales.top_skus_per_category(_lines(tables), tables.read("dim_sku_info"))
+    return sales.top_skus_per_category(tables.order_lines(), tables.read("dim_sku_info"))
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +93,3 @@ def sku_action_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     actions = tables.read("sku_actions").select("id", "kind", "user_id", "sku_id", "sku_num")
     return enrich(actions, chain).drop("sku_num")
-
-
-def _lines(tables: ShopTables) -> DataFrame:
-    return order_lines(tables.read("order_info"), tables.read("order_detail"))

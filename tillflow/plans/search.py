@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import shop_date
 from tillflow.operators import journeys, keywords, products, summaries
 from tillflow.operators.lookups import with_product
-from tillflow.operators.orders import order_lines
 from tillflow.plans.replay import Replay
 from tillflow.sources.day_table import DayTable
 from tillflow.sources.shop_tables import ShopTables
@@ -60,11 +59,11 @@ def keyword_scores_all_sources(spark: SparkSession, data_dir: str, limit: int =
     events = products.union_measures(
         products.product_clicks(pages),
         products.product_actions(tables.read("sku_actions"), kinds=["cart"]),
-        products.product_orders(order_lines(tables.read("order_info"), tables.read("order_detail"))),
+        products.product_orders(tables.order_lines()),
     )
+    by_order = summaries.product_totals_by_order(events, day, "sku_id")
     by_sku = with_product(
-        summaries.product_totals(summaries.product_totals_by_order(events, day, "sku_id"), "dt", "sku_id"),
-        tables.dimensions("skus", "spus"),
+        summaries.product_totals(by_order, "dt", "sku_id"), tables.dimensions("skus", "spus")
     )
     searched = summaries.searched_words(pages, dictionary).select(
         day, F.col("word").alias("keyword"), F.lit("SEARCH").alias("source"), F.lit(1).alias("ct")

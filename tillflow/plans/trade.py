@@ -11,7 +11,6 @@ from tillflow import backfills, schemas
 from tillflow.functions.json import json_fields
 from tillflow.functions.numbers import money_total, total
 from tillflow.functions.times import SHOP_ZONE, event_time, parse_time, resolve_day
-from tillflow.operators import products
 from tillflow.operators.skew import Spread
 from tillflow.plans.calendar import AS_OF, REPORT_DAY
 from tillflow.plans.replay import Replay
@@ -136,38 +135,30 @@ def payment_topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_line_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the joined order lines by order day; returns them as stored."""
-    tables = ShopTables(spark, data_dir)
-    placed, listed = tables.read("order_info"), tables.read("order_detail")
-    stored = backfills.store_order_lines(placed, listed, scratch_folder(spark, "order-lines"))
-    return stored.read().drop("dt")
+    tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "order-lines")
+    return backfills.store_order_lines(tables, folder).read().drop("dt")
 
 
 def product_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, clicks, favourites, carts, orders, payments, refunds and reviews as one table."""
     event_ms = F.unix_millis("event_time").alias("event_ms")
-    events = stored_product_events(ShopTables(spark, data_dir))
+    events = ShopTables(spark, data_dir).product_events()
     return events.select("kind", "sku_id", event_ms, "order_id", "sku_num", "amount", "appraise")
 
 
-def stored_product_events(tables: ShopTables) -> DataFrame:
-    """All product events in the stored tables."""
-    facts = ("page_log", "order_info", "order_detail", "payment_info", "sku_actions")
-    return products.product_events(*map(tables.read, facts))
-
-
 def summary_late_data_repair(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) -> DataFrame:
     """Store the province summary as known when ``day`` began, then repair it with later arrivals.
 
     Returns each day's and province's figures after the first run and after the repair.
     """
     tables, path = ShopTables(spark, data_dir), scratch_folder(spark, "province-stats")
-    placed, listed = tables.read("order_info"), tables.read("order_detail")
-    early = F.col("received_at") < F.lit(datetime.combine(resolve_day(day), time(), SHOP_ZONE))
+    cut = datetime.combine(resolve_day(day), time(), SHOP_ZONE)
 
-    table = backfills.store_province_stats(placed.where(early), listed.where(early), None, path)
+    table = backfills.store_province_stats(tables, path, until=cut)
     # A repair leaves replaced days' files in place, so this keeps showing the first run.
-    before = table.read().withColumnsRenamed({"order_amount": "first_amount", "order_count": "first_count"})
-    backfills.repair_province_stats(placed, listed, placed.where(~early), listed.where(~early), None, path)
+    first_names = {"order_amount": "first_amount", "order_count": "first_count"}
+    before = table.read().withColumnsRenamed(first_names)
+    backfills.repair_province_stats(tables, path, since=cut)
 
     both = before.unionByName(table.read(), allowMissingColumns=True)
     return both.groupBy("dt", "province_id").agg(

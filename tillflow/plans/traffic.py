@@ -69,7 +69,8 @@ def late_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_stats_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page windows by channel as a live job with ten seconds of lateness would count them."""
-    return backfills.replay_page_windows(_pages(spark, data_dir), scratch_folder(spark, "late-pages"))
+    tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "late-pages")
+    return backfills.replay_page_windows(tables, folder)
 
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +116,8 @@ def device_user_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and seven-day active devices per channel, estimated from stored sketches."""
-    table = backfills.store_device_sketches(_pages(spark, data_dir), scratch_folder(spark, "devices"))
-    return sketches.active_devices(table.read())
+    tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "devices")
+    return sketches.active_devices(backfills.store_device_sketches(tables, folder).read())
 
 
 def approx_dwell_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ _SUMMARY_MEASURES = {
     "product_stats": (*PRODUCT_COUNTS, *PRODUCT_AMOUNTS),
 }
 
+# The jobs that hold rows back until time has moved on.
+_HOLDING_BACK = {"bounces", *_SUMMARY_MEASURES}
+
 
 def trade_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every layer from the change feed on; returns daily sales and payments by province."""
@@ -62,12 +65,12 @@ def warehouse_live_run(spark: SparkSession, data_dir: str, deliveries: int = 2)
         # Jobs are listed upstream first, so each has all of its input before that is declared ended.
         for name, query in jobs.items():
             query.processAllAvailable()
-            end_input(spark, run.child(name).checkpoint)
-            query.processAllAvailable()
+            if name in _HOLDING_BACK:
+                end_input(spark, run.child(name).checkpoint)
+                query.processAllAvailable()
             query.stop()
     finally:
-        for query in jobs.values():
-            query.stop()
+        jobs.stop()
     return union_measures(*(_daily_totals(spark, warehouse, name) for name in _SUMMARY_MEASURES))
 
 

@@ -12,10 +12,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _MOST_CONCURRENT_WRITES = 8
 
-_DEFAULTS = {
+_PLANNER_DEFAULTS = {
+    # Otherwise a hot join key stays in one task whenever the next step reuses the partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a few megabytes of Parquet, which can be a million rows, are scanned by one task.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
+_STARTUP_DEFAULTS = {
     # Jobs build expressions for every micro-batch; recording each call site triples that cost.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A dozen jobs in one session would otherwise keep evicting each other's generated code.
@@ -27,19 +33,22 @@ def build_session(
     name: str = "tillflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the warehouse. Cluster size and memory are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP_DEFAULTS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    split_skewed_joins(spark)
+    tune(spark)
     return spark
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even at the price of a later shuffle, unless told otherwise.
+def tune(spark: SparkSession) -> None:
+    """Give a session the planner settings that the jobs are written for, where it has none."""
+    for key, value in _PLANNER_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
-    By default it keeps the key in one task whenever the next step reuses the join's partitioning.
-    """
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+def local_heap_bytes(spark: SparkSession) -> int:
+    """The heap that all tasks share in local mode; 0 on a cluster."""
+    return spark._jvm.Runtime.getRuntime().maxMemory() if _is_local(spark) else 0
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,7 +60,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path under ``spark.checkpoint.dir``, which every executor can reach."""
     root = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"set {_CHECKPOINT_DIR} to a folder that the whole cluster shares")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
         root = spark.sparkContext.getCheckpointDir()
@@ -98,3 +107,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -69,15 +69,17 @@ def write_stats(
     stats: DataFrame, path: str, batch: str | None = None, exclude: Iterable[str] = ()
 ) -> None:
     """Append window summaries under the day of their start, without the ``exclude`` columns."""
-    DayTable(stats.sparkSession, path).append(_by_start_day(stats.drop(*exclude)), batch)
+    DayTable(stats.sparkSession, path).append(_with_day(stats.drop(*exclude), "stt"), batch)
 
 
-def replace_stats(stats: DataFrame, path: str, days: Iterable[date] = ()) -> DayTable:
-    """Store recomputed window summaries in place of the days they start on."""
+def replace_stats(
+    stats: DataFrame, path: str, days: Iterable[date] = (), time: str = "stt"
+) -> DayTable:
+    """Store recomputed rows in place of the days that their text column ``time`` falls on."""
     table = DayTable(stats.sparkSession, path)
-    table.replace_days(_by_start_day(stats), days)
+    table.replace_days(_with_day(stats, time), days)
     return table
 
 
-def _by_start_day(stats: DataFrame) -> DataFrame:
-    return stats.withColumn("dt", F.col("stt").cast("date"))
+def _with_day(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("dt", F.col(time).cast("date"))

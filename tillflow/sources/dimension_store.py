@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from functools import partial, reduce
 from urllib.parse import quote, unquote
@@ -14,6 +15,7 @@ from tillflow import schemas
 from tillflow.functions.columns import named
 from tillflow.functions.json import from_text
 from tillflow.operators.lookups import Dimensions
+from tillflow.operators.routing import dimension_layouts
 from tillflow.operators.upserts import source_field, version_of
 from tillflow.session import concurrently
 from tillflow.sources.files import Location
@@ -65,6 +67,16 @@ class DimensionStore:
                 columns.append(StructField(_free_name(field, columns), schemas.TEXT, True, metadata))
         return table.ensure(StructType([StructField(ROW_KEY, schemas.TEXT), *columns]), ROW_KEY)
 
+    def ensure_tables(self, rule_changes: DataFrame, follow_edits: bool = False) -> None:
+        """Create the missing tables that inserted rules call for.
+
+        With ``follow_edits``, tables also gain the columns that any later rule names.
+        """
+        layouts = dimension_layouts(rule_changes, follow_edits).collect()
+        for layout in sorted(layouts, key=lambda layout: layout["rank"]):
+            if follow_edits or not self.table(layout.sink_table).exists():
+                self.ensure(layout.sink_table, layout.fields, layout.sink_pk)
+
     def load(self, name: str, rows: DataFrame, key: str = "id") -> None:
         """Store ``rows``, one per key, as the initial content of a table, with every value as text."""
         table = self.ensure(name, rows.columns, key)
@@ -105,11 +117,18 @@ class DimensionStore:
     def columns(self) -> DataFrame:
         """The catalogue: one row per table and column."""
         listed = [
-            (name, source_field(c), pos, c.dataType.simpleString(), c.metadata["is_key"])
+            {
+                "sink_table": name,
+                "column_name": source_field(column),
+                "pos": pos,
+                "column_type": column.dataType.simpleString(),
+                "is_key": column.metadata["is_key"],
+            }
             for name in self.names()
-            for pos, c in enumerate(_field_columns(self.table(name)), start=1)
+            for pos, column in enumerate(_field_columns(self.table(name)), start=1)
         ]
-        return self._spark.createDataFrame(listed, _COLUMN_LIST)
+        rows = F.from_json(F.lit(json.dumps(listed)), f"array<struct<{_COLUMN_LIST}>>")
+        return self._spark.tvf.inline(rows)
 
     def cells(self) -> DataFrame:
         """Every value that a change has set, in any table, with the ``seq`` of that change."""

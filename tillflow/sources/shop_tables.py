@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.operators.lookups import Dimensions
-from tillflow.session import split_skewed_joins
+from tillflow.operators.orders import LINE_BOUNDS, Bounds, order_lines
+from tillflow.operators.products import LINE_SHARE, product_events
+from tillflow.session import tune
 from tillflow.sources.files import Location
 from tillflow.sources.topics import Intake
 
@@ -37,7 +39,7 @@ class ShopTables:
     """The tables ``NAME.parquet`` in a folder, read with their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        split_skewed_joins(spark)
+        tune(spark)
         self.spark = spark
         self._folder = folder.rstrip("/")
 
@@ -61,6 +63,15 @@ class ShopTables:
         """A table of JSON text, in enough partitions to parse it on all cores."""
         return Intake(parsers=self.parsers(table)).dealt_out(self.read(table))
 
+    def order_lines(self, bounds: Bounds = LINE_BOUNDS) -> DataFrame:
+        """The stored orders joined to their lines."""
+        return order_lines(self.read("order_info"), self.read("order_detail"), bounds)
+
+    def product_events(self, amount: str = LINE_SHARE) -> DataFrame:
+        """Everything in the stored tables that happens to a SKU."""
+        pages, actions, payments = map(self.read, ("page_log", "sku_actions", "payment_info"))
+        return product_events(pages, actions, self.order_lines(), payments, amount)
+
     def dimensions(self, *kinds: str) -> Dimensions:
         """The named dimensions, by default all six, as their files are now."""
         readers = {

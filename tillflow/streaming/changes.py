@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillflow import schemas
-from tillflow.backfills import ensure_dim_tables, merge_changes
 from tillflow.codes import SHOP_DATABASE
 from tillflow.functions.json import typed_fields
 from tillflow.operators import routing
@@ -19,6 +18,7 @@ from tillflow.operators.changes import (
     UPSERTS,
     Startup,
     drop_deletes,
+    keyed_changes,
     latest_row_changes,
     normalize_changes,
     read_changes,
@@ -97,7 +97,7 @@ def route_change_stream(
             write_topic(part.select(*schema.names), address, batch.name)
 
         rule_changes = read_topic(rows.sparkSession, rules, schemas.RULE_CHANGE)
-        ensure_dim_tables(dimensions, rule_changes, follow_edits=True)
+        dimensions.ensure_tables(rule_changes, follow_edits=True)
         with cached(routing.prune_columns(routing.route_changes_as_of(rows, rule_changes))) as routed:
             to_topics, to_tables, to_nowhere = routing.split_routes(routed)
             has_key = F.col(ROW_KEY).isNotNull()
@@ -159,6 +159,20 @@ def sync_dimension(
     return run.start(changes, lambda rows, batch: merge_changes(rows, dimension, rejected, batch.name))
 
 
+def merge_changes(
+    changes: DataFrame, table: KeyedTable, rejected: str, batch: str | None = None
+) -> None:
+    """Upsert a batch of one table's changes. Those without a usable key go to ``rejected``."""
+    key = table.definition().key
+    with cached(keyed_changes(changes, key)) as keyed:
+        keyless = keyed.where(F.col(key).isNull()).select(*schemas.CAPTURED_CHANGE.names)
+        concurrently(
+            changes.sparkSession,
+            partial(table.upsert_images, keyed.where(F.col(key).isNotNull()), batch),
+            partial(write_topic, keyless, rejected, batch),
+        )
+
+
 def price_order_lines(
     spark: SparkSession, feed: str, skus: str, priced_lines: str, run: Run
 ) -> StreamingQuery:

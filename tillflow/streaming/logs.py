@@ -52,7 +52,7 @@ def split_logs(
     """
     create_topics(spark, starts, pages, displays, dirty)
     lines = read_lines(spark, raw_log, run.intake)
-    claims = logs.clean_records(logs.classify_lines(lines, logs.CLAIM_FIELDS)).where(logs.claims_new())
+    claims = logs.claiming_records(lines)
     honoured = first_arrivals(claims, ["mid"], ["seq"]).withColumn("honoured", F.lit(True))
 
     def write(rows: DataFrame, batch: Batch) -> None:

@@ -32,6 +32,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A mounted disk renames atomically and Hadoop already checksums it. Spark's defaults would start
 # several helper processes for every state file there.

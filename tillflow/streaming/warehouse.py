@@ -51,26 +51,38 @@ class Warehouse:
         return f"{self.folder}/summaries/{name}"
 
 
-def traffic_chain(
-    spark: SparkSession, raw_log: str, warehouse: Warehouse, run: Run
-) -> dict[str, StreamingQuery]:
+class Jobs(dict[str, StreamingQuery]):
+    """Started jobs by name, upstream first."""
+
+    def await_all(self) -> None:
+        """Wait until all have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(timeout=1) for query in self.values()]):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.values():
+            query.stop()
+
+
+def traffic_chain(spark: SparkSession, raw_log: str, warehouse: Warehouse, run: Run) -> Jobs:
     """Run the jobs from raw log lines to the summary ``visitor_stats``."""
-    return start_layers(spark, [_split(raw_log, warehouse), *_visitors(warehouse)], run)
+    return _start(spark, [_split(raw_log, warehouse), *_visitors(warehouse)], run)
 
 
 def search_chain(
     spark: SparkSession, raw_log: str, dictionary: str, warehouse: Warehouse, run: Run
-) -> dict[str, StreamingQuery]:
+) -> Jobs:
     """Run the jobs from raw log lines to the summary ``keyword_stats``."""
-    return start_layers(spark, [_split(raw_log, warehouse), _keywords(dictionary, warehouse)], run)
+    return _start(spark, [_split(raw_log, warehouse), _keywords(dictionary, warehouse)], run)
 
 
-def trade_chain(
-    spark: SparkSession, feed: str, rules: str, warehouse: Warehouse, run: Run
-) -> dict[str, StreamingQuery]:
+def trade_chain(spark: SparkSession, feed: str, rules: str, warehouse: Warehouse, run: Run) -> Jobs:
     """Run the jobs from the change feed to the summary ``daily_sales``."""
     create_topics(spark, *map(warehouse.json_topic, _TRADE_FACTS))
-    return start_layers(spark, [*_wide_rows(feed, rules, warehouse), _daily_sales(warehouse)], run)
+    return _start(spark, [*_wide_rows(feed, rules, warehouse), _daily_sales(warehouse)], run)
 
 
 def whole_warehouse(
@@ -81,7 +93,7 @@ def whole_warehouse(
     rules: str,
     warehouse: Warehouse,
     run: Run,
-) -> dict[str, StreamingQuery]:
+) -> Jobs:
     """Run all jobs that feed the visitor, keyword, province and product summaries."""
     create_topics(spark, *map(warehouse.json_topic, _TRADE_FACTS))
     capture, route, wide_orders, wide_payments = _wide_rows(feed, rules, warehouse)
@@ -93,15 +105,12 @@ def whole_warehouse(
         {**_provinces(warehouse), **wide_payments},
         _products(warehouse),
     ]
-    return start_layers(spark, layers, run)
+    return _start(spark, layers, run)
 
 
-def start_layers(spark: SparkSession, layers: Sequence[Layer], run: Run) -> dict[str, StreamingQuery]:
-    """Start jobs upstream first, and return them by name in that order.
-
-    Live jobs all keep running. Otherwise each layer ends before the next one starts.
-    """
-    started: dict[str, StreamingQuery] = {}
+def _start(spark: SparkSession, layers: Sequence[Layer], run: Run) -> Jobs:
+    """Start live jobs all at once, and others one layer after the other has ended."""
+    started = Jobs()
     try:
         for layer in layers:
             for name, job in layer.items():
@@ -110,8 +119,7 @@ def start_layers(spark: SparkSession, layers: Sequence[Layer], run: Run) -> dict
                 for name in layer:
                     started[name].awaitTermination()
     except BaseException:
-        for query in started.values():
-            query.stop()
+        started.stop()
         raise
     return started
 
