@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import io
+import json
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillflow.functions.times import SHOP_ZONE
+from tillflow.schemas import RULE_CHANGE
 from tillflow.sources.shop_tables import TABLE_SCHEMAS
 
 # Hand-built rows are timed in seconds after this moment, a shop midnight.
@@ -120,3 +126,33 @@ def change(seq: int, table: str, op: str, after: str | None, before: str | None
         "after_json": after,
         "received_at": at(seq),
     }
+
+
+def rule(seq: int, op: str, table: str, *sink: str) -> dict:
+    """A version of the rule for inserts into ``table``: sink type, table, columns and key."""
+    return dict(zip(RULE_CHANGE.names, (seq, op, table, "insert", *sink), strict=False))
+
+
+def log_line(mid: str, is_new: str | None = None, **parts) -> str:
+    """A clean line of the click log."""
+    return json.dumps({"common": {"mid": mid, "is_new": is_new}, "ts": START_MS, **parts})
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan; once the rows were collected, the one that ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict]:
+    """Start ``check`` for every selected case of the requesting module, a few at a time.
+
+    Small Spark jobs spend most of their time planning on one core. Each test then only waits for the
+    future under its own node id.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {case.nodeid: pool.submit(check, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)

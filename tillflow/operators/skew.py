@@ -62,7 +62,7 @@ class Spread:
     """Salting for a join of streams, which adaptive execution cannot rebalance.
 
     One side's rows are scattered over ``salts`` sub-keys and the other's are copied to all of them.
-    If ``keys`` is given, only those are spread. A job must keep its spread across restarts.
+    If ``keys`` is given, only those are spread.
     """
 
     salts: int = 1

@@ -33,7 +33,6 @@ class Replay:
     def __init__(self, spark: SparkSession, data_dir: str, *streamed: str) -> None:
         self.spark = spark
         self.tables = ShopTables(spark, data_dir)
-        self._data_dir = data_dir
         self._folder = scratch_folder(spark, "replay")
         self._input_bytes = sum(map(self.tables.size, streamed))
         self._parsers = self.tables.parsers(*_JSON_TABLES.intersection(streamed))
@@ -44,7 +43,7 @@ class Replay:
 
     def dimensions(self, *kinds: str) -> DimensionSource:
         """The named stored dimensions, by default all six."""
-        return DimensionSource(self._data_dir, is_store=False, kinds=kinds)
+        return DimensionSource(self.tables.folder, is_store=False, kinds=kinds)
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"

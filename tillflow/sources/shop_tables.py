@@ -41,10 +41,10 @@ class ShopTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         tune(spark)
         self.spark = spark
-        self._folder = folder.rstrip("/")
+        self.folder = folder.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self._folder}/{table}.parquet"
+        return f"{self.folder}/{table}.parquet"
 
     def size(self, table: str) -> int:
         """Bytes that the table takes up."""

@@ -74,7 +74,7 @@ def widen_orders(
         run.expiring(placed, "order_time", lateness),
         run.expiring(listed, "detail_time", lateness),
         bounds,
-        spread,
+        _pinned(spark, spread, run),
     )
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -102,7 +102,7 @@ def widen_payments(
         run.expiring(lines, "order_time", lateness + LINE_BOUNDS.upper),
         run.expiring(paid, "payment_time", lateness),
         bounds,
-        spread,
+        _pinned(spark, spread, run),
     )
     paid_ms = F.unix_millis("payment_time").alias("payment_ts")
     return run.start(
@@ -168,7 +168,7 @@ def tick_sales(
     placed = parse_orders(run.read(spark, orders, schemas.pick(schemas.ORDER, "id", "create_time")))
     listed = parse_details(run.read(spark, details, schemas.ORDER_DETAIL))
     once = placed.select("order_id", "order_time").dropDuplicates(["order_id"])
-    lines = join_order_details(once, listed, bounds, spread)
+    lines = join_order_details(once, listed, bounds, _pinned(spark, spread, run))
 
     # A pair credits its line's amount and its order's count, and each credit is given only once.
     of_line = [F.col("detail_id"), F.col(LINE_SHARE), F.lit(0)]
@@ -190,3 +190,9 @@ def tick_sales(
             minutes.upsert_rows(changed, batch.number, batch.name)
 
     return run.start(fresh, write)
+
+
+def _pinned(spark: SparkSession, spread: Spread, run: Run) -> Spread:
+    """The spread of the job's first start. Rows buffered under other salts would never match."""
+    salts, keys = run.pinned(spark, "spread", [spread.salts, spread.keys])
+    return Spread(salts, None if keys is None else tuple(keys))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from enum import Enum
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,12 @@ class Run:
         """A topic as a typed stream."""
         return read_topic(spark, address, schema, self.intake, trusted)
 
+    def pinned(self, spark: SparkSession, name: str, value: Any) -> Any:
+        """The JSON ``value`` as it was at the job's first start, for what saved state depends on."""
+        saved = Location(spark, f"{self.checkpoint}/{name}.json")
+        saved.publish_text(json.dumps(value))
+        return json.loads(saved.read_text())
+
     def expiring(self, rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
         """``watermarked``, for jobs that only need a watermark to let go of old state."""
         return rows if self.keep_late else self.watermarked(rows, time, lateness)
@@ -148,9 +155,7 @@ class Run:
         elif (checkpoint / f"{_CLOCK}/{_END_TICK}").exists():
             raise ValueError(f"the input of the job at {self.checkpoint} was declared complete")
 
-        identity = checkpoint / "writer-id"
-        identity.publish_text(uuid4().hex[:12])
-        writer_id = identity.read_text()
+        writer_id = self.pinned(spark, "writer-id", uuid4().hex[:12])
 
         def handle(batch: DataFrame, number: int) -> None:
             # Spark turns adaptive execution off for stateful streams; what follows is batch work.
