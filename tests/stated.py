@@ -29,6 +29,7 @@ SQL_OF = {
     logs.log_dirty_lines: logs_sql.DIRTY_LINES,
     logs.impression_records: logs_sql.IMPRESSIONS,
     logs.new_flag_backfill: logs_sql.REPAIRED_FLAGS,
+    logs.launch_stats: logs_sql.LAUNCH_STATS,
     traffic.unique_visit_job: traffic_sql.UNIQUE_VISITS,
     traffic.bounce_job: traffic_sql.BOUNCES,
     traffic.visitor_stats_job: traffic_sql.VISITOR_STATS,
@@ -59,8 +60,8 @@ SQL_OF = {
     changes.current_route_rules: changes_sql.CURRENT_RULES,
     changes.dimension_table_definitions: changes_sql.DIMENSION_COLUMNS,
     changes.routing_replay: changes_sql.ROUTING_ACCOUNT,
-    changes.dimension_typed_read: changes_sql.CAMEL_CASE_SKUS,
     changes.order_current_state: changes_sql.CURRENT_ORDERS,
+    changes.sku_current_state: changes_sql.SKUS_ON_SALE,
     changes.order_facts_typed: changes_sql.TYPED_ORDERS,
     changes.sku_price_history: changes_sql.PRICE_PERIODS,
     changes.order_status_flow: changes_sql.STATUS_FLOW,
@@ -83,6 +84,7 @@ SQL_OF = {
     rebuilds.keyword_stats_backfill: search_sql.KEYWORD_STATS,
     rebuilds.product_stats_backfill: trade_sql.PRODUCT_STATS,
     rebuilds.province_stats_backfill: trade_sql.PROVINCE_STATS,
+    rebuilds.province_stats_by_order_total: trade_sql.PROVINCE_STATS_BY_ORDER_TOTAL,
     dashboard.gmv: dashboard_sql.GMV,
     dashboard.province_amounts: dashboard_sql.PROVINCE_AMOUNTS,
     dashboard.top_brands: dashboard_sql.TOP_BRANDS,

@@ -40,6 +40,10 @@ def test_salting_changes_no_pair(spark, odd_dir, spread):
     salted = orders.join_order_details(placed, listed, spread=spread)
     assert_rows(salted, tables.order_lines().collect())
 
+    payments = orders.parse_payments(tables.read("payment_info"))
+    both_ways = orders.payment_wide(salted, payments, spread=spread, payment_spread=spread)
+    assert_rows(both_ways, orders.payment_wide(salted, payments).collect())
+
 
 def test_only_an_unknown_sku_keeps_the_lines_own_name(spark):
     details = [fact(n, 0, order_id=1, sku_id=n or None, sku_name="own") for n in range(4)]

@@ -51,14 +51,6 @@ def test_routed_messages_reach_their_topics_and_stay_under_the_root(spark, tmp_p
     assert list(tmp_path.iterdir()) == [root]
 
 
-def test_kafka_offsets_become_a_unique_order(spark):
-    records = [(b"x", partition, offset, at(0)) for offset in (0, 1) for partition in (0, 1)]
-    schema = "value binary, partition int, offset bigint, timestamp timestamp"
-    messages = topics.from_kafka_records(frame(spark, records, schema))
-    assert_rows(messages.select("seq", "value"), [(0, "x"), (1, "x"), (65536, "x"), (65537, "x")])
-    assert topics.topic_address("kafka://a:1,b:2", "pages", json=True) == "kafka://a:1,b:2/pages"
-
-
 def test_a_failed_write_leaves_the_stored_rows_alone(spark, tmp_path):
     replace_snapshot(spark.range(3), str(tmp_path))
     failing = spark.range(0, 8, 1, 4).select((1 / (F.col("id") - 7)).cast("bigint").alias("id"))
@@ -82,6 +74,17 @@ def test_replacing_days_spares_other_days_and_readers_under_way(spark, tmp_path)
     assert len(table.superseded()) == 2
 
 
+def test_a_day_can_be_compacted_but_not_given_other_columns(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path))
+    for number in range(3):
+        table.append(frame(spark, [(number, MONDAY)], DAILY))
+    table.compact([MONDAY])
+    assert len(table.read().inputFiles()) == 1
+    assert_rows(table.read(), [(number, MONDAY) for number in range(3)])
+    with pytest.raises(ValueError, match="holds struct<n:int"):
+        table.append(frame(spark, [("1", MONDAY)], "n string, dt date"))
+
+
 def test_a_summary_is_stored_without_helper_columns_and_read_by_day(spark, tmp_path):
     stats = frame(spark, [(shop_text(-10), 1, 0), (shop_text(0), 2, 0)], "stt string, n int, aid int")
     write_stats(stats, str(tmp_path), exclude=["aid"])

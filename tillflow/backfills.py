@@ -5,13 +5,13 @@ Each replaces its output, or the days of it that the input covers, so all can sa
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import MAXYEAR, MINYEAR, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.functions.times import interval, shop_date
+from tillflow.functions.times import DAY, interval, shop_date
 from tillflow.operators import lateness, logs, orders, routing, sketches, summaries
 from tillflow.operators.history import inserted_orders
 from tillflow.operators.lookups import with_province
@@ -121,8 +121,8 @@ def repair_province_stats(
     days = _order_days(placed.where(is_new), listed.where(is_new))
     if days:
         # Valid times sort as text, so this range reaches the scans and skips other days' files.
-        first, last = days[0] - timedelta(days=1), days[-1] + timedelta(days=2)
-        near = F.col("create_time").between(str(first), str(last))
+        first, last = max(days[0], date.min + DAY) - DAY, min(days[-1], date.max - DAY) + DAY
+        near = F.col("create_time").between(f"{first} 00:00:00", f"{last} 23:59:59")
         on_days = F.substring("create_time", 1, 10).isin([str(day) for day in days])
         stats = _province_stats(tables, placed.where(near & on_days), listed.where(near), amount)
         replace_stats(stats, table, days)
@@ -177,7 +177,8 @@ def _order_days(placed: DataFrame, listed: DataFrame) -> list[date]:
     ends = [F.col("detail_time") - interval(end) for end in (LINE_BOUNDS.lower, LINE_BOUNDS.upper)]
     of_lines = orders.parse_details(listed).select(F.explode(F.array(*ends)))
     times = orders.parse_orders(placed).select("order_time").union(of_lines)
-    return sorted(day for (day,) in times.select(shop_date("order_time")).distinct().collect())
+    days = times.select(shop_date("order_time").alias("dt")).distinct()
+    return sorted(row.dt for row in days.where(F.year("dt").between(MINYEAR, MAXYEAR)).collect())
 
 
 def _province_stats(

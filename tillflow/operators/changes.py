@@ -30,6 +30,20 @@ class Startup(Enum):
     LATEST = "latest"
 
 
+def snapshot_changes(
+    rows: DataFrame, table: str, seq: int = -1, database: str = SHOP_DATABASE
+) -> DataFrame:
+    """A table's rows as snapshot reads at ``seq``, for a feed that was captured without them."""
+    return rows.select(
+        F.lit(seq).cast("bigint").alias("seq"),
+        F.lit(f"snapshot.{database}.{table}").alias("topic"),
+        F.lit("r").alias("op"),
+        F.lit(None).cast("string").alias("before_json"),
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("after_json"),
+        F.current_timestamp().alias("received_at"),
+    )
+
+
 def label_changes(captured: DataFrame) -> DataFrame:
     """Add ``database``, ``tableName`` and ``type``; null where the topic or op does not tell."""
     names = F.split("topic", r"\.")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.functions.times import event_time, interval, parse_time
 from tillflow.operators.lookups import Dimensions, with_product, with_province, with_user
-from tillflow.operators.skew import NO_SPREAD, SALT, Spread
+from tillflow.operators.skew import NO_SPREAD, Spread
 
 # The columns in which ``merge_order_wide`` fills gaps.
 MERGED_COLUMNS = (
@@ -88,28 +88,34 @@ def parse_payments(payments: DataFrame) -> DataFrame:
 
 
 def interval_join(
-    lines: DataFrame, others: DataFrame, in_time: Column, spread: Spread = NO_SPREAD
+    lines: DataFrame, others: DataFrame, in_time: Column, **spreads: Spread
 ) -> DataFrame:
-    """Inner join of order lines to other rows of the same ``order_id`` for which ``in_time`` holds.
+    """Inner join of order lines to other rows of their ``order_id`` for which ``in_time`` holds.
 
     On watermarked streams the time condition also tells Spark when a buffered row can be let go.
+    Each of ``spreads`` is named after the id column of the side that it scatters.
     """
     keys = ["order_id"]
-    if spread.salts > 1:
-        keys.append(SALT)
-        lines = spread.scatter(lines, "order_id", by="detail_id")
-        others = spread.copy(others, "order_id")
+    for row_id, spread in spreads.items():
+        if spread.salts == 1:
+            continue
+        salt = f"_{row_id}_salt"
+        keys.append(salt)
+        if row_id in lines.columns:
+            lines, others = spread.salted(lines, others, "order_id", row_id, salt)
+        else:
+            others, lines = spread.salted(others, lines, "order_id", row_id, salt)
     twins = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     joined = lines.join(others.withColumnsRenamed(twins), [*same_key, in_time])
-    return joined.drop(SALT, *twins.values())
+    return joined.drop(*keys[1:], *twins.values())
 
 
 def join_order_details(
     orders: DataFrame, details: DataFrame, bounds: Bounds = LINE_BOUNDS, spread: Spread = NO_SPREAD
 ) -> DataFrame:
     """Each parsed line with its parsed order, if timed within ``bounds`` of it."""
-    return interval_join(details, orders, bounds.admit("detail_time"), spread)
+    return interval_join(details, orders, bounds.admit("detail_time"), detail_id=spread)
 
 
 def order_lines(orders: DataFrame, details: DataFrame, bounds: Bounds = LINE_BOUNDS) -> DataFrame:
@@ -133,14 +139,17 @@ def payment_wide(
     payments: DataFrame,
     bounds: Bounds = PAYMENT_BOUNDS,
     spread: Spread = NO_SPREAD,
+    payment_spread: Spread = NO_SPREAD,
 ) -> DataFrame:
     """Each parsed payment with every line of its order, if made within ``bounds`` of it.
 
-    ``user_id`` and ``total_amount`` become the payment's.
+    ``user_id`` and ``total_amount`` become the payment's. ``spread`` is for orders with very many
+    lines, and ``payment_spread`` for those with very many payments.
     """
     of_order = lines.drop("user_id", "total_amount", "expire_time", "operate_time")
     renamed = of_order.withColumnRenamed("create_time", "order_create_time")
-    return interval_join(renamed, payments, bounds.admit("payment_time"), spread)
+    in_time = bounds.admit("payment_time")
+    return interval_join(renamed, payments, in_time, detail_id=spread, payment_id=payment_spread)
 
 
 def merge_order_wide(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -11,14 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import ColumnOrName
 from tillflow.session import shuffle_partitions
 
-SALT = "salt"
-
 # A table is thought of as equal slices, a few per shuffle partition. A key is hot if it fills more
 # than one. The sample holds about ``_MOST_SLICES * _SAMPLED_PER_SLICE`` short rows at most.
 _SLICES_PER_PARTITION = 4
@@ -74,18 +72,16 @@ class Spread:
         cuts = hot_key_cuts(rows, key)
         return cls(1 + max(map(len, cuts.values()), default=0), tuple(cuts))
 
-    def scatter(self, rows: DataFrame, key: str, by: str) -> DataFrame:
-        """Give each row one salt, chosen by the column ``by``."""
-        return rows.withColumn(SALT, F.pmod(F.hash(by), self._salts_of(key)))
-
-    def copy(self, rows: DataFrame, key: str) -> DataFrame:
-        """Repeat each row for every salt of its key."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of(key) - 1)))
-
-    def _salts_of(self, key: str) -> Column:
-        if self.keys is None:
-            return F.lit(self.salts)
-        return F.when(F.col(key).isin(*self.keys), self.salts).otherwise(1)
+    def salted(
+        self, scattered: DataFrame, copied: DataFrame, key: str, by: str, salt: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Both sides with the column ``salt``, which for scattered rows follows the column ``by``."""
+        is_spread = F.lit(True) if self.keys is None else F.col(key).isin(*self.keys)
+        salts = F.when(is_spread, self.salts).otherwise(1)
+        return (
+            scattered.withColumn(salt, F.pmod(F.hash(by), salts)),
+            copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
 
 
 NO_SPREAD = Spread()

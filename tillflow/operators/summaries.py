@@ -20,10 +20,11 @@ from tillflow.functions.numbers import (
     bounce_rate,
     money_total,
     pages_per_visit,
+    ratio,
     seconds_per_visit,
     total,
 )
-from tillflow.functions.pages import has_time
+from tillflow.functions.pages import has_time, page_day
 from tillflow.functions.times import duration, epoch_time, format_time, shop_date, shop_day_window
 from tillflow.operators.keywords import search_terms, split_keywords
 from tillflow.operators.lookups import Dimensions, with_product
@@ -126,6 +127,20 @@ def traffic_drilldown(measures: DataFrame) -> DataFrame:
     return totals.select("dt", "rolled_up", *keys, *VISITOR_MEASURES).withColumns(visitor_ratios())
 
 
+def launch_stats(launches: DataFrame) -> DataFrame:
+    """Launches, devices, loading times and opening ads by day, app version and way of entry."""
+    loading = F.when(F.col("start.loading_time") >= 0, F.col("start.loading_time"))
+    ad_shown = F.col("start.open_ad_id").isNotNull()
+    return launches.groupBy(page_day().alias("dt"), "common.vc", "start.entry").agg(
+        F.count("*").alias("launch_ct"),
+        F.count_distinct("mid").alias("device_ct"),
+        ratio(F.sum(loading), F.count(loading), places=1).alias("mean_loading_ms"),
+        F.max(loading).alias("max_loading_ms"),
+        F.count_if(ad_shown).alias("ad_ct"),
+        F.count_if(ad_shown & (F.col("start.open_ad_skip_ms") > 0)).alias("skipped_ad_ct"),
+    )
+
+
 def searched_words(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row with ``word`` and ``event_time`` for each word of each timed search."""
     searches = search_terms(pages.where(has_time())).withColumn("event_time", epoch_time("ts"))
@@ -141,25 +156,38 @@ def keyword_stats(
 
 
 def product_totals_by_order(events: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """First grouping of product events: by ``keys`` and order, which counts as 0 or 1 per kind."""
-    kind = F.col("kind")
-    counted = ("display", "click", "favor", "cart", "comment")
-    with_order = {"order": "order_ct", "payment": "paid_order_ct", "refund": "refund_order_ct"}
-    has_order = F.col("order_id").isNotNull()
-    return events.groupBy(*keys, "order_id").agg(
-        *(F.count_if(kind == k).alias(f"{k}_ct") for k in counted),
-        F.count_if(F.col("appraise") == GOOD_REVIEW).alias("good_comment_ct"),
-        F.sum("sku_num").alias("order_sku_num"),
-        *(F.max(((kind == k) & has_order).cast("int")).alias(n) for k, n in with_order.items()),
-        *(F.sum(F.when(kind == k, F.col("amount"))).alias(f"{k}_amount") for k in with_order),
+    """First grouping of product events: by ``keys``, kind and order.
+
+    Its rows are what a stream keeps as state, so they hold four figures and not all thirteen.
+    """
+    return events.groupBy(*keys, "kind", "order_id").agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("appraise") == GOOD_REVIEW).alias("good_reviews"),
+        F.sum("sku_num").alias("sku_num"),
+        F.sum("amount").alias("amount"),
     )
 
 
 def product_totals(by_order: DataFrame, *keys: str) -> DataFrame:
     """Second grouping of product events: all measures by ``keys``, absent ones as 0."""
+
+    def of(kind: str, column: str) -> Column:
+        return F.when(F.col("kind") == kind, F.col(column))
+
     return by_order.groupBy(*keys).agg(
-        *(total(name).alias(name) for name in PRODUCT_COUNTS),
-        *(money_total(name).alias(name) for name in PRODUCT_AMOUNTS),
+        total(of("display", "events")).alias("display_ct"),
+        total(of("click", "events")).alias("click_ct"),
+        total(of("favor", "events")).alias("favor_ct"),
+        total(of("cart", "events")).alias("cart_ct"),
+        total("sku_num").alias("order_sku_num"),
+        F.count(of("order", "order_id")).alias("order_ct"),
+        F.count(of("payment", "order_id")).alias("paid_order_ct"),
+        F.count(of("refund", "order_id")).alias("refund_order_ct"),
+        total(of("comment", "events")).alias("comment_ct"),
+        total("good_reviews").alias("good_comment_ct"),
+        money_total(of("order", "amount")).alias("order_amount"),
+        money_total(of("payment", "amount")).alias("payment_amount"),
+        money_total(of("refund", "amount")).alias("refund_amount"),
     )
 
 

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tillflow import backfills, schemas
 from tillflow.functions.json import describe_fields
 from tillflow.operators import history, routing
-from tillflow.operators.changes import UPSERTS, Startup, changelog_table, keyed_changes, table_changes
+from tillflow.operators.changes import (
+    UPSERTS,
+    Startup,
+    changelog_table,
+    keyed_changes,
+    snapshot_changes,
+    table_changes,
+)
 from tillflow.operators.upserts import version_of
 from tillflow.plans.replay import Replay
 from tillflow.session import scratch_folder
 from tillflow.sources.dimension_store import DimensionStore
 from tillflow.sources.shop_tables import ShopTables
-from tillflow.sources.sql_tables import camel_case, read_table
 from tillflow.sources.topics import read_topic
 from tillflow.streaming import changes as jobs
 
@@ -136,19 +139,6 @@ def routing_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfills.replay_routing(ShopTables(spark, data_dir), scratch_folder(spark, "routed"))
 
 
-def dimension_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the SKU dimension into the all-text store, and query it back as typed camel-case rows."""
-    store = DimensionStore(spark, scratch_folder(spark, "dimensions"))
-    skus = ShopTables(spark, data_dir).read("dim_sku_info")
-    store.load("DIM_SKU_INFO", skus.toDF(*map(str.upper, skus.columns)), key="ID")
-    view = f"stored_skus_{uuid4().hex}"
-    store.read("DIM_SKU_INFO").createTempView(view)
-    typed = StructType([StructField(camel_case(f.name), f.dataType) for f in schemas.SKU])
-    rows = read_table(spark, f"SELECT * FROM {view}", typed, rename=camel_case)
-    spark.catalog.dropTempView(view)
-    return rows
-
-
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table as its inserts, updates and deletes leave it."""
     fields = ("user_id", "province_id", "order_status", "total_amount", "create_time", "operate_time")
@@ -156,6 +146,13 @@ def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog_table(changes, schemas.pick(schemas.ORDER, "id", *fields))
 
 
+def sku_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SKUs on sale now: the stored snapshot after all later inserts, updates and deletes."""
+    snapshot = snapshot_changes(ShopTables(spark, data_dir).read("dim_sku_info"), "sku_info")
+    changes = table_changes(snapshot.unionByName(_feed(spark, data_dir)), "sku_info")
+    return changelog_table(changes, schemas.SKU)
+
+
 def order_facts_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's new orders as a stored, typed table with their event time, date and hour."""
     tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "typed-orders")

@@ -135,9 +135,13 @@ SELECT topic, op, outcome, if(outcome IN ('fact', 'dimension'), sink_table, NULL
        count(*) AS change_ct, min(seq) AS first_seq, max(seq) AS last_seq
 FROM outcomes GROUP BY ALL"""
 
-CAMEL_CASE_SKUS = """
-SELECT id, sku_name AS skuName, price, spu_id AS spuId, tm_id AS tmId, category3_id AS category3Id
-FROM dim_sku_info"""
+SKUS_ON_SALE = f"""
+WITH {_keyed("sku_info", "rcud")}
+SELECT *, -1 AS last_seq FROM dim_sku_info ANTI JOIN keyed USING (id)
+UNION ALL
+SELECT id, {_fields(str, "sku_name")}, {_fields(money, "price")},
+       {_fields(integer, "spu_id", "tm_id", "category3_id")}, seq
+FROM keyed QUALIFY seq = max(seq) OVER (PARTITION BY id) AND op <> 'd'"""
 
 TYPED_ORDERS = f"""
 WITH {_keyed("order_info", "rc")},

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tillflow import backfills, schemas
 from tillflow.functions.times import format_time
-from tillflow.operators import logs
+from tillflow.operators import logs, summaries
 from tillflow.plans.replay import Replay
 from tillflow.schemas import INSTANT, INT, LONG, TEXT, struct
 from tillflow.session import materialize, scratch_folder
 from tillflow.sources.day_table import DayTable
 from tillflow.sources.keyed_table import KeyedTable
 from tillflow.sources.shop_tables import ShopTables
-from tillflow.sources.topics import read_topic, write_lines
+from tillflow.sources.topics import LINES, read_topic
 from tillflow.streaming.logs import archive_logs, count_tokens, split_logs
 from tillflow.streaming.views import sql_job
 
@@ -78,8 +78,7 @@ def token_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_topic_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and devices per page and ten-second window, by SQL over the raw log topic."""
     replay = Replay(spark, data_dir, "log_lines")
-    topic, output = replay.json_topic("raw_log"), replay.path("page_windows")
-    write_lines(replay.tables.read("log_lines"), topic)
+    topic, output = LINES + replay.source("log_lines"), replay.path("page_windows")
     sql_job(
         spark, topic, output, replay.run(), _LOG_TABLE, _LOG_TIME, _PAGES_PER_WINDOW, "click_log"
     ).awaitTermination()
@@ -112,3 +111,9 @@ def new_flag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     records = logs.clean_records(logs.classify_lines(lines, logs.CLAIM_FIELDS))
     parsed_once = materialize(records.select("seq", "mid", "common", "start"), "claims")
     return logs.compare_flag_repairs(parsed_once)
+
+
+def launch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App launches, loading times and skipped opening ads, by day, version and way of entry."""
+    clean, _ = logs.parse_logs(ShopTables(spark, data_dir).read_to_parse("log_lines"))
+    return summaries.launch_stats(logs.start_logs(clean))

@@ -5,6 +5,7 @@ from tillflow.plans.shared_sql import (
     BOUNDS,
     LOG_RECORDS,
     integer,
+    ratio,
     shop_time,
     window_start,
 )
@@ -79,3 +80,11 @@ SELECT seq, mid, is_launch, claimed, is_new AS repaired,
                 THEN '0'
             ELSE claimed END AS repaired_pages
 FROM clean"""
+
+LAUNCH_STATS = f"""
+SELECT {shop_time("ts")}::DATE AS dt, vc, entry, count(*) AS launch_ct,
+       count(DISTINCT mid) AS device_ct, {ratio("sum(ms)", "count(ms)", 1)} AS mean_loading_ms,
+       max(ms) AS max_loading_ms, count(open_ad_id) AS ad_ct,
+       count(open_ad_id) FILTER (WHERE open_ad_skip_ms > 0) AS skipped_ad_ct
+FROM (SELECT *, if(loading_time >= 0, loading_time, NULL) AS ms FROM ({TYPED_RECORDS}))
+WHERE is_launch GROUP BY 1, 2, 3"""

@@ -47,6 +47,14 @@ def province_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rebuilt(backfills.store_province_stats, spark, data_dir)
 
 
+def province_stats_by_order_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province summary with an order's total counted on each of its lines.
+
+    This overstates sales, and is for comparing with figures that were recorded on that basis.
+    """
+    return _rebuilt(backfills.store_province_stats, spark, data_dir, amount="total_amount")
+
+
 def _rebuilt(
     backfill: Callable[..., DayTable], spark: SparkSession, data_dir: str, **options: object
 ) -> DataFrame:

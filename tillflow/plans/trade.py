@@ -167,8 +167,8 @@ def summary_late_data_repair(spark: SparkSession, data_dir: str, day: int = REPO
     )
 
 
-def _bulk_orders(replay: Replay) -> Spread:
-    return Spread.measured(replay.tables.read("order_detail"), "order_id")
+def _bulk_orders(replay: Replay, table: str = "order_detail") -> Spread:
+    return Spread.measured(replay.tables.read(table), "order_id")
 
 
 def _widen_orders(replay: Replay, spread: Spread, *dimensions: str, as_of: date = AS_OF) -> str:
@@ -187,8 +187,14 @@ def _widen_orders(replay: Replay, spread: Spread, *dimensions: str, as_of: date
 
 
 def _widen_payments(replay: Replay, spread: Spread, wide_orders: str) -> str:
-    topic, run = replay.json_topic("payment_wide"), replay.run("payment_wide")
+    topic = replay.json_topic("payment_wide")
     orders.widen_payments(
-        replay.spark, replay.source("payment_info"), wide_orders, topic, run, spread=spread
+        replay.spark,
+        replay.source("payment_info"),
+        wide_orders,
+        topic,
+        replay.run("payment_wide"),
+        spread=spread,
+        payment_spread=_bulk_orders(replay, "payment_info"),
     ).awaitTermination()
     return topic

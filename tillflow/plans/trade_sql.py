@@ -49,16 +49,22 @@ SELECT p.id AS payment_id, subject, payment_type, p.create_time AS payment_creat
            RENAME (create_time AS order_create_time)
 FROM wide o JOIN payments p ON p.order_id = o.order_id AND {PAID_IN_TIME}"""
 
-PROVINCE_STATS = f"""
+
+def _province_stats(amount: str) -> str:
+    return f"""
 WITH {ORDER_PAIRS}, {PROVINCES},
 stats AS (
     SELECT {window_start("t")} AS w, province_id,
-           {money_total("split_total_amount")} AS order_amount,
-           count(DISTINCT order_id) AS order_count
+           {money_total(amount)} AS order_amount, count(DISTINCT order_id) AS order_count
     FROM pairs GROUP BY w, province_id)
 SELECT {BOUNDS}, province_id, provinces.* EXCLUDE (province_id), order_amount, order_count, {STAMP}
 FROM stats LEFT JOIN provinces USING (province_id)"""
 
+
+PROVINCE_STATS = _province_stats("split_total_amount")
+
+PROVINCE_STATS_BY_ORDER_TOTAL = _province_stats("total_amount")
+
 PRODUCT_STATS = f"""
 WITH {PRODUCT_EVENTS}, {SKUS},
 stats AS (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillflow.operators.products import union_measures
 from tillflow.operators.summaries import PRODUCT_AMOUNTS, PRODUCT_COUNTS
 from tillflow.operators.visits import VISITOR_MEASURES
 from tillflow.plans.replay import Replay
+from tillflow.session import concurrently
 from tillflow.sources.day_table import DayTable
 from tillflow.sources.dimension_store import DimensionStore
 from tillflow.sources.topics import create_topics, write_topic
@@ -56,19 +58,25 @@ def warehouse_live_run(spark: SparkSession, data_dir: str, deliveries: int = 2)
     arrivals = [replay.deliveries(table, deliveries) for table in ("log_lines", "db_changes")]
 
     jobs = whole_warehouse(spark, raw_log, dictionary, feed, rules, warehouse, run)
+
+    def finish(name: str) -> None:
+        jobs[name].processAllAvailable()
+        if name in _HOLDING_BACK:
+            end_input(spark, run.child(name).checkpoint)
+            jobs[name].processAllAvailable()
+        jobs[name].stop()
+
     try:
         for lines, changes in zip(*arrivals, strict=True):
             write_topic(lines, raw_log)
             write_topic(changes, feed)
             jobs["split_logs"].processAllAvailable()
             jobs["capture"].processAllAvailable()
-        # Jobs are listed upstream first, so each has all of its input before that is declared ended.
-        for name, query in jobs.items():
-            query.processAllAvailable()
-            if name in _HOLDING_BACK:
-                end_input(spark, run.child(name).checkpoint)
-                query.processAllAvailable()
-            query.stop()
+        # Jobs are listed upstream first, so each has all of its input by the time it is finished.
+        for name in jobs:
+            if name not in _SUMMARY_MEASURES:
+                finish(name)
+        concurrently(spark, *(partial(finish, name) for name in _SUMMARY_MEASURES))
     finally:
         jobs.stop()
     return union_measures(*(_daily_totals(spark, warehouse, name) for name in _SUMMARY_MEASURES))

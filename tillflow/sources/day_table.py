@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from tillflow.functions.times import resolve_day
 from tillflow.sources.files import Location, Revisions, new_batch_name, staged
+from tillflow.sources.sql_tables import JDBC, export_rows
+
+_SCHEMA = "_schema.json"
 
 
 class DayTable:
@@ -45,7 +48,7 @@ class DayTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``days``, by default of all days."""
-        schema = StructType.fromJson(json.loads((self._folder / "_schema.json").read_text()))
+        schema = self._schema()
         names = self._folder.names("dt=") if days is None else {f"dt={day}" for day in days}
         revisions = (Revisions(self._folder / name).current() for name in names)
         paths = [revision.path for revision in revisions if revision]
@@ -56,20 +59,41 @@ class DayTable:
         """The rows of one ``yyyyMMdd`` day; 0 means today."""
         return self.read([resolve_day(day)])
 
+    def compact(self, days: Iterable[date]) -> None:
+        """Rewrite the many small batches of ``days``, which no job may be appending to."""
+        self.replace_days(self.read(days))
+
     def superseded(self) -> list[str]:
         """Folders of replaced days, for a retention policy to clear."""
         days = self._folder.names("dt=")
         return [path for day in days for path in Revisions(self._folder / day).superseded()]
 
     def _declare(self, rows: DataFrame) -> None:
-        (self._folder / "_schema.json").publish_text(rows.schema.json())
+        """Record the columns on the first write, and insist on them afterwards."""
+        (self._folder / _SCHEMA).publish_text(rows.schema.json())
+        stored, given = self._schema().simpleString(), rows.schema.simpleString()
+        if stored != given:
+            raise ValueError(f"{self._folder.path} holds {stored}, not {given}")
+
+    def _schema(self) -> StructType:
+        saved = self._folder / _SCHEMA
+        if not saved.exists():
+            raise FileNotFoundError(f"nothing has been stored at {self._folder.path}")
+        return StructType.fromJson(json.loads(saved.read_text()))
 
 
 def write_stats(
-    stats: DataFrame, path: str, batch: str | None = None, exclude: Iterable[str] = ()
+    stats: DataFrame, table: str, batch: str | None = None, exclude: Iterable[str] = ()
 ) -> None:
-    """Append window summaries under the day of their start, without the ``exclude`` columns."""
-    DayTable(stats.sparkSession, path).append(_with_day(stats.drop(*exclude), "stt"), batch)
+    """Append window summaries, without the ``exclude`` columns.
+
+    ``table`` is the folder of a ``DayTable``, or ``jdbc:URL#NAME`` for a table in a serving
+    database. A database gets a retried batch twice, so its table should keep one row per key.
+    """
+    if table.startswith(JDBC):
+        export_rows(stats.drop(*exclude), table)
+    else:
+        DayTable(stats.sparkSession, table).append(_with_day(stats.drop(*exclude), "stt"), batch)
 
 
 def replace_stats(

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillflow.functions.columns import named
 
+JDBC = "jdbc:"
+
 
 def camel_case(name: str) -> str:
     """``SKU_NAME`` as ``skuName``."""
@@ -43,8 +45,9 @@ def read_table(
     return rows
 
 
-def export_stats(
-    stats: DataFrame, table: str, jdbc: Mapping[str, str], exclude: Iterable[str] = ()
-) -> None:
-    """Append summary rows to a database table by column name, without the ``exclude`` columns."""
-    stats.drop(*exclude).write.format("jdbc").options(**jdbc, dbtable=table).mode("append").save()
+def export_rows(rows: DataFrame, address: str) -> None:
+    """Append rows, by column name, to the database table at ``jdbc:URL#NAME``."""
+    url, _, name = address.rpartition("#")
+    if not url:
+        raise ValueError("a database address ends in #NAME, the name of the table")
+    rows.write.format("jdbc").options(url=url, dbtable=name).mode("append").save()

@@ -1,10 +1,13 @@
 """Append-only topics, named by an address.
 
-``kafka://host:port[,host:port]/name``
-    A Kafka topic of JSON messages. Needs Spark's Kafka connector; writes are at least once.
+``kafka://host:port[,host:port]/name[?option=value&...]``
+    A Kafka topic of JSON messages, with any options of Spark's Kafka connector, such as
+    ``startingOffsets=latest``. Writes are at least once.
 ``json:PATH``
     A folder of JSON messages. They lie in Parquet files beside their order and time, as they would
     on a broker. Writes are exactly once.
+``lines:PATH``
+    A stored table of raw lines, such as the log archive, read as a topic of JSON messages.
 ``PATH``
     A Parquet file or folder of typed rows, from which readers scan only the columns they use.
     Writes are exactly once.
@@ -15,6 +18,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +30,16 @@ from tillflow.sources.files import Location, new_batch_name, staged
 
 KAFKA = "kafka://"
 JSON = "json:"
+LINES = "lines:"
 
 MESSAGE = struct(seq=LONG, value=TEXT, received_at=INSTANT)
 
 # Offsets repeat across a Kafka topic's partitions, so the partition fills the low bits of ``seq``.
 _PARTITION_BITS = 16
 
+# A Parquet file without rows, which is only a footer, is smaller than this.
+_EMPTY_FILE_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -82,17 +90,20 @@ def read_lines(spark: SparkSession, address: str, intake: Intake = AS_BATCH) ->
 
 
 def read_messages(spark: SparkSession, address: str, intake: Intake = AS_BATCH) -> DataFrame:
-    """The undecoded messages of a Kafka or JSON topic."""
+    """The undecoded messages of any topic but one of typed rows."""
+    if address.startswith(LINES):
+        lines = read_lines(spark, address.removeprefix(LINES), intake)
+        return lines.withColumnRenamed("line", "value")
     if not address.startswith(KAFKA):
         return intake.dealt_out(_read_files(spark, address.removeprefix(JSON), MESSAGE, intake))
-    servers, name = _kafka_parts(address)
+    name, options = _kafka_parts(address)
     reader = (spark.readStream if intake.streaming else spark.read).format("kafka")
-    reader.options(**{"kafka.bootstrap.servers": servers}, subscribe=name)
+    reader.options(**{"subscribe": name, "startingOffsets": "earliest", **options})
     if intake.batch_limit:
         reader.option("maxOffsetsPerTrigger", intake.batch_limit)
     if intake.parsers:
         reader.option("minPartitions", intake.parsers)
-    return from_kafka_records(reader.option("startingOffsets", "earliest").load())
+    return from_kafka_records(reader.load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -141,7 +152,7 @@ def write_routed(messages: DataFrame, root: str, batch: str | None = None) -> No
 def topic_address(root: str, name: str, json: bool = False) -> str:
     """The address of the topic ``name`` on the brokers, or in the folder, that ``root`` names."""
     if root.startswith(KAFKA):
-        return f"{root.rstrip('/')}/{name}"
+        return urlsplit(root)._replace(path=name).geturl()
     prefix = JSON if json and not root.startswith(JSON) else ""
     return f"{prefix}{root.rstrip('/')}/topic={name}"
 
@@ -149,17 +160,18 @@ def topic_address(root: str, name: str, json: bool = False) -> str:
 def create_topics(spark: SparkSession, *addresses: str) -> None:
     """Make topic folders, so that readers can start before the first row is written."""
     for address in addresses:
-        if not address.startswith(KAFKA):
+        if not address.startswith((KAFKA, LINES)):
             Location(spark, address.removeprefix(JSON)).create()
 
 
 def _holds_messages(address: str) -> bool:
-    return address.startswith((KAFKA, JSON))
+    return address.startswith((KAFKA, JSON, LINES))
 
 
-def _kafka_parts(address: str) -> tuple[str, str]:
-    servers, _, name = address.removeprefix(KAFKA).partition("/")
-    return servers, name
+def _kafka_parts(address: str) -> tuple[str, dict[str, str]]:
+    """The topic's name and the connector's options."""
+    url = urlsplit(address)
+    return url.path.strip("/"), {"kafka.bootstrap.servers": url.netloc, **dict(parse_qsl(url.query))}
 
 
 def _read_files(spark: SparkSession, path: str, schema: StructType, intake: Intake) -> DataFrame:
@@ -172,7 +184,14 @@ def _read_files(spark: SparkSession, path: str, schema: StructType, intake: Inta
 def _write_files(rows: DataFrame, path: str, batch: str | None) -> None:
     folder = Location(rows.sparkSession, path)
     with staged(rows, folder) as stage:
-        stage.move_to(folder / f"batch={batch or new_batch_name()}")
+        # An empty batch would only wake every job downstream for nothing.
+        if stage.size() > _EMPTY_FILE_BYTES or _holds_rows(stage, rows):
+            stage.move_to(folder / f"batch={batch or new_batch_name()}")
+
+
+def _holds_rows(stage: Location, written: DataFrame) -> bool:
+    files = [f"{stage.path}/{name}" for name in stage.names("part-")]
+    return not written.sparkSession.read.schema(written.schema).parquet(*files).isEmpty()
 
 
 def _write_messages(
@@ -180,9 +199,11 @@ def _write_messages(
 ) -> None:
     if address.startswith(KAFKA):
         keyed = [F.col(key).cast("string").alias("key")] if key else []
-        topic = F.lit(_kafka_parts(address)[1]).alias("topic")
+        topic = F.lit(_kafka_parts(address)[0]).alias("topic")
         _send(rows.select(topic, *keyed, value.alias("value")), address)
         return
+    if address.startswith(LINES):
+        raise ValueError(f"{address} can only be read")
     order = ["seq"] if "seq" in rows.columns else []
     time = F.col("received_at") if "received_at" in rows.columns else F.current_timestamp()
     messages = rows.select(*order, value.alias("value"), time.alias("received_at"))
@@ -190,5 +211,5 @@ def _write_messages(
 
 
 def _send(records: DataFrame, address: str) -> None:
-    servers, _ = _kafka_parts(address)
-    records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    _, options = _kafka_parts(address)
+    records.write.format("kafka").options(**options).mode("append").save()

@@ -22,7 +22,7 @@ from tillflow.operators.orders import (
     payment_wide,
 )
 from tillflow.operators.products import LINE_SHARE
-from tillflow.operators.skew import Spread
+from tillflow.operators.skew import NO_SPREAD, Spread
 from tillflow.operators.summaries import running_day_sales
 from tillflow.session import cached
 from tillflow.sources.dimensions import DimensionSource
@@ -93,16 +93,19 @@ def widen_payments(
     bounds: Bounds = PAYMENT_BOUNDS,
     lateness: timedelta = JOIN_LATENESS,
     spread: Spread = LIVE_SPREAD,
+    payment_spread: Spread = NO_SPREAD,
 ) -> StreamingQuery:
     """Join each payment to the wide lines of its order."""
     create_topics(spark, wide_payments)
     lines = parse_orders(run.read(spark, wide_orders, schemas.ORDER_WIDE, trusted=True))
     paid = parse_payments(run.read(spark, payments, schemas.PAYMENT))
     joined = payment_wide(
+        # A wide row is made when its line arrives, which may be that much after its order's time.
         run.expiring(lines, "order_time", lateness + LINE_BOUNDS.upper),
         run.expiring(paid, "payment_time", lateness),
         bounds,
         _pinned(spark, spread, run),
+        _pinned(spark, payment_spread, run, "payment-spread"),
     )
     paid_ms = F.unix_millis("payment_time").alias("payment_ts")
     return run.start(
@@ -192,7 +195,7 @@ def tick_sales(
     return run.start(fresh, write)
 
 
-def _pinned(spark: SparkSession, spread: Spread, run: Run) -> Spread:
+def _pinned(spark: SparkSession, spread: Spread, run: Run, name: str = "spread") -> Spread:
     """The spread of the job's first start. Rows buffered under other salts would never match."""
-    salts, keys = run.pinned(spark, "spread", [spread.salts, spread.keys])
+    salts, keys = run.pinned(spark, name, [spread.salts, spread.keys])
     return Spread(salts, None if keys is None else tuple(keys))
