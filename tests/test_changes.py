@@ -1,8 +1,9 @@
-from tests.support import assert_rows, change, frame, rule
+from tests.support import assert_rows, at, change, frame, rule
 from tillflow import schemas
 from tillflow.functions.json import describe_fields
 from tillflow.operators import changes, routing
 from tillflow.operators.upserts import upsert_dim
+from tillflow.sources.topics import MESSAGE
 
 
 def feed(spark, *rows):
@@ -28,6 +29,17 @@ def test_the_feed_is_limited_by_database_table_and_startup(spark):
     assert kept(databases=["shop", "depot"], tables=["a"]) == [1, 2, 5]
 
 
+def test_debezium_messages_become_envelopes(spark):
+    source = '"source":{"db":"shop","table":"sku_info","pos":4}'
+    values = [f'{{"op":"u",{source},"before":null,"after":{{"price":1.50,"tm_id":null}}}}', None, "{"]
+    messages = frame(spark, [(n, value, at(0)) for n, value in enumerate(values)], MESSAGE)
+    envelopes = changes.normalize_changes(changes.read_changes(changes.from_debezium(messages)))
+    assert_rows(
+        envelopes.select("tableName", "type", describe_fields("data"), describe_fields("before")),
+        [("sku_info", "update", "price=1.50|tm_id", "")],
+    )
+
+
 def test_a_change_without_a_type_is_not_a_delete(spark):
     envelopes = frame(spark, [("delete",), ("insert",), (None,)], "type string")
     assert_rows(changes.drop_deletes(envelopes), [("insert",), (None,)])

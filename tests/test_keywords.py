@@ -4,8 +4,12 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame
 from tillflow.operators import keywords
+from tillflow.plans.replay import Replay
+from tillflow.plans.search_sql import KEYWORD_STATS
+from tillflow.sources.day_table import DayTable
+from tillflow.streaming.summaries import summarize_keywords
 
 LETTERS = [chr(code) for code in (0x4E00, 0x9FFF, *range(0x5000, 0x5000 + 28))]
 OTHERS = ["a", "B", "7", " ", "-", "Ａ", "😀", "\N{KELVIN SIGN}", "İ", chr(0x4DFF), chr(0xA000)]
@@ -63,6 +67,13 @@ def test_splitting_is_a_sql_table_function(spark):
     assert [row.word for row in words.collect()] == ["red", "5g", "蓝色", "耳机"]
 
 
+def test_the_keyword_job_also_works_with_a_dictionary_too_large_to_compile(spark, odd_dir):
+    replay = Replay(spark, odd_dir, "page_log")
+    inputs, table = map(replay.source, ("page_log", "search_words")), replay.path("summary")
+    summarize_keywords(spark, *inputs, table, replay.run(), most_compiled=1).awaitTermination()
+    assert_matches_sql(DayTable(spark, table).read().drop("dt"), KEYWORD_STATS, odd_dir)
+
+
 def test_words_rank_by_count_but_score_by_source(spark):
     day = date(2024, 3, 8)
     counts = [("a", "CLICK", 5), ("b", "SEARCH", 2), ("c", "CART", 1), ("c", "ORDER", 1)]

@@ -11,6 +11,7 @@ from tillflow import schemas
 from tillflow.sources.day_table import DayTable
 from tillflow.sources.dimension_store import DimensionStore
 from tillflow.sources.dimensions import DimensionSource
+from tillflow.sources.keyed_table import KeyedTable
 from tillflow.sources.topics import create_topics, read_topic, topic_address, write_topic
 from tillflow.streaming import changes, logs, orders, summaries
 from tillflow.streaming.runtime import Mode, advance_clock
@@ -153,6 +154,20 @@ def test_an_unpaid_order_is_reported_when_its_deadline_passes(spark, topic, run)
     assert_rows(alerts.read("order_id", "deadline"), [(1, shop_text(900))])
 
 
+def test_the_ticker_ignores_redeliveries_also_after_forgetting_them(spark, topic, run, tmp_path):
+    placed, listed = topic("orders", schemas.ORDER), topic("details", schemas.ORDER_DETAIL)
+    table = f"{tmp_path}/minutes"
+    for deliveries in ([(1, 130)], [(1, 130), (2, 5), (3, 9 * DAY_S)], [(1, 130)]):
+        placed.send(*(fact(number, seconds) for number, seconds in deliveries))
+        listed.send(*(fact(n, seconds, order_id=n, split_total_amount=n) for n, seconds in deliveries))
+        query = orders.tick_sales(spark, placed.address, listed.address, table, run)
+        query.awaitTermination()
+
+    minutes = KeyedTable(spark, table).read().select("stt", "day_amount", "day_order_ct")
+    assert_rows(minutes, [(shop_text(0), 2, 1), (shop_text(120), 3, 2), (shop_text(9 * DAY_S), 3, 1)])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+
+
 def test_rule_edits_take_effect_without_a_restart(spark, topic, live, tmp_path):
     feed, rules = topic("feed", schemas.CAPTURED_CHANGE), topic("rules", schemas.RULE_CHANGE)
     unrouted, rejected = (topic(name, changes.JOURNAL_ENTRY) for name in ("unrouted", "rejected"))

@@ -169,10 +169,10 @@ def test_a_large_dimension_is_cut_down_to_the_keys_of_the_batch(spark, tmp_path)
     users = frame(spark, [(1, "F", None), (2, "M", None)], schemas.USER)
     DimensionStore(spark, str(tmp_path)).load_dimensions(Dimensions(users=users))
     facts = frame(spark, [(2,), (2,), (None,)], "user_id bigint")
-    with DimensionSource(str(tmp_path), large_bytes=0).serving(facts) as dimensions:
+    with DimensionSource(str(tmp_path), large_bytes=0).serving(facts) as (_, dimensions):
         assert_rows(dimensions.users, [(2, "M", None)])
         assert dimensions.skus is None
-    with DimensionSource(str(tmp_path)).serving(facts) as dimensions:
+    with DimensionSource(str(tmp_path)).serving(facts) as (_, dimensions):
         assert dimensions.users.count() == 2
 
 

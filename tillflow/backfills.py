@@ -33,9 +33,10 @@ def quarantine_lines(tables: ShopTables, quarantine: str) -> DataFrame:
 
 def store_typed_log(tables: ShopTables, table: str, quarantine: str) -> DataFrame:
     """Store clean log lines as a flat typed table, which is returned, and the rest aside."""
-    with cached(logs.classify_lines(tables.read_to_parse("log_lines"))) as classified:
-        replace_snapshot(logs.dirty_lines(classified), quarantine)
-        return replace_snapshot(logs.flatten_records(logs.clean_records(classified)), table)
+    classified = logs.classify_lines(tables.read_to_parse("log_lines"))
+    with cached(logs.flatten_records(classified, "line", "reason", "received_at")) as flat:
+        replace_snapshot(logs.dirty_lines(flat), quarantine)
+        return replace_snapshot(logs.clean_records(flat).drop("received_at"), table)
 
 
 def store_typed_orders(tables: ShopTables, table: str, quarantine: str) -> DataFrame:

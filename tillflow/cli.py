@@ -34,7 +34,7 @@ from tillflow.sources.dimensions import DimensionSource
 from tillflow.sources.shop_tables import ShopTables
 from tillflow.sources.snapshots import replace_snapshot
 from tillflow.streaming import changes, logs, orders, summaries, views, warehouse
-from tillflow.streaming.runtime import Run
+from tillflow.streaming.runtime import Run, advance_clock, end_input
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 _TABLE_FOLDER = "tables:"
@@ -59,6 +59,7 @@ GROUPS: Mapping[str, tuple[str, Sequence[Callable]]] = {
         "Start a streaming job, or a chain of them.",
         [*_taking("run", _functions_of(logs, changes, orders, summaries, warehouse)), views.sql_job],
     ),
+    "clock": ("Move a streaming job's event time on.", [advance_clock, end_input]),
     "backfill": (
         "Build or repair a stored layer from a folder of shop tables.",
         _taking("tables", _functions_of(backfills)),

@@ -61,8 +61,8 @@ def _longest_of(words: Iterable[str]) -> str:
     branches = []
     for first, sharing in groupby(sorted(words), key=lambda word: word[0]):
         endings = {word[1:] for word in sharing}
-        if endings == {""}:
-            branches.append(first)
+        if len(endings) == 1:
+            branches.append(first + endings.pop())
         else:
             branches.append(first + _longest_of(endings - {""}) + ("?" if "" in endings else ""))
     return _one_of(branches) if branches else _NOTHING

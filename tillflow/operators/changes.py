@@ -14,7 +14,7 @@ from tillflow.functions.columns import with_computed_once
 from tillflow.functions.json import json_object, typed_fields
 from tillflow.functions.numbers import parse_digits
 from tillflow.operators.ranking import first_per_key
-from tillflow.schemas import IMAGE, omit
+from tillflow.schemas import IMAGE, TEXT, omit, struct
 
 # What each captured operation means. ``r`` is a row read for the initial snapshot.
 CHANGE_TYPES = {"r": "insert", "c": "insert", "u": "update", "d": "delete"}
@@ -22,6 +22,8 @@ CHANGE_TYPES = {"r": "insert", "c": "insert", "u": "update", "d": "delete"}
 INSERTS = ("r", "c")
 UPSERTS = ("r", "c", "u")
 
+_DEBEZIUM_MESSAGE = struct(op=TEXT, source=IMAGE, before=IMAGE, after=IMAGE)
+
 
 class Startup(Enum):
     """Whether a consumer wants the initial snapshot before the changes, or the changes only."""
@@ -30,6 +32,20 @@ class Startup(Enum):
     LATEST = "latest"
 
 
+def from_debezium(messages: DataFrame) -> DataFrame:
+    """Debezium's JSON messages, without embedded schemas, as captured changes."""
+    parsed = with_computed_once(messages, "value", json_object("value", _DEBEZIUM_MESSAGE))
+    names = [F.col("value.source")[part] for part in ("db", "table")]
+    return parsed.where(F.col("value.op").isNotNull()).select(
+        "seq",
+        F.concat_ws(".", F.lit("debezium"), *names).alias("topic"),
+        "value.op",
+        F.to_json("value.before").alias("before_json"),
+        F.to_json("value.after").alias("after_json"),
+        "received_at",
+    )
+
+
 def snapshot_changes(
     rows: DataFrame, table: str, seq: int = -1, database: str = SHOP_DATABASE
 ) -> DataFrame:

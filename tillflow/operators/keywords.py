@@ -12,8 +12,8 @@ from tillflow.functions.words import HAN, LATIN_RUN, coarse_words_sql, fine_word
 from tillflow.operators.ranking import top_places
 from tillflow.operators.skew import join_back
 
-# A dictionary of up to this many entries travels to the tasks as a pattern of a few megabytes.
-MOST_COMPILED_ENTRIES = 300_000
+# A dictionary of up to this many entries travels to the tasks as a pattern. Beyond, a join is faster.
+MOST_COMPILED_ENTRIES = 20_000
 
 
 def search_terms(pages: DataFrame) -> DataFrame:
@@ -45,16 +45,23 @@ def split_keywords(
     return rows.withColumn("word", F.explode(F.expr(words_sql(text, entries))))
 
 
-def register_split_words(dictionary: DataFrame, name: str = "split_words", smart: bool = True) -> None:
+class DictionaryTooLarge(ValueError):
+    """The dictionary has too many entries to be compiled into a SQL function."""
+
+
+def register_split_words(
+    dictionary: DataFrame,
+    name: str = "split_words",
+    smart: bool = True,
+    most_compiled: int = MOST_COMPILED_ENTRIES,
+) -> None:
     """Define the SQL table function ``name(phrase)``, which returns one row per ``word``.
 
     For example ``SELECT word FROM searches, LATERAL split_words(phrase)``.
     """
-    entries = _few_entries(dictionary, MOST_COMPILED_ENTRIES)
+    entries = _few_entries(dictionary, most_compiled)
     if entries is None:
-        raise ValueError(
-            f"a SQL function takes at most {MOST_COMPILED_ENTRIES} words; use split_keywords"
-        )
+        raise DictionaryTooLarge(f"more than {most_compiled} entries; use split_keywords instead")
     words = (coarse_words_sql if smart else fine_words_sql)("phrase", entries)
     dictionary.sparkSession.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(phrase STRING) "

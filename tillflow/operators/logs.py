@@ -144,8 +144,8 @@ def display_logs(pages: DataFrame) -> DataFrame:
     return shown.select("seq", (F.col("at") + 1).alias("pos"), *page, "page_id", "shown.*")
 
 
-def flatten_records(records: DataFrame) -> DataFrame:
-    """Launches and page views as one table of plain columns."""
+def flatten_records(records: DataFrame, *carried: str) -> DataFrame:
+    """Launches and page views as one table of plain columns, followed by the ``carried`` ones."""
     common = ["uid", "ar", "ba", "ch", "md", "os", "vc", "is_new"]
     page = ["page_id", "last_page_id", "item", "item_type", "source_type", "during_time"]
     return records.select(
@@ -158,6 +158,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
         *(f"page.{name}" for name in page),
         F.zeroifnull(F.array_size("displays")).alias("display_ct"),
         F.zeroifnull(F.array_size("actions")).alias("action_ct"),
+        *carried,
     )
 
 

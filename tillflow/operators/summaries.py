@@ -155,6 +155,18 @@ def keyword_stats(
     return with_window_bounds(counts.agg(F.lit(source).alias("source"), F.count("*").alias("ct")))
 
 
+def phrase_counts(searches: DataFrame, size: timedelta = WINDOW_SIZE) -> DataFrame:
+    """How often each whole ``phrase`` is searched in each window."""
+    return searches.groupBy(tumble(size), "phrase").agg(F.count("*").alias("ct"))
+
+
+def keyword_stats_of_phrases(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The ``keyword_stats`` of searches that ``phrase_counts`` has counted."""
+    words = split_keywords(counts, "phrase", dictionary).withColumnRenamed("word", "keyword")
+    by_word = words.groupBy("window", "keyword")
+    return with_window_bounds(by_word.agg(F.lit("SEARCH").alias("source"), F.sum("ct").alias("ct")))
+
+
 def product_totals_by_order(events: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """First grouping of product events: by ``keys``, kind and order.
 

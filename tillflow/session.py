@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _MOST_CONCURRENT_WRITES = 8
@@ -56,15 +57,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path under ``spark.checkpoint.dir``, which every executor can reach."""
+def scratch_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, which every executor can reach. Local mode can do without it."""
     root = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root is None:
         if not _is_local(spark):
             raise ValueError(f"set {_CHECKPOINT_DIR} to a folder that the whole cluster shares")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
         root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/tillflow-{label}-{uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A fresh path under the ``scratch_root``."""
+    return f"{scratch_root(spark)}/tillflow-{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -92,10 +98,10 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once, completely, for a block that uses them several times."""
+    """Compute ``rows`` once, completely, for a block that runs several actions on them."""
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        rows.select(F.lit(True)).write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

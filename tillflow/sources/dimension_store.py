@@ -72,6 +72,7 @@ class DimensionStore:
 
         With ``follow_edits``, tables also gain the columns that any later rule names.
         """
+        # One row per distinct table layout, which is configuration and does not grow with the data.
         layouts = dimension_layouts(rule_changes, follow_edits).collect()
         for layout in sorted(layouts, key=lambda layout: layout["rank"]):
             if follow_edits or not self.table(layout.sink_table).exists():

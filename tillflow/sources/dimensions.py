@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from tillflow.operators.lookups import Dimensions
-from tillflow.session import cached
 from tillflow.sources.dimension_store import DIMENSION_TABLES, DimensionStore
+from tillflow.sources.files import spooled
 from tillflow.sources.shop_tables import ShopTables
 
 # The dimensions that grow with the shop, and the column by which facts point to them.
@@ -21,29 +21,30 @@ _GROWING = {"users": "user_id", "skus": "sku_id"}
 class DimensionSource:
     """A ``DimensionStore`` or, if not ``is_store``, a folder of ``ShopTables``.
 
-    Only the listed ``kinds`` are read. A growing dimension of more than ``large_bytes`` is first
+    Only the listed ``kinds`` are read, or all six. A growing one of more than ``large_bytes`` is
     cut down to the keys in the batch, so that a small batch never shuffles a large table.
     """
 
     path: str
     is_store: bool = True
-    kinds: tuple[str, ...] = tuple(DIMENSION_TABLES)
+    kinds: tuple[str, ...] = ()
     large_bytes: int = 10 * 2**20
 
     @contextmanager
-    def serving(self, facts: DataFrame) -> Iterator[Dimensions]:
-        """The current dimensions, for a block that enriches the batch ``facts``."""
+    def serving(self, facts: DataFrame) -> Iterator[tuple[DataFrame, Dimensions]]:
+        """A batch of facts and the current dimensions, for a block that joins them."""
         tables = (DimensionStore if self.is_store else ShopTables)(facts.sparkSession, self.path)
         dimensions = tables.dimensions(*self.kinds)
-        narrowed = {
-            kind: table.join(facts.select(key).distinct().toDF("id"), "id", "left_semi")
+        large = {
+            kind: key
             for kind, key in _GROWING.items()
             if key in facts.columns
-            and (table := getattr(dimensions, kind)) is not None
+            and getattr(dimensions, kind) is not None
             and tables.size(DIMENSION_TABLES[kind][0]) > self.large_bytes
         }
-        if narrowed:
-            with cached(facts):
-                yield replace(dimensions, **narrowed)
-        else:
-            yield dimensions
+        with spooled(facts) if large else nullcontext(facts) as batch:
+            for kind, key in large.items():
+                wanted = batch.select(key).distinct().toDF("id")
+                narrowed = getattr(dimensions, kind).join(wanted, "id", "left_semi")
+                dimensions = replace(dimensions, **{kind: narrowed})
+            yield batch, dimensions

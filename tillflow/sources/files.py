@@ -15,6 +15,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.session import scratch_root
+
 BASE_BATCH = "batch=base"
 
 
@@ -142,6 +144,24 @@ def new_batch_name() -> str:
 def staged(rows: DataFrame, folder: Location, *partition_by: str) -> Iterator[Location]:
     """Write ``rows`` to a hidden path in ``folder``, from where the block moves them into place."""
     with folder.staging() as stage:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy(list(partition_by)).parquet(stage.path)
+        _write(rows, stage, *partition_by)
         yield stage
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as a temporary table, for a block that joins them to something made from them.
+
+    A micro-batch that appears twice in one plan is not found in Spark's cache, so its stateful
+    steps would run again.
+    """
+    spark = rows.sparkSession
+    with Location(spark, scratch_root(spark)).staging() as stage:
+        table = stage / "rows"
+        _write(rows, table)
+        yield spark.read.schema(rows.schema).parquet(table.path)
+
+
+def _write(rows: DataFrame, folder: Location, *partition_by: str) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.partitionBy(list(partition_by)).parquet(folder.path)

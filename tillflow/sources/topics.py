@@ -12,7 +12,8 @@
     A Parquet file or folder of typed rows, from which readers scan only the columns they use.
     Writes are exactly once.
 
-``received_at`` is never part of a JSON message: it travels as the message's time.
+``received_at`` is never part of a JSON message: it travels as the message's time. A message without
+a ``seq`` of its own takes its place in the topic.
 """
 
 from __future__ import annotations
@@ -75,16 +76,18 @@ def read_topic(
 
     A ``trusted`` topic holds only what ``write_topic`` made of such rows, and is decoded faster.
     """
-    if not _holds_messages(address):
+    if not holds_messages(address):
         return _read_files(spark, address, schema, intake)
-    messages = read_messages(spark, address, intake).drop("seq")
+    messages = read_messages(spark, address, intake).withColumnRenamed("seq", "_message_seq")
     rows = json_fields(messages, "value", omit(schema, "received_at"), trusted)
+    if "seq" in schema.names:
+        rows = rows.withColumn("seq", F.coalesce("seq", "_message_seq"))
     return rows.select(*schema.names)
 
 
 def read_lines(spark: SparkSession, address: str, intake: Intake = AS_BATCH) -> DataFrame:
     """A topic of raw text as ``seq``, ``line`` and ``received_at``."""
-    if not _holds_messages(address):
+    if not holds_messages(address):
         return intake.dealt_out(_read_files(spark, address, LOG_LINE, intake))
     return read_messages(spark, address, intake).withColumnRenamed("value", "line")
 
@@ -122,7 +125,7 @@ def write_topic(
 
     Kafka keeps rows with the same value in the column ``key`` in one partition.
     """
-    if _holds_messages(address):
+    if holds_messages(address):
         value = json_rows(*[name for name in rows.columns if name != "received_at"])
         _write_messages(rows, value, address, batch, key)
     else:
@@ -131,7 +134,7 @@ def write_topic(
 
 def write_lines(lines: DataFrame, address: str, batch: str | None = None) -> None:
     """Append the column ``line`` to a topic of raw text, unchanged."""
-    if _holds_messages(address):
+    if holds_messages(address):
         _write_messages(lines, F.col("line"), address, batch, key=None)
     else:
         _write_files(lines.select(*LOG_LINE.names), address, batch)
@@ -164,7 +167,8 @@ def create_topics(spark: SparkSession, *addresses: str) -> None:
             Location(spark, address.removeprefix(JSON)).create()
 
 
-def _holds_messages(address: str) -> bool:
+def holds_messages(address: str) -> bool:
+    """Whether the topic holds text messages rather than typed rows."""
     return address.startswith((KAFKA, JSON, LINES))
 
 

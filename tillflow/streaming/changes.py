@@ -18,6 +18,7 @@ from tillflow.operators.changes import (
     UPSERTS,
     Startup,
     drop_deletes,
+    from_debezium,
     keyed_changes,
     latest_row_changes,
     normalize_changes,
@@ -29,7 +30,14 @@ from tillflow.operators.history import lookup_as_of
 from tillflow.session import cached, concurrently
 from tillflow.sources.dimension_store import ROW_KEY, DimensionStore
 from tillflow.sources.keyed_table import KeyedTable
-from tillflow.sources.topics import create_topics, read_topic, write_routed, write_topic
+from tillflow.sources.topics import (
+    create_topics,
+    holds_messages,
+    read_messages,
+    read_topic,
+    write_routed,
+    write_topic,
+)
 from tillflow.streaming.runtime import Batch, Run
 
 # What the routing journal records about each change.
@@ -97,8 +105,9 @@ def route_change_stream(
             write_topic(part.select(*schema.names), address, batch.name)
 
         rule_changes = read_topic(rows.sparkSession, rules, schemas.RULE_CHANGE)
-        dimensions.ensure_tables(rule_changes, follow_edits=True)
-        with cached(routing.prune_columns(routing.route_changes_as_of(rows, rule_changes))) as routed:
+        routed = routing.prune_columns(routing.route_changes_as_of(rows, rule_changes))
+        with cached(routed):
+            dimensions.ensure_tables(rule_changes, follow_edits=True)
             to_topics, to_tables, to_nowhere = routing.split_routes(routed)
             has_key = F.col(ROW_KEY).isNotNull()
             concurrently(
@@ -205,4 +214,7 @@ def price_order_lines(
 
 
 def _read_feed(spark: SparkSession, feed: str, run: Run) -> DataFrame:
+    """The feed, from a topic of Debezium messages or a stored table of captured changes."""
+    if holds_messages(feed):
+        return from_debezium(read_messages(spark, feed, run.intake))
     return run.intake.dealt_out(run.read(spark, feed, schemas.CAPTURED_CHANGE))

@@ -17,6 +17,7 @@ from tillflow.operators import logs
 from tillflow.operators.visits import BOUNCE_TIMEOUT
 from tillflow.session import cached, concurrently
 from tillflow.sources.day_table import DayTable
+from tillflow.sources.files import spooled
 from tillflow.sources.keyed_table import KeyedTable
 from tillflow.sources.topics import create_topics, read_lines, write_lines, write_topic
 from tillflow.streaming.runtime import Batch, Run
@@ -104,8 +105,8 @@ def find_bounces(
     create_topics(spark, bounces)
     timed = run.watermarked(_timed_pages(spark, pages, run), "event_time", lateness)
 
-    def write(released: DataFrame, batch: Batch) -> None:
-        with cached(released):
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with spooled(rows) as released:
             write_topic(decide_bounces(released, timeout), bounces, batch.name, "mid")
 
     return run.start(hold_until_decided(timed, timeout, slot), write)

@@ -24,8 +24,8 @@ from tillflow.operators.orders import (
 from tillflow.operators.products import LINE_SHARE
 from tillflow.operators.skew import NO_SPREAD, Spread
 from tillflow.operators.summaries import running_day_sales
-from tillflow.session import cached
 from tillflow.sources.dimensions import DimensionSource
+from tillflow.sources.files import spooled
 from tillflow.sources.keyed_table import KeyedTable
 from tillflow.sources.topics import create_topics, write_topic
 from tillflow.streaming.runtime import Batch, Run
@@ -78,8 +78,8 @@ def widen_orders(
     )
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        with dimensions.serving(rows) as current:
-            write_topic(order_wide(rows, current, as_of), wide_orders, batch.name, "order_id")
+        with dimensions.serving(rows) as (facts, current):
+            write_topic(order_wide(facts, current, as_of), wide_orders, batch.name, "order_id")
 
     return run.start(lines, write)
 
@@ -161,30 +161,37 @@ def tick_sales(
     table: str,
     run: Run,
     bounds: Bounds = LINE_BOUNDS,
+    lateness: timedelta = timedelta(days=2),
     spread: Spread = LIVE_SPREAD,
 ) -> StreamingQuery:
     """Keep a table of each minute's sales and of the day's running total up to it.
 
-    A row may be redelivered or late by any distance, so the job never forgets an order or a line.
+    A redelivered row never counts twice: within ``lateness`` it is remembered, and beyond that it
+    is dropped as late.
     """
     KeyedTable(spark, table).ensure(SALES_MINUTE, "stt")
-    placed = parse_orders(run.read(spark, orders, schemas.pick(schemas.ORDER, "id", "create_time")))
+    placed = parse_orders(run.read(spark, orders, schemas.ORDER)).select("order_id", "order_time")
     listed = parse_details(run.read(spark, details, schemas.ORDER_DETAIL))
-    once = placed.select("order_id", "order_time").dropDuplicates(["order_id"])
-    lines = join_order_details(once, listed, bounds, _pinned(spark, spread, run))
+    shares = listed.select("detail_id", "order_id", LINE_SHARE, "detail_time")
+    lines = join_order_details(
+        run.expiring(placed, "order_time", lateness).dropDuplicates(),
+        run.expiring(shares, "detail_time", lateness),
+        bounds,
+        _pinned(spark, spread, run),
+    )
 
     # A pair credits its line's amount and its order's count, and each credit is given only once.
     of_line = [F.col("detail_id"), F.col(LINE_SHARE), F.lit(0)]
     of_order = [F.col("order_id"), F.lit(None), F.lit(1)]
-    credits = F.stack(F.lit(2), *of_line, *of_order).alias("id", "order_amount", "order_ct")
+    both = F.stack(F.lit(2), *of_line, *of_order).alias("id", "order_amount", "order_ct")
+    credits = lines.select("order_time", both).dropDuplicates(["order_time", "id", "order_ct"])
     seconds = F.unix_seconds("order_time")
-    minute = format_time(F.timestamp_seconds(seconds - F.pmod(seconds, 60))).alias("stt")
-    fresh = lines.select(minute, credits).dropDuplicates(["id", "order_ct"])
+    fresh = credits.withColumn("stt", format_time(F.timestamp_seconds(seconds - F.pmod(seconds, 60))))
 
     def write(rows: DataFrame, batch: Batch) -> None:
         minutes = KeyedTable(rows.sparkSession, table)
         day = F.substring("stt", 1, 10)
-        with cached(running_day_sales(rows)) as added:
+        with spooled(running_day_sales(rows)) as added:
             touched = added.groupBy(day.alias("day")).agg(F.min("stt").alias("since"))
             stored = minutes.read(without_batch=batch.name).join(touched, day == F.col("day"), "semi")
             changed = running_day_sales(stored.unionByName(added)).join(

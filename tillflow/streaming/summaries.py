@@ -17,7 +17,11 @@ from pyspark.sql.types import StructType
 from tillflow import schemas
 from tillflow.functions.times import epoch_time, parse_time
 from tillflow.operators import products, summaries
-from tillflow.operators.keywords import register_split_words
+from tillflow.operators.keywords import (
+    MOST_COMPILED_ENTRIES,
+    DictionaryTooLarge,
+    register_split_words,
+)
 from tillflow.operators.lookups import with_province
 from tillflow.operators.orders import LINE_BOUNDS, PAYMENT_BOUNDS
 from tillflow.operators.products import LINE_SHARE, union_measures
@@ -25,6 +29,7 @@ from tillflow.operators.summaries import PROVINCE_KEYS, WINDOW_SIZE
 from tillflow.operators.visits import visitor_measures
 from tillflow.sources.day_table import DayTable, write_stats
 from tillflow.sources.dimensions import DimensionSource
+from tillflow.sources.files import spooled
 from tillflow.sources.topics import create_topics, read_topic, write_topic
 from tillflow.streaming.orders import PAYMENT_WIDE_MESSAGE
 from tillflow.streaming.runtime import Batch, Run
@@ -33,11 +38,8 @@ from tillflow.streaming.views import query_topic
 # As ``window_by``: the clock time at which the job handles a row.
 WALL_CLOCK = "current_timestamp()"
 
-_SEARCHED_WORDS = """
-    SELECT event_time, word
-    FROM (SELECT event_time, page.item AS phrase FROM page_view WHERE page.item_type = 'keyword'),
-         LATERAL split_words(phrase)
-"""
+_SEARCHES = "SELECT event_time, page.item AS phrase FROM page_view WHERE page.item_type = 'keyword'"
+_SEARCHED_WORDS = f"SELECT event_time, word FROM ({_SEARCHES}), LATERAL split_words(phrase)"
 
 
 def summarize_visitors(
@@ -65,14 +67,30 @@ def summarize_keywords(
     run: Run,
     size: timedelta = WINDOW_SIZE,
     lateness: timedelta = timedelta(seconds=1),
+    most_compiled: int = MOST_COMPILED_ENTRIES,
 ) -> StreamingQuery:
-    """Cut search phrases into words and count them into the keyword summary."""
-    register_split_words(read_topic(spark, dictionary, schemas.SEARCH_WORD))
-    needed = schemas.pick(schemas.PAGE_VIEW, "page", "ts")
-    words = query_topic(
-        spark, _SEARCHED_WORDS, "page_view", pages, needed, epoch_time("ts"), lateness, run
-    )
-    return _store(summaries.keyword_stats(words, size), table, run)
+    """Cut search phrases into words and count them into the keyword summary.
+
+    A dictionary of more than ``most_compiled`` entries has to be joined. The job then counts whole
+    phrases, and cuts those of each window as it closes.
+    """
+
+    def select(query: str) -> DataFrame:
+        needed = schemas.pick(schemas.PAGE_VIEW, "page", "ts")
+        time = epoch_time("ts")
+        return query_topic(spark, query, "page_view", pages, needed, time, lateness, run)
+
+    def cut_and_write(rows: DataFrame, batch: Batch) -> None:
+        entries = read_topic(rows.sparkSession, dictionary, schemas.SEARCH_WORD)
+        with spooled(rows) as counts:
+            write_stats(summaries.keyword_stats_of_phrases(counts, entries), table, batch.name)
+
+    try:
+        entries = read_topic(spark, dictionary, schemas.SEARCH_WORD)
+        register_split_words(entries, most_compiled=most_compiled)
+    except DictionaryTooLarge:
+        return run.start(summaries.phrase_counts(select(_SEARCHES), size), cut_and_write)
+    return _store(summaries.keyword_stats(select(_SEARCHED_WORDS), size), table, run)
 
 
 def summarize_provinces(
@@ -132,8 +150,8 @@ def summarize_products(
         if dimensions is None:
             write_stats(stats, table, batch.name)
             return
-        with dimensions.serving(stats) as current:
-            write_stats(summaries.enrich_product_stats(stats, current), table, batch.name)
+        with dimensions.serving(stats) as (facts, current):
+            write_stats(summaries.enrich_product_stats(facts, current), table, batch.name)
 
     return run.start(summaries.product_totals_by_order(events, summaries.tumble(size), "sku_id"), write)
 
@@ -156,8 +174,8 @@ def summarize_daily_sales(
     )
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        with dimensions.serving(rows) as current:
-            DayTable(spark, table).append(with_province(rows, current.provinces), batch.name)
+        with dimensions.serving(rows) as (facts, current):
+            DayTable(spark, table).append(with_province(facts, current.provinces), batch.name)
 
     return run.start(sales, write)
 
