@@ -91,7 +91,9 @@ class _Shop:
         return self.mostly(str(self.sku_id()), None, "", " 1", "01", "-1", "1\n", "٣", "9" * 19)
 
     def page(self, seq: int) -> dict:
-        page_id = self.mostly(self.pick("home", "search", "basket", "checkout", "pay", "good_detail"))
+        page_id = self.mostly(
+            self.pick("home", "search", "basket", "checkout", "pay", "good_detail")
+        )
         item_type = self.pick("keyword", "sku_ids", "sku_id", None)
         item_type = self.mostly("sku_id", item_type) if page_id == "good_detail" else item_type
         device = self.pick(0, self.random.randrange(1, 90))
@@ -103,11 +105,12 @@ class _Shop:
             "item_type": item_type,
             "source_type": self.pick("query", "promotion", None),
         }
+        user = device // 4
         common = {
             "ar": self.pick("10", "20", None),
             "ch": self.pick("web", "Web", "store", None),
             "is_new": self.mostly(self.pick("0", "1"), None, "true", " 1"),
-            "uid": self.pick(str(device // 4), None, None, "") if seq % 47 else str(device // 4 + 1),
+            "uid": self.pick(str(user), None, None, "") if seq % 47 else str(user + 1),
             "vc": self.pick("v1", "v2"),
         }
         shown = [self.mostly(self.display()) for _ in range(self.random.randrange(4))]
@@ -255,7 +258,9 @@ class _Shop:
         return [
             {
                 "seq": 100 + 2 * place,
-                "topic": self.mostly(f"a.shop.{table}", f"a.shop.{table}.x", "a.shop", f"a.b.{table}"),
+                "topic": self.mostly(
+                    f"a.shop.{table}", f"a.shop.{table}.x", "a.shop", f"a.b.{table}"
+                ),
                 "op": op,
                 "before_json": self.image(row | {"order_status": "1001"}) if op in "ud" else None,
                 "after_json": None if op == "d" else self.image(row),
@@ -267,8 +272,8 @@ class _Shop:
     def rules(self) -> list[dict]:
         facts = ("order_info", "order_detail", "payment_info")
         rules = [
-            (seq, "r", table, "insert", "kafka", f"dwd_{table}", ",".join(TABLE_SCHEMAS[table].names))
-            for seq, table in enumerate(facts)
+            (seq, "r", name, "insert", "kafka", f"dwd_{name}", ",".join(TABLE_SCHEMAS[name].names))
+            for seq, name in enumerate(facts)
         ]
         rules += [
             (10, "r", "user_info", "insert", "hbase", "dim_user_info", "id,gender,,id, birthday"),

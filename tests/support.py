@@ -149,8 +149,8 @@ def plan_of(rows: DataFrame) -> str:
 def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict]:
     """Start ``check`` for every selected case of the requesting module, a few at a time.
 
-    Small Spark jobs spend most of their time planning on one core. Each test then only waits for the
-    future under its own node id.
+    Small Spark jobs spend most of their time planning on one core. Each test then only waits for
+    the future under its own node id.
     """
     cases = [item for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=5) as pool:

@@ -31,7 +31,9 @@ def test_the_feed_is_limited_by_database_table_and_startup(spark):
 
 def test_debezium_messages_become_envelopes(spark):
     source = '"source":{"db":"shop","table":"sku_info","pos":4}'
-    values = [f'{{"op":"u",{source},"before":null,"after":{{"price":1.50,"tm_id":null}}}}', None, "{"]
+    update = f'{{"op":"u",{source},"before":null,"after":{{"price":1.50,"tm_id":null}}}}'
+    # A tombstone and a message that is cut short, made up for this test, follow the update.
+    values = [update, None, "{"]
     messages = frame(spark, [(n, value, at(0)) for n, value in enumerate(values)], MESSAGE)
     envelopes = changes.normalize_changes(changes.read_changes(changes.from_debezium(messages)))
     assert_rows(
@@ -55,7 +57,9 @@ def test_a_dimension_keeps_what_a_mirror_loses(spark):
     )
     stored = frame(spark, [(2, "F", "kept"), (3, None, "untouched")], schemas.USER)
     upserts = changes.keyed_changes(changes.table_changes(captured, "user_info", changes.UPSERTS))
-    assert_rows(upsert_dim(stored, upserts), [(1, "F", None), (2, "M", "kept"), (3, None, "untouched")])
+    assert_rows(
+        upsert_dim(stored, upserts), [(1, "F", None), (2, "M", "kept"), (3, None, "untouched")]
+    )
     assert_rows(changes.changelog_table(captured, schemas.USER), [(2, "M", None, 4)])
 
 
@@ -66,11 +70,15 @@ def test_a_change_meets_the_rule_in_force_when_it_arrived(spark):
         rule(30, "d", "t", "hbase", "dims", "name,id"),
         rule(40, "c", "t", "clickhouse", "elsewhere", "id"),
     ]
-    captured = feed(spark, *(change(n, "t", "c", '{"id":1,"name":"x"}') for n in (10, 20, 21, 31, 41)))
+    captured = feed(
+        spark, *(change(n, "t", "c", '{"id":1,"name":"x"}') for n in (10, 20, 21, 31, 41))
+    )
     envelopes = changes.normalize_changes(changes.read_changes(captured))
     routed = routing.route_changes_as_of(envelopes, frame(spark, rules, schemas.RULE_CHANGE))
     facts, dimensions, unrouted = routing.split_routes(routing.prune_columns(routed))
 
     assert_rows(facts.select("seq", "sink_table", describe_fields("data")), [(20, "facts", "id=1")])
-    assert_rows(dimensions.select("seq", "row_key", describe_fields("data")), [(21, "1", "id=1|name=x")])
+    assert_rows(
+        dimensions.select("seq", "row_key", describe_fields("data")), [(21, "1", "id=1|name=x")]
+    )
     assert_rows(unrouted.select("seq", "sink_table"), [(10, None), (31, None), (41, None)])

@@ -63,4 +63,6 @@ def test_a_backfill_feeds_the_dashboard(spark, command, odd_dir, tmp_path):
         f"dashboard top-spus --product-stats {tmp_path}/stats --day 20240308 "
         f"--save-to {tmp_path}/answer"
     )
-    assert_matches_sql(read_snapshot(spark, f"{tmp_path}/answer"), dashboard_sql.TOP_PRODUCTS, odd_dir)
+    assert_matches_sql(
+        read_snapshot(spark, f"{tmp_path}/answer"), dashboard_sql.TOP_PRODUCTS, odd_dir
+    )

@@ -44,7 +44,9 @@ def test_rows_become_keyed_json_messages(spark, connector):
 
 
 def test_routed_messages_carry_their_own_topic(spark, connector):
-    topics.write_routed(frame(spark, [("a", "{}", 1)], "topic string, value string, seq int"), BROKERS)
+    topics.write_routed(
+        frame(spark, [("a", "{}", 1)], "topic string, value string, seq int"), BROKERS
+    )
     assert connector.written == [{"topic": "a", "value": "{}"}]
 
 
@@ -61,7 +63,10 @@ def test_summaries_can_go_to_a_database(spark, connector):
     stats = frame(spark, [("t", 1, 0)], "stt string, ct int, aid int")
     write_stats(stats, "jdbc:some://serving.invalid/db#keyword_stats", exclude=["aid"])
     assert connector.written == [{"stt": "t", "ct": 1}]
-    assert connector.options == {"url": "jdbc:some://serving.invalid/db", "dbtable": "keyword_stats"}
+    assert connector.options == {
+        "url": "jdbc:some://serving.invalid/db",
+        "dbtable": "keyword_stats",
+    }
 
 
 def test_a_database_query_can_be_read_in_parallel(spark, connector):

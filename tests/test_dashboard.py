@@ -13,7 +13,8 @@ BUSY, EMPTY = 20240308, 20240101
 
 @pytest.fixture(scope="module")
 def visitors(spark, tmp_path_factory):
-    schema = "stt string, is_new string, uv_ct long, pv_ct long, sv_ct long, uj_ct long, dur_sum long"
+    measures = "uv_ct long, pv_ct long, sv_ct long, uj_ct long, dur_sum long"
+    schema = f"stt string, is_new string, {measures}"
     seven = shop_text(7 * 3600)
     stats = frame(spark, [(seven, None, 1, 2, 1, 1, 899), (seven, "0", 0, 3, 1, 0, 2000)], schema)
     return replace_stats(stats, str(tmp_path_factory.mktemp("visitors")))

@@ -43,7 +43,8 @@ def test_day_zero_is_today():
 
 
 def test_a_year_of_age_is_365_days(spark):
-    cases = {"2023-03-12": 1, "2023-03-13": 0, "2024-09-01": 0, "2026-03-12": -2, "2023-02-29": None}
+    cases = {"2023-03-12": 1, "2023-03-13": 0, "2024-09-01": 0, "2026-03-12": -2}
+    cases |= dict.fromkeys(["2023-02-29", "17/05/1988", None])
     assert_maps(spark, times.age_years("x", date(2024, 3, 11)), cases)
 
 
@@ -76,7 +77,8 @@ def test_visit_ratios_round_twice_and_are_zero_without_visitors(spark):
 def test_json_must_be_exactly_one_object(spark):
     # Text corrupted on purpose for this test.
     bad = ['{"a":1}x', '{"a":1}}', '{"a":1}]', '{"a":1},{"a":2}', '{"a":1} {"a":2}', '[{"a":1}]']
-    bad += ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":1.}', '{"a":', "null", "7", "", None]
+    bad += ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":1.}', '{"a":']
+    bad += ["null", "7", "", None]
     cases = {' {"a": 1}\n': {"a": "1"}, "{}": {}, **dict.fromkeys(bad)}
     assert_maps(spark, json_object("x"), cases)
 
@@ -100,6 +102,10 @@ def test_a_bad_value_costs_only_its_field(spark):
 @pytest.mark.parametrize("trusted", [False, True])
 def test_rows_survive_json(spark, trusted):
     schema = schemas.pick(schemas.SKU, "id", "price", "sku_name")
-    rows = [(2**63 - 1, Decimal("99999999999999.99"), '"耳机"\n😀'), (-1, None, ""), (None, None, None)]
+    rows = [
+        (2**63 - 1, Decimal("99999999999999.99"), '"耳机"\n😀'),
+        (-1, None, ""),
+        (None, None, None),
+    ]
     messages = frame(spark, rows, schema).select(json_rows(*schema.names).alias("value"))
     assert_rows(json_fields(messages, "value", schema, trusted), rows)

@@ -25,7 +25,9 @@ def split_slowly(text, entries, smart):
                 yield word
                 run = run[len(word) :]
         else:
-            found = [(i, word) for i in range(len(run)) for word in entries if run.startswith(word, i)]
+            found = [
+                (i, word) for i in range(len(run)) for word in entries if run.startswith(word, i)
+            ]
             covered = {i + offset for i, word in found for offset in range(len(word))}
             yield from (word for _, word in found)
             yield from (letter for i, letter in enumerate(run) if i not in covered)
@@ -39,7 +41,9 @@ def words_of(spark, *entries):
 @pytest.mark.parametrize("most_compiled", [1000, 3], ids=["compiled", "joined"])
 def test_splitting_equals_a_direct_scan(spark, smart, most_compiled):
     random = Random(1)
-    entries = {"".join(random.choices(LETTERS, k=random.choice([1, 2, 2, 2, 3]))) for _ in range(70)}
+    entries = {
+        "".join(random.choices(LETTERS, k=random.choice([1, 2, 2, 2, 3]))) for _ in range(70)
+    }
     entries |= {"".join(random.choices(sorted(entries), k=2)) for _ in range(40)}
     parts = sorted(entries) + LETTERS + OTHERS
     texts = ["".join(random.choices(parts, k=size)) for size in [*range(60), 900]]

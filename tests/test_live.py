@@ -52,7 +52,9 @@ def test_a_window_is_written_once_and_later_rows_are_dropped(spark, topic, run,
     for seq, seconds in enumerate([101, 110.5, 102, 125, 103]):
         pages.send(page(seq, "a", seconds, item_type="keyword", item="x"))
         job(run).awaitTermination()
-    assert_rows(DayTable(spark, path).read().select("stt", "ct"), [(shop_text(100), 2), (shop_text(110), 1)])
+    assert_rows(
+        DayTable(spark, path).read().select("stt", "ct"), [(shop_text(100), 2), (shop_text(110), 1)]
+    )
 
     job(replace(run, mode=Mode.FINAL)).awaitTermination()
     assert DayTable(spark, path).read().count() == 3
@@ -94,6 +96,15 @@ def test_visits_are_forwarded_at_once_and_days_are_forgotten(spark, topic, run):
     assert_rows(visits.read("seq"), [(1,), (4,), (6,)])
 
 
+def test_a_clock_far_ahead_can_be_kept_from_making_everyone_late(spark, topic, run):
+    pages, visits = topic("pages", schemas.PAGE_VIEW), topic("visits", schemas.PAGE_VIEW)
+    guarded = replace(run, most_ahead=timedelta(minutes=1))
+    for row in (page(1, "ahead", 70_000 * DAY_S), page(2, "right", 0)):
+        pages.send(row)
+        logs.find_unique_visits(spark, pages.address, visits.address, guarded).awaitTermination()
+    assert_rows(visits.read("mid"), [("right",)])
+
+
 def test_a_bounce_waits_for_a_follower_in_a_later_batch(spark, topic, run):
     pages = topic("pages", schemas.PAGE_VIEW)
     bounces = topic("bounces", schemas.struct(schemas.PAGE_VIEW, reason=schemas.TEXT))
@@ -118,7 +129,9 @@ def test_wide_orders_see_dimension_updates_and_free_their_buffers(spark, topic,
         spark, placed.address, listed.address, DimensionSource(store), wide.address, live
     )
     for number, seconds in [(1, 0), (2, 0), (3, 100)]:
-        skus.upsert_rows(frame(spark, [("7", f"v{number}")], "row_key string, sku_name string"), number)
+        skus.upsert_rows(
+            frame(spark, [("7", f"v{number}")], "row_key string, sku_name string"), number
+        )
         listed.send(fact(number, seconds, order_id=number, sku_id=7))
         placed.send(fact(number, seconds))
         query.processAllAvailable()
@@ -134,14 +147,17 @@ def test_a_line_that_follows_its_order_still_meets_the_payment(spark, topic, run
     for number, ordered, settled in [(1, 104, 104), (2, 100, 105)]:
         wide.send({"order_id": number, "detail_id": number, "create_time": shop_text(ordered)})
         payments.send(fact(number, settled, order_id=number))
-        orders.widen_payments(spark, payments.address, wide.address, paid.address, run).awaitTermination()
+        query = orders.widen_payments(spark, payments.address, wide.address, paid.address, run)
+        query.awaitTermination()
     assert_rows(paid.read("payment_id"), [(1,), (2,)])
 
 
 def test_an_unpaid_order_is_reported_when_its_deadline_passes(spark, topic, run):
     placed, payments = topic("orders", schemas.ORDER), topic("payments", schemas.PAYMENT)
     alerts = topic("alerts", orders.UNPAID_ORDER)
-    job = partial(orders.alert_unpaid_orders, spark, placed.address, payments.address, alerts.address)
+    job = partial(
+        orders.alert_unpaid_orders, spark, placed.address, payments.address, alerts.address
+    )
 
     placed.send(fact(1, 0), fact(1, 0), fact(2, 0), fact(3, 899))
     payments.send(fact(1, -1, order_id=1), fact(2, 899, order_id=9))
@@ -159,12 +175,16 @@ def test_the_ticker_ignores_redeliveries_also_after_forgetting_them(spark, topic
     table = f"{tmp_path}/minutes"
     for deliveries in ([(1, 130)], [(1, 130), (2, 5), (3, 9 * DAY_S)], [(1, 130)]):
         placed.send(*(fact(number, seconds) for number, seconds in deliveries))
-        listed.send(*(fact(n, seconds, order_id=n, split_total_amount=n) for n, seconds in deliveries))
+        listed.send(
+            *(fact(n, seconds, order_id=n, split_total_amount=n) for n, seconds in deliveries)
+        )
         query = orders.tick_sales(spark, placed.address, listed.address, table, run)
         query.awaitTermination()
 
     minutes = KeyedTable(spark, table).read().select("stt", "day_amount", "day_order_ct")
-    assert_rows(minutes, [(shop_text(0), 2, 1), (shop_text(120), 3, 2), (shop_text(9 * DAY_S), 3, 1)])
+    assert_rows(
+        minutes, [(shop_text(0), 2, 1), (shop_text(120), 3, 2), (shop_text(9 * DAY_S), 3, 1)]
+    )
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
@@ -210,7 +230,7 @@ def test_a_mirrors_view_follows_the_feed(spark, topic, live, tmp_path):
     assert_rows(spark.sql("SELECT id, last_seq FROM spus"), [(2, 2)])
 
 
-def test_the_archive_and_the_topic_get_the_same_lines_in_limited_batches(spark, topic, run, tmp_path):
+def test_archive_and_topic_get_the_same_lines_in_limited_batches(spark, topic, run, tmp_path):
     collected, raw_log = topic("collected", schemas.LOG_LINE), topic("raw", schemas.LOG_LINE)
     for row in [(1, "", at(-1)), (2, None, at(0)), (3, "two\nlines", at(0))]:
         collected.send(row)

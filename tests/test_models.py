@@ -40,7 +40,10 @@ def test_scores_separate_and_are_calibrated(spark, tmp_path, plan, labels, least
 
 @pytest.mark.parametrize(
     ("plan", "labels"),
-    [(models.bounce_model, models_sql.BOUNCE_LABELS), (models.payment_model, models_sql.PAYMENT_LABELS)],
+    [
+        (models.bounce_model, models_sql.BOUNCE_LABELS),
+        (models.payment_model, models_sql.PAYMENT_LABELS),
+    ],
     ids=["bounce", "payment"],
 )
 def test_odd_rows_all_get_a_chance(spark, odd_dir, plan, labels):
@@ -79,7 +82,9 @@ def checked_recommendations(spark, folder, output):
 
 
 def test_recommendations_beat_the_most_popular_skus(spark, tmp_path):
-    recommended, histories, novel = checked_recommendations(spark, data_dir("sf0.01"), str(tmp_path))
+    recommended, histories, novel = checked_recommendations(
+        spark, data_dir("sf0.01"), str(tmp_path)
+    )
     counts = Counter(sku for history in histories.values() for sku in history)
     ranked = sorted(counts, key=lambda sku: (-counts[sku], sku))
 
@@ -110,7 +115,8 @@ def test_segments_are_tight_and_the_saved_model_reproduces_them(spark, tmp_path)
     assert ((points - centres[own]) ** 2).sum() <= 0.45 * (points**2).sum()
 
     known = segments.with_point(buyers.withColumnRenamed("segment", "before"))
-    assert load_model(spark, f"{tmp_path}/model").transform(known).where("segment != before").isEmpty()
+    saved = load_model(spark, f"{tmp_path}/model")
+    assert saved.transform(known).where("segment != before").isEmpty()
 
 
 def test_odd_buyers_all_get_a_segment(spark, odd_dir):

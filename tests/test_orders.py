@@ -14,7 +14,9 @@ from tillflow.sources.shop_tables import ShopTables
 
 
 def lines_of(spark, order, *details):
-    placed, listed = frame(spark, [order], schemas.ORDER), frame(spark, details, schemas.ORDER_DETAIL)
+    placed, listed = frame(spark, [order], schemas.ORDER), frame(
+        spark, details, schemas.ORDER_DETAIL
+    )
     return orders.order_lines(placed, listed)
 
 
@@ -28,7 +30,9 @@ def test_payments_join_within_fifteen_minutes_and_bring_their_own_user(spark):
     lines = lines_of(spark, fact(1, 0, user_id=5), fact(1, 0, order_id=1))
     payments = [fact(delay, delay, order_id=1) for delay in (-1, 0, 900, 901)]
     payments += [fact(n, "", order_id=1, received_at=at(s)) for n, s in [(7, 900), (8, 900.001)]]
-    paid = orders.payment_wide(lines, orders.parse_payments(frame(spark, payments, schemas.PAYMENT)))
+    paid = orders.payment_wide(
+        lines, orders.parse_payments(frame(spark, payments, schemas.PAYMENT))
+    )
     assert_rows(paid.select("payment_id", "user_id"), [(0, None), (900, None), (7, None)])
 
 
@@ -49,7 +53,9 @@ def test_only_an_unknown_sku_keeps_the_lines_own_name(spark):
     details = [fact(n, 0, order_id=1, sku_id=n or None, sku_name="own") for n in range(4)]
     skus = frame(spark, [{"id": 1, "sku_name": "listed", "tm_id": 4}, {"id": 2}], schemas.SKU)
     brands = frame(spark, [(4, "brand")], schemas.TRADEMARK)
-    wide = orders.order_wide(lines_of(spark, fact(1, 0), *details), Dimensions(skus=skus, trademarks=brands))
+    wide = orders.order_wide(
+        lines_of(spark, fact(1, 0), *details), Dimensions(skus=skus, trademarks=brands)
+    )
     assert_rows(
         wide.select("sku_id", "sku_name", "tm_name"),
         [(None, "own", None), (1, "listed", "brand"), (2, None, None), (3, "own", None)],

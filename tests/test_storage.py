@@ -42,7 +42,9 @@ def test_lines_pass_through_a_topic_unchanged(spark, tmp_path, kind):
 
 def test_routed_messages_reach_their_topics_and_stay_under_the_root(spark, tmp_path):
     root = tmp_path / "topics"
-    messages = [(name, n, json.dumps({"id": n}), at(0)) for n, name in enumerate(["a", "b", "../c"])]
+    messages = [
+        (name, n, json.dumps({"id": n}), at(0)) for n, name in enumerate(["a", "b", "../c"])
+    ]
     schema = schemas.struct(schemas.struct(topic=schemas.TEXT), topics.MESSAGE)
     for _ in range(2):
         topics.write_routed(frame(spark, messages, schema), str(root), "only")
@@ -86,7 +88,9 @@ def test_a_day_can_be_compacted_but_not_given_other_columns(spark, tmp_path):
 
 
 def test_a_summary_is_stored_without_helper_columns_and_read_by_day(spark, tmp_path):
-    stats = frame(spark, [(shop_text(-10), 1, 0), (shop_text(0), 2, 0)], "stt string, n int, aid int")
+    stats = frame(
+        spark, [(shop_text(-10), 1, 0), (shop_text(0), 2, 0)], "stt string, n int, aid int"
+    )
     write_stats(stats, str(tmp_path), exclude=["aid"])
     table = DayTable(spark, str(tmp_path))
     assert_rows(table.on_day(20240308), [(shop_text(0), 2, FRIDAY)])
@@ -109,7 +113,9 @@ def test_a_repair_rewrites_only_the_days_that_late_rows_touch(spark, tmp_path):
 
     for _ in range(2):
         assert backfills.repair_province_stats(tables, path, at(60)) == [date(2024, 3, 7), FRIDAY]
-        assert_rows(table.read().select("dt", "order_amount"), [(TUESDAY, 5), (date(2024, 3, 7), 7)])
+        assert_rows(
+            table.read().select("dt", "order_amount"), [(TUESDAY, 5), (date(2024, 3, 7), 7)]
+        )
     assert table.read([TUESDAY]).inputFiles() == untouched
 
 

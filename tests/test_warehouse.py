@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tests.support import data_dir, duckdb_over
 from tillflow.functions.times import parse_time
-from tillflow.operators.summaries import PRODUCT_AMOUNTS, PRODUCT_COUNTS
 from tillflow.plans import trade, trade_sql, traffic_sql, warehouse, warehouse_sql
 
 
 def sums(folder, sql, *columns):
     totals = ", ".join(f"sum({name})" for name in columns)
     with duckdb_over(folder) as connection:
-        return connection.sql(f"SELECT {totals} FROM ({sql})").fetchall()[0]
+        (values,) = connection.sql(f"SELECT {totals} FROM ({sql})").fetchall()
+    return dict(zip(columns, values, strict=True))
 
 
 def test_wall_clock_windows_hold_every_event(spark):
@@ -21,27 +21,27 @@ def test_wall_clock_windows_hold_every_event(spark):
     age = F.unix_seconds(F.current_timestamp()) - F.unix_seconds(parse_time("stt"))
     assert stats.where(~age.between(0, 600)).isEmpty()
 
-    by_order = ["order_sku_num", "order_amount", "payment_amount", "order_ct"]
-    assert stats.agg(*map(F.sum, by_order)).first() == sums(folder, trade_sql.PRODUCT_STATS, *by_order)
-    others = [n for n in (*PRODUCT_COUNTS, *PRODUCT_AMOUNTS) if n not in by_order and "order" not in n]
-    by_arrival = sums(folder, trade_sql.PRODUCT_STATS_BY_ARRIVAL, *others)
-    assert stats.agg(*map(F.sum, others)).first() == by_arrival
+    # Pages and actions count even without a valid time of their own, as they do by arrival.
+    of_orders = ["order_sku_num", "order_amount", "payment_amount", "order_ct"]
+    others = ["display_ct", "click_ct", "favor_ct", "cart_ct", "comment_ct", "good_comment_ct"]
+    expected = sums(folder, trade_sql.PRODUCT_STATS, *of_orders)
+    expected |= sums(folder, trade_sql.PRODUCT_STATS_BY_ARRIVAL, *others, "refund_amount")
+    assert stats.agg(*(F.sum(name).alias(name) for name in expected)).first().asDict() == expected
 
 
 def test_the_live_warehouse_loses_only_a_few_late_rows(spark):
     folder = data_dir("sf0.001")
-    result = warehouse.warehouse_live_run(spark, folder)
-    totals = {row[:2]: row[2] for row in result.groupBy("summary", "measure").sum("total").collect()}
+    days = warehouse.warehouse_live_run(spark, folder)
+    totals = {row[:2]: row[2] for row in days.groupBy("summary", "measure").sum("total").collect()}
     assert not spark.streams.active
 
-    visitors = ("pv_ct", "uv_ct", "uj_ct")
+    visitors = sums(folder, traffic_sql.DAILY_TRAFFIC, "pv_ct", "uv_ct", "uj_ct")
+    sales = sums(folder, warehouse_sql.DAILY_PROVINCE_SALES, "order_amount", "payment_amount")
     expected = {
-        ("visitor_stats", name): value
-        for name, value in zip(visitors, sums(folder, traffic_sql.DAILY_TRAFFIC, *visitors), strict=True)
+        **{("visitor_stats", name): value for name, value in visitors.items()},
+        **{("product_stats", name): value for name, value in sales.items()},
+        ("province_stats", "order_amount"): sales["order_amount"],
     }
-    ordered, paid = sums(folder, warehouse_sql.DAILY_PROVINCE_SALES, "order_amount", "payment_amount")
-    expected["province_stats", "order_amount"] = expected["product_stats", "order_amount"] = ordered
-    expected["product_stats", "payment_amount"] = paid
     for key, value in expected.items():
         assert float(totals[key]) == pytest.approx(float(value), rel=0.1), key
     assert totals["keyword_stats", "ct"] > 0 and totals["product_stats", "cart_ct"] > 0

@@ -57,7 +57,8 @@ def _taking(parameter: str, functions: list[Callable]) -> list[Callable]:
 GROUPS: Mapping[str, tuple[str, Sequence[Callable]]] = {
     "job": (
         "Start a streaming job, or a chain of them.",
-        [*_taking("run", _functions_of(logs, changes, orders, summaries, warehouse)), views.sql_job],
+        _taking("run", _functions_of(logs, changes, orders, summaries, warehouse))
+        + [views.sql_job],
     ),
     "clock": ("Move a streaming job's event time on.", [advance_clock, end_input]),
     "backfill": (
@@ -111,7 +112,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillflow", description=__doc__.splitlines()[0])
     groups = parser.add_subparsers(required=True, metavar="GROUP")
     for group, (purpose, functions) in GROUPS.items():
-        commands = groups.add_parser(group, help=purpose).add_subparsers(required=True, metavar="NAME")
+        of_group = groups.add_parser(group, help=purpose)
+        commands = of_group.add_subparsers(required=True, metavar="NAME")
         for function in functions:
             about = inspect.getdoc(function)
             command = commands.add_parser(

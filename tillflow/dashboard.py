@@ -108,6 +108,7 @@ def _order_amount() -> Column:
 
 
 def _best_sellers(stats: DataFrame, key: str, name: str, limit: int, *more: Column) -> DataFrame:
-    sold = stats.groupBy("dt", key, name).agg(_order_amount(), *more).where(F.col("order_amount") > 0)
+    totals = stats.groupBy("dt", key, name).agg(_order_amount(), *more)
+    sold = totals.where(F.col("order_amount") > 0)
     ranked = top_places(sold, ["dt"], [F.desc("order_amount"), F.asc_nulls_last(key)], limit)
     return ranked.select("place", *sold.columns[1:])

@@ -47,11 +47,12 @@ def money_total(amount: ColumnOrName) -> Column:
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int, factor: int = 1) -> Column:
     """``factor * dividend / divisor`` with halves rounded away from zero; null on a zero divisor.
 
-    Decimal division rounds its own last digit, and rounding that again can be off by one. Integer
-    division to one digit more than is kept cannot.
+    Decimal division rounds its own last digit, and rounding that again can be off by one. So the
+    quotient is first cut off, exactly, one digit after those that are kept.
     """
     scaled = as_column(dividend).cast(MONEY_TOTAL) * (factor * 10 ** (places + 1))
-    digits = F.call_function("div", scaled, F.nullif(as_column(divisor), F.lit(0)))
+    divisor = F.nullif(as_column(divisor), F.lit(0))
+    digits = (scaled - scaled % divisor) / divisor
     return (digits * F.lit(Decimal(1).scaleb(-places - 1))).cast(DecimalType(22, places))
 
 

@@ -80,7 +80,7 @@ def train(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     labelled = examples.unionByName(blanks, allowMissingColumns=True).select(
         F.col("outcome").cast("double").alias("label"), *features
     )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_BUCKETS)
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_HASH_BUCKETS)
     regression = LogisticRegression(
         regParam=_PRIOR_STRENGTH / labelled.count(), standardization=False, maxIter=50, tol=1e-4
     )

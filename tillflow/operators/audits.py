@@ -35,8 +35,8 @@ def join_losses(
             .when(F.col("time") < bounds.earliest(), "too_early")
             .when(F.col("time") > bounds.latest(), "too_late")
         )
-        joined = own.distinct().join(placed, "order_id", "left")
-        return joined.select(F.lit(kind).alias("kind"), "id", "order_id", "amount", reason.alias("reason"))
+        joined = own.distinct().join(placed, "order_id", "left").withColumn("reason", reason)
+        return joined.select(F.lit(kind).alias("kind"), "id", "order_id", "amount", "reason")
 
     lines = judged(details, "line", LINE_SHARE, parse_time("create_time"), line_bounds)
     paid_at = event_time("create_time", "received_at")

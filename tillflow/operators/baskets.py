@@ -34,9 +34,8 @@ def bought_together(details: DataFrame, partners: int = 5, bulk_size: int = 64)
     best = top_places(together, ["sku_id"], [F.desc("together_ct"), "other_sku_id"], partners)
 
     popularity = items.groupBy("sku_id").agg(F.count("*").cast("double").alias("order_ct"))
-    weighed = join_back(
-        best.join(popularity, "sku_id"), popularity.withColumnsRenamed(_OTHER), ["other_sku_id"], "inner"
-    )
+    of_other = popularity.withColumnsRenamed(_OTHER)
+    weighed = join_back(best.join(popularity, "sku_id"), of_other, ["other_sku_id"], "inner")
     all_orders = items.agg(F.count_distinct("order_id").cast("double")).scalar()
     lift = F.col("together_ct") * all_orders / (F.col("order_ct") * F.col("other_order_ct"))
     return weighed.select("sku_id", "place", "other_sku_id", "together_ct", lift.alias("lift"))

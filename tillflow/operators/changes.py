@@ -96,7 +96,9 @@ def table_changes(
     return read_changes(captured.where(likely), [database], [table])
 
 
-def with_image(changes: DataFrame, name: str = "data", text: Column | str = "after_json") -> DataFrame:
+def with_image(
+    changes: DataFrame, name: str = "data", text: Column | str = "after_json"
+) -> DataFrame:
     """Add a row image as a map of text; null if it is absent or no JSON object."""
     return with_computed_once(changes, name, json_object(text))
 

@@ -92,7 +92,8 @@ def lookup_as_of(
     )
     packed = facts.select(F.col(key).alias("id"), "seq", F.struct("*").alias("fact"))
     merged = packed.unionByName(edits, allowMissingColumns=True)
-    latest = Sequences(merged, ["id"], ["seq"]).with_previous(merged, **{n: F.col(n) for n in outputs})
+    by_key = Sequences(merged, ["id"], ["seq"])
+    latest = by_key.with_previous(merged, **{name: F.col(name) for name in outputs})
     edited = latest.where(F.col("fact").isNotNull()).select("fact.*", *outputs)
     values = {
         name: F.when(F.col(name).isNull(), F.col("dim")[field]).otherwise(F.col(name)["value"])

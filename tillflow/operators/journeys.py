@@ -119,7 +119,8 @@ def purchase_chance(pages: DataFrame, moves: int = 10) -> DataFrame:
     for move in range(moves):
         if move and move % _MOVES_PER_PLAN == 0:
             chances = materialize(chances, "chances")
-        reached = join_back(shares, chances.withColumnRenamed("state", "target"), ["target"], "inner")
+        of_target = chances.withColumnRenamed("state", "target")
+        reached = join_back(shares, of_target, ["target"], "inner")
         chance = F.when(is_goal, 1.0).otherwise(F.sum(F.col("share") * F.col("chance")))
         chances = reached.groupBy("state").agg(F.least(chance, F.lit(1.0)).alias("chance"))
     return states.join(chances, "state", "left").withColumn("chance", or_zero("chance"))

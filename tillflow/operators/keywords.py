@@ -12,7 +12,7 @@ from tillflow.functions.words import HAN, LATIN_RUN, coarse_words_sql, fine_word
 from tillflow.operators.ranking import top_places
 from tillflow.operators.skew import join_back
 
-# A dictionary of up to this many entries travels to the tasks as a pattern. Beyond, a join is faster.
+# Up to this many entries travel to the tasks as a pattern. For more, a join is faster.
 MOST_COMPILED_ENTRIES = 20_000
 
 
@@ -123,7 +123,8 @@ def _split_by_join(runs: DataFrame, entries: DataFrame, smart: bool) -> DataFram
         .join(entries.distinct().withColumn("known", F.lit(True)), "word", "left")
         .where(F.col("known") | (size == 1))
     )
-    span = F.struct(start, (-size).alias("longest_first"), (start + size).alias("end"), "word", "known")
+    longest_first, end = (-size).alias("longest_first"), (start + size).alias("end")
+    span = F.struct(start, longest_first, end, "word", "known")
     ordered = F.sort_array(F.collect_list(span))
     cut = spans.groupBy(run).agg((_greedy if smart else _exhaustive)(ordered).alias("_words"))
     words = F.explode(F.coalesce("_words", F.array(run)))

@@ -31,7 +31,7 @@ def arrival_clock(pages: DataFrame) -> DataFrame:
 def late_page_audit(
     pages: DataFrame, delays_s: Sequence[int] = (1, 2, 10), size: timedelta = WINDOW_SIZE
 ) -> DataFrame:
-    """For each allowed lateness in seconds and each day, how many pages are late and by how much."""
+    """For each allowed lateness and each day, how many pages are late and by how much."""
     trials = arrival_clock(pages).withColumn("delay_s", F.explode(F.lit(list(delays_s))))
     late = _has_closed(F.col("clock") - F.col("delay_s") * 1000, size)
     return trials.groupBy("delay_s", page_day().alias("dt")).agg(

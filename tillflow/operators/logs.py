@@ -140,7 +140,8 @@ def page_logs(records: DataFrame) -> DataFrame:
 def display_logs(pages: DataFrame) -> DataFrame:
     """One row per impression, with its page and its 1-based position ``pos`` on it."""
     page = ["mid", "common", "ts", "received_at"]
-    shown = pages.select("seq", *page, "page.page_id", F.posexplode("displays").alias("at", "shown"))
+    each = F.posexplode("displays").alias("at", "shown")
+    shown = pages.select("seq", *page, "page.page_id", each)
     return shown.select("seq", (F.col("at") + 1).alias("pos"), *page, "page_id", "shown.*")
 
 
@@ -170,4 +171,5 @@ def running_token_counts(lines: DataFrame, separator: str = ",") -> DataFrame:
     line, between = F.col("line"), re.escape(separator)
     shortened = F.regexp_replace(line, rf"(?<!{between})(?:{between})++\z", "")
     tokens = F.when((line == "") | (shortened != ""), F.split(shortened, between))
-    return lines.select(F.explode(tokens).alias("token")).groupBy("token").agg(F.count("*").alias("ct"))
+    each = lines.select(F.explode(tokens).alias("token"))
+    return each.groupBy("token").agg(F.count("*").alias("ct"))

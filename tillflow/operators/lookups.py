@@ -49,7 +49,7 @@ class Lookup:
 
 def lookup_dim(facts: DataFrame, lookup: Lookup) -> DataFrame:
     """Add the outputs of one lookup, without adding or removing a row."""
-    table = lookup.table.select(F.col(lookup.table_key).alias("_dim_key"), F.struct("*").alias("dim"))
+    table = lookup.table.select(lookup.table_key, F.struct("*")).toDF("_dim_key", "dim")
     joined = facts.join(table, as_column(lookup.key) == F.col("_dim_key"), "left")
     outputs = {name: as_column(value) for name, value in lookup.outputs.items()}
     return joined.withColumns(outputs).drop("_dim_key", "dim")

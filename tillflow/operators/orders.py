@@ -153,7 +153,7 @@ def payment_wide(
 
 
 def merge_order_wide(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Fill nulls in ``MERGED_COLUMNS`` of each left row from the right row of that ``detail_id``."""
+    """Fill nulls in each left row's ``MERGED_COLUMNS`` from the right row of its ``detail_id``."""
     fillers = right.select("detail_id", F.struct(*MERGED_COLUMNS).alias("_filler"))
     filled = {name: F.coalesce(name, F.col("_filler")[name]) for name in MERGED_COLUMNS}
     return left.join(fillers, "detail_id", "left").withColumns(filled).select(*left.columns)

@@ -46,7 +46,9 @@ def shown_skus(pages: DataFrame) -> DataFrame:
 
 
 def product_actions(
-    actions: DataFrame, time: ColumnOrName | None = None, kinds: Sequence[str] = tuple(ACTION_TOPICS)
+    actions: DataFrame,
+    time: ColumnOrName | None = None,
+    kinds: Sequence[str] = tuple(ACTION_TOPICS),
 ) -> DataFrame:
     """A ``cart``, ``favor``, ``refund`` or ``comment`` for each action, whatever its quantity."""
     kind = F.col("kind")

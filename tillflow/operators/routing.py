@@ -88,7 +88,7 @@ def dimension_layouts(rule_changes: DataFrame, follow_edits: bool) -> DataFrame:
 
 
 def replay_routes(captured: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every captured change with the ``outcome`` of routing it by ``rules``, and its kept fields."""
+    """Every captured change with its ``outcome`` under ``rules``, and its kept fields."""
     routed = route_changes(with_image(label_changes(captured)), rules)
     outcome = (
         F.when(F.col("tableName").isNull(), "bad_topic")

@@ -112,11 +112,11 @@ class Sequences:
         position = F.array(*(F.col(name).cast("bigint") for name in self._order))
         most = max(map(len, self._cuts.values()))
         strides = F.lit([2**power for power in reversed(range(most.bit_length()))])
-        passed = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda at, step: F.when(F.get(cuts, at + step - 1) <= position, at + step).otherwise(at),
-        )
+
+        def advance(at: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, at + stride - 1) <= position, at + stride).otherwise(at)
+
+        passed = F.aggregate(strides, F.lit(0), advance)
         return F.when(self._key_hash.isin(*self._cuts), passed).otherwise(0)
 
 

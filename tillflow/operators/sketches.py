@@ -24,7 +24,8 @@ _MERGE_GROUPS = 64
 def daily_device_sketches(pages: DataFrame) -> DataFrame:
     """For each day and channel, the page views and a sketch of the devices."""
     days = pages.where(has_time()).groupBy(page_day().alias("dt"), "common.ch")
-    return days.agg(F.count("*").alias("pv_ct"), F.hll_sketch_agg("mid", _HLL_BITS).alias("devices"))
+    devices = F.hll_sketch_agg("mid", _HLL_BITS).alias("devices")
+    return days.agg(F.count("*").alias("pv_ct"), devices)
 
 
 def active_devices(sketches: DataFrame, days: int = 7) -> DataFrame:

@@ -75,7 +75,7 @@ class Spread:
     def salted(
         self, scattered: DataFrame, copied: DataFrame, key: str, by: str, salt: str
     ) -> tuple[DataFrame, DataFrame]:
-        """Both sides with the column ``salt``, which for scattered rows follows the column ``by``."""
+        """Both sides with the column ``salt``, which for scattered rows is a hash of ``by``."""
         is_spread = F.lit(True) if self.keys is None else F.col(key).isin(*self.keys)
         salts = F.when(is_spread, self.salts).otherwise(1)
         return (

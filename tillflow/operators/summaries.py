@@ -271,6 +271,5 @@ def running_day_sales(minutes: DataFrame) -> DataFrame:
         money_total("order_amount").alias("order_amount"), total("order_ct").alias("order_ct")
     )
     so_far = Window.partitionBy(F.substring("stt", 1, 10)).orderBy("stt")
-    return summed.withColumns(
-        {"day_amount": F.sum("order_amount").over(so_far), "day_order_ct": F.sum("order_ct").over(so_far)}
-    )
+    running = {"day_amount": F.sum("order_amount"), "day_order_ct": F.sum("order_ct")}
+    return summed.withColumns({name: value.over(so_far) for name, value in running.items()})

@@ -69,7 +69,7 @@ def merge_versions(rows: DataFrame, schema: StructType, key: str) -> DataFrame:
 
 
 def upsert_dim(current: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
-    """``current`` after the changes: an absent field keeps its value, an explicit null clears it."""
+    """``current`` after the changes: an absent field keeps its value, and a null clears it."""
     schema = current.schema
     versions = versioned_rows(current, schema, INITIAL_SEQ).unionByName(
         versioned_images(changes, schema, key)

@@ -141,9 +141,11 @@ def routing_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table as its inserts, updates and deletes leave it."""
-    fields = ("user_id", "province_id", "order_status", "total_amount", "create_time", "operate_time")
+    fields = ["id", "user_id", "province_id", "order_status", "total_amount"]
     changes = table_changes(_feed(spark, data_dir), "order_info")
-    return changelog_table(changes, schemas.pick(schemas.ORDER, "id", *fields))
+    return changelog_table(
+        changes, schemas.pick(schemas.ORDER, *fields, "create_time", "operate_time")
+    )
 
 
 def sku_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ def province_amounts(spark: SparkSession, data_dir: str, day: int = REPORT_DAY)
     return dashboard.province_amounts(backfills.store_province_stats(tables, folder), day)
 
 
-def top_brands(spark: SparkSession, data_dir: str, day: int = REPORT_DAY, limit: int = 10) -> DataFrame:
+def top_brands(
+    spark: SparkSession, data_dir: str, day: int = REPORT_DAY, limit: int = 10
+) -> DataFrame:
     """The day's best-selling brands."""
     stats = _ordered_products(spark, data_dir, "skus", "trademarks")
     return dashboard.top_trademarks(stats, day, limit)

@@ -36,7 +36,8 @@ def sku_recommendations(spark: SparkSession, data_dir: str, folder: str | None =
     tables = ShopTables(spark, data_dir)
     facts = map(tables.read, ("order_info", "order_detail", "sku_actions"))
     folder = folder or scratch_folder(spark, "recommendations")
-    return recommendations.train_and_recommend(recommendations.interactions(*facts), TEST_FROM, folder)
+    taken_up = recommendations.interactions(*facts)
+    return recommendations.train_and_recommend(taken_up, TEST_FROM, folder)
 
 
 def buyer_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

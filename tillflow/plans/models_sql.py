@@ -15,7 +15,8 @@ _TEST_FROM = "DATE '2024-03-09'"
 
 BOUNCE_LABELS = f"""
 WITH {PAGES}, {JUDGED_PAGES}
-SELECT seq, dt >= {_TEST_FROM} AS is_test, reason IS NOT NULL AS bounced FROM judged WHERE is_entry"""
+SELECT seq, dt >= {_TEST_FROM} AS is_test, reason IS NOT NULL AS bounced
+FROM judged WHERE is_entry"""
 
 PAYMENT_LABELS = f"""
 WITH {ORDER_PAIRS}, {PAYMENTS}

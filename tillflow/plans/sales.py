@@ -51,7 +51,8 @@ def payment_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_age_and_gender(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Sales by the buyers' age band and gender and by category."""
     tables = ShopTables(spark, data_dir)
-    return sales.sales_by_age_and_gender(tables.order_lines(), tables.dimensions("users", "skus"), as_of)
+    dimensions = tables.dimensions("users", "skus")
+    return sales.sales_by_age_and_gender(tables.order_lines(), dimensions, as_of)
 
 
 def brand_refunds_and_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def search_phrase_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_scores_all_sources(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """Each day's top words from searches and from the names of clicked, carted, ordered products."""
+    """Each day's top words in searches and in clicked, carted and ordered products' names."""
     tables = ShopTables(spark, data_dir)
     pages, dictionary = tables.read("page_log"), tables.read("search_words")
     day = shop_date("event_time").alias("dt")

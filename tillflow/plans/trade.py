@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,15 @@ from tillflow.session import scratch_folder
 from tillflow.sources.day_table import DayTable
 from tillflow.sources.keyed_table import KeyedTable
 from tillflow.sources.shop_tables import PRODUCT_DIMENSIONS, ShopTables
-from tillflow.sources.topics import create_topics, read_messages, read_topic, write_topic
+from tillflow.sources.topics import read_messages, read_topic, write_topic
 from tillflow.streaming import orders, summaries
 
 _RANKING = schemas.struct(
-    stt=schemas.TEXT, edt=schemas.TEXT, place=schemas.INT, sku_id=schemas.LONG, click_ct=schemas.LONG
+    stt=schemas.TEXT,
+    edt=schemas.TEXT,
+    place=schemas.INT,
+    sku_id=schemas.LONG,
+    click_ct=schemas.LONG,
 )
 
 
@@ -50,7 +55,9 @@ def province_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return DayTable(spark, table).read().drop("dt")
 
 
-def product_stats_job(spark: SparkSession, data_dir: str, window_by: str | None = None) -> DataFrame:
+def product_stats_job(
+    spark: SparkSession, data_dir: str, window_by: str | None = None
+) -> DataFrame:
     """Build both wide layers and roll all SKU events up; returns the product summary."""
     facts = ("page_log", "order_info", "order_detail", "payment_info", "sku_actions")
     replay = Replay(spark, data_dir, *facts)
@@ -119,7 +126,8 @@ def payment_topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_topic(replay.tables.read("payment_info"), topic)
 
     fields = schemas.omit(schemas.PAYMENT, "received_at")
-    messages = read_messages(spark, topic, replay.run().intake)
+    run = replace(replay.run(), parsers=replay.tables.parsers("payment_info"))
+    messages = read_messages(spark, topic, run.intake)
     counted = messages.withColumn("field_ct", F.array_size(F.json_object_keys("value")))
     typed = json_fields(counted, "value", fields, trusted=True).select(
         *fields.names,
@@ -127,9 +135,7 @@ def payment_topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.unix_millis(event_time("create_time", "received_at")).alias("event_ms"),
         parse_time("create_time").isNull().alias("used_fallback"),
     )
-    create_topics(spark, output)
-    query = replay.run().start(typed, lambda rows, batch: write_topic(rows, output, batch.name))
-    query.awaitTermination()
+    run.forward(typed, output).awaitTermination()
     return read_topic(spark, output, typed.schema)
 
 
@@ -140,13 +146,15 @@ def order_line_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impressions, clicks, favourites, carts, orders, payments, refunds and reviews as one table."""
+    """All events of all SKUs, from impression to refund and review, as one table."""
     event_ms = F.unix_millis("event_time").alias("event_ms")
     events = ShopTables(spark, data_dir).product_events()
     return events.select("kind", "sku_id", event_ms, "order_id", "sku_num", "amount", "appraise")
 
 
-def summary_late_data_repair(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) -> DataFrame:
+def summary_late_data_repair(
+    spark: SparkSession, data_dir: str, day: int = REPORT_DAY
+) -> DataFrame:
     """Store the province summary as known when ``day`` began, then repair it with later arrivals.
 
     Returns each day's and province's figures after the first run and after the repair.

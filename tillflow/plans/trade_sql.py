@@ -85,7 +85,8 @@ WITH arrived AS (
     WHERE shown.item_type = 'sku_id')
 SELECT {BOUNDS}, sku_id, display_ct, click_ct, cart_ct, favor_ct, comment_ct, good_comment_ct,
        refund_order_ct, refund_amount
-FROM (SELECT {window_start(ARRIVAL)} AS w, sku_id, {PRODUCT_SUMS} FROM arrived GROUP BY w, sku_id)"""
+FROM (SELECT {window_start(ARRIVAL)} AS w, sku_id, {PRODUCT_SUMS}
+      FROM arrived GROUP BY w, sku_id)"""
 
 TRENDING_SKUS = f"""
 WITH {PAGES},

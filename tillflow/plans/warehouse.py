@@ -28,6 +28,8 @@ _SUMMARY_MEASURES = {
     "product_stats": (*PRODUCT_COUNTS, *PRODUCT_AMOUNTS),
 }
 
+_TRIGGER = timedelta(milliseconds=500)
+
 # The jobs that hold rows back until time has moved on.
 _HOLDING_BACK = {"bounces", *_SUMMARY_MEASURES}
 
@@ -53,7 +55,7 @@ def warehouse_live_run(spark: SparkSession, data_dir: str, deliveries: int = 2)
     warehouse = _with_stored_dimensions(replay)
     raw_log, feed = warehouse.topic("ods_base_log"), warehouse.topic("captured_changes")
     create_topics(spark, raw_log, feed)
-    run = replace(replay.run(), mode=Mode.LIVE, keep_late=False, trigger=timedelta(milliseconds=500))
+    run = replace(replay.run(), mode=Mode.LIVE, keep_late=False, trigger=_TRIGGER)
     dictionary, rules = replay.source("search_words"), replay.source("route_rules")
     arrivals = [replay.deliveries(table, deliveries) for table in ("log_lines", "db_changes")]
 

@@ -34,7 +34,8 @@ def build_session(
     name: str = "tillflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the warehouse. Cluster size and memory are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=_STARTUP_DEFAULTS | dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP_DEFAULTS)
+    builder = builder.config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     tune(spark)
     return spark

@@ -64,7 +64,8 @@ class DimensionStore:
         for field in fields:
             if field not in map(source_field, columns):
                 metadata = {"field": field, "is_key": is_new and field == key}
-                columns.append(StructField(_free_name(field, columns), schemas.TEXT, True, metadata))
+                column = StructField(_free_name(field, columns), schemas.TEXT, metadata=metadata)
+                columns.append(column)
         return table.ensure(StructType([StructField(ROW_KEY, schemas.TEXT), *columns]), ROW_KEY)
 
     def ensure_tables(self, rule_changes: DataFrame, follow_edits: bool = False) -> None:
@@ -79,7 +80,7 @@ class DimensionStore:
                 self.ensure(layout.sink_table, layout.fields, layout.sink_pk)
 
     def load(self, name: str, rows: DataFrame, key: str = "id") -> None:
-        """Store ``rows``, one per key, as the initial content of a table, with every value as text."""
+        """Store ``rows``, one per key, as the initial content of a table, all as text."""
         table = self.ensure(name, rows.columns, key)
         table.load(rows.withColumn(ROW_KEY, named(key).cast("string")))
 
@@ -90,13 +91,13 @@ class DimensionStore:
         concurrently(self._spark, *loads)
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
-        """Apply changes (``sink_table``, ``row_key``, ``seq``, ``data``) to the tables they name."""
+        """Apply changes (``row_key``, ``seq``, ``data``), each to its ``sink_table``."""
         touched = [row.sink_table for row in changes.select("sink_table").distinct().collect()]
-        upserts = [
-            partial(self.table(name).upsert_images, changes.where(F.col("sink_table") == name), batch)
-            for name in touched
-        ]
-        concurrently(changes.sparkSession, *upserts)
+
+        def apply(name: str) -> None:
+            self.table(name).upsert_images(changes.where(F.col("sink_table") == name), batch)
+
+        concurrently(changes.sparkSession, *(partial(apply, name) for name in touched))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one table, as text."""
@@ -106,7 +107,7 @@ class DimensionStore:
         return self.table(name).size()
 
     def dimensions(self, *kinds: str) -> Dimensions:
-        """The named dimensions, by default all six, typed; those that the store lacks are left out."""
+        """Those of the named dimensions, by default of all six, that the store has, typed."""
         return Dimensions(
             **{
                 kind: _typed_rows(self.table(name), schema)
@@ -159,7 +160,7 @@ def _field_columns(table: KeyedTable) -> list[StructField]:
 
 
 def _free_name(field: str, columns: list[StructField]) -> str:
-    """A column name for ``field``. Field names are case-sensitive and Spark's column names are not."""
+    """A column name for ``field``. Fields are case-sensitive, and Spark's columns are not."""
     taken = {ROW_KEY, *(column.name.lower() for column in columns)}
     name = field
     while name.lower() in taken:

@@ -175,7 +175,8 @@ def holds_messages(address: str) -> bool:
 def _kafka_parts(address: str) -> tuple[str, dict[str, str]]:
     """The topic's name and the connector's options."""
     url = urlsplit(address)
-    return url.path.strip("/"), {"kafka.bootstrap.servers": url.netloc, **dict(parse_qsl(url.query))}
+    options = {"kafka.bootstrap.servers": url.netloc, **dict(parse_qsl(url.query))}
+    return url.path.strip("/"), options
 
 
 def _read_files(spark: SparkSession, path: str, schema: StructType, intake: Intake) -> DataFrame:

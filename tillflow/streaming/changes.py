@@ -68,10 +68,9 @@ def capture_changes(
     startup: Startup = Startup.LATEST,
 ) -> StreamingQuery:
     """Turn captured row changes of the listed databases and tables into uniform envelopes."""
-    create_topics(spark, envelopes)
     captured = _read_feed(spark, feed, run)
     changes = normalize_changes(read_changes(captured, databases, tables, startup))
-    return run.start(changes, lambda rows, batch: write_topic(rows, envelopes, batch.name))
+    return run.forward(changes, envelopes)
 
 
 def route_change_stream(
@@ -88,9 +87,9 @@ def route_change_stream(
 ) -> StreamingQuery:
     """Send each insert and update to the fact topic or dimension table that its rule names.
 
-    ``changes`` holds envelopes or, with ``uncaptured``, the database's feed itself. The rules' change
-    log is read anew for every batch, and each change meets the rule in force at its ``seq``. Fact
-    topics lie under ``facts``. Changes without a usable rule go to ``unrouted``, and dimension
+    ``changes`` holds envelopes or, with ``uncaptured``, the database's feed itself. The rules'
+    change log is read anew for every batch, and each change meets the rule in force at its ``seq``.
+    Fact topics lie under ``facts``. Changes without a usable rule go to ``unrouted``, and dimension
     changes without a key to ``rejected``. ``journal`` optionally records every decision.
     """
     create_topics(spark, unrouted, rejected, *([journal] if journal else []))
@@ -165,7 +164,9 @@ def sync_dimension(
     create_topics(spark, rejected)
     dimension = KeyedTable(spark, table)
     changes = table_changes(_read_feed(spark, feed, run), source_table, UPSERTS)
-    return run.start(changes, lambda rows, batch: merge_changes(rows, dimension, rejected, batch.name))
+    return run.start(
+        changes, lambda rows, batch: merge_changes(rows, dimension, rejected, batch.name)
+    )
 
 
 def merge_changes(
@@ -207,7 +208,8 @@ def price_order_lines(
             edits = rows.where(~is_line).select(row_id, "seq", "data").dropna(subset="id")
             before = dimension.read(keys=lines.select("sku_id"), without_batch=batch.name)
             outputs = {"sku_name": "sku_name", "sku_price": "price", "tm_id": "tm_id"}
-            write_topic(lookup_as_of(lines, "sku_id", before, edits, outputs), priced_lines, batch.name)
+            priced = lookup_as_of(lines, "sku_id", before, edits, outputs)
+            write_topic(priced, priced_lines, batch.name)
             dimension.upsert_images(edits, batch.name)
 
     return run.start(images, write)

@@ -81,12 +81,10 @@ def find_unique_visits(
 
     A day's devices are remembered until ``memory`` after its end. Its pages are dropped after that.
     """
-    create_topics(spark, visits)
     entries = run.expiring(_timed_pages(spark, pages, run).where(is_entry()), "event_time", memory)
-    firsts = first_arrivals(entries, ["mid", shop_day_window("event_time")], schemas.PAGE_VIEW.names)
-    return run.start(
-        firsts, lambda rows, batch: write_topic(rows, visits, batch.name, "mid"), output_mode="update"
-    )
+    device_day = ["mid", shop_day_window("event_time")]
+    firsts = first_arrivals(entries, device_day, schemas.PAGE_VIEW.names)
+    return run.forward(firsts, visits, key="mid", output_mode="update")
 
 
 def find_bounces(
@@ -120,10 +118,10 @@ def count_tokens(
     item_type: str = "sku_ids",
     separator: str = ",",
 ) -> StreamingQuery:
-    """Keep a table of running counts of the tokens in page items, by default the checked-out SKUs."""
+    """Keep running counts of the tokens in page items, by default the SKUs on checkout pages."""
     counts = KeyedTable(spark, table).ensure(TOKEN_COUNT, "token")
-    listed = run.read(spark, pages, schemas.pick(schemas.PAGE_VIEW, "page"))
-    lines = listed.where(F.col("page.item_type") == item_type).select(F.col("page.item").alias("line"))
+    viewed = run.read(spark, pages, schemas.pick(schemas.PAGE_VIEW, "page"))
+    lines = viewed.where(F.col("page.item_type") == item_type).select("page.item").toDF("line")
     return run.start(
         logs.running_token_counts(lines, separator),
         lambda changed, batch: counts.upsert_rows(changed, batch.number, batch.name),

@@ -96,7 +96,6 @@ def widen_payments(
     payment_spread: Spread = NO_SPREAD,
 ) -> StreamingQuery:
     """Join each payment to the wide lines of its order."""
-    create_topics(spark, wide_payments)
     lines = parse_orders(run.read(spark, wide_orders, schemas.ORDER_WIDE, trusted=True))
     paid = parse_payments(run.read(spark, payments, schemas.PAYMENT))
     joined = payment_wide(
@@ -108,10 +107,8 @@ def widen_payments(
         _pinned(spark, payment_spread, run, "payment-spread"),
     )
     paid_ms = F.unix_millis("payment_time").alias("payment_ts")
-    return run.start(
-        joined.select(*schemas.PAYMENT_WIDE.names, paid_ms),
-        lambda rows, batch: write_topic(rows, wide_payments, batch.name, "order_id"),
-    )
+    messages = joined.select(*schemas.PAYMENT_WIDE.names, paid_ms)
+    return run.forward(messages, wide_payments, key="order_id")
 
 
 def alert_unpaid_orders(
@@ -128,7 +125,6 @@ def alert_unpaid_orders(
     An order opens a session of that length, which payments join without prolonging it. The state is
     one row per waiting order, however many copies or payments it has.
     """
-    create_topics(spark, alerts)
     placed = parse_orders(run.read(spark, orders, schemas.ORDER)).select(
         "order_id",
         F.col("order_time").alias("event_time"),
@@ -148,10 +144,8 @@ def alert_unpaid_orders(
     waited = sessions.select("order_id", "order.*", "last_paid").dropna(subset="order_time")
     unpaid = waited.where(F.col("last_paid").isNull() | (F.col("last_paid") < F.col("order_time")))
     deadline = format_time(Bounds(timedelta(0), limit).latest())
-    return run.start(
-        unpaid.withColumn("deadline", deadline).select(*UNPAID_ORDER.names),
-        lambda rows, batch: write_topic(rows, alerts, batch.name, "order_id"),
-    )
+    overdue = unpaid.withColumn("deadline", deadline).select(*UNPAID_ORDER.names)
+    return run.forward(overdue, alerts, key="order_id")
 
 
 def tick_sales(
@@ -184,22 +178,23 @@ def tick_sales(
     of_line = [F.col("detail_id"), F.col(LINE_SHARE), F.lit(0)]
     of_order = [F.col("order_id"), F.lit(None), F.lit(1)]
     both = F.stack(F.lit(2), *of_line, *of_order).alias("id", "order_amount", "order_ct")
-    credits = lines.select("order_time", both).dropDuplicates(["order_time", "id", "order_ct"])
+    fresh = lines.select("order_time", both).dropDuplicates(["order_time", "id", "order_ct"])
     seconds = F.unix_seconds("order_time")
-    fresh = credits.withColumn("stt", format_time(F.timestamp_seconds(seconds - F.pmod(seconds, 60))))
+    minute = format_time(F.timestamp_seconds(seconds - F.pmod(seconds, 60)))
 
     def write(rows: DataFrame, batch: Batch) -> None:
         minutes = KeyedTable(rows.sparkSession, table)
         day = F.substring("stt", 1, 10)
+        same_day = day == F.col("day")
         with spooled(running_day_sales(rows)) as added:
             touched = added.groupBy(day.alias("day")).agg(F.min("stt").alias("since"))
-            stored = minutes.read(without_batch=batch.name).join(touched, day == F.col("day"), "semi")
+            stored = minutes.read(without_batch=batch.name).join(touched, same_day, "semi")
             changed = running_day_sales(stored.unionByName(added)).join(
-                touched, (day == F.col("day")) & (F.col("stt") >= F.col("since")), "semi"
+                touched, same_day & (F.col("stt") >= F.col("since")), "semi"
             )
             minutes.upsert_rows(changed, batch.number, batch.name)
 
-    return run.start(fresh, write)
+    return run.start(fresh.withColumn("stt", minute), write)
 
 
 def _pinned(spark: SparkSession, spread: Spread, run: Run, name: str = "spread") -> Spread:

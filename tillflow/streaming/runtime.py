@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillflow.functions.columns import named
-from tillflow.functions.times import duration
+from tillflow.functions.times import duration, interval
 from tillflow.session import overridden
 from tillflow.sources.files import Location
-from tillflow.sources.topics import Intake, read_topic
+from tillflow.sources.topics import Intake, create_topics, read_topic, write_topic
 
 # Longer than the calendar, so that no row is ever late, and an instant further off than that.
 _UNLIMITED = timedelta(days=4_000_000)
@@ -77,6 +77,8 @@ class Run:
         trigger: How often a live job takes new input and saves its progress.
         keep_late: Ignore the job's lateness limit, as a replay of stored input needs. Windows then
             stay open until a ``FINAL`` run.
+        most_ahead: Ignore rows timed further than this in the future. One such row would otherwise
+            close every window before it.
         batch_limit: The most files or messages per input and micro-batch, except when finishing.
         parsers: Tasks that JSON text is dealt out to, for inputs with few files or partitions.
         state_partitions: Fixed at the first start; by default the session's shuffle partitions.
@@ -87,6 +89,7 @@ class Run:
     mode: Mode = Mode.LIVE
     trigger: timedelta = timedelta(seconds=5)
     keep_late: bool = False
+    most_ahead: timedelta | None = None
     batch_limit: int | None = None
     parsers: int | None = None
     state_partitions: int | None = None
@@ -109,7 +112,7 @@ class Run:
         return read_topic(spark, address, schema, self.intake, trusted)
 
     def pinned(self, spark: SparkSession, name: str, value: Any) -> Any:
-        """The JSON ``value`` as it was at the job's first start, for what saved state depends on."""
+        """The JSON ``value`` as it was at the job's first start, for what its state depends on."""
         saved = Location(spark, f"{self.checkpoint}/{name}.json")
         saved.publish_text(json.dumps(value))
         return json.loads(saved.read_text())
@@ -129,6 +132,8 @@ class Run:
         ticks = rows.sparkSession.readStream.text(clock.path).select(
             F.timestamp_millis(F.col("value").cast("bigint")).alias(time)
         )
+        if self.most_ahead is not None:
+            rows = rows.where(F.col(time) <= F.current_timestamp() + interval(self.most_ahead))
         payload = F.struct(*(named(name) for name in rows.columns if name != time))
         both = (
             rows.where(F.col(time).isNotNull())
@@ -140,8 +145,20 @@ class Run:
         unpacked = F.inline(F.when(F.col("_row").isNotNull(), F.array("_row")))
         return both.select(time, unpacked).select(*map(named, rows.columns))
 
+    def forward(
+        self, rows: DataFrame, topic: str, key: str | None = None, output_mode: str = "append"
+    ) -> StreamingQuery:
+        """Start appending ``rows`` to a topic."""
+        create_topics(rows.sparkSession, topic)
+        return self.start(
+            rows, lambda part, batch: write_topic(part, topic, batch.name, key), output_mode
+        )
+
     def start(
-        self, rows: DataFrame, write: Callable[[DataFrame, Batch], object], output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        write: Callable[[DataFrame, Batch], object],
+        output_mode: str = "append",
     ) -> StreamingQuery:
         """Start handing micro-batches of ``rows`` to ``write``.
 
@@ -180,7 +197,7 @@ class Run:
 
 
 def advance_clock(spark: SparkSession, checkpoint: str, instant: datetime) -> None:
-    """Tell the job at ``checkpoint`` that all its inputs, idle ones too, have reached ``instant``."""
+    """Tell the job at ``checkpoint`` that its inputs, idle ones too, have reached ``instant``."""
     ms = str(int(instant.timestamp() * 1000))
     Location(spark, f"{checkpoint}/{_CLOCK}/{ms}").publish_text(ms)
 

@@ -42,9 +42,9 @@ def hold_until_decided(pages: DataFrame, timeout: timedelta, slot: timedelta) ->
     keyed by page and not by device, and only a slot's own entry pages are held ``whole``.
     """
     columns = [name for name in pages.columns if name != "event_time"]
-    slotted = pages.withColumn("window", F.window("event_time", duration(slot + timeout), duration(slot)))
+    window = F.window("event_time", duration(slot + timeout), duration(slot))
     is_candidate = is_entry() & (F.col("event_time") < F.col("window.start") + interval(slot))
-    held = slotted.groupBy(
+    held = pages.withColumn("window", window).groupBy(
         "window",
         "seq",
         "mid",

@@ -54,7 +54,8 @@ def summarize_visitors(
 ) -> StreamingQuery:
     """Roll page views, daily visits and bounces into the visitor summary."""
     needed = schemas.pick(schemas.PAGE_VIEW, "common", "page", "ts")
-    inputs = visitor_measures(*(run.read(spark, topic, needed) for topic in (pages, visits, bounces)))
+    streams = [run.read(spark, topic, needed) for topic in (pages, visits, bounces)]
+    inputs = visitor_measures(*streams)
     measures = union_measures(*(run.watermarked(rows, "event_time", lateness) for rows in inputs))
     return _store(summaries.visitor_stats(measures, size), table, run)
 
@@ -132,8 +133,9 @@ def summarize_products(
     """
     time = F.expr(window_by) if window_by else None
     viewed = run.read(spark, pages, schemas.omit(schemas.PAGE_VIEW, "common", "actions"))
+    of_pages = products.product_displays(viewed, time), products.product_clicks(viewed, time)
     inputs = [
-        union_measures(products.product_displays(viewed, time), products.product_clicks(viewed, time)),
+        union_measures(*of_pages),
         *(products.product_actions(rows, time) for rows in _read_actions(spark, actions, run)),
     ]
     if wide_orders:
@@ -153,7 +155,8 @@ def summarize_products(
         with dimensions.serving(stats) as (facts, current):
             write_stats(summaries.enrich_product_stats(facts, current), table, batch.name)
 
-    return run.start(summaries.product_totals_by_order(events, summaries.tumble(size), "sku_id"), write)
+    held = summaries.product_totals_by_order(events, summaries.tumble(size), "sku_id")
+    return run.start(held, write)
 
 
 def summarize_daily_sales(
@@ -205,7 +208,9 @@ def _store(stats: DataFrame, table: str, run: Run) -> StreamingQuery:
     return run.start(stats, lambda rows, batch: write_stats(rows, table, batch.name))
 
 
-def _read_actions(spark: SparkSession, actions: str | Mapping[str, str], run: Run) -> list[DataFrame]:
+def _read_actions(
+    spark: SparkSession, actions: str | Mapping[str, str], run: Run
+) -> list[DataFrame]:
     if isinstance(actions, str):
         return [run.read(spark, actions, schemas.SKU_ACTION)]
     return [
@@ -216,11 +221,14 @@ def _read_actions(spark: SparkSession, actions: str | Mapping[str, str], run: Ru
 
 def _read_wide_orders(spark: SparkSession, topic: str, run: Run, *columns: str) -> DataFrame:
     needed = _with_arrival(schemas.ORDER_WIDE, "order_id", "create_time", *columns)
-    return run.read(spark, topic, needed, trusted=True).withColumn("order_time", parse_time("create_time"))
+    lines = run.read(spark, topic, needed, trusted=True)
+    return lines.withColumn("order_time", parse_time("create_time"))
 
 
 def _read_wide_payments(spark: SparkSession, topic: str, run: Run, *columns: str) -> DataFrame:
-    needed = _with_arrival(PAYMENT_WIDE_MESSAGE, "order_id", "order_create_time", "payment_ts", *columns)
+    needed = _with_arrival(
+        PAYMENT_WIDE_MESSAGE, "order_id", "order_create_time", "payment_ts", *columns
+    )
     times = {
         "order_time": parse_time("order_create_time"),
         "payment_time": epoch_time("payment_ts"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillflow.sources.topics import create_topics, write_topic
 from tillflow.streaming.runtime import Run
 
 # View names are shared by the whole session, so one job at a time declares and resolves its own.
@@ -69,6 +68,5 @@ def sql_job(
     The topic is the table ``view``, whose ``event_time`` is the SQL expression ``time``. Rows of a
     query that groups by ``window(event_time, ...)`` are written once, when their window closes.
     """
-    create_topics(spark, output)
     result = query_topic(spark, query, view, topic, schema, F.expr(time), lateness, run)
-    return run.start(result, lambda rows, batch: write_topic(rows, output, batch.name))
+    return run.forward(result, output)

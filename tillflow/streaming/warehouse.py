@@ -165,7 +165,9 @@ def _keywords(dictionary: str, at: Warehouse) -> Layer:
 
 def _wide_rows(feed: str, rules: str, at: Warehouse) -> list[Layer]:
     envelopes, wide_orders = at.json_topic("ods_base_db"), at.json_topic("dwm_order_wide")
-    capture = partial(changes.capture_changes, feed=feed, envelopes=envelopes, startup=Startup.INITIAL)
+    capture = partial(
+        changes.capture_changes, feed=feed, envelopes=envelopes, startup=Startup.INITIAL
+    )
     route = partial(
         changes.route_change_stream,
         changes=envelopes,
