@@ -15,8 +15,11 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Many short queries gain more from quick compilation than from optimised code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Many short queries gain more from quick and shared compilation than from optimised code.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
         # Neither UTC nor shop time, and its clocks change within the week of the test data.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.enabled": "false",

@@ -67,8 +67,9 @@ class _Shop:
         return usual if self.random.random() < 0.9 else self.pick(*odd or [None])
 
     def moment(self) -> int:
-        """Seconds from the start, close to one of three midnights or in the first hours."""
-        return self.pick(0, 0, 0, 7_200, -DAY_S, DAY_S) + self.random.randrange(-400, 400)
+        """Seconds from the start: mostly close to one of three midnights, at times in 1964."""
+        around = self.mostly(self.pick(0, 0, 0, 7_200, -DAY_S, DAY_S), 0, -60 * 365 * DAY_S)
+        return around + self.random.randrange(-400, 400)
 
     def sku_id(self) -> int | None:
         return self.mostly(self.pick(1, 1, 1, *range(1, 14)))
@@ -122,7 +123,7 @@ class _Shop:
             "page": self.mostly(page),
             "displays": self.mostly(shown),
             "actions": None,
-            "ts": self.mostly(ts, None, None, ts - 30 * DAY_S * 1_000, 0, 1),
+            "ts": self.mostly(ts, None, None, ts - 30 * DAY_S * 1_000, -1, 0, 1),
             "received_at": at(seq / 7),
         }
 

@@ -141,6 +141,18 @@ def test_wide_orders_see_dimension_updates_and_free_their_buffers(spark, topic,
     assert batches[-1]["stateOperators"][0]["numRowsTotal"] == 1 + orders.LIVE_SPREAD.salts
 
 
+def test_a_job_can_catch_up_on_history_and_then_go_live(spark, topic, run):
+    wide, payments = topic("wide", schemas.ORDER_WIDE), topic("payments", schemas.PAYMENT)
+    paid = topic("paid", schemas.PAYMENT_WIDE)
+    job = partial(orders.widen_payments, spark, payments.address, wide.address, paid.address)
+
+    wide.send({"order_id": 1, "detail_id": 1, "create_time": shop_text(0)})
+    job(replace(run, keep_late=True)).awaitTermination()
+    payments.send(fact(7, 60, order_id=1))
+    job(run).awaitTermination()
+    assert_rows(paid.read("payment_id"), [(7,)])
+
+
 def test_a_line_that_follows_its_order_still_meets_the_payment(spark, topic, run):
     wide, payments = topic("wide", schemas.ORDER_WIDE), topic("payments", schemas.PAYMENT)
     paid = topic("paid", schemas.PAYMENT_WIDE)

@@ -94,7 +94,7 @@ def test_merging_fills_nulls_but_never_the_split_amounts(spark):
     )
 
 
-@pytest.mark.parametrize("bulk_size", [0, 3, 1000])
+@pytest.mark.parametrize("bulk_size", [0, 2, 3, 1000])
 def test_companions_do_not_depend_on_what_counts_as_a_bulk_order(spark, odd_dir, bulk_size):
     details = ShopTables(spark, odd_dir).read("order_detail")
     assert_matches_sql(bought_together(details, bulk_size=bulk_size), BOUGHT_TOGETHER, odd_dir)

@@ -23,6 +23,11 @@ _TIME_LAYOUT = _DATE_LAYOUT + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 # Epoch milliseconds of the first and last moments that a four-digit year can show.
 _FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_271_999_999
 
+# Parking ends in 1976, well clear of 1970, around which reset clocks gather. It moves an instant by
+# more than the calendar is long, and by a multiple of every usual window size.
+_PARKED_BEFORE_US = 2 * 10**14
+_PARKING_US = timedelta(days=4_324_320) // timedelta(microseconds=1)
+
 
 def duration(span: timedelta) -> str:
     """``span`` as the text that windows, watermarks and triggers take."""
@@ -79,6 +84,20 @@ def shop_day_window(instant: ColumnOrName) -> Column:
     return F.window(instant, duration(DAY), startTime=duration(-SHOP_UTC_OFFSET % DAY))
 
 
+def parked(instant: ColumnOrName) -> Column:
+    """Move a very old instant beyond the calendar. Watermarks start in 1970 and would drop it."""
+    micros = F.unix_micros(instant)
+    is_old = micros < _PARKED_BEFORE_US
+    return F.timestamp_micros(F.when(is_old, micros + _PARKING_US).otherwise(micros))
+
+
+def unparked(instant: ColumnOrName) -> Column:
+    """Undo ``parked``, also for the bounds of a window around a parked instant."""
+    micros = F.unix_micros(instant)
+    is_parked = micros > (_LAST_MS * 1000 + _FIRST_MS * 1000 + _PARKING_US) // 2
+    return F.timestamp_micros(F.when(is_parked, micros - _PARKING_US).otherwise(micros))
+
+
 def today() -> date:
     """The shop's current calendar day."""
     return datetime.now(SHOP_ZONE).date()

@@ -2,7 +2,8 @@
 
 In an ordinary order each SKU has few companions, and they are simply counted. A bulk order would
 make that quadratic, so its SKUs are never paired. Instead, SKUs that lie in exactly the same bulk
-orders form a class, and bulk orders are counted between classes. The result is exact either way.
+orders form a class, and bulk orders are counted between classes. Even then a class's largest order
+is only looked up, never listed. The result is exact either way.
 """
 
 from __future__ import annotations
@@ -11,12 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import or_zero
-from tillflow.operators.ranking import top_places
+from tillflow.operators.ranking import first_per_key, top_places
 from tillflow.operators.skew import join_back
 from tillflow.session import materialize
 
-_OTHER = {"sku_id": "other_sku_id", "class": "other_class", "order_ct": "other_order_ct"}
-
 
 def bought_together(details: DataFrame, partners: int = 5, bulk_size: int = 64) -> DataFrame:
     """Each SKU's most frequent companions, with the lift over what chance would give.
@@ -34,7 +33,7 @@ def bought_together(details: DataFrame, partners: int = 5, bulk_size: int = 64)
     best = top_places(together, ["sku_id"], [F.desc("together_ct"), "other_sku_id"], partners)
 
     popularity = items.groupBy("sku_id").agg(F.count("*").cast("double").alias("order_ct"))
-    of_other = popularity.withColumnsRenamed(_OTHER)
+    of_other = _as_other(popularity)
     weighed = join_back(best.join(popularity, "sku_id"), of_other, ["other_sku_id"], "inner")
     all_orders = items.agg(F.count_distinct("order_id").cast("double")).scalar()
     lift = F.col("together_ct") * all_orders / (F.col("order_ct") * F.col("other_order_ct"))
@@ -56,29 +55,58 @@ def _add_bulk_orders(together: DataFrame, bulk: DataFrame, partners: int) -> Dat
     # A 128-bit fingerprint names a SKU's set of bulk orders without collecting it.
     fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in (1, 2)))
     classes = materialize(bulk.groupBy("sku_id").agg(fingerprint.alias("class")), "classes")
-    present = bulk.join(classes, "sku_id").select("order_id", "class").distinct()
-    shared = materialize(
-        present.join(present.withColumnsRenamed(_OTHER), "order_id")
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("shared_ct")),
-        "shared-orders",
-    )
-    completed = (
-        together.join(classes, "sku_id", "left")
-        .join(classes.withColumnsRenamed(_OTHER), "other_sku_id", "left")
-        .join(shared, ["class", "other_class"], "left")
-        .select("sku_id", "other_sku_id", F.col("together_ct") + or_zero("shared_ct"))
+    members = bulk.join(classes, "sku_id")
+    overlap = _ClassOverlap(members)
+    counted = overlap.with_shared_orders(
+        together.join(classes, "sku_id", "left").join(_as_other(classes), "other_sku_id", "left")
     )
 
-    # A companion from bulk orders alone can only place if it places by bulk orders alone. Within a
-    # class the lowest ids win ties, and one more is kept because a SKU is not its own companion.
-    lowest = top_places(classes, ["class"], ["sku_id"], partners + 1).drop("place")
-    offers = shared.join(lowest.withColumnsRenamed(_OTHER), "other_class")
+    # A companion from bulk orders alone can only place if it places by bulk orders alone. Among
+    # equals the lowest ids win, and one more is kept because a SKU is not its own companion.
+    def lowest(skus: DataFrame, within: str) -> DataFrame:
+        return _as_other(top_places(skus, [within], ["sku_id"], partners + 1))
+
+    offer = ["class", "other_class", "other_sku_id"]
+    of_classes = overlap.listed.join(lowest(classes, "class"), "other_class").select(*offer)
+    of_largest = join_back(overlap.largest, lowest(members, "order_id"), ["order_id"], "inner")
+    offers = overlap.with_shared_orders(of_classes.union(of_largest.select(*offer)).distinct())
     best = top_places(offers, ["class"], [F.desc("shared_ct"), "other_sku_id"], partners + 1)
-    supplied = (
-        join_back(classes, best, ["class"], "inner")
-        .where(F.col("sku_id") != F.col("other_sku_id"))
-        .select("sku_id", "other_sku_id", "shared_ct")
-    )
-    candidates = supplied.union(completed).groupBy("sku_id", "other_sku_id")
-    return candidates.agg(F.max("shared_ct").alias("together_ct"))
+    supplied = join_back(classes, best, ["class"], "inner").where("sku_id != other_sku_id")
+
+    both_kinds = or_zero("together_ct") + F.col("shared_ct")
+    candidates = counted.unionByName(supplied, allowMissingColumns=True)
+    return candidates.groupBy("sku_id", "other_sku_id").agg(F.max(both_kinds).alias("together_ct"))
+
+
+class _ClassOverlap:
+    """How many bulk orders two classes share.
+
+    Attributes:
+        largest: For each class, the order of its own that holds the most classes.
+        listed: For each class, the classes in its other orders, and how many of them they are in.
+    """
+
+    def __init__(self, members: DataFrame) -> None:
+        present = materialize(members.select("order_id", "class").distinct(), "present")
+        sized = join_back(present, present.groupBy("order_id").count(), ["order_id"], "inner")
+        largest = first_per_key(sized, ["class"], [F.desc("count"), "order_id"]).drop("count")
+        self.largest = materialize(largest, "largest")
+        self._others = _as_other(present)
+        smaller = present.join(self.largest, ["order_id", "class"], "left_anti")
+        met = smaller.join(self._others, "order_id").groupBy("class", "other_class")
+        self.listed = materialize(met.agg(F.count("*").alias("in_smaller")), "listed")
+
+    def with_shared_orders(self, pairs: DataFrame) -> DataFrame:
+        """Add ``shared_ct`` to rows with a ``class`` and an ``other_class``, which may be null."""
+        in_largest = self._others.withColumn("in_largest", F.lit(1))
+        shared = (or_zero("in_smaller") + or_zero("in_largest")).alias("shared_ct")
+        return (
+            pairs.join(self.listed, ["class", "other_class"], "left")
+            .join(self.largest, "class", "left")
+            .join(in_largest, ["order_id", "other_class"], "left")
+            .select(*pairs.columns, shared)
+        )
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({n: f"other_{n}" for n in ("sku_id", "class", "order_ct")})

@@ -25,7 +25,14 @@ from tillflow.functions.numbers import (
     total,
 )
 from tillflow.functions.pages import has_time, page_day
-from tillflow.functions.times import duration, epoch_time, format_time, shop_date, shop_day_window
+from tillflow.functions.times import (
+    duration,
+    epoch_time,
+    format_time,
+    shop_date,
+    shop_day_window,
+    unparked,
+)
 from tillflow.operators.keywords import search_terms, split_keywords
 from tillflow.operators.lookups import Dimensions, with_product
 from tillflow.operators.products import LINE_SHARE, union_measures
@@ -80,11 +87,12 @@ def tumble(size: timedelta = WINDOW_SIZE, time: ColumnOrName = "event_time") ->
 
 def with_window_bounds(windowed: DataFrame) -> DataFrame:
     """Replace the column ``window`` by ``stt``, ``edt`` and ``ts``."""
+    start, end = unparked("window.start"), unparked("window.end")
     return windowed.select(
-        format_time("window.start").alias("stt"),
-        format_time("window.end").alias("edt"),
+        format_time(start).alias("stt"),
+        format_time(end).alias("edt"),
         *(name for name in windowed.columns if name != "window"),
-        F.unix_millis("window.end").alias("ts"),
+        F.unix_millis(end).alias("ts"),
     )
 
 
@@ -249,7 +257,7 @@ def daily_province_sales(ordered: DataFrame, paid: DataFrame) -> DataFrame:
         F.count_if("was_ordered").alias("order_ct"),
         F.count_if("was_paid").alias("paid_order_ct"),
     )
-    return by_province.withColumn("dt", shop_date("window.start")).drop("window")
+    return by_province.withColumn("dt", shop_date(unparked("window.start"))).drop("window")
 
 
 def sliding_click_counts(clicks: DataFrame, size: timedelta, step: timedelta) -> DataFrame:

@@ -11,19 +11,19 @@ from enum import Enum
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillflow.functions.columns import named
-from tillflow.functions.times import duration, interval
+from tillflow.functions.columns import ColumnOrName, as_column, named
+from tillflow.functions.times import duration, interval, parked
 from tillflow.session import overridden
 from tillflow.sources.files import Location
 from tillflow.sources.topics import Intake, create_topics, read_topic, write_topic
 
-# Longer than the calendar, so that no row is ever late, and an instant further off than that.
-_UNLIMITED = timedelta(days=4_000_000)
+# A lateness so long that no row is ever late, and an instant that closes all windows despite it.
+_UNLIMITED = timedelta(days=5_000_000)
 _END_OF_TIME_MS = 10**15
 
 _CLOCK = "clock"
@@ -118,26 +118,35 @@ class Run:
         return json.loads(saved.read_text())
 
     def expiring(self, rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
-        """``watermarked``, for jobs that only need a watermark to let go of old state."""
-        return rows if self.keep_late else self.watermarked(rows, time, lateness)
+        """``rows`` under a watermark that only serves to let go of old state, if any may go."""
+        if self.keep_late:
+            return rows
+        return self._plausible(rows, time).withWatermark(time, duration(lateness))
 
-    def watermarked(self, rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
+    def window_time(self, time: ColumnOrName) -> Column:
+        """``time`` as windows should see it: ``parked`` if even very old rows are to be kept."""
+        return parked(time) if self.keep_late else as_column(time)
+
+    def watermarked(
+        self, rows: DataFrame, time: str, lateness: timedelta, as_given: bool = False
+    ) -> DataFrame:
         """The rows that have a ``time``, under a watermark ``lateness`` behind the latest one.
 
         The watermark also follows the ticks of ``advance_clock`` and ``end_input``, so windows can
-        close while no rows arrive. With several watermarked inputs the slowest one governs.
+        close while no rows arrive. With several watermarked inputs the slowest one governs. Unless
+        ``as_given``, the time comes back as its ``window_time``.
         """
         clock = Location(rows.sparkSession, self.checkpoint) / _CLOCK
         clock.create()
         ticks = rows.sparkSession.readStream.text(clock.path).select(
             F.timestamp_millis(F.col("value").cast("bigint")).alias(time)
         )
-        if self.most_ahead is not None:
-            rows = rows.where(F.col(time) <= F.current_timestamp() + interval(self.most_ahead))
+        rows = self._plausible(rows, time)
+        if not as_given:
+            rows = rows.withColumn(time, self.window_time(time))
         payload = F.struct(*(named(name) for name in rows.columns if name != time))
         both = (
-            rows.where(F.col(time).isNotNull())
-            .select(time, payload.alias("_row"))
+            rows.select(time, payload.alias("_row"))
             .unionByName(ticks, allowMissingColumns=True)
             .withWatermark(time, duration(_UNLIMITED if self.keep_late else lateness))
         )
@@ -187,6 +196,11 @@ class Run:
         with _starting, overridden(spark, self._settings(checkpoint)):
             return stream.option("checkpointLocation", self.checkpoint).start()
 
+    def _plausible(self, rows: DataFrame, time: str) -> DataFrame:
+        if self.most_ahead is None:
+            return rows.where(F.col(time).isNotNull())
+        return rows.where(F.col(time) <= F.current_timestamp() + interval(self.most_ahead))
+
     def _settings(self, checkpoint: Location) -> dict[str, str]:
         settings = dict(_ON_DISK_STATE) if self.state_on_disk else {}
         if checkpoint.is_mounted():

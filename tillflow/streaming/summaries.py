@@ -78,7 +78,7 @@ def summarize_keywords(
 
     def select(query: str) -> DataFrame:
         needed = schemas.pick(schemas.PAGE_VIEW, "page", "ts")
-        time = epoch_time("ts")
+        time = run.window_time(epoch_time("ts"))
         return query_topic(spark, query, "page_view", pages, needed, time, lateness, run)
 
     def cut_and_write(rows: DataFrame, batch: Batch) -> None:
@@ -106,9 +106,8 @@ def summarize_provinces(
     """Sum wide order lines into the province summary."""
     needed = schemas.pick(schemas.ORDER_WIDE, *PROVINCE_KEYS, "order_id", amount, "create_time")
     query = "SELECT * EXCEPT (event_time), event_time AS order_time FROM order_wide"
-    lines = query_topic(
-        spark, query, "order_wide", wide_orders, needed, parse_time("create_time"), lateness, run
-    )
+    time = run.window_time(parse_time("create_time"))
+    lines = query_topic(spark, query, "order_wide", wide_orders, needed, time, lateness, run)
     return _store(summaries.province_stats(lines, size, amount), table, run)
 
 

@@ -30,7 +30,7 @@ def topic_view(
     Malformed messages, and those for which ``time`` is null, are not part of the table.
     """
     rows = run.read(spark, topic, schema).withColumn("event_time", time)
-    run.watermarked(rows, "event_time", lateness).createOrReplaceTempView(name)
+    run.watermarked(rows, "event_time", lateness, as_given=True).createOrReplaceTempView(name)
 
 
 def query_topic(
