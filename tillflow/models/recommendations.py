@@ -1,9 +1,9 @@
 """Personal SKU recommendations from orders, carts and favourites.
 
 The model is a nearest-neighbour graph of SKUs: two are related if users take them up shortly after
-one another. A user's score for a SKU is its relatedness to their history, and popularity orders the
-whole rest of the catalogue. All work is linear in the history, also for a user who has tried
-everything, and no user is ever scored against the catalogue.
+one another. A user's score for a SKU is its relatedness to their history plus its popularity, and
+the best scores of the whole catalogue are found without scoring it. All work is linear in the
+history, also for a user who has tried everything.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from tillflow.sources.snapshots import replace_snapshot
 
 _PAIR = ["user_id", "sku_id"]
 
-# Small enough that popularity only decides between equally related SKUs.
-_POPULARITY_WEIGHT = 1e-9
+# Popularity has about as much say in a user's scores as one SKU of their history.
+_POPULARITY_WEIGHT = 20
 
 
 def interactions(orders: DataFrame, details: DataFrame, actions: DataFrame) -> DataFrame:
@@ -41,9 +41,10 @@ def user_histories(taken_up: DataFrame) -> DataFrame:
 
 
 def popularity(histories: DataFrame) -> DataFrame:
-    """Each SKU's number of users and its ``rank`` by that, with ties to the lower id."""
+    """Each SKU's users, its ``share`` of all histories, and its ``rank``, ties to the lower id."""
     counted = histories.groupBy("sku_id").agg(F.count("*").alias("user_ct"))
-    descending = counted.withColumn("fewest_last", -F.col("user_ct"))
+    share = F.col("user_ct") / histories.agg(F.count("*")).scalar()
+    descending = counted.withColumns({"share": share, "fewest_last": -F.col("user_ct")})
     return _numbered(descending, [], ["fewest_last", "sku_id"], "rank").drop("fewest_last")
 
 
@@ -58,10 +59,11 @@ def related_skus(
     counts = histories.join(around, ["user_id", "step"]).groupBy("sku_id", "related").count()
     weighed = (
         counts.join(popular.select("sku_id", "user_ct"), "sku_id")
-        .join(popular.select(F.col("sku_id").alias("related"), "rank"), "related")
-        .select("sku_id", "related", "rank", (F.col("count") / F.sqrt("user_ct")).alias("weight"))
+        .join(popular.select(F.col("sku_id").alias("related"), "share"), "related")
+        .select("sku_id", "related", "share", (F.col("count") / F.sqrt("user_ct")).alias("weight"))
     )
-    return top_places(weighed, ["sku_id"], [F.desc("weight"), "rank"], neighbours).drop("place")
+    closest_first = [F.desc("weight"), F.desc("share"), "related"]
+    return top_places(weighed, ["sku_id"], closest_first, neighbours).drop("place")
 
 
 def recommend(
@@ -73,12 +75,12 @@ def recommend(
     step = F.col("step")
     ranks = F.explode(F.sequence(F.when(step == 1, 1).otherwise(step + count), step + count))
     offers = histories.select("user_id", ranks.alias("rank")).join(popular, "rank")
-    offers = offers.select(*_PAIR, "rank", F.lit(0.0).alias("weight"))
+    offers = offers.select(*_PAIR, "share", F.lit(0.0).alias("weight"))
     if related is not None:
         reached = histories.join(related, "sku_id").withColumn("sku_id", F.col("related"))
         offers = offers.unionByName(reached.select(*offers.columns))
 
-    score = F.sum("weight") + _POPULARITY_WEIGHT / F.min("rank")
+    score = F.sum("weight") + _POPULARITY_WEIGHT * F.max("share")
     scored = offers.groupBy(*_PAIR).agg(score.alias("score")).join(histories, _PAIR, "left_anti")
     best = top_places(scored, ["user_id"], [F.desc("score"), "sku_id"], count)
     return best.select("user_id", "place", "sku_id", "score")

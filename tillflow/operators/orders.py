@@ -88,23 +88,28 @@ def parse_payments(payments: DataFrame) -> DataFrame:
 
 
 def interval_join(
-    lines: DataFrame, others: DataFrame, in_time: Column, **spreads: Spread
+    lines: DataFrame,
+    others: DataFrame,
+    in_time: Column,
+    spread: Spread = NO_SPREAD,
+    other_spread: Spread = NO_SPREAD,
 ) -> DataFrame:
     """Inner join of order lines to other rows of their ``order_id`` for which ``in_time`` holds.
 
     On watermarked streams the time condition also tells Spark when a buffered row can be let go.
-    Each of ``spreads`` is named after the id column of the side that it scatters.
+    ``spread`` is for orders with very many lines, and ``other_spread`` for those with very many
+    other rows.
     """
     keys = ["order_id"]
-    for row_id, spread in spreads.items():
-        if spread.salts == 1:
-            continue
-        salt = f"_{row_id}_salt"
-        keys.append(salt)
-        if row_id in lines.columns:
-            lines, others = spread.salted(lines, others, "order_id", row_id, salt)
-        else:
-            others, lines = spread.salted(others, lines, "order_id", row_id, salt)
+    if spread.salts > 1:
+        keys.append("_line_salt")
+        lines = spread.scatter(lines, "order_id", "_line_salt")
+        others = spread.copy(others, "order_id", "_line_salt")
+    if other_spread.salts > 1:
+        keys.append("_row_salt")
+        lines = other_spread.copy(lines, "order_id", "_row_salt")
+        others = other_spread.scatter(others, "order_id", "_row_salt")
+    others = others.drop(schemas.POSITION)
     twins = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     joined = lines.join(others.withColumnsRenamed(twins), [*same_key, in_time])
@@ -112,10 +117,14 @@ def interval_join(
 
 
 def join_order_details(
-    orders: DataFrame, details: DataFrame, bounds: Bounds = LINE_BOUNDS, spread: Spread = NO_SPREAD
+    orders: DataFrame,
+    details: DataFrame,
+    bounds: Bounds = LINE_BOUNDS,
+    spread: Spread = NO_SPREAD,
+    order_spread: Spread = NO_SPREAD,
 ) -> DataFrame:
     """Each parsed line with its parsed order, if timed within ``bounds`` of it."""
-    return interval_join(details, orders, bounds.admit("detail_time"), detail_id=spread)
+    return interval_join(details, orders, bounds.admit("detail_time"), spread, order_spread)
 
 
 def order_lines(orders: DataFrame, details: DataFrame, bounds: Bounds = LINE_BOUNDS) -> DataFrame:
@@ -143,13 +152,11 @@ def payment_wide(
 ) -> DataFrame:
     """Each parsed payment with every line of its order, if made within ``bounds`` of it.
 
-    ``user_id`` and ``total_amount`` become the payment's. ``spread`` is for orders with very many
-    lines, and ``payment_spread`` for those with very many payments.
+    ``user_id`` and ``total_amount`` become the payment's.
     """
     of_order = lines.drop("user_id", "total_amount", "expire_time", "operate_time")
     renamed = of_order.withColumnRenamed("create_time", "order_create_time")
-    in_time = bounds.admit("payment_time")
-    return interval_join(renamed, payments, in_time, detail_id=spread, payment_id=payment_spread)
+    return interval_join(renamed, payments, bounds.admit("payment_time"), spread, payment_spread)
 
 
 def merge_order_wide(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import ColumnOrName
+from tillflow.schemas import POSITION
 from tillflow.session import shuffle_partitions
 
 # A table is thought of as equal slices, a few per shuffle partition. A key is hot if it fills more
@@ -57,10 +58,9 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str
 
 @dataclass(frozen=True)
 class Spread:
-    """Salting for a join of streams, which adaptive execution cannot rebalance.
+    """Salting for stateful steps of streams, which adaptive execution cannot rebalance.
 
-    One side's rows are scattered over ``salts`` sub-keys and the other's are copied to all of them.
-    If ``keys`` is given, only those are spread.
+    A key's rows are scattered over ``salts`` sub-keys. If ``keys`` is given, only those are spread.
     """
 
     salts: int = 1
@@ -72,16 +72,29 @@ class Spread:
         cuts = hot_key_cuts(rows, key)
         return cls(1 + max(map(len, cuts.values()), default=0), tuple(cuts))
 
-    def salted(
-        self, scattered: DataFrame, copied: DataFrame, key: str, by: str, salt: str
-    ) -> tuple[DataFrame, DataFrame]:
-        """Both sides with the column ``salt``, which for scattered rows is a hash of ``by``."""
+    def __or__(self, other: Spread) -> Spread:
+        """A spread that covers both."""
+        keys = None if None in (self.keys, other.keys) else self.keys + other.keys
+        return Spread(max(self.salts, other.salts), keys)
+
+    def scatter(self, rows: DataFrame, key: str, salt: str) -> DataFrame:
+        """Give each row one value of ``salt``, by its position if it has one."""
+        by = [POSITION] if POSITION in rows.columns else rows.columns
+        return rows.withColumn(salt, F.pmod(F.hash(*by), self._salts_of(key)))
+
+    def copy(self, rows: DataFrame, key: str, salt: str) -> DataFrame:
+        """Repeat each row for every value of ``salt``, so that it meets all scattered rows."""
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._salts_of(key) - 1)))
+
+    def distinct(self, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+        """The distinct values of ``columns``; those of the listed keys are first thinned out."""
+        if self.keys:
+            rows = self.scatter(rows, key, "_salt").select(*columns, "_salt").distinct()
+        return rows.select(*columns).distinct()
+
+    def _salts_of(self, key: str) -> Column:
         is_spread = F.lit(True) if self.keys is None else F.col(key).isin(*self.keys)
-        salts = F.when(is_spread, self.salts).otherwise(1)
-        return (
-            scattered.withColumn(salt, F.pmod(F.hash(by), salts)),
-            copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
-        )
+        return F.when(is_spread, self.salts).otherwise(1)
 
 
 NO_SPREAD = Spread()

@@ -31,26 +31,62 @@ _RANKING = schemas.struct(
 )
 
 
+class _TradeReplay(Replay):
+    """A replay of orders and their lines, with joins salted for the hot orders in the tables."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, *also_streamed: str) -> None:
+        super().__init__(spark, data_dir, "order_info", "order_detail", *also_streamed)
+        self.inputs = self.source("order_info"), self.source("order_detail")
+        self.line_spread = Spread.measured(self.tables.read("order_detail"), "order_id")
+        self.order_spread = Spread.measured(self.tables.read("order_info"), "id")
+
+    def wide_orders(self, *dimensions: str, as_of: date = AS_OF) -> str:
+        """Build the order-wide topic from the named dimensions, and return its address."""
+        topic = self.json_topic("order_wide")
+        orders.widen_orders(
+            self.spark,
+            *self.inputs,
+            self.dimensions(*dimensions),
+            topic,
+            self.run("order_wide"),
+            as_of=as_of,
+            spread=self.line_spread,
+            order_spread=self.order_spread,
+        ).awaitTermination()
+        return topic
+
+    def wide_payments(self, wide_orders: str) -> str:
+        """Build the payment-wide topic, and return its address."""
+        topic = self.json_topic("payment_wide")
+        orders.widen_payments(
+            self.spark,
+            self.source("payment_info"),
+            wide_orders,
+            topic,
+            self.run("payment_wide"),
+            spread=self.line_spread | self.order_spread,
+            payment_spread=Spread.measured(self.tables.read("payment_info"), "order_id"),
+        ).awaitTermination()
+        return topic
+
+
 def order_wide_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Join orders to their lines and enrich them; returns the order-wide topic."""
-    replay = Replay(spark, data_dir, "order_info", "order_detail")
-    topic = _widen_orders(replay, _bulk_orders(replay), as_of=as_of)
+    topic = _TradeReplay(spark, data_dir).wide_orders(as_of=as_of)
     return read_topic(spark, topic, schemas.ORDER_WIDE, trusted=True)
 
 
 def payment_wide_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build the wide order lines and join payments to them; returns the payment-wide topic."""
-    replay = Replay(spark, data_dir, "order_info", "order_detail", "payment_info")
-    spread = _bulk_orders(replay)
-    topic = _widen_payments(replay, spread, _widen_orders(replay, spread, as_of=as_of))
+    replay = _TradeReplay(spark, data_dir, "payment_info")
+    topic = replay.wide_payments(replay.wide_orders(as_of=as_of))
     return read_topic(spark, topic, schemas.PAYMENT_WIDE, trusted=True)
 
 
 def province_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the wide order lines and sum them by province; returns the province summary."""
-    replay = Replay(spark, data_dir, "order_info", "order_detail")
-    topic = _widen_orders(replay, _bulk_orders(replay), "provinces")
-    table = replay.path("province_stats")
+    replay = _TradeReplay(spark, data_dir)
+    topic, table = replay.wide_orders("provinces"), replay.path("province_stats")
     summaries.summarize_provinces(spark, topic, table, replay.run()).awaitTermination()
     return DayTable(spark, table).read().drop("dt")
 
@@ -59,10 +95,8 @@ def product_stats_job(
     spark: SparkSession, data_dir: str, window_by: str | None = None
 ) -> DataFrame:
     """Build both wide layers and roll all SKU events up; returns the product summary."""
-    facts = ("page_log", "order_info", "order_detail", "payment_info", "sku_actions")
-    replay = Replay(spark, data_dir, *facts)
-    spread, table = _bulk_orders(replay), replay.path("product_stats")
-    wide_orders = _widen_orders(replay, spread, "skus")
+    replay = _TradeReplay(spark, data_dir, "page_log", "payment_info", "sku_actions")
+    wide_orders, table = replay.wide_orders("skus"), replay.path("product_stats")
     summaries.summarize_products(
         spark,
         replay.source("page_log"),
@@ -70,7 +104,7 @@ def product_stats_job(
         table,
         replay.run(),
         wide_orders=wide_orders,
-        wide_payments=_widen_payments(replay, spread, wide_orders),
+        wide_payments=replay.wide_payments(wide_orders),
         dimensions=replay.dimensions(*PRODUCT_DIMENSIONS),
         window_by=window_by,
     ).awaitTermination()
@@ -112,10 +146,10 @@ def unpaid_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_sales_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's running sales total by minute; returns the stored table."""
-    replay = Replay(spark, data_dir, "order_info", "order_detail")
-    inputs, table = map(replay.source, ("order_info", "order_detail")), replay.path("minutes")
-    spread = _bulk_orders(replay)
-    orders.tick_sales(spark, *inputs, table, replay.run(), spread=spread).awaitTermination()
+    replay = _TradeReplay(spark, data_dir)
+    table = replay.path("minutes")
+    spreads = {"spread": replay.line_spread, "order_spread": replay.order_spread}
+    orders.tick_sales(spark, *replay.inputs, table, replay.run(), **spreads).awaitTermination()
     return KeyedTable(spark, table).read()
 
 
@@ -173,36 +207,3 @@ def summary_late_data_repair(
         *(money_total(name).alias(name) for name in ("first_amount", "order_amount")),
         *(total(name).alias(name) for name in ("first_count", "order_count")),
     )
-
-
-def _bulk_orders(replay: Replay, table: str = "order_detail") -> Spread:
-    return Spread.measured(replay.tables.read(table), "order_id")
-
-
-def _widen_orders(replay: Replay, spread: Spread, *dimensions: str, as_of: date = AS_OF) -> str:
-    topic = replay.json_topic("order_wide")
-    orders.widen_orders(
-        replay.spark,
-        replay.source("order_info"),
-        replay.source("order_detail"),
-        replay.dimensions(*dimensions),
-        topic,
-        replay.run("order_wide"),
-        as_of=as_of,
-        spread=spread,
-    ).awaitTermination()
-    return topic
-
-
-def _widen_payments(replay: Replay, spread: Spread, wide_orders: str) -> str:
-    topic = replay.json_topic("payment_wide")
-    orders.widen_payments(
-        replay.spark,
-        replay.source("payment_info"),
-        wide_orders,
-        topic,
-        replay.run("payment_wide"),
-        spread=spread,
-        payment_spread=_bulk_orders(replay, "payment_info"),
-    ).awaitTermination()
-    return topic

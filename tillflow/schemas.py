@@ -29,6 +29,10 @@ MONEY = DecimalType(16, 2)
 MONEY_TOTAL = DecimalType(26, 2)
 IMAGE = MapType(TEXT, TEXT)
 
+# An optional column: a row's place in its file or Kafka partition. It tells copies of a row apart,
+# and unlike a random number it is the same when a task is retried.
+POSITION = "position"
+
 
 def struct(*shared: StructType, **fields: DataType) -> StructType:
     """A struct of the fields of ``shared`` followed by the named, nullable fields."""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.functions.json import json_fields, json_rows
-from tillflow.schemas import INSTANT, LOG_LINE, LONG, TEXT, omit, struct
+from tillflow.schemas import INSTANT, LOG_LINE, LONG, POSITION, TEXT, omit, struct
 from tillflow.sources.files import Location, new_batch_name, staged
 
 KAFKA = "kafka://"
@@ -51,11 +51,13 @@ class Intake:
         batch_limit: The most files, or Kafka messages, per micro-batch.
         parsers: Deal text out to this many tasks before it is parsed. That costs a shuffle, and
             pays if the topic has too few files or partitions to keep the cores busy.
+        positions: Add the column ``schemas.POSITION``.
     """
 
     streaming: bool = False
     batch_limit: int | None = None
     parsers: int | None = None
+    positions: bool = False
 
     def dealt_out(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.parsers) if self.parsers else rows
@@ -82,7 +84,7 @@ def read_topic(
     rows = json_fields(messages, "value", omit(schema, "received_at"), trusted)
     if "seq" in schema.names:
         rows = rows.withColumn("seq", F.coalesce("seq", "_message_seq"))
-    return rows.select(*schema.names)
+    return rows.select(*schema.names, *([POSITION] if intake.positions else []))
 
 
 def read_lines(spark: SparkSession, address: str, intake: Intake = AS_BATCH) -> DataFrame:
@@ -106,15 +108,11 @@ def read_messages(spark: SparkSession, address: str, intake: Intake = AS_BATCH)
         reader.option("maxOffsetsPerTrigger", intake.batch_limit)
     if intake.parsers:
         reader.option("minPartitions", intake.parsers)
-    return from_kafka_records(reader.load())
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages whose ``seq`` is unique and ordered within each partition."""
-    return records.select(
+    return reader.load().select(
         (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
         F.col("value").cast("string"),
         F.col("timestamp").alias("received_at"),
+        *([F.col("offset").alias(POSITION)] if intake.positions else []),
     )
 
 
@@ -183,7 +181,8 @@ def _read_files(spark: SparkSession, path: str, schema: StructType, intake: Inta
     reader = (spark.readStream if intake.streaming else spark.read).schema(schema)
     if intake.batch_limit:
         reader.option("maxFilesPerTrigger", intake.batch_limit)
-    return reader.option("recursiveFileLookup", "true").parquet(path)
+    rows = reader.option("recursiveFileLookup", "true").parquet(path)
+    return rows.withColumn(POSITION, F.col("_metadata.row_index")) if intake.positions else rows
 
 
 def _write_files(rows: DataFrame, path: str, batch: str | None) -> None:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillflow import schemas
 from tillflow.functions.times import duration, format_time
@@ -27,7 +29,7 @@ from tillflow.operators.summaries import running_day_sales
 from tillflow.sources.dimensions import DimensionSource
 from tillflow.sources.files import spooled
 from tillflow.sources.keyed_table import KeyedTable
-from tillflow.sources.topics import create_topics, write_topic
+from tillflow.sources.topics import create_topics, read_topic, write_topic
 from tillflow.streaming.runtime import Batch, Run
 
 # Spark drops a row that is exactly on the watermark, and order times are whole seconds, so a join
@@ -65,16 +67,17 @@ def widen_orders(
     lateness: timedelta = JOIN_LATENESS,
     as_of: date | None = None,
     spread: Spread = LIVE_SPREAD,
+    order_spread: Spread = NO_SPREAD,
 ) -> StreamingQuery:
     """Join orders to their lines, and enrich each batch from the dimensions as they then are."""
     create_topics(spark, wide_orders)
-    placed = parse_orders(run.read(spark, orders, schemas.ORDER))
-    listed = parse_details(run.read(spark, details, schemas.ORDER_DETAIL))
+    placed = parse_orders(_read_to_join(spark, orders, schemas.ORDER, run))
+    listed = parse_details(_read_to_join(spark, details, schemas.ORDER_DETAIL, run))
     lines = join_order_details(
         run.expiring(placed, "order_time", lateness),
         run.expiring(listed, "detail_time", lateness),
         bounds,
-        _pinned(spark, spread, run),
+        *_pinned(spark, run, spread, order_spread),
     )
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -96,15 +99,14 @@ def widen_payments(
     payment_spread: Spread = NO_SPREAD,
 ) -> StreamingQuery:
     """Join each payment to the wide lines of its order."""
-    lines = parse_orders(run.read(spark, wide_orders, schemas.ORDER_WIDE, trusted=True))
-    paid = parse_payments(run.read(spark, payments, schemas.PAYMENT))
+    lines = parse_orders(_read_to_join(spark, wide_orders, schemas.ORDER_WIDE, run, trusted=True))
+    paid = parse_payments(_read_to_join(spark, payments, schemas.PAYMENT, run))
     joined = payment_wide(
         # A wide row is made when its line arrives, which may be that much after its order's time.
         run.expiring(lines, "order_time", lateness + LINE_BOUNDS.upper),
         run.expiring(paid, "payment_time", lateness),
         bounds,
-        _pinned(spark, spread, run),
-        _pinned(spark, payment_spread, run, "payment-spread"),
+        *_pinned(spark, run, spread, payment_spread),
     )
     paid_ms = F.unix_millis("payment_time").alias("payment_ts")
     messages = joined.select(*schemas.PAYMENT_WIDE.names, paid_ms)
@@ -157,6 +159,7 @@ def tick_sales(
     bounds: Bounds = LINE_BOUNDS,
     lateness: timedelta = timedelta(days=2),
     spread: Spread = LIVE_SPREAD,
+    order_spread: Spread = NO_SPREAD,
 ) -> StreamingQuery:
     """Keep a table of each minute's sales and of the day's running total up to it.
 
@@ -164,21 +167,21 @@ def tick_sales(
     is dropped as late.
     """
     KeyedTable(spark, table).ensure(SALES_MINUTE, "stt")
-    placed = parse_orders(run.read(spark, orders, schemas.ORDER)).select("order_id", "order_time")
-    listed = parse_details(run.read(spark, details, schemas.ORDER_DETAIL))
-    shares = listed.select("detail_id", "order_id", LINE_SHARE, "detail_time")
-    lines = join_order_details(
-        run.expiring(placed, "order_time", lateness).dropDuplicates(),
-        run.expiring(shares, "detail_time", lateness),
-        bounds,
-        _pinned(spark, spread, run),
+    spread, order_spread = _pinned(spark, run, spread, order_spread)
+    needed = schemas.pick(schemas.ORDER_DETAIL, "id", "order_id", LINE_SHARE, "create_time")
+    placed = parse_orders(_read_to_join(spark, orders, schemas.ORDER, run))
+    listed = parse_details(_read_to_join(spark, details, needed, run))
+    once = order_spread.distinct(
+        run.expiring(placed, "order_time", lateness), "order_id", ["order_id", "order_time"]
     )
+    lines = join_order_details(once, run.expiring(listed, "detail_time", lateness), bounds, spread)
 
     # A pair credits its line's amount and its order's count, and each credit is given only once.
     of_line = [F.col("detail_id"), F.col(LINE_SHARE), F.lit(0)]
     of_order = [F.col("order_id"), F.lit(None), F.lit(1)]
-    both = F.stack(F.lit(2), *of_line, *of_order).alias("id", "order_amount", "order_ct")
-    fresh = lines.select("order_time", both).dropDuplicates(["order_time", "id", "order_ct"])
+    credit = ["id", "order_amount", "order_ct"]
+    both = F.stack(F.lit(2), *of_line, *of_order).alias(*credit)
+    fresh = spread.distinct(lines.select("*", both), "order_id", ["order_time", *credit])
     seconds = F.unix_seconds("order_time")
     minute = format_time(F.timestamp_seconds(seconds - F.pmod(seconds, 60)))
 
@@ -197,7 +200,14 @@ def tick_sales(
     return run.start(fresh.withColumn("stt", minute), write)
 
 
-def _pinned(spark: SparkSession, spread: Spread, run: Run, name: str = "spread") -> Spread:
-    """The spread of the job's first start. Rows buffered under other salts would never match."""
-    salts, keys = run.pinned(spark, name, [spread.salts, spread.keys])
-    return Spread(salts, None if keys is None else tuple(keys))
+def _read_to_join(
+    spark: SparkSession, topic: str, schema: StructType, run: Run, trusted: bool = False
+) -> DataFrame:
+    """A stream with positions, by which even the copies of a single row can be scattered."""
+    return read_topic(spark, topic, schema, replace(run.intake, positions=True), trusted)
+
+
+def _pinned(spark: SparkSession, run: Run, *spreads: Spread) -> list[Spread]:
+    """The spreads of the job's first start. Rows buffered under other salts would never match."""
+    saved = run.pinned(spark, "spreads", [[spread.salts, spread.keys] for spread in spreads])
+    return [Spread(salts, None if keys is None else tuple(keys)) for salts, keys in saved]
