@@ -200,20 +200,21 @@ def test_the_ticker_ignores_redeliveries_also_after_forgetting_them(spark, topic
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
-def test_rule_edits_take_effect_without_a_restart(spark, topic, live, tmp_path):
+@pytest.mark.parametrize(("by_seq", "edit"), [(True, 2), (False, 900)])
+def test_rule_edits_take_effect_without_a_restart(spark, topic, live, tmp_path, by_seq, edit):
     feed, rules = topic("feed", schemas.CAPTURED_CHANGE), topic("rules", schemas.RULE_CHANGE)
     unrouted, rejected = (topic(name, changes.JOURNAL_ENTRY) for name in ("unrouted", "rejected"))
     facts, store = f"{tmp_path}/facts", f"{tmp_path}/dimensions"
     outputs = facts, store, unrouted.address, rejected.address
     query = changes.route_change_stream(
-        spark, feed.address, rules.address, *outputs, live, uncaptured=True
+        spark, feed.address, rules.address, *outputs, live, uncaptured=True, rules_by_seq=by_seq
     )
     feed.send(change(1, "spu_info", "c", '{"id":1}'))
     query.processAllAvailable()
 
     rules.send(
-        rule(2, "c", "spu_info", "hbase", "dim_spu_info", "id,spu_name"),
-        rule(3, "c", "user_info", "kafka", "dwd_users", "id,gender"),
+        rule(edit, "c", "spu_info", "hbase", "dim_spu_info", "id,spu_name"),
+        rule(edit + 1, "c", "user_info", "kafka", "dwd_users", "id,gender"),
     )
     feed.send(
         change(4, "spu_info", "c", '{"id":2,"spu_name":"it\'s"}'),

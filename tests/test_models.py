@@ -1,4 +1,4 @@
-"""The models are judged on held-out days, by figures that the tests compute themselves."""
+"""The models are evaluated on held-out days, by figures that the tests compute themselves."""
 
 from collections import Counter, defaultdict
 from itertools import islice

@@ -23,7 +23,7 @@ from tillflow.models.store import load_model, save_model
 from tillflow.operators.orders import PAYMENT_BOUNDS, parse_orders, parse_payments
 from tillflow.operators.sales import order_day
 from tillflow.operators.visits import bounce_reasons, narrowed
-from tillflow.session import materialize
+from tillflow.session import cached, materialize
 from tillflow.sources.snapshots import replace_snapshot
 
 BOUNCE_FEATURES = ("ch", "vc", "os", "ba", "is_new", "is_guest", "page_id", "item_type", "hour")
@@ -54,37 +54,43 @@ def bounce_examples(pages: DataFrame) -> DataFrame:
 
 def payment_examples(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One example per order, by ``order_id``, with only what is known when it is placed."""
-    placed = parse_orders(orders).select(
+    placed = parse_orders(orders)
+    times = placed.select("order_id", "order_time").distinct()
+    paid = parse_payments(payments).join(times, "order_id")
+    in_time = paid.where(PAYMENT_BOUNDS.admit("payment_time"))
+    examples = placed.select(
         "order_id",
-        "order_time",
-        log_size("total_amount").alias("size"),
-        log_size("feight_fee").alias("freight"),
+        order_day(),
+        F.round(log_size("total_amount"), 1).alias("size"),
+        F.round(log_size("feight_fee"), 1).alias("freight"),
         (or_zero("coupon_reduce_amount") > 0).alias("has_coupon"),
         (or_zero("activity_reduce_amount") > 0).alias("has_activity"),
         F.col("province_id").cast("string").alias("province"),
         F.col("create_hour").alias("hour"),
     )
-    paid = parse_payments(payments).select("order_id", "payment_time")
-    return (
-        placed.distinct()
-        .join(paid, "order_id", "left")
-        .groupBy("order_id", order_day(), *PAYMENT_FEATURES)
-        .agg((F.count_if(PAYMENT_BOUNDS.admit("payment_time")) > 0).alias("outcome"))
-    )
+    counted = examples.distinct().join(in_time.groupBy("order_id").count(), "order_id", "left")
+    return counted.withColumn("outcome", F.col("count").isNotNull()).drop("count")
 
 
 def train(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Learn the chance of ``outcome`` from ``features``."""
+    """Learn the chance of ``outcome`` from ``features``.
+
+    Equal examples become one weighted row, so iterations pass over combinations and not over data.
+    """
     # One blank example of each outcome is Laplace's rule: even without data, the chance is defined.
     blanks = examples.sparkSession.range(0, 2, 1, 1).select((F.col("id") == 1).alias("outcome"))
-    labelled = examples.unionByName(blanks, allowMissingColumns=True).select(
-        F.col("outcome").cast("double").alias("label"), *features
-    )
+    label = F.col("outcome").cast("double").alias("label")
+    alike = examples.unionByName(blanks, allowMissingColumns=True).groupBy(label, *features)
     hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_HASH_BUCKETS)
-    regression = LogisticRegression(
-        regParam=_PRIOR_STRENGTH / labelled.count(), standardization=False, maxIter=50, tol=1e-4
-    )
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    with cached(alike.count()) as weighted:
+        regression = LogisticRegression(
+            weightCol="count",
+            regParam=_PRIOR_STRENGTH / weighted.agg(F.sum("count")).first()[0],
+            standardization=False,
+            maxIter=50,
+            tol=1e-4,
+        )
+        return Pipeline(stages=[hasher, regression]).fit(weighted)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

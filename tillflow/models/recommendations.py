@@ -17,6 +17,7 @@ from tillflow.functions.numbers import or_zero
 from tillflow.functions.times import parse_time, shop_date
 from tillflow.operators.ranking import top_places
 from tillflow.operators.sequences import Sequences
+from tillflow.operators.skew import join_back
 from tillflow.session import materialize
 from tillflow.sources.snapshots import replace_snapshot
 
@@ -77,8 +78,8 @@ def recommend(
     offers = histories.select("user_id", ranks.alias("rank")).join(popular, "rank")
     offers = offers.select(*_PAIR, "share", F.lit(0.0).alias("weight"))
     if related is not None:
-        reached = histories.join(related, "sku_id").withColumn("sku_id", F.col("related"))
-        offers = offers.unionByName(reached.select(*offers.columns))
+        reached = join_back(histories, related, ["sku_id"], "inner")
+        offers = offers.union(reached.select("user_id", "related", "share", "weight"))
 
     score = F.sum("weight") + _POPULARITY_WEIGHT * F.max("share")
     scored = offers.groupBy(*_PAIR).agg(score.alias("score")).join(histories, _PAIR, "left_anti")

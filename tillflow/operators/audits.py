@@ -27,7 +27,7 @@ def join_losses(
         F.lit(True).alias("known"),
     ).distinct()
 
-    def judged(rows: DataFrame, kind: str, amount: str, time: Column, bounds: Bounds) -> DataFrame:
+    def with_reason(rows: DataFrame, kind: str, amount: str, time: Column, bounds: Bounds) -> DataFrame:
         own = rows.select("id", "order_id", F.col(amount).alias("amount"), time.alias("time"))
         reason = (
             F.when(F.col("known").isNull(), "no_order")
@@ -38,9 +38,9 @@ def join_losses(
         joined = own.distinct().join(placed, "order_id", "left").withColumn("reason", reason)
         return joined.select(F.lit(kind).alias("kind"), "id", "order_id", "amount", "reason")
 
-    lines = judged(details, "line", LINE_SHARE, parse_time("create_time"), line_bounds)
+    lines = with_reason(details, "line", LINE_SHARE, parse_time("create_time"), line_bounds)
     paid_at = event_time("create_time", "received_at")
-    paid = judged(payments, "payment", "total_amount", paid_at, payment_bounds)
+    paid = with_reason(payments, "payment", "total_amount", paid_at, payment_bounds)
 
     kept_lines = lines.where(F.col("reason").isNull()).groupBy("order_id").count()
     reason = F.coalesce("reason", F.when(F.col("count").isNull(), "no_lines"))

@@ -45,6 +45,7 @@ class Bounds:
         return F.col("order_time") + interval(self.upper)
 
     def admit(self, time: str) -> Column:
+        """Whether the column ``time`` lies within the bounds of ``order_time``."""
         return F.col(time).between(self.earliest(), self.latest())
 
 

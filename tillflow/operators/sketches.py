@@ -69,6 +69,7 @@ def most_shown_skus(pages: DataFrame, share: float = 0.002) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(sku_id, {counters})").alias("sketch"),
         F.count("*").alias("total_ct"),
     )
+    # With a constant key, and unlike a global aggregate, no impressions give no row.
     merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("total_ct").alias("total_ct"),

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of the plans in ``dashboard``, straight from the detail rows."""
 
 from tillflow.plans.shared_sql import (
-    JUDGED_PAGES,
+    MARKED_PAGES,
     ORDER_PAIRS,
     PAGES,
     PROVINCES,
@@ -45,15 +45,15 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, keyword)::INT AS place, keywor
 FROM searched WHERE dt = {SALE_DAY} GROUP BY keyword QUALIFY place <= 20"""
 
 VISITORS_BY_FLAG = f"""
-WITH {PAGES}, {JUDGED_PAGES}
-SELECT is_new, {VISITOR_SUMS} FROM judged WHERE dt = {SALE_DAY} GROUP BY is_new"""
+WITH {PAGES}, {MARKED_PAGES}
+SELECT is_new, {VISITOR_SUMS} FROM marked WHERE dt = {SALE_DAY} GROUP BY is_new"""
 
 VISITOR_COMPARISON = f"""
-WITH {PAGES}, {JUDGED_PAGES},
+WITH {PAGES}, {MARKED_PAGES},
 sums AS (
-    SELECT 'new' AS side, {VISITOR_SUMS} FROM judged WHERE dt = {SALE_DAY} AND is_new = '1'
+    SELECT 'new' AS side, {VISITOR_SUMS} FROM marked WHERE dt = {SALE_DAY} AND is_new = '1'
     UNION ALL
-    SELECT 'old', {VISITOR_SUMS} FROM judged WHERE dt = {SALE_DAY} AND is_new IS DISTINCT FROM '1'),
+    SELECT 'old', {VISITOR_SUMS} FROM marked WHERE dt = {SALE_DAY} AND is_new IS DISTINCT FROM '1'),
 figures AS (
     UNPIVOT (SELECT side, uv_ct AS uv, pv_ct AS pv, {VISITOR_RATIOS} FROM sums)
     ON COLUMNS(* EXCLUDE (side)) INTO NAME metric VALUE figure)
@@ -62,11 +62,11 @@ SELECT metric, (max(figure) FILTER (WHERE side = 'new'))::DECIMAL(22, 2) AS new_
 FROM figures GROUP BY metric"""
 
 VISITORS_BY_HOUR = f"""
-WITH {PAGES}, {JUDGED_PAGES}
+WITH {PAGES}, {MARKED_PAGES}
 SELECT hour(t)::INT AS hr, count(*) FILTER (WHERE is_visitor) AS uv_ct,
        count(*) FILTER (WHERE is_visitor AND is_new = '1') AS new_uv, count(*) AS pv_ct,
        count(reason) AS uj_ct
-FROM judged WHERE dt = {SALE_DAY} GROUP BY hr"""
+FROM marked WHERE dt = {SALE_DAY} GROUP BY hr"""
 
 HOURLY_SERIES = f"""
 SELECT lpad(h::TEXT, 2, '0') AS hr, coalesce(uv_ct, 0) AS uv_ct, coalesce(pv_ct, 0) AS pv_ct,

@@ -2,7 +2,7 @@
 
 from tillflow.plans.shared_sql import (
     AS_OF,
-    JUDGED_PAGES,
+    MARKED_PAGES,
     ORDER_PAIRS,
     PAGES,
     PAID_IN_TIME,
@@ -14,9 +14,9 @@ from tillflow.plans.shared_sql import (
 _TEST_FROM = "DATE '2024-03-09'"
 
 BOUNCE_LABELS = f"""
-WITH {PAGES}, {JUDGED_PAGES}
+WITH {PAGES}, {MARKED_PAGES}
 SELECT seq, dt >= {_TEST_FROM} AS is_test, reason IS NOT NULL AS bounced
-FROM judged WHERE is_entry"""
+FROM marked WHERE is_entry"""
 
 PAYMENT_LABELS = f"""
 WITH {ORDER_PAIRS}, {PAYMENTS}

@@ -57,7 +57,7 @@ FROM (SELECT sku_id, {PRODUCT_SUMS} FROM product_events WHERE sku_id IS NOT NULL
 
 JOIN_LOSSES = f"""
 WITH {ORDER_PAIRS}, {PAYMENTS},
-judged AS (
+marked AS (
     SELECT 'line' AS kind, d.id, order_id, split_total_amount AS amount,
            CASE WHEN o.id IS NULL THEN 'no_order'
                 WHEN o.t IS NULL OR d.t IS NULL THEN 'bad_time'
@@ -72,7 +72,7 @@ judged AS (
                 WHEN NOT {PAID_IN_TIME} THEN 'too_late'
                 WHEN order_id NOT IN (SELECT order_id FROM pairs) THEN 'no_lines' END
     FROM payments p LEFT JOIN placed o ON o.id = order_id)
-SELECT * FROM judged WHERE reason IS NOT NULL"""
+SELECT * FROM marked WHERE reason IS NOT NULL"""
 
 UNRECONCILED_ORDERS = f"""
 WITH parts AS (

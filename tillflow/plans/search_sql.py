@@ -2,8 +2,8 @@
 
 from tillflow.plans.shared_sql import (
     BOUNDS,
-    LOG_RECORDS,
     LOGGED_PAGES,
+    LOG_RECORDS,
     PAGES,
     PRODUCT_EVENTS,
     PRODUCT_SUMS,

@@ -79,8 +79,8 @@ pages AS (
            page.last_page_id IS NULL AS is_entry
     FROM page_log WHERE ts IS NOT NULL)"""
 
-JUDGED_PAGES = """
-judged AS (
+MARKED_PAGES = """
+marked AS (
     SELECT *,
            is_entry AND seq = min(seq) OVER (PARTITION BY mid, dt, is_entry) AS is_visitor,
            CASE WHEN NOT is_entry THEN NULL

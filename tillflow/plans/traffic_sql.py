@@ -2,9 +2,9 @@
 
 from tillflow.plans.shared_sql import (
     BOUNDS,
-    JUDGED_PAGES,
-    LOG_RECORDS,
     LOGGED_PAGES,
+    LOG_RECORDS,
+    MARKED_PAGES,
     PAGES,
     STAMP,
     VISITOR_RATIOS,
@@ -17,22 +17,22 @@ from tillflow.plans.shared_sql import (
 )
 
 UNIQUE_VISITS = f"""
-WITH {PAGES}, {JUDGED_PAGES}
-SELECT mid, dt, seq, ts, page_id, ar, ch, vc, is_new, uid FROM judged WHERE is_visitor"""
+WITH {PAGES}, {MARKED_PAGES}
+SELECT mid, dt, seq, ts, page_id, ar, ch, vc, is_new, uid FROM marked WHERE is_visitor"""
 
 BOUNCES = f"""
-WITH {PAGES}, {JUDGED_PAGES}
-SELECT seq, mid, ts, page_id, ar, ch, vc, is_new, reason FROM judged WHERE reason IS NOT NULL"""
+WITH {PAGES}, {MARKED_PAGES}
+SELECT seq, mid, ts, page_id, ar, ch, vc, is_new, reason FROM marked WHERE reason IS NOT NULL"""
 
 VISITOR_STATS = f"""
-WITH {PAGES}, {JUDGED_PAGES}
+WITH {PAGES}, {MARKED_PAGES}
 SELECT {BOUNDS}, vc, ch, ar, is_new, {VISITOR_SUMS}, {STAMP}
-FROM (SELECT *, {window_start("t")} AS w FROM judged)
+FROM (SELECT *, {window_start("t")} AS w FROM marked)
 GROUP BY w, vc, ch, ar, is_new"""
 
 DAILY_TRAFFIC = f"""
-WITH {LOG_RECORDS}, {LOGGED_PAGES}, {JUDGED_PAGES}
-SELECT dt, ch, is_new, {VISITOR_SUMS} FROM judged GROUP BY dt, ch, is_new"""
+WITH {LOG_RECORDS}, {LOGGED_PAGES}, {MARKED_PAGES}
+SELECT dt, ch, is_new, {VISITOR_SUMS} FROM marked GROUP BY dt, ch, is_new"""
 
 _CLOCKED = f"""{PAGES},
 clocked AS (
@@ -67,11 +67,11 @@ FROM (SELECT *, sum(is_entry::INT) OVER (PARTITION BY mid ORDER BY ts, seq) AS v
 GROUP BY mid, visit"""
 
 LANDING_PAGE_BOUNCES = f"""
-WITH {PAGES}, {JUDGED_PAGES}
+WITH {PAGES}, {MARKED_PAGES}
 SELECT page_id, ch, count(*) AS sv_ct, count(*) FILTER (WHERE reason = 'timeout') AS timeout_ct,
        count(*) FILTER (WHERE reason = 'next_entry') AS next_entry_ct,
        {ratio("100 * count(reason)", "count(*)")} AS bounce_rate
-FROM judged WHERE is_entry GROUP BY page_id, ch"""
+FROM marked WHERE is_entry GROUP BY page_id, ch"""
 
 DEVICE_RETENTION = f"""
 WITH {PAGES},
@@ -83,10 +83,10 @@ FROM pages JOIN cohorts USING (mid) JOIN sizes USING (cohort_dt)
 WHERE is_entry GROUP BY cohort_dt, dt, cohort_ct"""
 
 TRAFFIC_DRILLDOWN = f"""
-WITH {PAGES}, {JUDGED_PAGES}
+WITH {PAGES}, {MARKED_PAGES}
 SELECT *, {VISITOR_RATIOS}
 FROM (SELECT dt, grouping(ar, ch, vc)::INT AS rolled_up, ar, ch, vc, {VISITOR_SUMS}
-      FROM judged GROUP BY dt, CUBE (ar, ch, vc))"""
+      FROM marked GROUP BY dt, CUBE (ar, ch, vc))"""
 
 PURCHASE_FUNNEL = f"""
 WITH {PAGES},

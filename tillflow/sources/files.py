@@ -112,6 +112,7 @@ class Revisions:
         self._folder = folder
 
     def current(self) -> Location | None:
+        """The folder that holds the content, if anything has been published."""
         names = self._folder.names("revision=")
         return self._folder / names[-1] if names else None
 

@@ -51,6 +51,7 @@ class KeyedTable:
         return revision.size() if revision else 0
 
     def definition(self) -> Definition:
+        """The table's newest definition."""
         names = self._folder.names(_DEFINITION)
         if not names:
             raise FileNotFoundError(f"no keyed table at {self._folder.path}")
@@ -104,7 +105,7 @@ class KeyedTable:
         paths = [path for path in self._batches() if not path.endswith(f"/batch={without_batch}")]
         rows = self._spark.read.schema(versioned_schema(table.schema)).parquet(*paths)
         if keys is not None:
-            rows = rows.join(keys.toDF(table.key), table.key, "left_semi")
+            rows = rows.join(keys.distinct().toDF(table.key), table.key, "left_semi")
         return rows if len(paths) < 2 else merge_versions(rows, table.schema, table.key)
 
     def compact(self) -> None:

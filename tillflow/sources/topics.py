@@ -7,7 +7,7 @@
     A folder of JSON messages. They lie in Parquet files beside their order and time, as they would
     on a broker. Writes are exactly once.
 ``lines:PATH``
-    A stored table of raw lines, such as the log archive, read as a topic of JSON messages.
+    A stored table of raw lines, read as a topic of JSON messages.
 ``PATH``
     A Parquet file or folder of typed rows, from which readers scan only the columns they use.
     Writes are exactly once.
@@ -60,11 +60,11 @@ class Intake:
     positions: bool = False
 
     def dealt_out(self, rows: DataFrame) -> DataFrame:
+        """``rows`` spread over the parsers, if any are asked for."""
         return rows.repartition(self.parsers) if self.parsers else rows
 
 
 AS_BATCH = Intake()
-AS_STREAM = Intake(streaming=True)
 
 
 def read_topic(

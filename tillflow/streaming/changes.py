@@ -84,11 +84,14 @@ def route_change_stream(
     run: Run,
     journal: str | None = None,
     uncaptured: bool = False,
+    rules_by_seq: bool = True,
 ) -> StreamingQuery:
     """Send each insert and update to the fact topic or dimension table that its rule names.
 
     ``changes`` holds envelopes or, with ``uncaptured``, the database's feed itself. The rules'
     change log is read anew for every batch, and each change meets the rule in force at its ``seq``.
+    Where the two do not share a ``seq`` scale, turn ``rules_by_seq`` off to use the current rules.
+
     Fact topics lie under ``facts``. Changes without a usable rule go to ``unrouted``, and dimension
     changes without a key to ``rejected``. ``journal`` optionally records every decision.
     """
@@ -104,8 +107,11 @@ def route_change_stream(
             write_topic(part.select(*schema.names), address, batch.name)
 
         rule_changes = read_topic(rows.sparkSession, rules, schemas.RULE_CHANGE)
-        routed = routing.prune_columns(routing.route_changes_as_of(rows, rule_changes))
-        with cached(routed):
+        if rules_by_seq:
+            ruled = routing.route_changes_as_of(rows, rule_changes)
+        else:
+            ruled = routing.route_changes(rows, routing.current_rules(rule_changes))
+        with cached(routing.prune_columns(ruled)) as routed:
             dimensions.ensure_tables(rule_changes, follow_edits=True)
             to_topics, to_tables, to_nowhere = routing.split_routes(routed)
             has_key = F.col(ROW_KEY).isNotNull()

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.codes import ACTION_TOPICS
 from tillflow.operators.changes import Startup
 from tillflow.sources.dimensions import DimensionSource
-from tillflow.sources.topics import create_topics, topic_address
+from tillflow.sources.topics import KAFKA, create_topics, topic_address
 from tillflow.streaming import changes, logs, orders, summaries
 from tillflow.streaming.runtime import Mode, Run
 
@@ -176,6 +176,7 @@ def _wide_rows(feed: str, rules: str, at: Warehouse) -> list[Layer]:
         store=at.dimension_store,
         unrouted=at.json_topic("unrouted_changes"),
         rejected=at.json_topic("rejected_changes"),
+        rules_by_seq=not feed.startswith(KAFKA),
     )
     join_lines = partial(
         orders.widen_orders,
