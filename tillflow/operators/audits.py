@@ -27,7 +27,9 @@ def join_losses(
         F.lit(True).alias("known"),
     ).distinct()
 
-    def with_reason(rows: DataFrame, kind: str, amount: str, time: Column, bounds: Bounds) -> DataFrame:
+    def with_reason(
+        rows: DataFrame, kind: str, amount: str, time: Column, bounds: Bounds
+    ) -> DataFrame:
         own = rows.select("id", "order_id", F.col(amount).alias("amount"), time.alias("time"))
         reason = (
             F.when(F.col("known").isNull(), "no_order")

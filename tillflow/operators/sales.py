@@ -16,6 +16,7 @@ from tillflow.operators.products import LINE_SHARE
 from tillflow.operators.ranking import first_per_key, top_places
 from tillflow.operators.skew import join_back
 from tillflow.operators.summaries import product_totals, product_totals_by_order
+from tillflow.session import materialize
 
 
 def order_day() -> Column:
@@ -106,14 +107,16 @@ def brand_refunds_and_reviews(events: DataFrame, dimensions: Dimensions) -> Data
 
 def top_skus_per_category(lines: DataFrame, skus: DataFrame, limit: int = 3) -> DataFrame:
     """Each category's best-selling SKUs of each day, with their share of its sales."""
+    keys = ["dt", "category3_id"]
     sold = (
         lines.where(F.col("sku_id").isNotNull())
         .groupBy(order_day(), "sku_id")
         .agg(total("sku_num").alias("order_sku_num"), money_total(LINE_SHARE).alias("order_amount"))
         .where(F.col("order_amount") > 0)
         .transform(with_sku, skus)
+        .select(*keys, "sku_id", "order_sku_num", "order_amount")
+        .transform(materialize, "sold")
     )
-    keys = ["dt", "category3_id"]
     best = top_places(sold, keys, [F.desc("order_amount"), "sku_id"], limit)
     totals = sold.groupBy(*keys).agg(money_total("order_amount").alias("category_amount"))
     share = percent("order_amount", "category_amount").alias("share_pct")

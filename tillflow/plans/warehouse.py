@@ -17,7 +17,7 @@ from tillflow.plans.replay import Replay
 from tillflow.session import concurrently
 from tillflow.sources.day_table import DayTable
 from tillflow.sources.dimension_store import DimensionStore
-from tillflow.sources.topics import create_topics, write_topic
+from tillflow.sources.topics import write_topic
 from tillflow.streaming.runtime import Mode, end_input
 from tillflow.streaming.warehouse import Warehouse, trade_chain, whole_warehouse
 
@@ -54,12 +54,13 @@ def warehouse_live_run(spark: SparkSession, data_dir: str, deliveries: int = 2)
     replay = Replay(spark, data_dir, "log_lines", "db_changes")
     warehouse = _with_stored_dimensions(replay)
     raw_log, feed = warehouse.topic("ods_base_log"), warehouse.topic("captured_changes")
-    create_topics(spark, raw_log, feed)
     run = replace(replay.run(), mode=Mode.LIVE, keep_late=False, trigger=_TRIGGER)
     dictionary, rules = replay.source("search_words"), replay.source("route_rules")
-    arrivals = [replay.deliveries(table, deliveries) for table in ("log_lines", "db_changes")]
+    lines, changes = (replay.deliveries(table, deliveries) for table in ("log_lines", "db_changes"))
 
-    jobs = whole_warehouse(spark, raw_log, dictionary, feed, rules, warehouse, run)
+    def deliver() -> None:
+        write_topic(next(lines), raw_log)
+        write_topic(next(changes), feed)
 
     def finish(name: str) -> None:
         jobs[name].processAllAvailable()
@@ -68,12 +69,13 @@ def warehouse_live_run(spark: SparkSession, data_dir: str, deliveries: int = 2)
             jobs[name].processAllAvailable()
         jobs[name].stop()
 
+    deliver()
+    jobs = whole_warehouse(spark, raw_log, dictionary, feed, rules, warehouse, run)
     try:
-        for lines, changes in zip(*arrivals, strict=True):
-            write_topic(lines, raw_log)
-            write_topic(changes, feed)
+        for _ in range(deliveries - 1):
             jobs["split_logs"].processAllAvailable()
             jobs["capture"].processAllAvailable()
+            deliver()
         # Jobs are listed upstream first, so each has all of its input by the time it is finished.
         for name in jobs:
             if name not in _SUMMARY_MEASURES:

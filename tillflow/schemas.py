@@ -84,6 +84,7 @@ PAGE_VIEW = struct(
     page=PAGE,
     displays=DISPLAYS,
     actions=ACTIONS,
+    err=TEXT,
     ts=LONG,
     received_at=INSTANT,
 )

@@ -131,7 +131,7 @@ def summarize_products(
     time unless ``window_by`` gives a SQL expression, such as ``received_at`` or ``WALL_CLOCK``.
     """
     time = F.expr(window_by) if window_by else None
-    viewed = run.read(spark, pages, schemas.omit(schemas.PAGE_VIEW, "common", "actions"))
+    viewed = run.read(spark, pages, schemas.omit(schemas.PAGE_VIEW, "common", "actions", "err"))
     of_pages = products.product_displays(viewed, time), products.product_clicks(viewed, time)
     inputs = [
         union_measures(*of_pages),
