@@ -96,6 +96,16 @@ def test_visits_are_forwarded_at_once_and_days_are_forgotten(spark, topic, run):
     assert_rows(visits.read("seq"), [(1,), (4,), (6,)])
 
 
+@pytest.mark.parametrize(("grace_days", "kept"), [(0, [1]), (9, [1, 2])])
+def test_grace_extends_a_jobs_lateness(spark, topic, run, grace_days, kept):
+    pages, visits = topic("pages", schemas.PAGE_VIEW), topic("visits", schemas.PAGE_VIEW)
+    patient = replace(run, grace=timedelta(days=grace_days))
+    for row in (page(1, "a", 5 * DAY_S), page(2, "a", 0)):
+        pages.send(row)
+        logs.find_unique_visits(spark, pages.address, visits.address, patient).awaitTermination()
+    assert_rows(visits.read("seq"), [(seq,) for seq in kept])
+
+
 def test_a_clock_far_ahead_can_be_kept_from_making_everyone_late(spark, topic, run):
     pages, visits = topic("pages", schemas.PAGE_VIEW), topic("visits", schemas.PAGE_VIEW)
     guarded = replace(run, most_ahead=timedelta(minutes=1))

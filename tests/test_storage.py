@@ -119,9 +119,10 @@ def test_a_repair_rewrites_only_the_days_that_late_rows_touch(spark, tmp_path):
     assert table.read([TUESDAY]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("large_bytes", [0, 2**26])
 @pytest.mark.parametrize("compact_after", [1, 30])
-def test_upserts_commute_and_can_be_repeated(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, str(tmp_path), compact_after).ensure(schemas.USER, "id")
+def test_upserts_commute_and_can_be_repeated(spark, tmp_path, compact_after, large_bytes):
+    table = KeyedTable(spark, str(tmp_path), compact_after, large_bytes).ensure(schemas.USER, "id")
     batches = {
         "newer": [(1, 20, {"gender": None}), (3, 21, {})],
         "older": [(1, 10, {"gender": "M", "birthday": "new"}), (1, 9, {"birthday": "stale"})],

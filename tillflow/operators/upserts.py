@@ -68,10 +68,19 @@ def merge_versions(rows: DataFrame, schema: StructType, key: str) -> DataFrame:
     return rows.groupBy(named(key)).agg(*values, *(F.max(named(n)).alias(n) for n in companions))
 
 
+def merge_into(base: DataFrame, changes: DataFrame, schema: StructType, key: str) -> DataFrame:
+    """``merge_versions`` of both, where ``base`` is large and already has one row per key.
+
+    While the changed keys are few enough to broadcast, the other rows are never shuffled.
+    """
+    changed = changes.select(named(key)).distinct()
+    merged = merge_versions(base.join(changed, key, "left_semi").unionByName(changes), schema, key)
+    return base.join(changed, key, "left_anti").unionByName(merged)
+
+
 def upsert_dim(current: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """``current`` after the changes: an absent field keeps its value, and a null clears it."""
     schema = current.schema
-    versions = versioned_rows(current, schema, INITIAL_SEQ).unionByName(
-        versioned_images(changes, schema, key)
-    )
-    return merge_versions(versions, schema, key).select(*map(named, schema.names))
+    base = versioned_rows(current, schema, INITIAL_SEQ)
+    merged = merge_into(base, versioned_images(changes, schema, key), schema, key)
+    return merged.select(*map(named, schema.names))

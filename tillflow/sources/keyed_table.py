@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillflow.functions.columns import named
 from tillflow.operators.upserts import (
     INITIAL_SEQ,
+    merge_into,
     merge_versions,
     versioned_images,
     versioned_rows,
@@ -34,13 +35,17 @@ class KeyedTable:
 
     An upsert writes only the changed keys, so its cost does not grow with the table. Readers merge
     these batches with the base, and every ``compact_after`` batches they are folded into a new one.
+    Of a base with more than ``large_bytes``, only the changed keys take part in that merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 30) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, compact_after: int = 30, large_bytes: int = 2**26
+    ) -> None:
         self._spark = spark
         self._folder = Location(spark, path)
         self._content = Revisions(self._folder)
         self._compact_after = compact_after
+        self._large_bytes = large_bytes
 
     def exists(self) -> bool:
         return bool(self._folder.names(_DEFINITION))
@@ -102,11 +107,21 @@ class KeyedTable:
         ``without_batch`` gives a retried micro-batch the table as its first attempt found it.
         """
         table = self.definition()
-        paths = [path for path in self._batches() if not path.endswith(f"/batch={without_batch}")]
-        rows = self._spark.read.schema(versioned_schema(table.schema)).parquet(*paths)
-        if keys is not None:
-            rows = rows.join(keys.distinct().toDF(table.key), table.key, "left_semi")
-        return rows if len(paths) < 2 else merge_versions(rows, table.schema, table.key)
+        batches = [folder for name, folder in self._batches().items() if name != without_batch]
+
+        def scan(*folders: Location) -> DataFrame:
+            reader = self._spark.read.schema(versioned_schema(table.schema))
+            rows = reader.parquet(*(folder.path for folder in folders))
+            if keys is None:
+                return rows
+            return rows.join(keys.distinct().toDF(table.key), table.key, "left_semi")
+
+        if len(batches) < 2:
+            return scan(*batches)
+        *smaller, base = sorted(batches, key=Location.size)
+        if base.size() <= self._large_bytes:
+            return merge_versions(scan(*batches), table.schema, table.key)
+        return merge_into(scan(base), scan(*smaller), table.schema, table.key)
 
     def compact(self) -> None:
         """Fold all batches into one. Readers that are under way keep the files they listed."""
@@ -121,7 +136,7 @@ class KeyedTable:
         batch = batch or new_batch_name()
         batches = self._batches()
         # The newest batch stays a folder of its own, so that a retry can tell it from the rest.
-        retried = any(path.endswith(f"/batch={batch}") for path in batches)
+        retried = batch in batches
         if len(batches) > self._compact_after and not retried:
             self.compact()
         self._add(merge_versions(versions, table.schema, table.key), batch)
@@ -130,6 +145,7 @@ class KeyedTable:
         with staged(versions, self._folder) as stage:
             self._content.add(stage, batch)
 
-    def _batches(self) -> list[str]:
+    def _batches(self) -> dict[str, Location]:
         revision = self._content.current()
-        return [f"{revision.path}/{name}" for name in revision.names("batch=")] if revision else []
+        names = revision.names("batch=") if revision else []
+        return {name.removeprefix("batch="): revision / name for name in names}

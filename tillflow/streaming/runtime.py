@@ -75,6 +75,7 @@ class Run:
         checkpoint: Where read positions and state are saved. A job resumes from there.
         mode: Whether to keep running, catch up, or finish.
         trigger: How often a live job takes new input and saves its progress.
+        grace: Added to the job's lateness limit, or to that of every job in a chain.
         keep_late: Ignore the job's lateness limit, as a replay of stored input needs. Windows then
             stay open until a ``FINAL`` run.
         most_ahead: Ignore rows timed further than this in the future. One such row would otherwise
@@ -88,6 +89,7 @@ class Run:
     checkpoint: str
     mode: Mode = Mode.LIVE
     trigger: timedelta = timedelta(seconds=5)
+    grace: timedelta = timedelta(0)
     keep_late: bool = False
     most_ahead: timedelta | None = None
     batch_limit: int | None = None
@@ -121,7 +123,7 @@ class Run:
         """``rows`` under a watermark that only serves to let go of old state, if any may go."""
         if self.keep_late:
             return rows
-        return self._plausible(rows, time).withWatermark(time, duration(lateness))
+        return self._plausible(rows, time).withWatermark(time, duration(lateness + self.grace))
 
     def window_time(self, time: ColumnOrName) -> Column:
         """``time`` as windows should see it: ``parked`` if even very old rows are to be kept."""
@@ -148,7 +150,7 @@ class Run:
         both = (
             rows.select(time, payload.alias("_row"))
             .unionByName(ticks, allowMissingColumns=True)
-            .withWatermark(time, duration(_UNLIMITED if self.keep_late else lateness))
+            .withWatermark(time, duration(_UNLIMITED if self.keep_late else lateness + self.grace))
         )
         # A generator drops the ticks, because filters would be pushed ahead of the watermark.
         unpacked = F.inline(F.when(F.col("_row").isNotNull(), F.array("_row")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.codes import ACTION_TOPICS
 from tillflow.operators.changes import Startup
+from tillflow.operators.orders import LINE_BOUNDS
 from tillflow.sources.dimensions import DimensionSource
 from tillflow.sources.topics import KAFKA, create_topics, topic_address
 from tillflow.streaming import changes, logs, orders, summaries
@@ -25,6 +27,9 @@ Layer = Mapping[str, Callable[..., StreamingQuery]]
 
 _TRADE_FACTS = ("dwd_order_info", "dwd_order_detail", "dwd_payment_info", *ACTION_TOPICS.values())
 
+# A wide row has its order's time but is only made when its line arrives, which is no lateness.
+_WIDE_ROW_LATENESS = LINE_BOUNDS.upper + timedelta(seconds=2)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -215,6 +220,7 @@ def _provinces(at: Warehouse) -> Layer:
         summaries.summarize_provinces,
         wide_orders=at.json_topic("dwm_order_wide"),
         table=at.summary("province_stats"),
+        lateness=_WIDE_ROW_LATENESS,
     )
     return {"province_stats": job}
 
@@ -228,5 +234,6 @@ def _products(at: Warehouse) -> Layer:
         wide_payments=at.json_topic("dwm_payment_wide"),
         dimensions=DimensionSource(at.dimension_store),
         table=at.summary("product_stats"),
+        lateness=_WIDE_ROW_LATENESS,
     )
     return {"product_stats": job}
