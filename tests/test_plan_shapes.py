@@ -35,10 +35,16 @@ def test_no_dimension_is_broadcast_regardless_of_its_size(spark, odd_dir):
         assert "Broadcast" not in plan_of(sales.sku_action_enrichment(spark, odd_dir))
 
 
-def test_only_the_needed_page_fields_are_scanned(spark, odd_dir):
-    scans = re.findall("ReadSchema: (.*)", plan_of(traffic.landing_page_bounces(spark, odd_dir)))
-    fields = set(re.findall(r"(\w+):(?!struct)", " ".join(scans)))
-    assert fields == {"seq", "mid", "ts", "ch", "page_id", "last_page_id"}
+@pytest.mark.parametrize(
+    ("plan", "fields"),
+    [
+        (traffic.landing_page_bounces, {"seq", "mid", "ts", "ch", "page_id", "last_page_id"}),
+        (traffic.approx_most_shown_skus, {"item", "item_type"}),
+    ],
+)
+def test_only_the_needed_page_fields_are_scanned(spark, odd_dir, plan, fields):
+    scans = re.findall("ReadSchema: (.*)", plan_of(plan(spark, odd_dir)))
+    assert set(re.findall(r"(\w+):(?!struct|array)", " ".join(scans))) == fields
 
 
 def test_the_feed_is_filtered_in_the_scan_parsed_once_and_cut_before_the_shuffle(spark, odd_dir):

@@ -62,8 +62,9 @@ def purchase_funnel(pages: DataFrame) -> DataFrame:
 def impression_click_through(pages: DataFrame) -> DataFrame:
     """How often a shown SKU is the very next page of the visit, by page, placement and position."""
     opened = F.when(is_product_click() & ~is_entry(), F.col("page.item")).alias("opened")
+    followed = with_next_page(narrowed(pages, *_PAGE_CONTENT, "displays"), opened)
     counts = (
-        shown_skus(with_next_page(narrowed(pages, *_PAGE_CONTENT, "displays"), opened))
+        shown_skus(followed, "display_type", "display_order")
         .groupBy("page.page_id", "shown.display_type", "shown.display_order")
         .agg(
             F.count("*").alias("display_ct"),

@@ -39,9 +39,11 @@ def product_displays(pages: DataFrame, time: ColumnOrName | None = None) -> Data
     return _events(shown_skus(pages), F.lit("display"), sku_id, time, epoch_time("ts"))
 
 
-def shown_skus(pages: DataFrame) -> DataFrame:
-    """Repeat each page for every impression of a SKU on it, the struct ``shown``."""
-    shown = pages.withColumn("shown", F.explode("displays"))
+def shown_skus(pages: DataFrame, *fields: str) -> DataFrame:
+    """Repeat each page for every SKU on it, as the struct ``shown`` of ``item`` and ``fields``."""
+    # Exploding the impressions themselves would make the scan read all of their fields.
+    wanted = [F.col("displays")[name].alias(name) for name in ("item", "item_type", *fields)]
+    shown = pages.withColumn("shown", F.explode(F.arrays_zip(*wanted)))
     return shown.where(F.col("shown.item_type") == "sku_id")
 
 

@@ -77,7 +77,8 @@ def summarize_keywords(
     """
 
     def select(query: str) -> DataFrame:
-        needed = schemas.pick(schemas.PAGE_VIEW, "page", "ts")
+        searched = schemas.pick(schemas.PAGE, "item", "item_type")
+        needed = schemas.struct(page=searched, ts=schemas.LONG)
         time = run.window_time(epoch_time("ts"))
         return query_topic(spark, query, "page_view", pages, needed, time, lateness, run)
 
