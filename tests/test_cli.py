@@ -35,6 +35,11 @@ def test_durations():
         cli.parse_duration("5")
 
 
+def test_a_bad_value_is_reported_by_its_option(command):
+    with pytest.raises(SystemExit, match="--trigger: 'soon' is not a duration"):
+        command("job count-tokens --pages a --table b --checkpoint c --trigger soon")
+
+
 def test_a_job_takes_its_locations_and_parameters(spark, command, odd_dir, tmp_path):
     command(f"backfill seed-dimension-store --tables {odd_dir} --store {tmp_path}/store")
     command(

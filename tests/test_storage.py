@@ -172,6 +172,11 @@ def test_rules_create_missing_tables_and_leave_existing_ones_alone(spark, tmp_pa
     assert_rows(store.read("old"), [("1", "kept", None)])
 
 
+def test_a_mistyped_store_is_an_error_and_not_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        DimensionStore(spark, f"{tmp_path}/elsewhere").dimensions()
+
+
 def test_a_large_dimension_is_cut_down_to_the_keys_of_the_batch(spark, tmp_path):
     users = frame(spark, [(1, "F", None), (2, "M", None)], schemas.USER)
     DimensionStore(spark, str(tmp_path)).load_dimensions(Dimensions(users=users))

@@ -167,7 +167,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             form = {"metavar": _OPTION_TYPES[kind][0]}
         required = default is inspect.Parameter.empty
         shown = None if required or default is None else f"default: {_shown(default)}"
-        command.add_argument(f"--{name.replace('_', '-')}", required=required, help=shown, **form)
+        command.add_argument(_flag(name), required=required, help=shown, **form)
 
 
 def _shown(default: object) -> str:
@@ -196,6 +196,19 @@ def _call(function: Callable, spark: SparkSession, options: argparse.Namespace)
         elif kind in _SPELT_OUT:
             given[name] = _call(kind, spark, options)
         elif (value := getattr(options, name)) is not None:
-            is_plain = kind is bool or _is_enum(kind)
-            given[name] = kind(value) if is_plain else _OPTION_TYPES[kind][1](spark, value)
+            given[name] = _read_option(spark, name, kind, value)
     return function(**given)
+
+
+def _read_option(spark: SparkSession, name: str, kind: type, value: str | bool) -> object:
+    if kind is bool or _is_enum(kind):
+        return kind(value)
+    _, read = _OPTION_TYPES[kind]
+    try:
+        return read(spark, value)
+    except (TypeError, ValueError) as error:
+        raise SystemExit(f"{_flag(name)}: {error}") from error
+
+
+def _flag(parameter: str) -> str:
+    return "--" + parameter.replace("_", "-")

@@ -14,6 +14,7 @@ from tillflow.functions.columns import with_computed_once
 from tillflow.functions.json import json_object, typed_fields
 from tillflow.functions.numbers import parse_digits
 from tillflow.operators.ranking import first_per_key
+from tillflow.operators.upserts import INITIAL_SEQ
 from tillflow.schemas import IMAGE, TEXT, omit, struct
 
 # What each captured operation means. ``r`` is a row read for the initial snapshot.
@@ -47,7 +48,7 @@ def from_debezium(messages: DataFrame) -> DataFrame:
 
 
 def snapshot_changes(
-    rows: DataFrame, table: str, seq: int = -1, database: str = SHOP_DATABASE
+    rows: DataFrame, table: str, seq: int = INITIAL_SEQ, database: str = SHOP_DATABASE
 ) -> DataFrame:
     """A table's rows as snapshot reads at ``seq``, for a feed that was captured without them."""
     return rows.select(

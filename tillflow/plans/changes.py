@@ -16,7 +16,7 @@ from tillflow.operators.changes import (
     snapshot_changes,
     table_changes,
 )
-from tillflow.operators.upserts import version_of
+from tillflow.operators.upserts import INITIAL_SEQ, version_of
 from tillflow.plans.replay import Replay
 from tillflow.session import scratch_folder
 from tillflow.sources.dimension_store import DimensionStore
@@ -152,7 +152,8 @@ def sku_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs on sale now: the stored snapshot after all later inserts, updates and deletes."""
     snapshot = snapshot_changes(ShopTables(spark, data_dir).read("dim_sku_info"), "sku_info")
     changes = table_changes(snapshot.unionByName(_feed(spark, data_dir)), "sku_info")
-    return changelog_table(changes, schemas.SKU)
+    last_seq = F.nullif(F.col("last_seq"), F.lit(INITIAL_SEQ))
+    return changelog_table(changes, schemas.SKU).withColumn("last_seq", last_seq)
 
 
 def order_facts_typed(spark: SparkSession, data_dir: str) -> DataFrame:

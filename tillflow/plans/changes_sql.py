@@ -137,7 +137,7 @@ FROM outcomes GROUP BY ALL"""
 
 SKUS_ON_SALE = f"""
 WITH {_keyed("sku_info", "rcud")}
-SELECT *, -1 AS last_seq FROM dim_sku_info ANTI JOIN keyed USING (id)
+SELECT *, NULL AS last_seq FROM dim_sku_info ANTI JOIN keyed USING (id)
 UNION ALL
 SELECT id, {_fields(str, "sku_name")}, {_fields(money, "price")},
        {_fields(integer, "spu_id", "tm_id", "category3_id")}, seq

@@ -49,11 +49,18 @@ class DimensionStore:
         self._spark = spark
         self._folder = Location(spark, path)
 
+    def create(self) -> DimensionStore:
+        """Make the store, without any tables, if it is missing."""
+        self._folder.create()
+        return self
+
     def names(self) -> list[str]:
+        """The names of the store's tables."""
         names = (unquote(name.removeprefix(_TABLE)) for name in self._folder.names(_TABLE))
         return [name for name in names if self.table(name).exists()]
 
     def table(self, name: str) -> KeyedTable:
+        """The table ``name``. Names come from rules, so they are escaped to stay in the store."""
         return KeyedTable(self._spark, f"{self._folder.path}/{_TABLE}{quote(name, safe='')}")
 
     def ensure(self, name: str, fields: Iterable[str], key: str = "id") -> KeyedTable:
@@ -108,6 +115,8 @@ class DimensionStore:
 
     def dimensions(self, *kinds: str) -> Dimensions:
         """Those of the named dimensions, by default of all six, that the store has, typed."""
+        if not self._folder.exists():
+            raise FileNotFoundError(f"no dimension store at {self._folder.path}")
         return Dimensions(
             **{
                 kind: _typed_rows(self.table(name), schema)

@@ -100,7 +100,7 @@ def route_change_stream(
         envelopes = normalize_changes(read_changes(_read_feed(spark, changes, run)))
     else:
         envelopes = run.read(spark, changes, schemas.CHANGE_ENVELOPE, trusted=True)
-    dimensions = DimensionStore(spark, store)
+    dimensions = DimensionStore(spark, store).create()
 
     def write(rows: DataFrame, batch: Batch) -> None:
         def forward(part: DataFrame, schema: StructType, address: str) -> None:
