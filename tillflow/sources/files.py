@@ -85,12 +85,16 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create this file with all of ``text``, unless it is already there."""
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
+        """Create this file with all of ``content``, unless it is already there."""
         if self.exists():
             return
         with self.parent.staging() as draft:
             stream = self._fs.create(draft._hadoop, False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
             draft.move_to(self)
