@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Hashable, Iterable
 
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +21,12 @@ ODD_TEXTS = [
     "\0\0\0",
     "Ünïcödé 漢字 😀 text with odd\u0085spaces\r\nand\x1cseparators",
     "it's  they'll   we've\n\n\nDON'T 12345 3.14 <|endoftext|> ",
-    "a" * 5000,
+    "z" * 5000,
 ]
 
+_AWKWARD = [*"  \n\n\t\r\v\x1c\x85\xa0\u1680\u2003\u3000'.,!0٣aZsé漢я😀\u0301", "'ll", "the", "<|endoftext|>"]
+AWKWARD_TEXT = st.lists(st.sampled_from(_AWKWARD), max_size=30).map("".join) | st.text(max_size=30)
+
 
 def prose(rng: random.Random, words: int) -> str:
     return " ".join("".join(rng.choices(SYLLABLES, k=rng.randint(1, 3))) for _ in range(words))

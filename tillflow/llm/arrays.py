@@ -41,6 +41,11 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def by_row(values: np.ndarray | pa.Array, rows: np.ndarray, size: int) -> pa.Array:
+    """One list for each of ``size`` rows, from ``values`` that are ordered by their ``rows``."""
+    return lists(values, rows.searchsorted(np.arange(size + 1)))
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """A struct array with these fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm import arrays
+from tillflow.llm.cluster import Keep
 
 GroupKernel = Callable[[pa.Table, Sequence[slice]], Iterable[pa.RecordBatch]]
 
+TILE = ("pool", "block", "other_block")
+
 
 def text() -> Column:
     """A document's text, never null and always valid UTF-8."""
@@ -82,3 +85,40 @@ def map_groups(rows: DataFrame, keys: Sequence[str], kernel: GroupKernel, schema
             yield from run(pa.Table.from_batches(held))
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(over_groups, schema)
+
+
+def bounded_sample(rows: DataFrame, draw: Column, most: int) -> DataFrame:
+    """At most ``most`` of the ``rows``, and about that many, chosen by the hash ``draw``."""
+    size = rows.count()
+    if size <= most:
+        return rows
+    return rows.where(F.pmod(draw, F.lit(size)) < most).orderBy(draw).limit(most)
+
+
+def with_totals(rows: DataFrame, key: str, keep: Keep, **totals: Column) -> DataFrame:
+    """``rows`` with aggregates over all rows of the same ``key``, however many those are.
+
+    A window would hold a hot key in one task. So would a join straight onto the aggregation, which
+    Spark cannot split; with the totals written down first, it can.
+    """
+    aggregates = (total.alias(name) for name, total in totals.items())
+    return rows.join(keep(rows.groupBy(key).agg(*aggregates)), key)
+
+
+def stray_tiles(
+    members: DataFrame, is_stray: Column, blocks: Callable[[Column], Column], keep: Keep
+) -> DataFrame:
+    """Copy each ``node`` of a ``pool`` into the ``TILE``s where the pool's strays meet all of it.
+
+    Strays and other members are dealt into separate blocks; ``blocks`` gives the aggregate number
+    that the members meeting a condition fill. A tile is two blocks, of which at least one holds
+    strays, or one block of strays alone. ``own_block`` says on which side a member stands.
+    """
+    members = with_totals(members, "pool", keep, strays=blocks(is_stray), others=blocks(~is_stray))
+    strays, others, draw = F.col("strays"), F.col("others"), F.xxhash64("node")
+    own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, others))
+    met = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
+    placed = members.where(strays > 0).withColumn("met", F.explode(met))
+    return placed.withColumns(
+        {"own_block": own, "block": F.least(own, "met"), "other_block": F.greatest(own, "met")}
+    )

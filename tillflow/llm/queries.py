@@ -6,11 +6,21 @@ such as texts and token ids appear as counts and checksums, by which two runs ca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm import bpe, secret_scan
+from tillflow.llm.lines import remove_boilerplate
 from tillflow.llm.minhash import MinHash, near_duplicates
+from tillflow.llm.nn_descent import near_duplicate_vectors
+from tillflow.llm.packing import Packing, pack_documents
 from tillflow.llm.repeats import remove_repeats
+from tillflow.llm.top_k import quantize, top_k_search
+from tillflow.llm.toxicity import fit_toxicity, score_toxicity
+
+SEQUENCES = Packing(separator=1, capacity=2048)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +28,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages, by a model that saw no held-out label."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "evidence",
+        F.size("passages").alias("n_passages"),
+        _listed(F.col("passages"), "start", "end").alias("passages"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 85% similarity of three-word shingles."""
     docs = read_table(spark, data_dir, "documents")
@@ -27,7 +62,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 50 bytes from earlier documents are cut out."""
     docs = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    size = F.zeroifnull(F.octet_length("text")).cast("long")
     return docs.select(
         "doc_id",
         size.alias("n_bytes"),
@@ -35,3 +70,71 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    tokenizer = vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer, SEQUENCES)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when the lines that ten or more sources carry are removed."""
+    return remove_boilerplate(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_lines",
+        "n_removed_lines",
+        F.length("text").alias("n_kept_chars"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest integer inner product."""
+    candidates = quantize(read_table(spark, data_dir, "embeddings"), scale=256)
+    return top_k_search(candidates.where(F.col("vec_id") % 50 == 0), candidates, k=5)
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with checksums of its ids and of what they decode to."""
+    ranks = vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+    docs = bpe.round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return docs.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a checksum of the patterns' findings, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    return secret_scan.find_secrets(docs, secret_scan.fit_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(_listed(of_kind(*secret_scan.PATTERNS), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans as text, with colons between their ``fields`` and commas between spans."""
+    each = F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields)))
+    return F.array_join(each, ",")

@@ -236,7 +236,7 @@ def _merged(ranges: pa.ListArray) -> pa.Array:
     is_gap = starts[1:] > ends[:-1]
     starts, ends = np.append(starts[:1], starts[1:][is_gap]), np.append(ends[:-1][is_gap], ends[-1:])
     spans = arrays.records(start=starts.astype(np.int32), end=ends.astype(np.int32))
-    return arrays.lists(spans, (starts >> 32).searchsorted(np.arange(len(ranges) + 1)))
+    return arrays.by_row(spans, starts >> 32, len(ranges))
 
 
 def _without_spans(contents: pa.Array, spans: pa.ListArray) -> pa.Array:
