@@ -3,7 +3,8 @@ from tillflow import schemas
 from tillflow.functions.json import describe_fields
 from tillflow.operators import changes, routing
 from tillflow.operators.upserts import upsert_dim
-from tillflow.sources.topics import MESSAGE
+from tillflow.sources.topics import read_lines, read_topic, write_lines
+from tillflow.streaming.changes import capture_changes
 
 
 def feed(spark, *rows):
@@ -29,17 +30,22 @@ def test_the_feed_is_limited_by_database_table_and_startup(spark):
     assert kept(databases=["shop", "depot"], tables=["a"]) == [1, 2, 5]
 
 
-def test_debezium_messages_become_envelopes(spark):
+def test_debezium_messages_become_envelopes_or_are_kept_aside(spark, run, tmp_path):
     source = '"source":{"db":"shop","table":"sku_info","pos":4}'
     update = f'{{"op":"u",{source},"before":null,"after":{{"price":1.50,"tm_id":null}}}}'
-    # A tombstone and a message that is cut short, made up for this test, follow the update.
-    values = [update, None, "{"]
-    messages = frame(spark, [(n, value, at(0)) for n, value in enumerate(values)], MESSAGE)
-    envelopes = changes.normalize_changes(changes.read_changes(changes.from_debezium(messages)))
+    wrapped = f'{{"schema":{{"fields":[]}},"payload":{update}}}'
+    # A tombstone and two damaged messages, made up for this test, follow the updates.
+    values = [update, wrapped, None, "{", '{"op":"c"}']
+    lines = frame(spark, [(n, value, at(0)) for n, value in enumerate(values)], schemas.LOG_LINE)
+    sent, output, aside = f"json:{tmp_path}/feed", f"{tmp_path}/envelopes", f"{tmp_path}/aside"
+    write_lines(lines, sent)
+    capture_changes(spark, sent, output, run, unreadable=aside).awaitTermination()
+    envelopes = read_topic(spark, output, schemas.CHANGE_ENVELOPE)
     assert_rows(
         envelopes.select("tableName", "type", describe_fields("data"), describe_fields("before")),
-        [("sku_info", "update", "price=1.50|tm_id", "")],
+        [("sku_info", "update", "price=1.50|tm_id", "")] * 2,
     )
+    assert_rows(read_lines(spark, aside).select("seq", "line"), [(3, "{"), (4, '{"op":"c"}')])
 
 
 def test_a_change_without_a_type_is_not_a_delete(spark):

@@ -1,5 +1,6 @@
 """What is handed to Spark's Kafka and JDBC connectors. No broker or database is involved."""
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,10 @@ from tillflow.sources.day_table import write_stats
 from tillflow.sources.sql_tables import read_table
 
 BROKERS = "kafka://a.invalid:9092,b.invalid:9092"
+RECORD = (
+    "value binary, partition int, offset bigint, timestamp timestamp, "
+    "headers array<struct<key: string, value: binary>>"
+)
 
 
 @pytest.fixture
@@ -43,17 +48,29 @@ def test_rows_become_keyed_json_messages(spark, connector):
     }
 
 
-def test_routed_messages_carry_their_own_topic(spark, connector):
-    topics.write_routed(
-        frame(spark, [("a", "{}", 1)], "topic string, value string, seq int"), BROKERS
-    )
-    assert connector.written == [{"topic": "a", "value": "{}"}]
+def test_a_routed_fact_keeps_its_order_and_time_and_counts_once(spark, connector, run, tmp_path):
+    facts = [("orders", seq, '{"id":1}', at(seq)) for seq in (7, 8)]
+    routed = frame(spark, facts, schemas.struct(schemas.struct(topic=schemas.TEXT), topics.MESSAGE))
+    topics.write_routed(routed, BROKERS)
+    assert {record["topic"] for record in connector.written} == {"orders"}
+
+    # The batch is retried, and the broker gives the copies new places and times.
+    records = [
+        (record["value"].encode(), offset % 3, offset, at(500), record["headers"])
+        for offset, record in enumerate(connector.written * 2)
+    ]
+    spark.createDataFrame(records, RECORD).write.parquet(f"{tmp_path}/broker")
+    connector.source = spark.readStream.schema(RECORD).parquet(f"{tmp_path}/broker")
+    sent = schemas.struct(id=schemas.LONG, seq=schemas.LONG, received_at=schemas.INSTANT)
+    rows = topics.read_topic(spark, f"{BROKERS}/orders", sent, topics.Intake(identities=True))
+    run.forward(run.expiring(rows, "received_at", timedelta(0)), f"{tmp_path}/read").awaitTermination()
+    read = topics.read_topic(spark, f"{tmp_path}/read", sent).select("seq", "received_at")
+    assert_rows(read, routed.select("seq", "received_at").collect())
 
 
 def test_offsets_become_a_unique_order(spark, connector):
-    records = [(b"x", partition, offset, at(0)) for offset in (0, 1) for partition in (0, 1)]
-    schema = "value binary, partition int, offset bigint, timestamp timestamp"
-    connector.source = frame(spark, records, schema)
+    records = [(b"x", partition, offset, at(0), None) for offset in (0, 1) for partition in (0, 1)]
+    connector.source = frame(spark, records, RECORD)
     lines = topics.read_lines(spark, f"{BROKERS}/raw?endingOffsets=latest")
     assert_rows(lines.select("seq", "line"), [(0, "x"), (1, "x"), (65536, "x"), (65537, "x")])
     assert connector.options.items() >= {"subscribe": "raw", "endingOffsets": "latest"}.items()

@@ -4,12 +4,11 @@ from random import Random
 
 import pytest
 
+from tests import odd_shop
+from tests.stated import SQL_OF
 from tests.support import assert_matches_sql, assert_rows, frame
 from tillflow.operators import keywords
-from tillflow.plans.replay import Replay
-from tillflow.plans.search_sql import KEYWORD_STATS
-from tillflow.sources.day_table import DayTable
-from tillflow.streaming.summaries import summarize_keywords
+from tillflow.plans import search
 
 LETTERS = [chr(code) for code in (0x4E00, 0x9FFF, *range(0x5000, 0x5000 + 28))]
 OTHERS = ["a", "B", "7", " ", "-", "Ａ", "😀", "\N{KELVIN SIGN}", "İ", chr(0x4DFF), chr(0xA000)]
@@ -65,17 +64,21 @@ def test_without_entries_characters_are_words_and_without_a_dictionary_runs_are(
     assert_rows(by_run.select("word"), [("red",), ("5g",), ("耳机",)])
 
 
-def test_splitting_is_a_sql_table_function(spark):
-    keywords.register_split_words(words_of(spark, "蓝色", "耳机"), "shop_words")
+@pytest.mark.parametrize("most_compiled", [1000, 1], ids=["compiled", "joined"])
+def test_splitting_is_a_sql_table_function(spark, most_compiled):
+    keywords.register_split_words(words_of(spark, "蓝色", "耳机"), "shop_words", True, most_compiled)
     words = spark.sql("SELECT word FROM VALUES ('Red 5G蓝色耳机') t (p), LATERAL shop_words(p)")
-    assert [row.word for row in words.collect()] == ["red", "5g", "蓝色", "耳机"]
+    assert_rows(words, [("red",), ("5g",), ("蓝色",), ("耳机",)])
 
 
-def test_the_keyword_job_also_works_with_a_dictionary_too_large_to_compile(spark, odd_dir):
-    replay = Replay(spark, odd_dir, "page_log")
-    inputs, table = map(replay.source, ("page_log", "search_words")), replay.path("summary")
-    summarize_keywords(spark, *inputs, table, replay.run(), most_compiled=1).awaitTermination()
-    assert_matches_sql(DayTable(spark, table).read().drop("dt"), KEYWORD_STATS, odd_dir)
+@pytest.mark.parametrize(("copies", "added"), [(60, 0), (1, 100_000)], ids=["repeated", "large"])
+def test_a_dictionary_may_have_any_size(spark, tmp_path, copies, added):
+    tables = odd_shop.build()
+    made_up = [chr(0x5000 + number // 400) + chr(0x8000 + number % 400) for number in range(added or 430)]
+    tables["search_words"] = (tables["search_words"] + [{"word": word} for word in made_up]) * copies
+    odd_shop.write_tables(tables, tmp_path)
+    for plan in (search.search_phrase_words, search.keyword_stats_job):
+        assert_matches_sql(plan(spark, str(tmp_path)), SQL_OF[plan], str(tmp_path))
 
 
 def test_words_rank_by_count_but_score_by_source(spark):

@@ -5,6 +5,7 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, at, change, fact, frame, page, rule, shop_text
 from tillflow import schemas
@@ -17,6 +18,7 @@ from tillflow.streaming import changes, logs, orders, summaries
 from tillflow.streaming.runtime import Mode, advance_clock
 
 DAY_S = 86_400
+CLICK = {"page_id": "good_detail", "item_type": "sku_id", "item": "7"}
 
 
 class Topic:
@@ -64,8 +66,7 @@ def test_a_window_is_written_once_and_later_rows_are_dropped(spark, topic, run,
 
 def test_an_idle_input_holds_windows_open_until_the_clock_moves(spark, topic, live, tmp_path):
     pages, actions = topic("pages", schemas.PAGE_VIEW), topic("actions", schemas.SKU_ACTION)
-    click = {"page_id": "good_detail", "item_type": "sku_id", "item": "7"}
-    pages.send(page(1, "a", 1, **click), page(2, "a", 500, **click))
+    pages.send(page(1, "a", 1, **CLICK), page(2, "a", 500, **CLICK))
     path = f"{tmp_path}/summary"
     query = summaries.summarize_products(spark, pages.address, actions.address, path, live)
     query.processAllAvailable()
@@ -106,13 +107,71 @@ def test_grace_extends_a_jobs_lateness(spark, topic, run, grace_days, kept):
     assert_rows(visits.read("seq"), [(seq,) for seq in kept])
 
 
-def test_a_clock_far_ahead_can_be_kept_from_making_everyone_late(spark, topic, run):
+@pytest.mark.parametrize(("timed", "arrived"), [(70_000 * DAY_S, 70_000 * DAY_S), (9 * DAY_S, 0)])
+def test_a_clock_that_runs_ahead_makes_nobody_late(spark, topic, run, timed, arrived):
     pages, visits = topic("pages", schemas.PAGE_VIEW), topic("visits", schemas.PAGE_VIEW)
-    guarded = replace(run, most_ahead=timedelta(minutes=1))
-    for row in (page(1, "ahead", 70_000 * DAY_S), page(2, "right", 0)):
+    for row in (page(1, "ahead", timed) | {"received_at": at(arrived)}, page(2, "right", 0)):
         pages.send(row)
-        logs.find_unique_visits(spark, pages.address, visits.address, guarded).awaitTermination()
-    assert_rows(visits.read("mid"), [("right",)])
+        logs.find_unique_visits(spark, pages.address, visits.address, run).awaitTermination()
+    assert_rows(visits.read("mid"), [("ahead",), ("right",)])
+
+
+def test_a_row_from_the_future_waits_for_its_own_window(spark, topic, run, tmp_path):
+    pages, words = topic("pages", schemas.PAGE_VIEW), topic("words", schemas.SEARCH_WORD)
+    path = f"{tmp_path}/summary"
+    for seq, (timed, arrived) in enumerate([(500, 0), (1, 1), (600, 600)]):
+        pages.send(page(seq, "a", timed, item_type="keyword", item="x") | {"received_at": at(arrived)})
+        summaries.summarize_keywords(spark, pages.address, words.address, path, run).awaitTermination()
+    written = DayTable(spark, path).read().select("stt", "ct")
+    assert_rows(written, [(shop_text(0), 1), (shop_text(500), 1)])
+
+
+def test_a_kind_of_action_that_never_occurs_holds_no_window_open(spark, topic, run, tmp_path):
+    pages, carts = topic("pages", schemas.PAGE_VIEW), topic("carts", schemas.SKU_ACTION)
+    actions = {"cart": carts.address, "refund": topic("refunds", schemas.SKU_ACTION).address}
+    pages.send(page(1, "a", 1, **CLICK), page(2, "a", 60, **CLICK))
+    carts.send(fact(1, 2, sku_id=7), fact(2, 60, sku_id=7))
+    path = f"{tmp_path}/summary"
+    summaries.summarize_products(spark, pages.address, actions, path, run).awaitTermination()
+    written = DayTable(spark, path).read().select("stt", "click_ct", "cart_ct")
+    assert_rows(written, [(shop_text(0), 1, 1)])
+
+
+def test_wall_clock_windows_close_beside_an_idle_topic(spark, topic, live, tmp_path):
+    pages, actions = topic("pages", schemas.PAGE_VIEW), topic("actions", schemas.SKU_ACTION)
+    pages.send(page(1, "a", 1, **CLICK))
+    by_clock = {"size": timedelta(seconds=1), "window_by": summaries.WALL_CLOCK}
+    path = f"{tmp_path}/summary"
+    query = summaries.summarize_products(spark, pages.address, actions.address, path, live, **by_clock)
+    for _ in range(90):
+        if query.awaitTermination(1) or any(tmp_path.glob("summary/dt=*/*/batch=*")):
+            break
+    assert_rows(DayTable(spark, path).read().select("sku_id", "click_ct"), [(7, 1)])
+
+
+def test_a_job_that_caught_up_in_slices_goes_on_live(spark, topic, run, live):
+    pages, visits = topic("pages", schemas.PAGE_VIEW), topic("visits", schemas.PAGE_VIEW)
+    job = partial(logs.find_unique_visits, spark, pages.address, visits.address)
+    pages.send(page(2, "a", 9 * DAY_S))
+    pages.send(page(1, "a", 0))
+    job(replace(run, batch_limit=1)).awaitTermination()
+    query = job(live)
+    pages.send(page(3, "a", 9 * DAY_S), page(4, "b", 9 * DAY_S))
+    query.processAllAvailable()
+    query.stop()
+    assert not spark.streams.active
+    assert_rows(visits.read("seq"), [(1,), (2,), (4,)])
+
+
+def test_a_line_that_a_later_price_has_overtaken_is_an_error(spark, topic, run, tmp_path):
+    feed, lines = topic("feed", schemas.CAPTURED_CHANGE), topic("lines", changes.PRICED_LINE)
+    KeyedTable(spark, f"{tmp_path}/skus").ensure(schemas.SKU, "id")
+    job = partial(changes.price_order_lines, spark, feed.address, f"{tmp_path}/skus", lines.address, run)
+    feed.send(change(5, "sku_info", "u", '{"id":7,"price":"2.00"}'))
+    job().awaitTermination()
+    feed.send(change(4, "order_detail", "c", '{"id":1,"sku_id":7}'))
+    with pytest.raises(StreamingQueryException, match="went back from seq 5 to 4"):
+        job().awaitTermination()
 
 
 def test_a_bounce_waits_for_a_follower_in_a_later_batch(spark, topic, run):

@@ -1,6 +1,7 @@
 """The runs whose windows depend on timing still account for their input."""
 
-import pytest
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
 from tests.support import data_dir, duckdb_over
@@ -29,9 +30,9 @@ def test_wall_clock_windows_hold_every_event(spark):
     assert stats.agg(*(F.sum(name).alias(name) for name in expected)).first().asDict() == expected
 
 
-def test_the_live_warehouse_loses_only_a_few_late_rows(spark):
+def test_the_live_warehouse_counts_every_row_that_is_not_late_exactly_once(spark):
     folder = data_dir("sf0.001")
-    days = warehouse.warehouse_live_run(spark, folder)
+    days = warehouse.warehouse_live_run(spark, folder, grace=timedelta(days=60))
     totals = {row[:2]: row[2] for row in days.groupBy("summary", "measure").sum("total").collect()}
     assert not spark.streams.active
 
@@ -42,6 +43,5 @@ def test_the_live_warehouse_loses_only_a_few_late_rows(spark):
         **{("product_stats", name): value for name, value in sales.items()},
         ("province_stats", "order_amount"): sales["order_amount"],
     }
-    for key, value in expected.items():
-        assert float(totals[key]) == pytest.approx(float(value), rel=0.1), key
+    assert {key: totals[key] for key in expected} == expected
     assert totals["keyword_stats", "ct"] > 0 and totals["product_stats", "cart_ct"] > 0

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.schemas import IDENTITY
+
 ColumnOrName = Column | str
 
 
@@ -25,3 +27,8 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     a JSON document again for each test. It never copies a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def delivery_columns(rows: DataFrame) -> list[str]:
+    """The columns of a stream by which a job tells fast clocks and messages sent twice."""
+    return [name for name in ("received_at", IDENTITY) if rows.isStreaming and name in rows.columns]

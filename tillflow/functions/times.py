@@ -23,10 +23,9 @@ _TIME_LAYOUT = _DATE_LAYOUT + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 # Epoch milliseconds of the first and last moments that a four-digit year can show.
 _FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_271_999_999
 
-# Parking ends in 1976, well clear of 1970, around which reset clocks gather. It moves an instant by
-# more than the calendar is long, and by a multiple of every usual window size.
-_PARKED_BEFORE_US = 2 * 10**14
-_PARKING_US = timedelta(days=4_324_320) // timedelta(microseconds=1)
+# Longer than the calendar, so a shifted instant is never mistaken for a real one.
+TIME_SHIFT = timedelta(days=4_324_320)
+_SHIFT_US = TIME_SHIFT // timedelta(microseconds=1)
 
 
 def duration(span: timedelta) -> str:
@@ -79,23 +78,27 @@ def shop_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(shop_seconds / DAY.total_seconds()).cast("int"))
 
 
+def shop_midnight(instant: ColumnOrName) -> Column:
+    """The start of the shop's calendar day at an instant."""
+    micros, day = F.unix_micros(instant), DAY // timedelta(microseconds=1)
+    return F.timestamp_micros(micros - F.pmod(micros + _OFFSET_S * 10**6, F.lit(day)))
+
+
 def shop_day_window(instant: ColumnOrName) -> Column:
     """The shop's calendar day as a time window, which a watermark can close."""
     return F.window(instant, duration(DAY), startTime=duration(-SHOP_UTC_OFFSET % DAY))
 
 
-def parked(instant: ColumnOrName) -> Column:
-    """Move a very old instant beyond the calendar. Watermarks start in 1970 and would drop it."""
-    micros = F.unix_micros(instant)
-    is_old = micros < _PARKED_BEFORE_US
-    return F.timestamp_micros(F.when(is_old, micros + _PARKING_US).otherwise(micros))
+def shifted(instant: ColumnOrName) -> Column:
+    """An instant moved on by ``TIME_SHIFT``. Watermarks start in 1970 and drop what lies before."""
+    return F.timestamp_micros(F.unix_micros(instant) + _SHIFT_US)
 
 
-def unparked(instant: ColumnOrName) -> Column:
-    """Undo ``parked``, also for the bounds of a window around a parked instant."""
+def unshifted(instant: ColumnOrName) -> Column:
+    """Undo ``shifted``, also for the bounds of a window. An instant in the calendar stays as it is."""
     micros = F.unix_micros(instant)
-    is_parked = micros > (_LAST_MS * 1000 + _FIRST_MS * 1000 + _PARKING_US) // 2
-    return F.timestamp_micros(F.when(is_parked, micros - _PARKING_US).otherwise(micros))
+    is_shifted = micros > (_LAST_MS * 1000 + _FIRST_MS * 1000 + _SHIFT_US) // 2
+    return F.timestamp_micros(F.when(is_shifted, micros - _SHIFT_US).otherwise(micros))
 
 
 def today() -> date:

@@ -1,8 +1,8 @@
 """Splitting mixed Chinese and Latin text into words, as a built-in SQL expression.
 
 A run of ASCII letters and digits is one word, lower-cased. A run of Han characters is cut by a
-dictionary, and every other character only separates. The dictionary is compiled into a regular
-expression, so no Python worker is involved and streams, batches and SQL all split alike.
+dictionary, and every other character only separates. A small dictionary is compiled into a regular
+expression and a large one is joined. Both give the same words, without any Python worker.
 """
 
 from __future__ import annotations
@@ -47,6 +47,42 @@ def fine_words_sql(text: str, dictionary: Collection[str]) -> str:
     return f"concat({', '.join([matches_sql(text, LATIN_RUN), *occurrences, uncovered])})"
 
 
+def joined_words_sql(text: str, view: str, longest: int, coarse: bool) -> str:
+    """A lateral query for the coarse or fine words of ``text``, by the entries in a ``view``.
+
+    Every substring of a Han run, up to the ``longest`` entry, is looked up. A Latin run counts as
+    one character. Spark does this once for each distinct text.
+    """
+    if coarse:
+        chosen = """aggregate(spans, array(spans[0]), (taken, span) ->
+            if(span.start = element_at(taken, -1).stop, array_append(taken, span), taken))"""
+    else:
+        chosen = """filter(spans, span -> span.known OR NOT exists(spans,
+            other -> other.known AND other.start <= span.start AND span.stop <= other.stop))"""
+    substrings = f"""
+        flatten(transform({runs_sql(text)}, (run, number) -> if(run NOT RLIKE '{HAN}',
+            array(named_struct('number', number, 'start', 1, 'size', 1, 'word', run)),
+            flatten(transform(sequence(1, length(run)), start ->
+                transform(sequence(1, least({longest}, length(run) - start + 1)), size ->
+                    named_struct('number', number, 'start', start, 'size', size,
+                                 'word', substr(run, start, size))))))))
+    """
+    return f"""
+        SELECT explode({chosen}.word) AS word
+        FROM (SELECT sort_array(collect_list(struct(
+                         start, -size AS longest_first, start + size AS stop, part.word,
+                         entry.word IS NOT NULL AS known))) AS spans
+              FROM (SELECT inline({substrings})) part LEFT JOIN {view} entry ON part.word = entry.word
+              WHERE entry.word IS NOT NULL OR size = 1
+              GROUP BY number)
+    """
+
+
+def runs_sql(text: str) -> str:
+    """SQL for the whole Latin and Han runs of ``text``."""
+    return matches_sql(text, f"{LATIN_RUN}|{HAN}+")
+
+
 def matches_sql(text: str, pattern: str, group: int = 0) -> str:
     """SQL for all matches of ``pattern`` in ``text`` once its ASCII letters are lower-cased.
 

@@ -34,16 +34,24 @@ class Startup(Enum):
 
 
 def from_debezium(messages: DataFrame) -> DataFrame:
-    """Debezium's JSON messages, without embedded schemas, as captured changes."""
-    parsed = with_computed_once(messages, "value", json_object("value", _DEBEZIUM_MESSAGE))
-    names = [F.col("value.source")[part] for part in ("db", "table")]
-    return parsed.where(F.col("value.op").isNotNull()).select(
+    """Debezium's JSON messages, bare or as the ``payload`` beside a schema, as captured changes.
+
+    A message that names no operation and table has a null ``op`` and keeps its text as ``line``.
+    The empty messages that follow deletes are left out.
+    """
+    shape = struct(_DEBEZIUM_MESSAGE, payload=_DEBEZIUM_MESSAGE)
+    parsed = with_computed_once(messages.dropna(subset="value"), "sent", json_object("value", shape))
+    change = F.coalesce("sent.payload", F.col("sent").dropFields("payload"))
+    topic = F.concat(F.lit("debezium."), change.source["db"], F.lit("."), change.source["table"])
+    op = F.when(topic.isNotNull(), change.op)
+    return parsed.select(
         "seq",
-        F.concat_ws(".", F.lit("debezium"), *names).alias("topic"),
-        "value.op",
-        F.to_json("value.before").alias("before_json"),
-        F.to_json("value.after").alias("after_json"),
+        topic.alias("topic"),
+        op.alias("op"),
+        F.to_json(change.before).alias("before_json"),
+        F.to_json(change.after).alias("after_json"),
         "received_at",
+        F.when(op.isNull(), F.col("value")).alias("line"),
     )
 
 

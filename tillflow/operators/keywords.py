@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.codes import KEYWORD_WEIGHTS
 from tillflow.functions.numbers import total
 from tillflow.functions.pages import is_search
-from tillflow.functions.words import HAN, LATIN_RUN, coarse_words_sql, fine_words_sql, matches_sql
+from tillflow.functions.words import (
+    HAN,
+    coarse_words_sql,
+    fine_words_sql,
+    joined_words_sql,
+    runs_sql,
+)
 from tillflow.operators.ranking import top_places
-from tillflow.operators.skew import join_back
+from tillflow.session import materialize
 
 # Up to this many entries travel to the tasks as a pattern. For more, a join is faster.
 MOST_COMPILED_ENTRIES = 20_000
@@ -35,20 +43,16 @@ def split_keywords(
     ``most_compiled`` entries is joined instead of compiled, which needs ``rows`` to be a batch.
     """
     text = f"`{column}`"
-    runs = F.expr(matches_sql(text, f"{LATIN_RUN}|{HAN}+"))
     if dictionary is None:
-        return rows.withColumn("word", F.explode(runs))
+        return rows.withColumn("word", F.explode(F.expr(runs_sql(text))))
     entries = _few_entries(dictionary, most_compiled)
     if entries is None:
-        return _split_by_join(rows.withColumn("_run", F.explode(runs)), _entries(dictionary), smart)
+        words = _joined_words(dictionary, smart, f"given.{text}")
+        return rows.sparkSession.sql(f"SELECT * FROM {{rows}} given, LATERAL ({words})", rows=rows)
     words_sql = coarse_words_sql if smart else fine_words_sql
     return rows.withColumn("word", F.explode(F.expr(words_sql(text, entries))))
 
 
-class DictionaryTooLarge(ValueError):
-    """The dictionary has too many entries to be compiled into a SQL function."""
-
-
 def register_split_words(
     dictionary: DataFrame,
     name: str = "split_words",
@@ -57,15 +61,17 @@ def register_split_words(
 ) -> None:
     """Define the SQL table function ``name(phrase)``, which returns one row per ``word``.
 
-    For example ``SELECT word FROM searches, LATERAL split_words(phrase)``.
+    For example ``SELECT word FROM searches, LATERAL split_words(phrase)``. The function keeps the
+    dictionary as it is now, whatever its size, and gives the words of ``split_keywords``.
     """
     entries = _few_entries(dictionary, most_compiled)
     if entries is None:
-        raise DictionaryTooLarge(f"more than {most_compiled} entries; use split_keywords instead")
-    words = (coarse_words_sql if smart else fine_words_sql)("phrase", entries)
+        body = _joined_words(dictionary, smart, "phrase")
+    else:
+        body = f"SELECT explode({(coarse_words_sql if smart else fine_words_sql)('phrase', entries)})"
     dictionary.sparkSession.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(phrase STRING) "
-        f"RETURNS TABLE (word STRING) RETURN SELECT explode({words})"
+        f"RETURNS TABLE (word STRING) RETURN {body}"
     )
 
 
@@ -98,8 +104,8 @@ def top_daily_keywords(keyword_stats: DataFrame, limit: int) -> DataFrame:
 
 
 def _entries(dictionary: DataFrame) -> DataFrame:
-    """The entries that can fit within a Han run."""
-    return dictionary.select("word").where(F.col("word").rlike(rf"\A{HAN}+\z"))
+    """The distinct entries that can fit within a Han run."""
+    return dictionary.select("word").where(F.col("word").rlike(rf"\A{HAN}+\z")).distinct()
 
 
 def _few_entries(dictionary: DataFrame, most: int) -> set[str] | None:
@@ -108,46 +114,10 @@ def _few_entries(dictionary: DataFrame, most: int) -> set[str] | None:
     return {row.word for row in rows} if len(rows) <= most else None
 
 
-def _split_by_join(runs: DataFrame, entries: DataFrame, smart: bool) -> DataFrame:
-    """Cut each distinct Han run by joining its substrings to the dictionary."""
-    run, start, size = F.col("_run"), F.col("start"), F.col("size")
+def _joined_words(dictionary: DataFrame, smart: bool, text: str) -> str:
+    """A query for the words of ``text`` that joins a written copy of the ``dictionary``."""
+    entries = materialize(_entries(dictionary), "dictionary")
+    view = f"dictionary_{uuid4().hex}"
+    entries.createTempView(view)
     longest = entries.agg(F.max(F.length("word"))).first()[0]
-    sizes = F.sequence(F.lit(1), F.least(F.lit(longest), F.length(run) - start + 1))
-    spans = (
-        runs.where(run.rlike(HAN))
-        .select(run)
-        .distinct()
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(run))))
-        .withColumn("size", F.explode(sizes))
-        .withColumn("word", run.substr(start, size))
-        .join(entries.distinct().withColumn("known", F.lit(True)), "word", "left")
-        .where(F.col("known") | (size == 1))
-    )
-    longest_first, end = (-size).alias("longest_first"), (start + size).alias("end")
-    span = F.struct(start, longest_first, end, "word", "known")
-    ordered = F.sort_array(F.collect_list(span))
-    cut = spans.groupBy(run).agg((_greedy if smart else _exhaustive)(ordered).alias("_words"))
-    words = F.explode(F.coalesce("_words", F.array(run)))
-    return join_back(runs, cut, ["_run"], "left").withColumn("word", words).drop("_run", "_words")
-
-
-def _greedy(spans: Column) -> Column:
-    """The words of those spans that each start where the one taken before ends."""
-
-    def take_if_next(taken: Column, span: Column) -> Column:
-        is_next = span.start == F.element_at(taken, -1).end
-        return F.when(is_next, F.array_append(taken, span)).otherwise(taken)
-
-    return F.aggregate(spans, F.array(F.get(spans, 0)), take_if_next).word
-
-
-def _exhaustive(spans: Column) -> Column:
-    """The words of all known spans, and of the single characters that none of them covers."""
-
-    def covered(letter: Column) -> Column:
-        def covers(span: Column) -> Column:
-            return span.known.isNotNull() & (span.start <= letter.start) & (letter.end <= span.end)
-
-        return F.exists(spans, covers)
-
-    return F.filter(spans, lambda span: span.known.isNotNull() | ~covered(span)).word
+    return joined_words_sql(text, view, longest, smart)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.codes import ACTION_TOPICS
-from tillflow.functions.columns import ColumnOrName, as_column
+from tillflow.functions.columns import ColumnOrName, as_column, delivery_columns
 from tillflow.functions.numbers import parse_digits
 from tillflow.functions.pages import is_product_click
 from tillflow.functions.times import epoch_time, parse_time
@@ -118,5 +118,6 @@ def _events(
         sku_id.alias("sku_id"),
         (own_time if time is None else as_column(time)).alias("event_time"),
         *(F.lit(details.get(f.name)).cast(f.dataType).alias(f.name) for f in _DETAILS),
+        *delivery_columns(rows),
     )
     return events.where(F.col("event_time").isNotNull())

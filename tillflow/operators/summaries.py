@@ -31,7 +31,7 @@ from tillflow.functions.times import (
     format_time,
     shop_date,
     shop_day_window,
-    unparked,
+    unshifted,
 )
 from tillflow.operators.keywords import search_terms, split_keywords
 from tillflow.operators.lookups import Dimensions, with_product
@@ -47,6 +47,7 @@ from tillflow.operators.visits import (
 )
 
 WINDOW_SIZE = timedelta(seconds=10)
+NO_PHASE = timedelta(0)
 
 PROVINCE_KEYS = (
     "province_id",
@@ -80,14 +81,16 @@ PRODUCT_COUNTS = (
 PRODUCT_AMOUNTS = ("order_amount", "payment_amount", "refund_amount")
 
 
-def tumble(size: timedelta = WINDOW_SIZE, time: ColumnOrName = "event_time") -> Column:
-    """The epoch-aligned ``window`` of this size that holds ``time``, start included."""
-    return F.window(time, duration(size))
+def tumble(
+    size: timedelta = WINDOW_SIZE, phase: timedelta = NO_PHASE, time: ColumnOrName = "event_time"
+) -> Column:
+    """The ``window`` that holds ``time``, start included. One starts ``phase`` after the epoch."""
+    return F.window(time, duration(size), startTime=duration(phase))
 
 
 def with_window_bounds(windowed: DataFrame) -> DataFrame:
     """Replace the column ``window`` by ``stt``, ``edt`` and ``ts``."""
-    start, end = unparked("window.start"), unparked("window.end")
+    start, end = unshifted("window.start"), unshifted("window.end")
     return windowed.select(
         format_time(start).alias("stt"),
         format_time(end).alias("edt"),
@@ -116,9 +119,12 @@ def visitor_ratios() -> dict[str, Column]:
     }
 
 
-def visitor_stats(measures: DataFrame, size: timedelta = WINDOW_SIZE) -> DataFrame:
+def visitor_stats(
+    measures: DataFrame, size: timedelta = WINDOW_SIZE, phase: timedelta = NO_PHASE
+) -> DataFrame:
     """Visitor measures summed by window, app version, channel, area and new-visitor flag."""
-    return with_window_bounds(measures.groupBy(tumble(size), *VISITOR_KEYS).agg(*visitor_sums()))
+    windows = measures.groupBy(tumble(size, phase), *VISITOR_KEYS)
+    return with_window_bounds(windows.agg(*visitor_sums()))
 
 
 def traffic_drilldown(measures: DataFrame) -> DataFrame:
@@ -163,16 +169,11 @@ def keyword_stats(
     return with_window_bounds(counts.agg(F.lit(source).alias("source"), F.count("*").alias("ct")))
 
 
-def phrase_counts(searches: DataFrame, size: timedelta = WINDOW_SIZE) -> DataFrame:
+def phrase_counts(
+    searches: DataFrame, size: timedelta = WINDOW_SIZE, phase: timedelta = NO_PHASE
+) -> DataFrame:
     """How often each whole ``phrase`` is searched in each window."""
-    return searches.groupBy(tumble(size), "phrase").agg(F.count("*").alias("ct"))
-
-
-def keyword_stats_of_phrases(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The ``keyword_stats`` of searches that ``phrase_counts`` has counted."""
-    words = split_keywords(counts, "phrase", dictionary).withColumnRenamed("word", "keyword")
-    by_word = words.groupBy("window", "keyword")
-    return with_window_bounds(by_word.agg(F.lit("SEARCH").alias("source"), F.sum("ct").alias("ct")))
+    return searches.groupBy(tumble(size, phase), "phrase").agg(F.count("*").alias("ct"))
 
 
 def product_totals_by_order(events: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -228,8 +229,20 @@ def province_stats(
     lines: DataFrame, size: timedelta = WINDOW_SIZE, amount: str = LINE_SHARE
 ) -> DataFrame:
     """Order amount and distinct orders by window of ``order_time`` and province."""
-    by_order = lines.groupBy(tumble(size, "order_time"), *PROVINCE_KEYS, "order_id")
-    by_province = by_order.agg(F.sum(amount).alias("amount")).groupBy("window", *PROVINCE_KEYS)
+    return province_totals(province_totals_by_order(lines, size, amount))
+
+
+def province_totals_by_order(
+    lines: DataFrame, size: timedelta, amount: str, phase: timedelta = NO_PHASE
+) -> DataFrame:
+    """First grouping of ``province_stats``: by window, province and order."""
+    by_order = lines.groupBy(tumble(size, phase, "order_time"), *PROVINCE_KEYS, "order_id")
+    return by_order.agg(F.sum(amount).alias("amount"))
+
+
+def province_totals(by_order: DataFrame) -> DataFrame:
+    """Second grouping of ``province_stats``: by window and province."""
+    by_province = by_order.groupBy("window", *PROVINCE_KEYS)
     return with_window_bounds(
         by_province.agg(
             money_total("amount").alias("order_amount"), F.count("order_id").alias("order_count")
@@ -257,12 +270,14 @@ def daily_province_sales(ordered: DataFrame, paid: DataFrame) -> DataFrame:
         F.count_if("was_ordered").alias("order_ct"),
         F.count_if("was_paid").alias("paid_order_ct"),
     )
-    return by_province.withColumn("dt", shop_date(unparked("window.start"))).drop("window")
+    return by_province.withColumn("dt", shop_date(unshifted("window.start"))).drop("window")
 
 
-def sliding_click_counts(clicks: DataFrame, size: timedelta, step: timedelta) -> DataFrame:
+def sliding_click_counts(
+    clicks: DataFrame, size: timedelta, step: timedelta, phase: timedelta = NO_PHASE
+) -> DataFrame:
     """Clicks per SKU in windows of length ``size``, of which one starts every ``step``."""
-    window = F.window("event_time", duration(size), duration(step))
+    window = F.window("event_time", duration(size), duration(step), duration(phase))
     known = clicks.where(F.col("sku_id").isNotNull())
     return known.groupBy(window, "sku_id").agg(F.count("*").alias("click_ct"))
 

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.columns import delivery_columns
 from tillflow.functions.numbers import or_zero, percent, total
 from tillflow.functions.pages import has_time, is_entry, page_day
 from tillflow.functions.times import epoch_time
@@ -82,6 +83,7 @@ def visitor_measures(pages: DataFrame, visits: DataFrame, bounced: DataFrame) ->
             epoch_time("ts").alias("event_time"),
             *(f"common.{key}" for key in VISITOR_KEYS),
             *(F.lit(given.get(name, 0)).cast("bigint").alias(name) for name in VISITOR_MEASURES),
+            *delivery_columns(rows),
         )
         for rows, given in [(pages, of_page), (visits, {"uv_ct": 1}), (bounced, {"uj_ct": 1})]
     ]

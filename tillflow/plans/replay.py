@@ -26,6 +26,9 @@ _LEAST_STATE_PARTITIONS = 4
 # State is faster on the heap, and is kept there if that is this many times the compressed input.
 _HEAP_PER_INPUT_BYTE = 128
 
+# More input than this is replayed in slices of a file per core, so that state stays bounded.
+_SLICE_BYTES_PER_CORE = 2**24
+
 
 class Replay:
     """A fresh folder for the outputs and restart locations of one replay of ``streamed`` tables."""
@@ -53,10 +56,12 @@ class Replay:
 
     def run(self, name: str = "job") -> Run:
         """Settings under which a job counts every stored row, however late, and then finishes."""
+        cores = self.spark.sparkContext.defaultParallelism
         return Run(
             self.path(f"checkpoints/{name}"),
             Mode.FINAL,
             keep_late=True,
+            batch_limit=cores if self._input_bytes > cores * _SLICE_BYTES_PER_CORE else None,
             parsers=self._parsers,
             state_partitions=self._state_partitions(),
             state_on_disk=self._input_bytes * _HEAP_PER_INPUT_BYTE > local_heap_bytes(self.spark),

@@ -45,16 +45,19 @@ def trade_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.select("dt", "province_id", "province_name", *figures)
 
 
-def warehouse_live_run(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def warehouse_live_run(
+    spark: SparkSession, data_dir: str, deliveries: int = 2, grace: timedelta = timedelta(0)
+) -> DataFrame:
     """Run all jobs side by side, with their live lateness limits, while the input arrives.
 
-    The stored log and feed are published in arrival order, in so many ``deliveries``. Returns the
-    daily total of every measure in the four summary tables.
+    The stored log and feed are published in arrival order, in so many ``deliveries``, and ``grace``
+    extends every limit. Returns the daily total of every measure in the four summary tables.
     """
     replay = Replay(spark, data_dir, "log_lines", "db_changes")
     warehouse = _with_stored_dimensions(replay)
     raw_log, feed = warehouse.topic("ods_base_log"), warehouse.topic("captured_changes")
-    run = replace(replay.run(), mode=Mode.LIVE, keep_late=False, trigger=_TRIGGER)
+    run = replace(replay.run(), mode=Mode.LIVE, trigger=_TRIGGER, batch_limit=None)
+    run = replace(run, keep_late=False, grace=grace)
     dictionary, rules = replay.source("search_words"), replay.source("route_rules")
     lines, changes = (replay.deliveries(table, deliveries) for table in ("log_lines", "db_changes"))
 

@@ -33,6 +33,9 @@ IMAGE = MapType(TEXT, TEXT)
 # and unlike a random number it is the same when a task is retried.
 POSITION = "position"
 
+# A column that is equal in the copies of a message that was sent twice, and in no other two.
+IDENTITY = "_identity"
+
 
 def struct(*shared: StructType, **fields: DataType) -> StructType:
     """A struct of the fields of ``shared`` followed by the named, nullable fields."""

@@ -2,7 +2,8 @@
 
 ``kafka://host:port[,host:port]/name[?option=value&...]``
     A Kafka topic of JSON messages, with any options of Spark's Kafka connector, such as
-    ``startingOffsets=latest``. Writes are at least once.
+    ``startingOffsets=latest`` or ``maxOffsetsPerTrigger=100000``. Writes are at least once.
+    ``seq`` and ``received_at`` travel in headers, so order and time survive any partitioning.
 ``json:PATH``
     A folder of JSON messages. They lie in Parquet files beside their order and time, as they would
     on a broker. Writes are exactly once.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.functions.json import json_fields, json_rows
-from tillflow.schemas import INSTANT, LOG_LINE, LONG, POSITION, TEXT, omit, struct
+from tillflow.schemas import IDENTITY, INSTANT, LOG_LINE, LONG, POSITION, TEXT, omit, struct
 from tillflow.sources.files import Location, new_batch_name, staged
 
 KAFKA = "kafka://"
@@ -48,16 +49,17 @@ class Intake:
 
     Attributes:
         streaming: Read it as a stream instead of as the batch of what it holds now.
-        batch_limit: The most files, or Kafka messages, per micro-batch.
         parsers: Deal text out to this many tasks before it is parsed. That costs a shuffle, and
             pays if the topic has too few files or partitions to keep the cores busy.
         positions: Add the column ``schemas.POSITION``.
+        identities: Add the column ``schemas.IDENTITY`` if the topic can hold a message twice. Each
+            message must have a ``seq`` of its own or none, as routed facts and wide rows do.
     """
 
     streaming: bool = False
-    batch_limit: int | None = None
     parsers: int | None = None
     positions: bool = False
+    identities: bool = False
 
     def dealt_out(self, rows: DataFrame) -> DataFrame:
         """``rows`` spread over the parsers, if any are asked for."""
@@ -84,7 +86,7 @@ def read_topic(
     rows = json_fields(messages, "value", omit(schema, "received_at"), trusted)
     if "seq" in schema.names:
         rows = rows.withColumn("seq", F.coalesce("seq", "_message_seq"))
-    return rows.select(*schema.names, *([POSITION] if intake.positions else []))
+    return rows.select(*schema.names, *(n for n in (POSITION, IDENTITY) if n in rows.columns))
 
 
 def read_lines(spark: SparkSession, address: str, intake: Intake = AS_BATCH) -> DataFrame:
@@ -104,14 +106,16 @@ def read_messages(spark: SparkSession, address: str, intake: Intake = AS_BATCH)
     name, options = _kafka_parts(address)
     reader = (spark.readStream if intake.streaming else spark.read).format("kafka")
     reader.options(**{"subscribe": name, "startingOffsets": "earliest", **options})
-    if intake.batch_limit:
-        reader.option("maxOffsetsPerTrigger", intake.batch_limit)
+    reader.option("includeHeaders", "true")
     if intake.parsers:
         reader.option("minPartitions", intake.parsers)
+    place = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
+    identity = F.coalesce(_header("seq"), -1 - place)
     return reader.load().select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
+        F.coalesce(_header("seq"), place).alias("seq"),
         F.col("value").cast("string"),
-        F.col("timestamp").alias("received_at"),
+        F.coalesce(F.timestamp_micros(_header("received_at")), "timestamp").alias("received_at"),
+        *([identity.alias(IDENTITY)] if intake.identities else []),
         *([F.col("offset").alias(POSITION)] if intake.positions else []),
     )
 
@@ -141,7 +145,7 @@ def write_lines(lines: DataFrame, address: str, batch: str | None = None) -> Non
 def write_routed(messages: DataFrame, root: str, batch: str | None = None) -> None:
     """Append each message's ``value`` to the JSON topic under ``root`` that its ``topic`` names."""
     if root.startswith(KAFKA):
-        _send(messages.select("topic", "value"), root)
+        _send(messages.select("topic", "value", *_headers(messages)), root)
         return
     folder = Location(messages.sparkSession, root.removeprefix(JSON))
     batch = batch or new_batch_name()
@@ -179,8 +183,6 @@ def _kafka_parts(address: str) -> tuple[str, dict[str, str]]:
 
 def _read_files(spark: SparkSession, path: str, schema: StructType, intake: Intake) -> DataFrame:
     reader = (spark.readStream if intake.streaming else spark.read).schema(schema)
-    if intake.batch_limit:
-        reader.option("maxFilesPerTrigger", intake.batch_limit)
     rows = reader.option("recursiveFileLookup", "true").parquet(path)
     return rows.withColumn(POSITION, F.col("_metadata.row_index")) if intake.positions else rows
 
@@ -204,7 +206,7 @@ def _write_messages(
     if address.startswith(KAFKA):
         keyed = [F.col(key).cast("string").alias("key")] if key else []
         topic = F.lit(_kafka_parts(address)[0]).alias("topic")
-        _send(rows.select(topic, *keyed, value.alias("value")), address)
+        _send(rows.select(topic, *keyed, value.alias("value"), *_headers(rows)), address)
         return
     if address.startswith(LINES):
         raise ValueError(f"{address} can only be read")
@@ -214,6 +216,22 @@ def _write_messages(
     _write_files(messages, address.removeprefix(JSON), batch)
 
 
+def _headers(rows: DataFrame) -> list[Column]:
+    """The column of Kafka headers for whichever of ``seq`` and ``received_at`` the rows have."""
+    numbers = {"seq": F.col("seq"), "received_at": F.unix_micros("received_at")}
+    headers = [
+        F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        for name, number in numbers.items()
+        if name in rows.columns
+    ]
+    return [F.array(*headers).alias("headers")] if headers else []
+
+
+def _header(name: str) -> Column:
+    found = F.get(F.filter("headers", lambda header: header["key"] == name), 0)
+    return found["value"].cast("string").try_cast("bigint")
+
+
 def _send(records: DataFrame, address: str) -> None:
     _, options = _kafka_parts(address)
     records.write.format("kafka").options(**options).mode("append").save()

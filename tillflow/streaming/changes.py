@@ -27,6 +27,7 @@ from tillflow.operators.changes import (
     with_image,
 )
 from tillflow.operators.history import lookup_as_of
+from tillflow.operators.upserts import version_of
 from tillflow.session import cached, concurrently
 from tillflow.sources.dimension_store import ROW_KEY, DimensionStore
 from tillflow.sources.keyed_table import KeyedTable
@@ -35,6 +36,7 @@ from tillflow.sources.topics import (
     holds_messages,
     read_messages,
     read_topic,
+    write_lines,
     write_routed,
     write_topic,
 )
@@ -66,11 +68,27 @@ def capture_changes(
     databases: Sequence[str] = (SHOP_DATABASE,),
     tables: Sequence[str] | None = None,
     startup: Startup = Startup.LATEST,
+    unreadable: str | None = None,
 ) -> StreamingQuery:
-    """Turn captured row changes of the listed databases and tables into uniform envelopes."""
-    captured = _read_feed(spark, feed, run)
-    changes = normalize_changes(read_changes(captured, databases, tables, startup))
-    return run.forward(changes, envelopes)
+    """Turn captured row changes of the listed databases and tables into uniform envelopes.
+
+    Messages that cannot be read as changes are kept verbatim in the topic ``unreadable``, by default
+    a folder of that name in the job's restart location.
+    """
+    unreadable = unreadable or f"{run.checkpoint}/unreadable"
+    create_topics(spark, envelopes, unreadable)
+
+    def normalized(captured: DataFrame) -> DataFrame:
+        return normalize_changes(read_changes(captured, databases, tables, startup))
+
+    def write(captured: DataFrame, batch: Batch) -> None:
+        with cached(captured):
+            write_lines(captured.where(F.col("line").isNotNull()), unreadable, batch.name)
+            write_topic(normalized(captured), envelopes, batch.name)
+
+    if holds_messages(feed):
+        return run.start(_read_feed(spark, feed, run), write)
+    return run.forward(normalized(_read_feed(spark, feed, run)), envelopes)
 
 
 def route_change_stream(
@@ -99,7 +117,7 @@ def route_change_stream(
     if uncaptured:
         envelopes = normalize_changes(read_changes(_read_feed(spark, changes, run)))
     else:
-        envelopes = run.read(spark, changes, schemas.CHANGE_ENVELOPE, trusted=True)
+        envelopes = run.in_order(run.read(spark, changes, schemas.CHANGE_ENVELOPE, trusted=True))
     dimensions = DimensionStore(spark, store).create()
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -194,7 +212,8 @@ def price_order_lines(
 ) -> StreamingQuery:
     """Give each new order line the name, price and brand that its SKU had when the line arrived.
 
-    The job keeps the keyed table ``skus`` current from the same feed.
+    The job keeps the keyed table ``skus`` current from the same feed. It holds only the latest
+    values, so the job fails if a line turns up after a later change to its SKU has been stored.
     """
     create_topics(spark, priced_lines)
     captured = _read_feed(spark, feed, run)
@@ -212,7 +231,11 @@ def price_order_lines(
         with cached(rows):
             lines = rows.where(is_line).select("seq", row_id.alias("detail_id"), sku_id, price)
             edits = rows.where(~is_line).select(row_id, "seq", "data").dropna(subset="id")
-            before = dimension.read(keys=lines.select("sku_id"), without_batch=batch.name)
+            stored = dimension.read_versions(lines.select("sku_id"), without_batch=batch.name)
+            changed = stored.select(F.col("id").alias("sku_id"), version_of("id").alias("changed"))
+            if overtaken := lines.join(changed, "sku_id").where("changed > seq").first():
+                raise ValueError(f"the feed went back from seq {overtaken.changed} to {overtaken.seq}")
+            before = stored.select(*dimension.definition().schema.names)
             outputs = {"sku_name": "sku_name", "sku_price": "price", "tm_id": "tm_id"}
             priced = lookup_as_of(lines, "sku_id", before, edits, outputs)
             write_topic(priced, priced_lines, batch.name)
@@ -224,5 +247,5 @@ def price_order_lines(
 def _read_feed(spark: SparkSession, feed: str, run: Run) -> DataFrame:
     """The feed, from a topic of Debezium messages or a stored table of captured changes."""
     if holds_messages(feed):
-        return from_debezium(read_messages(spark, feed, run.intake))
-    return run.intake.dealt_out(run.read(spark, feed, schemas.CAPTURED_CHANGE))
+        return from_debezium(run.in_order(read_messages(spark, feed, run.intake)))
+    return run.intake.dealt_out(run.in_order(run.read(spark, feed, schemas.CAPTURED_CHANGE)))

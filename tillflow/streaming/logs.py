@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import schemas
 from tillflow.functions.pages import is_entry
-from tillflow.functions.times import epoch_time, shop_date, shop_day_window
+from tillflow.functions.times import epoch_time, shop_date, shop_day_window, shop_midnight
 from tillflow.operators import logs
 from tillflow.operators.visits import BOUNCE_TIMEOUT
 from tillflow.session import cached, concurrently
@@ -40,7 +40,7 @@ def archive_logs(
             partial(write_lines, lines, raw_log, batch.name),
         )
 
-    lines = read_lines(spark, collected, replace(run.intake, parsers=None))
+    lines = run.in_order(read_lines(spark, collected, replace(run.intake, parsers=None)))
     return run.start(lines.where(F.col("line").isNotNull()), write)
 
 
@@ -52,7 +52,7 @@ def split_logs(
     The state is one number for each device that has ever claimed to be new.
     """
     create_topics(spark, starts, pages, displays, dirty)
-    lines = read_lines(spark, raw_log, run.intake)
+    lines = run.in_order(read_lines(spark, raw_log, run.intake))
     claims = logs.claiming_records(lines)
     honoured = first_arrivals(claims, ["mid"], ["seq"]).withColumn("honoured", F.lit(True))
 
@@ -81,7 +81,8 @@ def find_unique_visits(
 
     A day's devices are remembered until ``memory`` after its end. Its pages are dropped after that.
     """
-    entries = run.expiring(_timed_pages(spark, pages, run).where(is_entry()), "event_time", memory)
+    entries = _timed_pages(spark, pages, run).where(is_entry())
+    entries = run.expiring(entries, "event_time", memory, together=shop_midnight("event_time"))
     device_day = ["mid", shop_day_window("event_time")]
     firsts = first_arrivals(entries, device_day, schemas.PAGE_VIEW.names)
     return run.forward(firsts, visits, key="mid", output_mode="update")
@@ -120,7 +121,7 @@ def count_tokens(
 ) -> StreamingQuery:
     """Keep running counts of the tokens in page items, by default the SKUs on checkout pages."""
     counts = KeyedTable(spark, table).ensure(TOKEN_COUNT, "token")
-    viewed = run.read(spark, pages, schemas.pick(schemas.PAGE_VIEW, "page"))
+    viewed = run.in_order(run.read(spark, pages, schemas.pick(schemas.PAGE_VIEW, "seq", "page")))
     lines = viewed.where(F.col("page.item_type") == item_type).select("page.item").toDF("line")
     return run.start(
         logs.running_token_counts(lines, separator),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillflow import schemas
-from tillflow.functions.times import duration, format_time
+from tillflow.functions.times import duration, format_time, unshifted
 from tillflow.operators.orders import (
     LINE_BOUNDS,
     PAYMENT_BOUNDS,
@@ -108,7 +108,7 @@ def widen_payments(
         bounds,
         *_pinned(spark, run, spread, payment_spread),
     )
-    paid_ms = F.unix_millis("payment_time").alias("payment_ts")
+    paid_ms = F.unix_millis(unshifted("payment_time")).alias("payment_ts")
     messages = joined.select(*schemas.PAYMENT_WIDE.names, paid_ms)
     return run.forward(messages, wide_payments, key="order_id")
 
@@ -135,8 +135,8 @@ def alert_unpaid_orders(
     paid = parse_payments(run.read(spark, payments, schemas.PAYMENT)).select(
         "order_id", F.col("payment_time").alias("event_time"), "payment_time"
     )
-    events = run.watermarked(placed, "event_time", lateness).unionByName(
-        run.watermarked(paid.dropna(subset="order_id"), "event_time", lateness),
+    events = run.watermarked(placed, "event_time", lateness, "orders").unionByName(
+        run.watermarked(paid.dropna(subset="order_id"), "event_time", lateness, "payments"),
         allowMissingColumns=True,
     )
     gap = F.when(F.col("order").isNotNull(), duration(limit)).otherwise("1 microsecond")
@@ -182,7 +182,7 @@ def tick_sales(
     credit = ["id", "order_amount", "order_ct"]
     both = F.stack(F.lit(2), *of_line, *of_order).alias(*credit)
     fresh = spread.distinct(lines.select("*", both), "order_id", ["order_time", *credit])
-    seconds = F.unix_seconds("order_time")
+    seconds = F.unix_seconds(unshifted("order_time"))
     minute = format_time(F.timestamp_seconds(seconds - F.pmod(seconds, 60)))
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -204,7 +204,8 @@ def _read_to_join(
     spark: SparkSession, topic: str, schema: StructType, run: Run, trusted: bool = False
 ) -> DataFrame:
     """A stream with positions, by which even the copies of a single row can be scattered."""
-    return read_topic(spark, topic, schema, replace(run.intake, positions=True), trusted)
+    intake = replace(run.intake, positions=True, identities=True)
+    return read_topic(spark, topic, schema, intake, trusted)
 
 
 def _pinned(spark: SparkSession, run: Run, *spreads: Spread) -> list[Spread]:

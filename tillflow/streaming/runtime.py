@@ -8,19 +8,22 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from enum import Enum
+from functools import cached_property
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillflow.functions.columns import ColumnOrName, as_column, named
-from tillflow.functions.times import duration, interval, parked
+from tillflow.functions.columns import named
+from tillflow.functions.times import TIME_SHIFT, duration, interval, shifted
+from tillflow.schemas import IDENTITY
 from tillflow.session import overridden
 from tillflow.sources.files import Location
 from tillflow.sources.topics import Intake, create_topics, read_topic, write_topic
+from tillflow.streaming.pacing import FedQuery, PacedInput, release_in_order
 
 # A lateness so long that no row is ever late, and an instant that closes all windows despite it.
 _UNLIMITED = timedelta(days=5_000_000)
@@ -28,6 +31,7 @@ _END_OF_TIME_MS = 10**15
 
 _CLOCK = "clock"
 _END_TICK = "end"
+_READING = "_clock_reading"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _ON_DISK_STATE = {
@@ -78,9 +82,10 @@ class Run:
         grace: Added to the job's lateness limit, or to that of every job in a chain.
         keep_late: Ignore the job's lateness limit, as a replay of stored input needs. Windows then
             stay open until a ``FINAL`` run.
-        most_ahead: Ignore rows timed further than this in the future. One such row would otherwise
-            close every window before it.
-        batch_limit: The most files or messages per input and micro-batch, except when finishing.
+        most_ahead: A row timed further than this after its arrival does not move the job's clock,
+            or it would close every window before it. It waits in state for its own window.
+        batch_limit: Work off what has arrived in ordered slices of about this many files per
+            input; see ``pacing``. The output is the same. It must be set at the job's first start.
         parsers: Tasks that JSON text is dealt out to, for inputs with few files or partitions.
         state_partitions: Fixed at the first start; by default the session's shuffle partitions.
         state_on_disk: Keep state in RocksDB, so that it may outgrow the executors' heap.
@@ -91,7 +96,7 @@ class Run:
     trigger: timedelta = timedelta(seconds=5)
     grace: timedelta = timedelta(0)
     keep_late: bool = False
-    most_ahead: timedelta | None = None
+    most_ahead: timedelta = timedelta(seconds=1)
     batch_limit: int | None = None
     parsers: int | None = None
     state_partitions: int | None = None
@@ -103,9 +108,7 @@ class Run:
 
     @property
     def intake(self) -> Intake:
-        # The end of the input must not come before the last row, so a final run takes all at once.
-        limit = None if self.mode is Mode.FINAL else self.batch_limit
-        return Intake(streaming=True, batch_limit=limit, parsers=self.parsers)
+        return Intake(streaming=True, parsers=self.parsers)
 
     def read(
         self, spark: SparkSession, address: str, schema: StructType, trusted: bool = False
@@ -119,42 +122,62 @@ class Run:
         saved.publish_text(json.dumps(value))
         return json.loads(saved.read_text())
 
-    def expiring(self, rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
-        """``rows`` under a watermark that only serves to let go of old state, if any may go."""
-        if self.keep_late:
-            return rows
-        return self._plausible(rows, time).withWatermark(time, duration(lateness + self.grace))
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """A job's only input, for which ``seq`` and not time decides what is to come first."""
+        return self._paced(rows, F.col("seq"), "rows")
+
+    def expiring(
+        self, rows: DataFrame, time: str, lateness: timedelta, together: Column | None = None
+    ) -> DataFrame:
+        """``rows`` under a watermark that only serves to let go of old state, if any may go.
 
-    def window_time(self, time: ColumnOrName) -> Column:
-        """``time`` as windows should see it: ``parked`` if even very old rows are to be kept."""
-        return parked(time) if self.keep_late else as_column(time)
+        Each such input of a job needs its own name for ``time``, which may come back ``shifted``.
+        Rows that agree in ``together``, an instant up to their time, share a slice.
+        """
+        if self._layout(rows.sparkSession)["paced"]:
+            return self.watermarked(rows, time, lateness, name=time, together=together)
+        if not self.keep_late:
+            rows = rows.where(F.col(time).isNotNull())
+            readings = rows.withColumn(_READING, F.when(self._is_plausible(rows, time), F.col(time)))
+            rows = _timed_by(readings.withWatermark(_READING, duration(lateness + self.grace)), time)
+        return _once(rows, time)
 
     def watermarked(
-        self, rows: DataFrame, time: str, lateness: timedelta, as_given: bool = False
+        self,
+        rows: DataFrame,
+        time: str,
+        lateness: timedelta,
+        name: str = "rows",
+        together: Column | None = None,
+        as_given: bool = False,
+        by_wall_clock: bool = False,
     ) -> DataFrame:
         """The rows that have a ``time``, under a watermark ``lateness`` behind the latest one.
 
-        The watermark also follows the ticks of ``advance_clock`` and ``end_input``, so windows can
-        close while no rows arrive. With several watermarked inputs the slowest one governs. Unless
-        ``as_given``, the time comes back as its ``window_time``.
+        The watermark also follows the ticks of ``advance_clock`` and ``end_input`` and, if asked,
+        the wall clock, so windows can close while no rows arrive. Each input of a job has its own
+        ``name``, and the slowest one governs. In a job that began with ``keep_late`` the time comes
+        back ``shifted``, unless it is wanted ``as_given``.
         """
-        clock = Location(rows.sparkSession, self.checkpoint) / _CLOCK
-        clock.create()
-        ticks = rows.sparkSession.readStream.text(clock.path).select(
-            F.timestamp_millis(F.col("value").cast("bigint")).alias(time)
-        )
-        rows = self._plausible(rows, time)
-        if not as_given:
-            rows = rows.withColumn(time, self.window_time(time))
-        payload = F.struct(*(named(name) for name in rows.columns if name != time))
+        spark = rows.sparkSession
+        order = F.unix_millis(time if together is None else together)
+        rows = self._paced(rows.where(F.col(time).isNotNull()), order, name)
+        moved = shifted if self._layout(spark)["shifted"] and not as_given else F.col
+        payload = F.struct(*(moved(time).alias(time) if n == time else named(n) for n in rows.columns))
+        reading = F.when(self._is_plausible(rows, time), moved(time))
+        ticks = self._ticks(spark, by_wall_clock).select(moved("tick").alias(_READING))
         both = (
-            rows.select(time, payload.alias("_row"))
+            rows.select(reading.alias(_READING), payload.alias("_row"))
             .unionByName(ticks, allowMissingColumns=True)
-            .withWatermark(time, duration(_UNLIMITED if self.keep_late else lateness + self.grace))
+            .withWatermark(_READING, duration(_UNLIMITED if self.keep_late else lateness + self.grace))
         )
         # A generator drops the ticks, because filters would be pushed ahead of the watermark.
         unpacked = F.inline(F.when(F.col("_row").isNotNull(), F.array("_row")))
-        return both.select(time, unpacked).select(*map(named, rows.columns))
+        return _once(_timed_by(both.select(_READING, unpacked), time), time)
+
+    def phase(self, spark: SparkSession, period: timedelta) -> timedelta:
+        """Where in each ``period`` windows over ``watermarked`` time start, to be epoch-aligned."""
+        return TIME_SHIFT % period if self._layout(spark)["shifted"] else timedelta(0)
 
     def forward(
         self, rows: DataFrame, topic: str, key: str | None = None, output_mode: str = "append"
@@ -177,10 +200,8 @@ class Run:
         also compute all of the batch, since that is what commits the state.
         """
         spark = rows.sparkSession
-        checkpoint = Location(spark, self.checkpoint)
-        if self.mode is Mode.FINAL:
-            end_input(spark, self.checkpoint)
-        elif (checkpoint / f"{_CLOCK}/{_END_TICK}").exists():
+        ended = Location(spark, f"{self.checkpoint}/{_CLOCK}/{_END_TICK}")
+        if self.mode is not Mode.FINAL and ended.exists():
             raise ValueError(f"the input of the job at {self.checkpoint} was declared complete")
 
         writer_id = self.pinned(spark, "writer-id", uuid4().hex[:12])
@@ -191,17 +212,85 @@ class Run:
                 write(batch, Batch(number, f"{number:09d}-by-{writer_id}"))
 
         stream = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
-        if self.mode is Mode.LIVE:
-            stream.trigger(processingTime=duration(self.trigger))
-        else:
+        stream.option("checkpointLocation", self.checkpoint)
+        inputs = list(self._paced_inputs.values())
+        self._paced_inputs.clear()
+        if inputs:
+            return self._start_paced(spark, stream, inputs)
+        if self.mode is Mode.FINAL:
+            end_input(spark, self.checkpoint)
+        return self._launch(spark, stream, self.trigger if self.mode is Mode.LIVE else None)
+
+    def _start_paced(
+        self, spark: SparkSession, stream: DataStreamWriter, inputs: list[PacedInput]
+    ) -> StreamingQuery:
+        """Work off the backlog before returning, and then stop or go on live."""
+        for source in inputs:
+            self._launch(spark, source.slicer(self.batch_limit), every=None).awaitTermination()
+        job = self._launch(spark, stream, self.trigger if self.mode is Mode.LIVE else timedelta(0))
+        try:
+            for start in release_in_order(inputs):
+                if self.mode is Mode.FINAL:
+                    _tick(spark, self.checkpoint, start - 1)
+                job.processAllAvailable()
+            if self.mode is Mode.LIVE:
+                feeders = [self._launch(spark, source.forwarder(), self.trigger) for source in inputs]
+                return FedQuery(job, feeders)
+            job.processAllAvailable()
+            if self.mode is Mode.FINAL:
+                end_input(spark, self.checkpoint)
+                job.processAllAvailable()
+        except BaseException:
+            job.stop()
+            raise
+        job.stop()
+        return job
+
+    def _launch(
+        self, spark: SparkSession, stream: DataStreamWriter, every: timedelta | None
+    ) -> StreamingQuery:
+        if every is None:
             stream.trigger(availableNow=True)
-        with _starting, overridden(spark, self._settings(checkpoint)):
-            return stream.option("checkpointLocation", self.checkpoint).start()
+        else:
+            stream.trigger(processingTime=duration(every))
+        with _starting, overridden(spark, self._settings(Location(spark, self.checkpoint))):
+            return stream.start()
+
+    @cached_property
+    def _paced_inputs(self) -> dict[str, PacedInput]:
+        """The inputs of the job that is being declared, until it starts."""
+        return {}
 
-    def _plausible(self, rows: DataFrame, time: str) -> DataFrame:
-        if self.most_ahead is None:
-            return rows.where(F.col(time).isNotNull())
-        return rows.where(F.col(time) <= F.current_timestamp() + interval(self.most_ahead))
+    def _paced(self, rows: DataFrame, order: Column, name: str) -> DataFrame:
+        if not self._layout(rows.sparkSession)["paced"]:
+            return rows
+        folder = Location(rows.sparkSession, f"{self.checkpoint}/inputs/{name}")
+        self._paced_inputs[name] = PacedInput(rows, order, folder)
+        return self._paced_inputs[name].released()
+
+    def _layout(self, spark: SparkSession) -> dict[str, bool]:
+        wanted = {"paced": self.batch_limit is not None, "shifted": self.keep_late}
+        layout = self.pinned(spark, "layout", wanted)
+        if wanted["paced"] and not layout["paced"]:
+            raise ValueError(f"the job at {self.checkpoint} was first started without a batch limit")
+        return layout
+
+    def _ticks(self, spark: SparkSession, by_wall_clock: bool) -> DataFrame:
+        """A stream of instants that the job's clock is to reach."""
+        clock = Location(spark, self.checkpoint) / _CLOCK
+        clock.create()
+        lead = _UNLIMITED // timedelta(milliseconds=1) if self.keep_late else 0
+        told = F.timestamp_millis(F.col("value").cast("bigint") + lead)
+        ticks = spark.readStream.text(clock.path).select(told.alias("tick"))
+        if not by_wall_clock:
+            return ticks
+        beats = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        return ticks.union(beats.select(F.current_timestamp()))
+
+    def _is_plausible(self, rows: DataFrame, time: str) -> Column:
+        now = F.current_timestamp()
+        arrival = F.least("received_at", now) if "received_at" in rows.columns else now
+        return F.col(time) <= arrival + interval(self.most_ahead)
 
     def _settings(self, checkpoint: Location) -> dict[str, str]:
         settings = dict(_ON_DISK_STATE) if self.state_on_disk else {}
@@ -214,10 +303,23 @@ class Run:
 
 def advance_clock(spark: SparkSession, checkpoint: str, instant: datetime) -> None:
     """Tell the job at ``checkpoint`` that its inputs, idle ones too, have reached ``instant``."""
-    ms = str(int(instant.timestamp() * 1000))
-    Location(spark, f"{checkpoint}/{_CLOCK}/{ms}").publish_text(ms)
+    _tick(spark, checkpoint, int(instant.timestamp() * 1000))
 
 
 def end_input(spark: SparkSession, checkpoint: str) -> None:
     """Tell the job at ``checkpoint`` that no more input will come."""
     Location(spark, f"{checkpoint}/{_CLOCK}/{_END_TICK}").publish_text(str(_END_OF_TIME_MS))
+
+
+def _tick(spark: SparkSession, checkpoint: str, ms: int) -> None:
+    Location(spark, f"{checkpoint}/{_CLOCK}/{ms}").publish_text(str(ms))
+
+
+def _timed_by(readings: DataFrame, time: str) -> DataFrame:
+    """Make ``time`` the event time, under the watermark that only the clock readings move."""
+    return readings.withMetadata(time, readings.schema[_READING].metadata).drop(_READING)
+
+
+def _once(rows: DataFrame, time: str) -> DataFrame:
+    """Drop what a retried writer sent again. The watermark bounds how long that is remembered."""
+    return rows.dropDuplicates([IDENTITY, time]).drop(IDENTITY) if IDENTITY in rows.columns else rows

@@ -7,7 +7,9 @@ instead of losing rows. ``runtime.advance_clock`` moves such a job on.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,7 @@ from pyspark.sql.types import StructType
 from tillflow import schemas
 from tillflow.functions.times import epoch_time, parse_time
 from tillflow.operators import products, summaries
-from tillflow.operators.keywords import (
-    MOST_COMPILED_ENTRIES,
-    DictionaryTooLarge,
-    register_split_words,
-)
+from tillflow.operators.keywords import register_split_words
 from tillflow.operators.lookups import with_province
 from tillflow.operators.orders import LINE_BOUNDS, PAYMENT_BOUNDS
 from tillflow.operators.products import LINE_SHARE, union_measures
@@ -39,7 +37,11 @@ from tillflow.streaming.views import query_topic
 WALL_CLOCK = "current_timestamp()"
 
 _SEARCHES = "SELECT event_time, page.item AS phrase FROM page_view WHERE page.item_type = 'keyword'"
-_SEARCHED_WORDS = f"SELECT event_time, word FROM ({_SEARCHES}), LATERAL split_words(phrase)"
+_WORD_COUNTS = """
+    SELECT window, word AS keyword, 'SEARCH' AS source, sum(ct) AS ct
+    FROM {{phrases}}, LATERAL {split_words}(phrase)
+    GROUP BY window, word
+"""
 
 
 def summarize_visitors(
@@ -53,11 +55,12 @@ def summarize_visitors(
     lateness: timedelta = timedelta(seconds=10),
 ) -> StreamingQuery:
     """Roll page views, daily visits and bounces into the visitor summary."""
-    needed = schemas.pick(schemas.PAGE_VIEW, "common", "page", "ts")
+    needed = schemas.pick(schemas.PAGE_VIEW, "common", "page", "ts", "received_at")
     streams = [run.read(spark, topic, needed) for topic in (pages, visits, bounces)]
-    inputs = visitor_measures(*streams)
-    measures = union_measures(*(run.watermarked(rows, "event_time", lateness) for rows in inputs))
-    return _store(summaries.visitor_stats(measures, size), table, run)
+    inputs = dict(zip(("pages", "visits", "bounces"), visitor_measures(*streams), strict=True))
+    measures = _each_watermarked(inputs, lateness, run)
+    stats = summaries.visitor_stats(measures, size, run.phase(spark, size))
+    return run.start(stats, lambda rows, batch: write_stats(rows, table, batch.name))
 
 
 def summarize_keywords(
@@ -68,31 +71,27 @@ def summarize_keywords(
     run: Run,
     size: timedelta = WINDOW_SIZE,
     lateness: timedelta = timedelta(seconds=1),
-    most_compiled: int = MOST_COMPILED_ENTRIES,
 ) -> StreamingQuery:
     """Cut search phrases into words and count them into the keyword summary.
 
-    A dictionary of more than ``most_compiled`` entries has to be joined. The job then counts whole
-    phrases, and cuts those of each window as it closes.
+    The job counts whole phrases and cuts those of each window as it closes, so a popular phrase is
+    cut once. It uses the dictionary as that was when the job started.
     """
+    split_words = f"split_words_{uuid4().hex}"
+    register_split_words(read_topic(spark, dictionary, schemas.SEARCH_WORD), split_words)
+    searched = schemas.pick(schemas.PAGE, "item", "item_type")
+    needed = schemas.struct(page=searched, ts=schemas.LONG, received_at=schemas.INSTANT)
+    searches = query_topic(
+        spark, _SEARCHES, "page_view", pages, needed, epoch_time("ts"), lateness, run, as_given=False
+    )
 
-    def select(query: str) -> DataFrame:
-        searched = schemas.pick(schemas.PAGE, "item", "item_type")
-        needed = schemas.struct(page=searched, ts=schemas.LONG)
-        time = run.window_time(epoch_time("ts"))
-        return query_topic(spark, query, "page_view", pages, needed, time, lateness, run)
-
-    def cut_and_write(rows: DataFrame, batch: Batch) -> None:
-        entries = read_topic(rows.sparkSession, dictionary, schemas.SEARCH_WORD)
-        with spooled(rows) as counts:
-            write_stats(summaries.keyword_stats_of_phrases(counts, entries), table, batch.name)
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with spooled(rows) as phrases:
+            query = _WORD_COUNTS.format(split_words=split_words)
+            words = rows.sparkSession.sql(query, phrases=phrases)
+            write_stats(summaries.with_window_bounds(words), table, batch.name)
 
-    try:
-        entries = read_topic(spark, dictionary, schemas.SEARCH_WORD)
-        register_split_words(entries, most_compiled=most_compiled)
-    except DictionaryTooLarge:
-        return run.start(summaries.phrase_counts(select(_SEARCHES), size), cut_and_write)
-    return _store(summaries.keyword_stats(select(_SEARCHED_WORDS), size), table, run)
+    return run.start(summaries.phrase_counts(searches, size, run.phase(spark, size)), write)
 
 
 def summarize_provinces(
@@ -107,9 +106,16 @@ def summarize_provinces(
     """Sum wide order lines into the province summary."""
     needed = schemas.pick(schemas.ORDER_WIDE, *PROVINCE_KEYS, "order_id", amount, "create_time")
     query = "SELECT * EXCEPT (event_time), event_time AS order_time FROM order_wide"
-    time = run.window_time(parse_time("create_time"))
-    lines = query_topic(spark, query, "order_wide", wide_orders, needed, time, lateness, run)
-    return _store(summaries.province_stats(lines, size, amount), table, run)
+    time = parse_time("create_time")
+    lines = query_topic(
+        spark, query, "order_wide", wide_orders, needed, time, lateness, run, as_given=False
+    )
+
+    def write(by_order: DataFrame, batch: Batch) -> None:
+        write_stats(summaries.province_totals(by_order), table, batch.name)
+
+    held = summaries.province_totals_by_order(lines, size, amount, run.phase(spark, size))
+    return run.start(held, write)
 
 
 def summarize_products(
@@ -128,23 +134,23 @@ def summarize_products(
 ) -> StreamingQuery:
     """Roll everything that happens to a SKU into the product summary.
 
-    ``actions`` is one topic with a ``kind`` column, or a topic for each kind. Windows are of event
-    time unless ``window_by`` gives a SQL expression, such as ``received_at`` or ``WALL_CLOCK``.
+    ``actions`` is one topic with a ``kind`` column, or a topic for each kind. Those are parts of one
+    feed and share a watermark, so a rare kind such as refunds holds nothing up. Windows are of event
+    time unless ``window_by`` gives a SQL expression, such as ``received_at``. With ``WALL_CLOCK``
+    they close as time passes, whichever inputs are idle.
     """
     time = F.expr(window_by) if window_by else None
     viewed = run.read(spark, pages, schemas.omit(schemas.PAGE_VIEW, "common", "actions", "err"))
     of_pages = products.product_displays(viewed, time), products.product_clicks(viewed, time)
-    inputs = [
-        union_measures(*of_pages),
-        *(products.product_actions(rows, time) for rows in _read_actions(spark, actions, run)),
-    ]
+    of_actions = (products.product_actions(rows, time) for rows in _read_actions(spark, actions, run))
+    inputs = {"pages": union_measures(*of_pages), "actions": union_measures(*of_actions)}
     if wide_orders:
         lines = _read_wide_orders(spark, wide_orders, run, "sku_id", "sku_num", amount)
-        inputs.append(products.product_orders(lines, time, amount))
+        inputs["orders"] = products.product_orders(lines, time, amount)
     if wide_payments:
         paid = _read_wide_payments(spark, wide_payments, run, "sku_id", amount)
-        inputs.append(products.product_payments(paid, time, amount))
-    events = union_measures(*(run.watermarked(rows, "event_time", lateness) for rows in inputs))
+        inputs["payments"] = products.product_payments(paid, time, amount)
+    events = _each_watermarked(inputs, lateness, run, by_wall_clock=window_by == WALL_CLOCK)
 
     # A window's rows all leave the state in one batch, so the second grouping needs no state.
     def write(by_order: DataFrame, batch: Batch) -> None:
@@ -155,7 +161,8 @@ def summarize_products(
         with dimensions.serving(stats) as (facts, current):
             write_stats(summaries.enrich_product_stats(facts, current), table, batch.name)
 
-    held = summaries.product_totals_by_order(events, summaries.tumble(size), "sku_id")
+    window = summaries.tumble(size, run.phase(spark, size))
+    held = summaries.product_totals_by_order(events, window, "sku_id")
     return run.start(held, write)
 
 
@@ -172,8 +179,8 @@ def summarize_daily_sales(
     ordered = _read_wide_orders(spark, wide_orders, run, "province_id", LINE_SHARE)
     paid = _read_wide_payments(spark, wide_payments, run, "province_id", LINE_SHARE)
     sales = summaries.daily_province_sales(
-        run.watermarked(ordered, "order_time", lateness + LINE_BOUNDS.upper),
-        run.watermarked(paid, "order_time", lateness + PAYMENT_BOUNDS.upper),
+        run.watermarked(ordered, "order_time", lateness + LINE_BOUNDS.upper, "orders"),
+        run.watermarked(paid, "order_time", lateness + PAYMENT_BOUNDS.upper, "payments"),
     )
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -195,26 +202,35 @@ def rank_trending_skus(
 ) -> StreamingQuery:
     """Publish the most clicked SKUs of the past ``size``, every ``step``."""
     create_topics(spark, rankings)
-    viewed = run.read(spark, pages, schemas.pick(schemas.PAGE_VIEW, "page", "ts"))
+    viewed = run.read(spark, pages, schemas.pick(schemas.PAGE_VIEW, "page", "ts", "received_at"))
     clicks = run.watermarked(products.product_clicks(viewed), "event_time", lateness)
 
     def write(counts: DataFrame, batch: Batch) -> None:
         write_topic(summaries.trending_skus(counts, limit), rankings, batch.name)
 
-    return run.start(summaries.sliding_click_counts(clicks, size, step), write)
+    counts = summaries.sliding_click_counts(clicks, size, step, run.phase(spark, step))
+    return run.start(counts, write)
 
 
-def _store(stats: DataFrame, table: str, run: Run) -> StreamingQuery:
-    return run.start(stats, lambda rows, batch: write_stats(rows, table, batch.name))
+def _each_watermarked(
+    inputs: Mapping[str, DataFrame], lateness: timedelta, run: Run, by_wall_clock: bool = False
+) -> DataFrame:
+    return union_measures(
+        *(
+            run.watermarked(rows, "event_time", lateness, name, by_wall_clock=by_wall_clock)
+            for name, rows in inputs.items()
+        )
+    )
 
 
 def _read_actions(
     spark: SparkSession, actions: str | Mapping[str, str], run: Run
 ) -> list[DataFrame]:
+    intake = replace(run.intake, identities=True)
     if isinstance(actions, str):
-        return [run.read(spark, actions, schemas.SKU_ACTION)]
+        return [read_topic(spark, actions, schemas.SKU_ACTION, intake)]
     return [
-        run.read(spark, topic, schemas.SKU_ACTION).withColumn("kind", F.lit(kind))
+        read_topic(spark, topic, schemas.SKU_ACTION, intake).withColumn("kind", F.lit(kind))
         for kind, topic in actions.items()
     ]
 

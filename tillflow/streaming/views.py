@@ -24,13 +24,15 @@ def topic_view(
     time: Column,
     lateness: timedelta,
     run: Run,
+    as_given: bool = True,
 ) -> None:
     """Declare a topic as the stream table ``name``, with ``time`` as its ``event_time``.
 
-    Malformed messages, and those for which ``time`` is null, are not part of the table.
+    Malformed messages, and those for which ``time`` is null, are not part of the table. For
+    ``as_given``, see ``Run.watermarked``.
     """
     rows = run.read(spark, topic, schema).withColumn("event_time", time)
-    run.watermarked(rows, "event_time", lateness, as_given=True).createOrReplaceTempView(name)
+    run.watermarked(rows, "event_time", lateness, as_given=as_given).createOrReplaceTempView(name)
 
 
 def query_topic(
@@ -42,10 +44,11 @@ def query_topic(
     time: Column,
     lateness: timedelta,
     run: Run,
+    as_given: bool = True,
 ) -> DataFrame:
     """The stream that the SQL ``query`` makes of a ``topic_view`` declared just for it."""
     with _declaring:
-        topic_view(spark, name, topic, schema, time, lateness, run)
+        topic_view(spark, name, topic, schema, time, lateness, run, as_given)
         try:
             return spark.sql(query)
         finally:

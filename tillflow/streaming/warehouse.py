@@ -9,16 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow import schemas
 from tillflow.codes import ACTION_TOPICS
 from tillflow.operators.changes import Startup
 from tillflow.operators.orders import LINE_BOUNDS
+from tillflow.operators.skew import NO_SPREAD, Spread
 from tillflow.sources.dimensions import DimensionSource
-from tillflow.sources.topics import KAFKA, create_topics, topic_address
+from tillflow.sources.topics import KAFKA, create_topics, read_topic, topic_address
 from tillflow.streaming import changes, logs, orders, summaries
 from tillflow.streaming.runtime import Mode, Run
 
@@ -171,7 +173,11 @@ def _keywords(dictionary: str, at: Warehouse) -> Layer:
 def _wide_rows(feed: str, rules: str, at: Warehouse) -> list[Layer]:
     envelopes, wide_orders = at.json_topic("ods_base_db"), at.json_topic("dwm_order_wide")
     capture = partial(
-        changes.capture_changes, feed=feed, envelopes=envelopes, startup=Startup.INITIAL
+        changes.capture_changes,
+        feed=feed,
+        envelopes=envelopes,
+        startup=Startup.INITIAL,
+        unreadable=at.topic("unreadable_changes"),
     )
     route = partial(
         changes.route_change_stream,
@@ -183,19 +189,30 @@ def _wide_rows(feed: str, rules: str, at: Warehouse) -> list[Layer]:
         rejected=at.json_topic("rejected_changes"),
         rules_by_seq=not feed.startswith(KAFKA),
     )
-    join_lines = partial(
-        orders.widen_orders,
-        orders=at.json_topic("dwd_order_info"),
-        details=at.json_topic("dwd_order_detail"),
-        dimensions=DimensionSource(at.dimension_store),
-        wide_orders=wide_orders,
-    )
-    join_payments = partial(
-        orders.widen_payments,
-        payments=at.json_topic("dwd_payment_info"),
-        wide_orders=wide_orders,
-        wide_payments=at.json_topic("dwm_payment_wide"),
-    )
+    placed, listed, paid = map(at.json_topic, _TRADE_FACTS[:3])
+
+    @cache
+    def spreads(spark: SparkSession, is_complete: bool) -> tuple[Spread, Spread, Spread]:
+        """The salting for orders, lines and payments. Hot orders show only in complete input."""
+        if not is_complete:
+            return NO_SPREAD, orders.LIVE_SPREAD, NO_SPREAD
+        return tuple(
+            Spread.measured(read_topic(spark, topic, schemas.struct(**{key: schemas.LONG})), key)
+            for topic, key in ((placed, "id"), (listed, "order_id"), (paid, "order_id"))
+        )
+
+    def join_lines(spark: SparkSession, run: Run) -> StreamingQuery:
+        of_orders, of_lines, _ = spreads(spark, run.mode is Mode.FINAL)
+        places = placed, listed, DimensionSource(at.dimension_store), wide_orders
+        return orders.widen_orders(spark, *places, run, spread=of_lines, order_spread=of_orders)
+
+    def join_payments(spark: SparkSession, run: Run) -> StreamingQuery:
+        of_orders, of_lines, of_payments = spreads(spark, run.mode is Mode.FINAL)
+        places = paid, wide_orders, at.json_topic("dwm_payment_wide")
+        return orders.widen_payments(
+            spark, *places, run, spread=of_lines | of_orders, payment_spread=of_payments
+        )
+
     return [
         {"capture": capture},
         {"routing": route},
