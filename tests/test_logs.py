@@ -22,6 +22,10 @@ def test_dirty_lines_keep_their_text_and_get_the_first_reason(spark):
         "null": "not_object",
         "[1]": "not_object",
         log_line("a") * 2: "not_object",
+        log_line("a") + '],"x":[1': "not_object",
+        log_line("a") + '],"closed":true} junk': "not_object",
+        log_line("a") + ',{"_seal":"1"}]} junk': "not_object",
+        '{}],"values":[{"_seal":"1"},' + log_line("a") + ',{"_seal":"1"}]} junk': "not_object",
         "{}": "no_mid",
         '{"common":"a","ts":1}': "no_mid",
         '{"common":{"mid":null},"ts":1}': "no_mid",

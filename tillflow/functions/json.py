@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 
 from tillflow.functions.columns import ColumnOrName, as_column, named, with_computed_once
 from tillflow.functions.numbers import parse_integer
-from tillflow.schemas import FLAG, IMAGE, TEXT, struct
+from tillflow.schemas import IMAGE, TEXT, struct
 
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
@@ -29,6 +29,8 @@ _STRICT_SYNTAX = {
     "columnNameOfCorruptRecord": "rejected",
 }
 
+_SEAL = "_seal"
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _NEXT_FRACTION = rf'\G((?:[^":]++|{_STRING}|:(?!\s*{_FRACTION}))*+:\s*)({_FRACTION})'
@@ -62,16 +64,21 @@ def typed_fields(record: ColumnOrName, schema: StructType) -> list[Column]:
 
 def json_object(text: ColumnOrName, shape: StructType | MapType = IMAGE) -> Column:
     """The object in ``text`` as ``as_text(shape)``; null unless it is exactly one JSON object."""
+    seal = F.xxhash64(text).cast("string")
     text = _quote_fractions(as_column(text)) if _may_hold_amounts(shape) else as_column(text)
-    # Spark's parsers stop after the first value and ignore what follows. Inside a frame, trailing
-    # text is a syntax error or shows as a second value.
-    frame = struct(values=ArrayType(as_text(shape)), closed=FLAG, rejected=TEXT)
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    # Spark's parsers stop after the first value and ignore what follows. So the text is put in an
+    # array between two seals, where anything more is a syntax error or a fourth element. A seal is
+    # a hash of the text, which therefore cannot close the array with a seal of its own.
+    is_struct = isinstance(shape, StructType)
+    element = struct(as_text(shape), **{_SEAL: TEXT}) if is_struct else IMAGE
+    frame = struct(values=ArrayType(element), rejected=TEXT)
+    opening, middle, closing = f'{{"values":[{{"{_SEAL}":"', f',{{"{_SEAL}":"', '"}]}'
+    framed = F.concat(F.lit(opening), seal, F.lit('"},'), text, F.lit(middle), seal, F.lit(closing))
     # The second parser only sees documents in which the first met a value of the wrong shape. It
     # is slower, but loses just that value where the first would lose the array around it.
     return F.coalesce(
-        _only_value(F.from_json(framed, frame, _STRICT_SYNTAX)),
-        _only_value(F.try_parse_json(framed).try_cast(frame)),
+        _sealed_value(F.from_json(framed, frame, _STRICT_SYNTAX), seal, is_struct),
+        _sealed_value(F.try_parse_json(framed).try_cast(frame), seal, is_struct),
     )
 
 
@@ -114,8 +121,12 @@ def _quote_fractions(text: Column) -> Column:
     return F.when(text.rlike(r":\s*-?[0-9]++[.eE]"), quoted).otherwise(text)
 
 
-def _only_value(frame: Column) -> Column:
-    whole = F.filter(
-        F.array(frame), lambda f: f.closed & f.rejected.isNull() & (F.size(f["values"]) == 1)
-    )
-    return F.get(F.get(whole, 0)["values"], 0)
+def _sealed_value(parsed: Column, seal: Column, is_struct: bool) -> Column:
+    def between_seals(frame: Column) -> Column:
+        first, value, last = (F.get(frame["values"], place) for place in range(3))
+        is_sealed = (F.size(frame["values"]) == 3) & (first[_SEAL] == seal) & (last[_SEAL] == seal)
+        content = value.dropFields(_SEAL) if is_struct else value
+        return F.when(is_sealed & frame.rejected.isNull(), content)
+
+    # As the element of an array, the frame is parsed once however often it is looked at.
+    return F.get(F.transform(F.array(parsed), between_seals), 0)
