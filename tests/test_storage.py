@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -8,9 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import odd_shop
-from tests.support import assert_rows, at, fact, frame, rule, shop_text
+from tests.support import assert_rows, at, fact, frame, plan_of, rule, shop_text
 from tillflow import backfills, schemas
+from tillflow.functions.days import Days
 from tillflow.operators.lookups import Dimensions
+from tillflow.session import overridden
 from tillflow.sources import topics
 from tillflow.sources.day_table import DayTable, write_stats
 from tillflow.sources.dimension_store import DimensionStore
@@ -133,7 +136,7 @@ def test_upserts_commute_and_can_be_repeated(spark, tmp_path, compact_after, lar
         table.upsert_images(frame(spark, batches[name], IMAGES), name)
 
     assert_rows(table.read(), [(1, None, "new"), (2, "F", "old"), (3, None, None)])
-    assert bool(table.superseded()) == (compact_after == 1)
+    assert bool(table.superseded()) == (compact_after == 1 or large_bytes == 0)
 
 
 def test_a_retried_batch_sees_the_table_as_it_was_before(spark, tmp_path):
@@ -144,6 +147,62 @@ def test_a_retried_batch_sees_the_table_as_it_was_before(spark, tmp_path):
     assert_rows(table.read(), [(1, "v3")])
 
 
+def test_small_upserts_compactions_and_lookups_touch_only_their_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), large_bytes=0, buckets=4).ensure(schemas.SPU, "id")
+    table.load(spark.range(4000).withColumn("spu_name", F.md5(F.col("id").cast("string"))))
+
+    def written_by(action):
+        before = set(tmp_path.glob("bucket=*/**/*.parquet"))
+        action()
+        added = set(tmp_path.glob("bucket=*/**/*.parquet")) - before
+        return {path.relative_to(tmp_path).parts[:2] for path in added}
+
+    assert not written_by(lambda: table.upsert_rows(frame(spark, [(7, "new")], schemas.SPU), 1))
+    ((bucket, tier),) = written_by(table.compact)
+    assert tier == "changes"
+    looked_up = table.read(keys=frame(spark, [(7,)], "id int"))
+    assert all(f"/{bucket}/" in name for name in looked_up.inputFiles())
+    assert_rows(looked_up, [(7, "new")])
+
+    table.upsert_rows(table.read().withColumn("spu_name", F.upper("spu_name")), 2)
+    assert sum(tier == "base" for _, tier in written_by(table.compact)) == 4
+    assert table.read().count() == table.read().where("spu_name = upper(spu_name)").count() == 4000
+
+
+def test_a_day_is_compacted_once_appends_have_moved_on(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path), compact_after=2)
+    rows = [(1, MONDAY), (2, MONDAY), (3, MONDAY), (4, TUESDAY)]
+    for row in [*rows, rows[-1]]:
+        table.append(frame(spark, [row], DAILY), str(row[0]))
+    assert len(table.read([MONDAY]).inputFiles()) == 1
+    assert_rows(table.read(), rows)
+
+
+@pytest.mark.parametrize(
+    "store",
+    [
+        backfills.store_order_lines,
+        backfills.store_wide_payments,
+        backfills.store_visitor_stats,
+        backfills.store_product_stats,
+    ],
+)
+def test_rebuilding_one_day_gives_that_day_of_a_full_rebuild(spark, odd_dir, tmp_path, store):
+    tables = ShopTables(spark, odd_dir)
+    whole = store(tables, f"{tmp_path}/whole")
+    for day in (date(2024, 3, 7), FRIDAY):
+        expected = whole.read([day]).collect()
+        assert expected
+        assert_rows(store(tables, f"{tmp_path}/{day}", days=Days(day, day)).read(), expected)
+
+
+def test_a_range_of_days_reaches_the_scans(spark, odd_dir):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(ShopTables(spark, odd_dir).around(Days(FRIDAY, FRIDAY)).product_events())
+    pushed = re.findall("PushedFilters: .*", plan)
+    assert pushed and all(re.search(r"GreaterThanOrEqual\((ts|create_time),", text) for text in pushed)
+
+
 def test_a_table_keeps_its_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path)).ensure(schemas.SPU, "id")
     with pytest.raises(ValueError, match="keyed by id"):

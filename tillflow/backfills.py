@@ -1,16 +1,19 @@
 """Batch jobs that build or repair stored layers from the shop's stored tables.
 
 Each replaces its output, or the days of it that the input covers, so all can safely be run again.
+Those that take ``days`` read and replace only those; by default they rebuild all days.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import MAXYEAR, MINYEAR, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
+from tillflow.functions.days import Days
 from tillflow.functions.times import DAY, interval, shop_date
 from tillflow.operators import lateness, logs, orders, routing, sketches, summaries
 from tillflow.operators.history import inserted_orders
@@ -49,10 +52,13 @@ def store_typed_orders(tables: ShopTables, table: str, quarantine: str) -> DataF
         return replace_snapshot(inserted.where("usable").select("seq", *fields, *derived), table)
 
 
-def store_order_lines(tables: ShopTables, table: str, bounds: Bounds = LINE_BOUNDS) -> DayTable:
+def store_order_lines(
+    tables: ShopTables, table: str, bounds: Bounds = LINE_BOUNDS, days: Days | None = None
+) -> DayTable:
     """Store orders joined to their lines, by order day."""
     lag = F.unix_seconds("detail_time") - F.unix_seconds("order_time")
-    pairs = tables.order_lines(bounds).select(
+    reach = days and replace(days, margin=max(abs(bounds.lower), abs(bounds.upper)))
+    pairs = tables.around(reach).order_lines(bounds).select(
         "detail_id",
         "order_id",
         "sku_id",
@@ -64,49 +70,62 @@ def store_order_lines(tables: ShopTables, table: str, bounds: Bounds = LINE_BOUN
         "create_time",
         lag.cast("int").alias("lag_s"),
     )
-    return replace_stats(pairs, table, time="create_time")
+    return _replace_days(pairs, table, days, "create_time")
 
 
-def store_wide_orders(tables: ShopTables, table: str, as_of: date | None = None) -> DayTable:
+def store_wide_orders(
+    tables: ShopTables, table: str, as_of: date | None = None, days: Days | None = None
+) -> DayTable:
     """Store enriched order lines, by order day."""
-    wide = orders.order_wide(tables.order_lines(), tables.dimensions(), as_of)
-    return replace_stats(wide, table, time="create_time")
+    wide = orders.order_wide(tables.around(days).order_lines(), tables.dimensions(), as_of)
+    return _replace_days(wide, table, days, "create_time")
 
 
-def store_wide_payments(tables: ShopTables, table: str, as_of: date | None = None) -> DayTable:
+def store_wide_payments(
+    tables: ShopTables, table: str, as_of: date | None = None, days: Days | None = None
+) -> DayTable:
     """Store payments joined to their enriched order lines, by order day."""
+    tables = tables.around(days)
     wide = orders.order_wide(tables.order_lines(), tables.dimensions(), as_of)
     payments = orders.parse_payments(tables.read("payment_info"))
     paid = orders.payment_wide(orders.with_order_time(wide), payments)
-    return replace_stats(paid.select(*schemas.PAYMENT_WIDE.names), table, time="order_create_time")
+    return _replace_days(paid.select(*schemas.PAYMENT_WIDE.names), table, days, "order_create_time")
 
 
-def store_visitor_stats(tables: ShopTables, table: str) -> DayTable:
+def store_visitor_stats(tables: ShopTables, table: str, days: Days | None = None) -> DayTable:
     """Rebuild the visitor summary."""
-    measures = summaries.all_visitor_measures(tables.read("page_log"))
-    return replace_stats(summaries.visitor_stats(measures), table)
+    measures = summaries.all_visitor_measures(tables.around(days).read("page_log"))
+    return _replace_days(summaries.visitor_stats(measures), table, days)
 
 
-def store_keyword_stats(tables: ShopTables, table: str) -> DayTable:
+def store_keyword_stats(tables: ShopTables, table: str, days: Days | None = None) -> DayTable:
     """Rebuild the keyword summary."""
-    words = summaries.searched_words(tables.read("page_log"), tables.read("search_words"))
-    return replace_stats(summaries.keyword_stats(words), table)
+    pages = tables.around(days).read("page_log")
+    words = summaries.searched_words(pages, tables.read("search_words"))
+    return _replace_days(summaries.keyword_stats(words), table, days)
 
 
-def store_product_stats(tables: ShopTables, table: str, amount: str = LINE_SHARE) -> DayTable:
+def store_product_stats(
+    tables: ShopTables, table: str, amount: str = LINE_SHARE, days: Days | None = None
+) -> DayTable:
     """Rebuild the product summary."""
-    stats = summaries.product_stats(tables.product_events(amount))
+    stats = summaries.product_stats(tables.around(days).product_events(amount))
     dimensions = tables.dimensions(*PRODUCT_DIMENSIONS)
-    return replace_stats(summaries.enrich_product_stats(stats, dimensions), table)
+    return _replace_days(summaries.enrich_product_stats(stats, dimensions), table, days)
 
 
 def store_province_stats(
-    tables: ShopTables, table: str, amount: str = LINE_SHARE, until: datetime | None = None
+    tables: ShopTables,
+    table: str,
+    amount: str = LINE_SHARE,
+    until: datetime | None = None,
+    days: Days | None = None,
 ) -> DayTable:
     """Rebuild the province summary, from the rows that had arrived before ``until`` if given."""
+    tables = tables.around(days)
     arrived = F.col("received_at") < until if until else F.lit(True)
     placed, listed = (tables.read(name).where(arrived) for name in ("order_info", "order_detail"))
-    return replace_stats(_province_stats(tables, placed, listed, amount), table)
+    return _replace_days(_province_stats(tables, placed, listed, amount), table, days)
 
 
 def repair_province_stats(
@@ -173,6 +192,13 @@ def seed_dimension(tables: ShopTables, name: str, table: str) -> KeyedTable:
     return KeyedTable(tables.spark, table).ensure(TABLE_SCHEMAS[name], "id").load(tables.read(name))
 
 
+def _replace_days(rows: DataFrame, table: str, days: Days | None, time: str = "stt") -> DayTable:
+    if days is None:
+        return replace_stats(rows, table, time=time)
+    on_days = F.col(time).between(f"{days.first} 00:00:00", f"{days.last} 23:59:59")
+    return replace_stats(rows.where(on_days), table, days.each(), time)
+
+
 def _order_days(placed: DataFrame, listed: DataFrame) -> list[date]:
     """The days of these orders, and of any order that one of these lines could belong to."""
     ends = [F.col("detail_time") - interval(end) for end in (LINE_BOUNDS.lower, LINE_BOUNDS.upper)]

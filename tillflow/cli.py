@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillflow import backfills, dashboard
+from tillflow.functions.days import Days
 from tillflow.functions.times import SHOP_ZONE
 from tillflow.operators.orders import Bounds
 from tillflow.operators.skew import Spread
@@ -91,6 +92,7 @@ _OPTION_TYPES: Mapping[object, tuple[str, Callable[[SparkSession, str], object]]
     datetime: ("SHOP_TIME", lambda _, text: datetime.fromisoformat(text).replace(tzinfo=SHOP_ZONE)),
     timedelta: ("DURATION", lambda _, text: parse_duration(text)),
     Bounds: ("LOWER,UPPER", lambda _, text: Bounds(*map(parse_duration, text.split(",")))),
+    Days: ("FIRST,LAST", lambda _, text: Days(*map(date.fromisoformat, text.split(",", 1)))),
     Spread: ("SALTS", lambda _, text: Spread(int(text))),
     StructType: ("DDL", lambda _, text: StructType.fromDDL(text)),
     DayTable: ("FOLDER", DayTable),

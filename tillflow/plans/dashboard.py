@@ -1,10 +1,12 @@
-"""Plans that store a summary of all days and then answer one dashboard question from it."""
+"""Plans that store one day's summary and then answer one dashboard question from it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import backfills, dashboard
+from tillflow.functions.days import Days
+from tillflow.functions.times import resolve_day
 from tillflow.operators.lookups import Dimensions
 from tillflow.operators.products import product_orders
 from tillflow.operators.summaries import enrich_product_stats, product_stats
@@ -16,20 +18,21 @@ from tillflow.sources.shop_tables import ShopTables
 
 def gmv(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) -> DataFrame:
     """The day's total order amount."""
-    return dashboard.gmv(_ordered_products(spark, data_dir), day)
+    return dashboard.gmv(_ordered_products(spark, data_dir, day), day)
 
 
 def province_amounts(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) -> DataFrame:
     """The day's order amount by province."""
     tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "province-stats")
-    return dashboard.province_amounts(backfills.store_province_stats(tables, folder), day)
+    stats = backfills.store_province_stats(tables, folder, days=_only(day))
+    return dashboard.province_amounts(stats, day)
 
 
 def top_brands(
     spark: SparkSession, data_dir: str, day: int = REPORT_DAY, limit: int = 10
 ) -> DataFrame:
     """The day's best-selling brands."""
-    stats = _ordered_products(spark, data_dir, "skus", "trademarks")
+    stats = _ordered_products(spark, data_dir, day, "skus", "trademarks")
     return dashboard.top_trademarks(stats, day, limit)
 
 
@@ -37,7 +40,7 @@ def top_categories(
     spark: SparkSession, data_dir: str, day: int = REPORT_DAY, limit: int = 10
 ) -> DataFrame:
     """The day's best-selling categories."""
-    stats = _ordered_products(spark, data_dir, "skus", "categories")
+    stats = _ordered_products(spark, data_dir, day, "skus", "categories")
     return dashboard.top_categories(stats, day, limit)
 
 
@@ -45,7 +48,7 @@ def top_products(
     spark: SparkSession, data_dir: str, day: int = REPORT_DAY, limit: int = 10
 ) -> DataFrame:
     """The day's best-selling products, with their order counts."""
-    return dashboard.top_spus(_ordered_products(spark, data_dir, "skus", "spus"), day, limit)
+    return dashboard.top_spus(_ordered_products(spark, data_dir, day, "skus", "spus"), day, limit)
 
 
 def top_keywords(
@@ -53,37 +56,42 @@ def top_keywords(
 ) -> DataFrame:
     """The day's most searched words, with their weighted counts."""
     tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "keyword-stats")
-    return dashboard.top_keywords(backfills.store_keyword_stats(tables, folder), day, limit)
+    stats = backfills.store_keyword_stats(tables, folder, _only(day))
+    return dashboard.top_keywords(stats, day, limit)
 
 
 def visitors_by_flag(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) -> DataFrame:
     """The day's visitor measures by new-visitor flag."""
-    return dashboard.visitors_by_new_flag(_visitors(spark, data_dir), day)
+    return dashboard.visitors_by_new_flag(_visitors(spark, data_dir, day), day)
 
 
 def visitor_comparison(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) -> DataFrame:
     """The day's new visitors compared with the returning ones."""
-    return dashboard.visitor_comparison(_visitors(spark, data_dir), day)
+    return dashboard.visitor_comparison(_visitors(spark, data_dir, day), day)
 
 
 def visitors_by_hour(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) -> DataFrame:
     """The day's traffic for each hour that has any."""
-    return dashboard.visitors_by_hour(_visitors(spark, data_dir), day)
+    return dashboard.visitors_by_hour(_visitors(spark, data_dir, day), day)
 
 
 def hourly_series(spark: SparkSession, data_dir: str, day: int = REPORT_DAY) -> DataFrame:
     """The day's traffic as a gap-free series of 24 hours."""
-    return dashboard.hourly_series(_visitors(spark, data_dir), day)
+    return dashboard.hourly_series(_visitors(spark, data_dir, day), day)
 
 
-def _ordered_products(spark: SparkSession, data_dir: str, *kinds: str) -> DayTable:
+def _ordered_products(spark: SparkSession, data_dir: str, day: int, *kinds: str) -> DayTable:
     """A product summary of the order events, enriched from the named dimensions."""
-    tables = ShopTables(spark, data_dir)
+    tables = ShopTables(spark, data_dir).around(_only(day))
     dimensions = tables.dimensions(*kinds) if kinds else Dimensions()
     stats = enrich_product_stats(product_stats(product_orders(tables.order_lines())), dimensions)
     return replace_stats(stats, scratch_folder(spark, "product-stats"))
 
 
-def _visitors(spark: SparkSession, data_dir: str) -> DayTable:
+def _visitors(spark: SparkSession, data_dir: str, day: int) -> DayTable:
     tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "visitor-stats")
-    return backfills.store_visitor_stats(tables, folder)
+    return backfills.store_visitor_stats(tables, folder, _only(day))
+
+
+def _only(day: int) -> Days:
+    return Days(resolve_day(day), resolve_day(day))

@@ -21,11 +21,13 @@ class DayTable:
     """A table partitioned by the date column ``dt``.
 
     Live jobs append to it and backfills replace whole days, each atomically per day. Reading a day
-    lists and opens that day's folder only.
+    lists and opens that day's folder only. Once appends have moved on to a later day, an earlier one
+    of more than ``compact_after`` batches is compacted.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 100) -> None:
         self._spark = spark
+        self._compact_after = compact_after
         self._folder = Location(spark, path)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -33,8 +35,15 @@ class DayTable:
         batch = batch or new_batch_name()
         self._declare(rows)
         with staged(rows, self._folder, "dt") as stage:
-            for day in stage.names("dt="):
+            days = stage.names("dt=")
+            for day in days:
                 Revisions(self._folder / day).add(stage / day, batch)
+        # Only this batch can still be retried, so a day that it does not touch may forget the names.
+        earlier = [day for day in self._folder.names("dt=") if day < days[0]] if days else []
+        for day in earlier[-1:]:
+            content = Revisions(self._folder / day).current()
+            if content and len(content.names("batch=")) > self._compact_after:
+                self.compact([date.fromisoformat(day.removeprefix("dt="))])
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace each day that ``rows`` touch, and empty those of ``days`` that they do not."""

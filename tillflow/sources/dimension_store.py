@@ -110,16 +110,19 @@ class DimensionStore:
         """The current rows of one table, as text."""
         return self.table(name).read().drop(ROW_KEY)
 
-    def size(self, name: str) -> int:
-        return self.table(name).size()
+    def is_larger_than(self, name: str, size: int) -> bool:
+        return self.table(name).is_larger_than(size)
 
-    def dimensions(self, *kinds: str) -> Dimensions:
-        """Those of the named dimensions, by default of all six, that the store has, typed."""
+    def dimensions(self, *kinds: str, **ids: DataFrame) -> Dimensions:
+        """Those of the named dimensions, by default of all six, that the store has, typed.
+
+        A kind for which ``ids`` are given has only those rows, and only their buckets are read.
+        """
         if not self._folder.exists():
             raise FileNotFoundError(f"no dimension store at {self._folder.path}")
         return Dimensions(
             **{
-                kind: _typed_rows(self.table(name), schema)
+                kind: _typed_rows(self.table(name), schema, ids.get(kind))
                 for kind, (name, schema) in DIMENSION_TABLES.items()
                 if kind in (kinds or DIMENSION_TABLES) and self.table(name).exists()
             }
@@ -177,7 +180,7 @@ def _free_name(field: str, columns: list[StructField]) -> str:
     return name
 
 
-def _typed_rows(table: KeyedTable, schema: StructType) -> DataFrame:
+def _typed_rows(table: KeyedTable, schema: StructType, ids: DataFrame | None) -> DataFrame:
     stored = {source_field(column): named(column.name) for column in _field_columns(table)}
     missing = F.lit(None).cast("string")
     attributes = [
@@ -186,5 +189,5 @@ def _typed_rows(table: KeyedTable, schema: StructType) -> DataFrame:
     ]
     # "7" and "07" are different rows of the store, and only one may answer to the id 7.
     row_id = F.col(ROW_KEY).try_cast("bigint")
-    rows = table.read().where(row_id.cast("string") == F.col(ROW_KEY))
+    rows = table.read(ids).where(row_id.cast("string") == F.col(ROW_KEY))
     return rows.select(row_id.alias("id"), *attributes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -34,17 +34,13 @@ class DimensionSource:
     def serving(self, facts: DataFrame) -> Iterator[tuple[DataFrame, Dimensions]]:
         """A batch of facts and the current dimensions, for a block that joins them."""
         tables = (DimensionStore if self.is_store else ShopTables)(facts.sparkSession, self.path)
-        dimensions = tables.dimensions(*self.kinds)
         large = {
             kind: key
             for kind, key in _GROWING.items()
             if key in facts.columns
-            and getattr(dimensions, kind) is not None
-            and tables.size(DIMENSION_TABLES[kind][0]) > self.large_bytes
+            and kind in (self.kinds or _GROWING)
+            and tables.is_larger_than(DIMENSION_TABLES[kind][0], self.large_bytes)
         }
         with spooled(facts) if large else nullcontext(facts) as batch:
-            for kind, key in large.items():
-                wanted = batch.select(key).distinct().toDF("id")
-                narrowed = getattr(dimensions, kind).join(wanted, "id", "left_semi")
-                dimensions = replace(dimensions, **{kind: narrowed})
-            yield batch, dimensions
+            ids = {kind: batch.select(key).toDF("id") for kind, key in large.items()}
+            yield batch, tables.dimensions(*self.kinds, **ids)

@@ -130,11 +130,17 @@ class Revisions:
 
     def replace(self, staged: Location) -> None:
         """Make the files in ``staged`` the whole content."""
-        current = self.current()
-        number = int(current.path.rpartition("=")[2]) + 1 if current else 0
         with self._folder.staging() as revision:
             staged.move_to(revision / BASE_BATCH)
-            revision.move_to(self._revision(number))
+            revision.move_to(self._next())
+
+    def clear(self) -> None:
+        """Make the content empty."""
+        self._next().create()
+
+    def _next(self) -> Location:
+        current = self.current()
+        return self._revision(int(current.path.rpartition("=")[2]) + 1 if current else 0)
 
     def _revision(self, number: int) -> Location:
         return self._folder / f"revision={number:09d}"

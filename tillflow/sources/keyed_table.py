@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import json
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.functions.columns import named
@@ -20,6 +24,12 @@ from tillflow.operators.upserts import (
 from tillflow.sources.files import Location, Revisions, new_batch_name, staged
 
 _DEFINITION = "_definition-"
+_BUCKET_COUNT = "_buckets.txt"
+_BUCKET = "@bucket"
+_CHANGES, _BASE = "changes", "base"
+
+# A bucket's base is rewritten once its changes have grown to this share of it.
+_REWRITE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -33,27 +43,38 @@ class Definition:
 class KeyedTable:
     """A table that one job upserts into while others read it.
 
-    An upsert writes only the changed keys, so its cost does not grow with the table. Readers merge
-    these batches with the base, and every ``compact_after`` batches they are folded into a new one.
-    Of a base with more than ``large_bytes``, only the changed keys take part in that merge.
+    An upsert writes only the changed keys, as one more recent batch. Every ``compact_after`` batches
+    these are folded into Parquet folders by key hash, where each bucket has a base and the changes
+    to it. Only the buckets of the changed keys are touched, and a base only once its changes are
+    worth it. A lookup reads the recent batches and the buckets of its keys.
+
+    The first compaction fixes the number of buckets: at least ``buckets``, and enough that each has
+    about ``large_bytes``. Of a larger base, only the changed keys are shuffled when it is read.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, compact_after: int = 30, large_bytes: int = 2**26
+        self,
+        spark: SparkSession,
+        path: str,
+        compact_after: int = 30,
+        large_bytes: int = 2**26,
+        buckets: int = 32,
     ) -> None:
         self._spark = spark
         self._folder = Location(spark, path)
-        self._content = Revisions(self._folder)
+        self._recent = Revisions(self._folder)
         self._compact_after = compact_after
         self._large_bytes = large_bytes
+        self._least_buckets = buckets
 
     def exists(self) -> bool:
         return bool(self._folder.names(_DEFINITION))
 
-    def size(self) -> int:
-        """Bytes that a reader of the whole table scans."""
-        revision = self._content.current()
-        return revision.size() if revision else 0
+    def is_larger_than(self, size: int) -> bool:
+        """Whether a reader of the whole table scans more than so many bytes."""
+        stored = (self._stored(tier, self._buckets()) for tier in (_BASE, _CHANGES))
+        sizes = map(Location.size, chain(self._batches().values(), *stored))
+        return any(total > size for total in accumulate(sizes))
 
     def definition(self) -> Definition:
         """The table's newest definition."""
@@ -81,6 +102,8 @@ class KeyedTable:
     def load(self, rows: DataFrame) -> KeyedTable:
         """Add the initial content, one row per key. Any change, past or future, overrides it."""
         self._add(versioned_rows(rows, self.definition().schema, INITIAL_SEQ), "initial")
+        if self._recent.current().size() > self._large_bytes:
+            self.compact()
         return self
 
     def upsert_images(self, changes: DataFrame, batch: str | None = None) -> None:
@@ -103,34 +126,57 @@ class KeyedTable:
     ) -> DataFrame:
         """The current rows, with the companion columns that ``upserts.version_of`` reads.
 
-        ``keys`` limits the table to the wanted rows before anything is shuffled.
+        ``keys`` limits the table to the wanted rows, and the scan to their buckets.
         ``without_batch`` gives a retried micro-batch the table as its first attempt found it.
         """
         table = self.definition()
-        batches = [folder for name, folder in self._batches().items() if name != without_batch]
-
-        def scan(*folders: Location) -> DataFrame:
-            reader = self._spark.read.schema(versioned_schema(table.schema))
-            rows = reader.parquet(*(folder.path for folder in folders))
-            if keys is None:
-                return rows
-            return rows.join(keys.distinct().toDF(table.key), table.key, "left_semi")
-
-        if len(batches) < 2:
-            return scan(*batches)
-        *smaller, base = sorted(batches, key=Location.size)
-        if base.size() <= self._large_bytes:
-            return merge_versions(scan(*batches), table.schema, table.key)
-        return merge_into(scan(base), scan(*smaller), table.schema, table.key)
+        if keys is not None:
+            keys = keys.toDF(table.key).select(named(table.key).cast(table.schema[table.key].dataType))
+        # Rows only move on from recent batches to changes to bases, so in this order none is missed.
+        recent = [folder for name, folder in self._batches().items() if name != without_batch]
+        buckets = self._buckets(keys, table.key)
+        changes = [*recent, *self._stored(_CHANGES, buckets)]
+        bases = list(self._stored(_BASE, buckets))
+
+        def scan(folders: list[Location]) -> DataFrame:
+            rows = self._scan(folders, table)
+            return rows if keys is None else rows.join(keys.distinct(), table.key, "left_semi")
+
+        if len(changes) + bool(bases) < 2:
+            return scan(changes + bases)
+        if any(total > self._large_bytes for total in accumulate(map(Location.size, bases))):
+            return merge_into(scan(bases), scan(changes), table.schema, table.key)
+        return merge_versions(scan(changes + bases), table.schema, table.key)
 
     def compact(self) -> None:
-        """Fold all batches into one. Readers that are under way keep the files they listed."""
-        with staged(self.read_versions(), self._folder) as stage:
-            self._content.replace(stage)
+        """Fold the recent batches into their buckets. Readers keep the files that they listed.
+
+        A row that is in two places counts once, so this can be interrupted and repeated.
+        """
+        table, recent = self.definition(), list(self._batches().values())
+        needed = math.ceil(sum(map(Location.size, recent)) / max(self._large_bytes, 2**20))
+        (self._folder / _BUCKET_COUNT).publish_text(str(max(self._least_buckets, needed)))
+        touched = self._buckets(self._scan(recent, table), table.key)
+
+        def outgrow_base(bucket: int, changes: Location) -> bool:
+            base = self._tier(_BASE, bucket).current()
+            return base is not None and changes.size() > _REWRITE_SHARE * base.size()
+
+        outgrown = []
+        for bucket, merged in self._by_bucket([*recent, *self._stored(_CHANGES, touched)], table):
+            outgrown += [bucket] if outgrow_base(bucket, merged) else []
+            has_base = self._tier(_BASE, bucket).current() is not None
+            self._tier(_CHANGES if has_base else _BASE, bucket).replace(merged)
+        due = [*self._stored(_CHANGES, outgrown), *self._stored(_BASE, outgrown)]
+        for bucket, merged in self._by_bucket(due, table):
+            self._tier(_BASE, bucket).replace(merged)
+            self._tier(_CHANGES, bucket).clear()
+        self._recent.clear()
 
     def superseded(self) -> list[str]:
         """Folders left behind by compaction, for a retention policy to clear."""
-        return self._content.superseded()
+        tiers = [self._tier(tier, bucket) for bucket in self._buckets() for tier in (_CHANGES, _BASE)]
+        return [path for content in (self._recent, *tiers) for path in content.superseded()]
 
     def _upsert(self, versions: DataFrame, table: Definition, batch: str | None) -> None:
         batch = batch or new_batch_name()
@@ -143,9 +189,45 @@ class KeyedTable:
 
     def _add(self, versions: DataFrame, batch: str) -> None:
         with staged(versions, self._folder) as stage:
-            self._content.add(stage, batch)
+            self._recent.add(stage, batch)
 
     def _batches(self) -> dict[str, Location]:
-        revision = self._content.current()
+        revision = self._recent.current()
         names = revision.names("batch=") if revision else []
         return {name.removeprefix("batch="): revision / name for name in names}
+
+    def _bucket_count(self) -> int:
+        saved = self._folder / _BUCKET_COUNT
+        return int(saved.read_text()) if saved.exists() else 0
+
+    def _bucket_of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(named(key)), F.lit(self._bucket_count()))
+
+    def _buckets(self, rows: DataFrame | None = None, key: str = "") -> list[int]:
+        """The buckets of the keys in ``rows``, by default all."""
+        count = self._bucket_count()
+        if rows is None or not count:
+            return list(range(count))
+        return [bucket for (bucket,) in rows.select(self._bucket_of(key)).distinct().collect()]
+
+    def _tier(self, tier: str, bucket: int) -> Revisions:
+        return Revisions(self._folder / f"bucket={bucket}/{tier}")
+
+    def _stored(self, tier: str, buckets: Iterable[int]) -> Iterator[Location]:
+        """The folders of rows that these buckets have in a ``tier``."""
+        revisions = filter(None, (self._tier(tier, bucket).current() for bucket in buckets))
+        return (revision / name for revision in revisions for name in revision.names("batch="))
+
+    def _scan(self, folders: list[Location], table: Definition) -> DataFrame:
+        reader = self._spark.read.schema(versioned_schema(table.schema))
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _by_bucket(self, folders: list[Location], table: Definition) -> Iterator[tuple[int, Location]]:
+        """Merge the ``folders``, and yield each bucket with its staged share of the rows."""
+        if not folders:
+            return
+        merged = merge_versions(self._scan(folders, table), table.schema, table.key)
+        rows = merged.withColumn(_BUCKET, self._bucket_of(table.key)).hint("rebalance", named(_BUCKET))
+        with staged(rows, self._folder, _BUCKET) as stage:
+            for name in stage.names(_BUCKET):
+                yield int(name.partition("=")[2]), stage / name

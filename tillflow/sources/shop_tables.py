@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
+from tillflow.functions.days import Days
 from tillflow.operators.lookups import Dimensions
 from tillflow.operators.orders import LINE_BOUNDS, Bounds, order_lines
 from tillflow.operators.products import LINE_SHARE, product_events
@@ -38,10 +39,15 @@ _BYTES_PER_ROW_GROUP = 2**23
 class ShopTables:
     """The tables ``NAME.parquet`` in a folder, read with their declared schemas."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, days: Days | None = None) -> None:
         tune(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._days = days
+
+    def around(self, days: Days | None) -> ShopTables:
+        """These tables with only the pages, orders, payments and actions that matter to ``days``."""
+        return ShopTables(self.spark, self.folder, days)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -50,8 +56,19 @@ class ShopTables:
         """Bytes that the table takes up."""
         return Location(self.spark, self.path(table)).size()
 
+    def is_larger_than(self, table: str, size: int) -> bool:
+        return self.size(table) > size
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        if self._days and table == "page_log":
+            return rows.where(self._days.near_epoch_ms("ts"))
+        if self._days and table == "payment_info":
+            # A payment without a valid time counts at its arrival.
+            return rows.where(self._days.near_text("create_time") | self._days.near_instant("received_at"))
+        if self._days and "create_time" in rows.columns:
+            return rows.where(self._days.near_text("create_time"))
+        return rows
 
     def parsers(self, *tables: str) -> int | None:
         """How many tasks should parse the tables' text, if their scans would leave cores idle."""
@@ -72,8 +89,11 @@ class ShopTables:
         pages, actions, payments = map(self.read, ("page_log", "sku_actions", "payment_info"))
         return product_events(pages, actions, self.order_lines(), payments, amount)
 
-    def dimensions(self, *kinds: str) -> Dimensions:
-        """The named dimensions, by default all six, as their files are now."""
+    def dimensions(self, *kinds: str, **ids: DataFrame) -> Dimensions:
+        """The named dimensions, by default all six, as their files are now.
+
+        A kind for which ``ids`` are given has only those rows.
+        """
         readers = {
             "users": lambda: self.read("dim_user_info"),
             "provinces": lambda: self._lookup("province", "name"),
@@ -82,7 +102,10 @@ class ShopTables:
             "trademarks": lambda: self._lookup("trademark", "tm_name"),
             "categories": lambda: self._lookup("category3", "name"),
         }
-        return Dimensions(**{kind: readers[kind]() for kind in kinds or readers})
+        found = {kind: readers[kind]() for kind in kinds or readers}
+        for kind, wanted in ids.items():
+            found[kind] = found[kind].join(wanted.distinct(), "id", "left_semi")
+        return Dimensions(**found)
 
     def _lookup(self, dim: str, name: str) -> DataFrame:
         return self.read("dim_lookup").where(F.col("dim") == dim).withColumnRenamed("name", name)
