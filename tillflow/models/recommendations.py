@@ -1,15 +1,21 @@
 """Personal SKU recommendations from orders, carts and favourites.
 
-The model is a nearest-neighbour graph of SKUs: two are related if users take them up shortly after
-one another. A user's score for a SKU is its relatedness to their history plus its popularity, and
-the best scores of the whole catalogue are found without scoring it. All work is linear in the
-history, also for a user who has tried everything.
+The model sorts users into taste groups, learnt from every row of every history. A user's score for
+a SKU is its share of their group's histories plus its share of everyone's, and the best scores of
+the whole catalogue are found without scoring it. No SKUs or users are ever paired, so all work is
+linear in the history, also for a user who has tried everything.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer, StandardScaler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +29,8 @@ from tillflow.sources.snapshots import replace_snapshot
 
 _PAIR = ["user_id", "sku_id"]
 
-# Popularity has about as much say in a user's scores as one SKU of their history.
-_POPULARITY_WEIGHT = 20
+# The groups' centres travel to every task, so their number has a bound.
+_MOST_GROUPS = 2_000
 
 
 def interactions(orders: DataFrame, details: DataFrame, actions: DataFrame) -> DataFrame:
@@ -49,41 +55,60 @@ def popularity(histories: DataFrame) -> DataFrame:
     return _numbered(descending, [], ["fewest_last", "sku_id"], "rank").drop("fewest_last")
 
 
-def related_skus(
-    histories: DataFrame, popular: DataFrame, span: int = 5, neighbours: int = 50
-) -> DataFrame:
-    """The model: for each SKU, the ``weight`` of those most often within ``span`` steps of it."""
-    offsets = F.explode(F.lit([step for step in range(-span, span + 1) if step]))
-    around = histories.withColumn("offset", offsets).select(
-        "user_id", (F.col("step") + F.col("offset")).alias("step"), F.col("sku_id").alias("related")
-    )
-    counts = histories.join(around, ["user_id", "step"]).groupBy("sku_id", "related").count()
-    weighed = (
-        counts.join(popular.select("sku_id", "user_ct"), "sku_id")
-        .join(popular.select(F.col("sku_id").alias("related"), "share"), "related")
-        .select("sku_id", "related", "share", (F.col("count") / F.sqrt("user_ct")).alias("weight"))
+def tastes(histories: DataFrame, popular: DataFrame, size: int = 64, steps: int = 4) -> DataFrame:
+    """A ``taste`` vector for each user, which is close to those of users with related histories.
+
+    SKUs start at random points. Users then move to the mean of their SKUs and SKUs to the mean of
+    their users, so many ``steps`` over. That is a power iteration towards the main directions.
+    """
+
+    def mean_by(key: str, placed: DataFrame, other: str) -> DataFrame:
+        reached = join_back(histories, placed, [other], "inner")
+        return reached.groupBy(key).agg(Summarizer.mean(F.col("taste")).alias("taste"))
+
+    draws = F.transform(
+        F.sequence(F.lit(1), F.lit(size)),
+        lambda axis: F.xxhash64("sku_id", axis) / 2.0**63 / F.sqrt("user_ct"),
     )
-    closest_first = [F.desc("weight"), F.desc("share"), "related"]
-    return top_places(weighed, ["sku_id"], closest_first, neighbours).drop("place")
+    skus = popular.select("sku_id", array_to_vector(draws).alias("taste"))
+    for _ in range(steps):
+        skus = mean_by("sku_id", mean_by("user_id", skus, "sku_id"), "user_id")
+    return materialize(mean_by("user_id", skus, "sku_id"), "tastes")
+
+
+def taste_groups(histories: DataFrame, popular: DataFrame) -> DataFrame:
+    """The model: each user's ``group``. Their number grows with the root of the catalogue's size."""
+    if not (catalogue := popular.count()):
+        return histories.select("user_id", F.lit(0).alias("group"))
+    groups = min(2 * math.isqrt(catalogue), _MOST_GROUPS)
+    stages = [
+        StandardScaler(inputCol="taste", outputCol="centred", withMean=True, withStd=False),
+        Normalizer(inputCol="centred", outputCol="features"),
+        KMeans(k=groups, predictionCol="group", initMode="random", maxIter=8, seed=0),
+    ]
+    users = tastes(histories, popular)
+    return Pipeline(stages=stages).fit(users).transform(users).select("user_id", "group")
 
 
 def recommend(
-    histories: DataFrame, popular: DataFrame, related: DataFrame | None, count: int = 10
+    histories: DataFrame, popular: DataFrame, groups: DataFrame | None, count: int = 10
 ) -> DataFrame:
-    """Each user's ``count`` best SKUs outside their history; without ``related``, by popularity."""
-    # A user with n SKUs finds enough new ones among the n + count most popular. Each history row
-    # asks for one of those ranks, and the first for the leading ones as well.
+    """Each user's ``count`` best SKUs outside their history; without ``groups``, by popularity."""
+    # A user with n SKUs finds enough new ones among the first n + count of a ranking. Each history
+    # row asks for one of those ranks, and the first for the leading ones as well.
     step = F.col("step")
     ranks = F.explode(F.sequence(F.when(step == 1, 1).otherwise(step + count), step + count))
     offers = histories.select("user_id", ranks.alias("rank")).join(popular, "rank")
-    offers = offers.select(*_PAIR, "share", F.lit(0.0).alias("weight"))
-    if related is not None:
-        reached = join_back(histories, related, ["sku_id"], "inner")
-        offers = offers.union(reached.select("user_id", "related", "share", "weight"))
-
-    score = F.sum("weight") + _POPULARITY_WEIGHT * F.max("share")
-    scored = offers.groupBy(*_PAIR).agg(score.alias("score")).join(histories, _PAIR, "left_anti")
-    best = top_places(scored, ["user_id"], [F.desc("score"), "sku_id"], count)
+    offers = offers.select(*_PAIR, F.col("share").alias("score"))
+    if groups is not None:
+        grouped = materialize(histories.join(groups, "user_id"), "grouped")
+        asked = grouped.select("user_id", "group", ranks.alias("rank"))
+        liked = asked.join(_favourites(grouped, popular), ["group", "rank"])
+        offers = offers.union(liked.select(*_PAIR, "score"))
+
+    scored = offers.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    unseen = scored.join(histories, _PAIR, "left_anti")
+    best = top_places(unseen, ["user_id"], [F.desc("score"), "sku_id"], count)
     return best.select("user_id", "place", "sku_id", "score")
 
 
@@ -111,15 +136,24 @@ def train_and_recommend(taken_up: DataFrame, test_from: date, folder: str) -> Da
     is_history = shop_date("time") < test_from
     histories = user_histories(taken_up.where(is_history))
     popular = popularity(histories)
-    personal = recommend(histories, popular, related_skus(histories, popular))
+    personal = recommend(histories, popular, taste_groups(histories, popular))
     stored = replace_snapshot(personal, f"{folder}/recommendations")
 
     later_orders = taken_up.where(~is_history & (F.col("kind") == "order"))
-    baseline = recommend(histories, popular, related=None)
+    baseline = recommend(histories, popular, groups=None)
     replace_snapshot(hit_report(histories, later_orders, stored, baseline), f"{folder}/hits")
     return stored
 
 
+def _favourites(grouped: DataFrame, popular: DataFrame) -> DataFrame:
+    """The ``score`` and ``rank`` of every SKU in each group's histories."""
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("size"))
+    counts = join_back(grouped.groupBy("group", "sku_id").count(), sizes, ["group"], "inner")
+    score = F.col("count") / F.col("size") + F.col("share")
+    scored = counts.join(popular, "sku_id").select("group", "sku_id", score.alias("score"))
+    return _numbered(scored.withColumn("worst_last", -F.col("score")), ["group"], ["worst_last", "sku_id"], "rank")
+
+
 def _numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
     rows = materialize(rows, "unnumbered")
     counted = Sequences(rows, keys, order).with_running_sum(rows, **{name: F.lit(1)})
