@@ -3,7 +3,8 @@
 In an ordinary order each SKU has few companions, and they are simply counted. A bulk order would
 make that quadratic, so its SKUs are never paired. Instead, SKUs that lie in exactly the same bulk
 orders form a class, and bulk orders are counted between classes. Even then a class's largest order
-is only looked up, never listed. The result is exact either way.
+is only looked up, never listed, and the counts are ranked as they are made, never written out. The
+result is exact either way.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from tillflow.operators.ranking import first_per_key, top_places
 from tillflow.operators.skew import join_back
 from tillflow.session import materialize
 
+_CLASSES = ("class", "other_class")
+
 
 def bought_together(details: DataFrame, partners: int = 5, bulk_size: int = 64) -> DataFrame:
     """Each SKU's most frequent companions, with the lift over what chance would give.
@@ -66,10 +69,18 @@ def _add_bulk_orders(together: DataFrame, bulk: DataFrame, partners: int) -> Dat
     def lowest(skus: DataFrame, within: str) -> DataFrame:
         return _as_other(top_places(skus, [within], ["sku_id"], partners + 1))
 
-    offer = ["class", "other_class", "other_sku_id"]
-    of_classes = overlap.listed.join(lowest(classes, "class"), "other_class").select(*offer)
+    offer = ["class", "other_sku_id", "shared_ct"]
+    firsts = _as_other(classes.groupBy("class").agg(F.min("sku_id").alias("sku_id")))
+    closest = top_places(
+        overlap.listed().join(firsts, "other_class"),
+        ["class"],
+        [F.desc("shared_ct"), "other_sku_id"],
+        partners + 1,
+    )
+    of_classes = closest.drop("other_sku_id").join(lowest(classes, "class"), "other_class")
     of_largest = join_back(overlap.largest, lowest(members, "order_id"), ["order_id"], "inner")
-    offers = overlap.with_shared_orders(of_classes.union(of_largest.select(*offer)).distinct())
+    of_largest = overlap.with_shared_orders(of_largest.drop("order_id"))
+    offers = of_classes.select(*offer).union(of_largest.select(*offer)).distinct()
     best = top_places(offers, ["class"], [F.desc("shared_ct"), "other_sku_id"], partners + 1)
     supplied = join_back(classes, best, ["class"], "inner").where("sku_id != other_sku_id")
 
@@ -83,7 +94,6 @@ class _ClassOverlap:
 
     Attributes:
         largest: For each class, the order of its own that holds the most classes.
-        listed: For each class, the classes in its other orders, and how many of them they are in.
     """
 
     def __init__(self, members: DataFrame) -> None:
@@ -92,19 +102,27 @@ class _ClassOverlap:
         largest = first_per_key(sized, ["class"], [F.desc("count"), "order_id"]).drop("count")
         self.largest = materialize(largest, "largest")
         self._others = _as_other(present)
-        smaller = present.join(self.largest, ["order_id", "class"], "left_anti")
-        met = smaller.join(self._others, "order_id").groupBy("class", "other_class")
-        self.listed = materialize(met.agg(F.count("*").alias("in_smaller")), "listed")
+        self._smaller = present.join(self.largest, ["order_id", "class"], "left_anti")
+
+    def listed(self) -> DataFrame:
+        """Each class with the classes in its other orders, and their ``shared_ct``."""
+        met = self._smaller.join(self._others, "order_id").groupBy(*_CLASSES)
+        return self._with_largest(met.agg(F.count("*").alias("in_smaller")))
 
     def with_shared_orders(self, pairs: DataFrame) -> DataFrame:
         """Add ``shared_ct`` to rows with a ``class`` and an ``other_class``, which may be null."""
+        asked = pairs.select(*_CLASSES).dropna().distinct().join(self._smaller, "class")
+        met = asked.join(self._others, ["order_id", "other_class"]).groupBy(*_CLASSES)
+        counts = met.agg(F.count("*").alias("in_smaller"))
+        return self._with_largest(join_back(pairs, counts, _CLASSES, "left"))
+
+    def _with_largest(self, counted: DataFrame) -> DataFrame:
         in_largest = self._others.withColumn("in_largest", F.lit(1))
-        shared = (or_zero("in_smaller") + or_zero("in_largest")).alias("shared_ct")
         return (
-            pairs.join(self.listed, ["class", "other_class"], "left")
-            .join(self.largest, "class", "left")
+            counted.join(self.largest, "class", "left")
             .join(in_largest, ["order_id", "other_class"], "left")
-            .select(*pairs.columns, shared)
+            .withColumn("shared_ct", or_zero("in_smaller") + or_zero("in_largest"))
+            .drop("order_id", "in_smaller", "in_largest")
         )
 
 
