@@ -6,7 +6,7 @@ import pytest
 
 from tests import odd_shop
 from tests.stated import SQL_OF
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, page
 from tillflow.operators import keywords
 from tillflow.plans import search
 
@@ -75,10 +75,15 @@ def test_splitting_is_a_sql_table_function(spark, most_compiled):
 def test_a_dictionary_may_have_any_size(spark, tmp_path, copies, added):
     tables = odd_shop.build()
     made_up = [chr(0x5000 + number // 400) + chr(0x8000 + number % 400) for number in range(added or 430)]
-    tables["search_words"] = (tables["search_words"] + [{"word": word} for word in made_up]) * copies
-    odd_shop.write_tables(tables, tmp_path)
+    entries = tables["search_words"] + [{"word": word} for word in made_up]
+    searched = page(10**9, "a", 0, item_type="keyword", item=made_up[-1] + made_up[0])
+    tables["page_log"].append(searched)
+    odd_shop.write_tables(tables | {"search_words": entries * copies}, tmp_path / "whole")
+    # Entries that nobody searches for change nothing, and the SQL is slow with so many.
+    tables["search_words"] += [{"word": made_up[0]}, {"word": made_up[-1]}]
+    odd_shop.write_tables(tables, tmp_path / "used")
     for plan in (search.search_phrase_words, search.keyword_stats_job):
-        assert_matches_sql(plan(spark, str(tmp_path)), SQL_OF[plan], str(tmp_path))
+        assert_matches_sql(plan(spark, f"{tmp_path}/whole"), SQL_OF[plan], f"{tmp_path}/used")
 
 
 def test_words_rank_by_count_but_score_by_source(spark):
