@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 
 from tillflow.functions.times import SHOP_ZONE
 from tillflow.schemas import RULE_CHANGE
-from tillflow.sources.shop_tables import TABLE_SCHEMAS
 
 # Hand-built rows are timed in seconds after this moment, a shop midnight.
 START = datetime(2024, 3, 8, tzinfo=SHOP_ZONE)
@@ -36,13 +35,11 @@ def data_dir(scale: str) -> str:
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view of each shop table in ``folder``."""
+    """An in-process DuckDB connection with a view of each table in ``folder``."""
     connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        path = Path(folder, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

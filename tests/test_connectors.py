@@ -63,7 +63,9 @@ def test_a_routed_fact_keeps_its_order_and_time_and_counts_once(spark, connector
     connector.source = spark.readStream.schema(RECORD).parquet(f"{tmp_path}/broker")
     sent = schemas.struct(id=schemas.LONG, seq=schemas.LONG, received_at=schemas.INSTANT)
     rows = topics.read_topic(spark, f"{BROKERS}/orders", sent, topics.Intake(identities=True))
-    run.forward(run.expiring(rows, "received_at", timedelta(0)), f"{tmp_path}/read").awaitTermination()
+    run.forward(
+        run.expiring(rows, "received_at", timedelta(0)), f"{tmp_path}/read"
+    ).awaitTermination()
     read = topics.read_topic(spark, f"{tmp_path}/read", sent).select("seq", "received_at")
     assert_rows(read, routed.select("seq", "received_at").collect())
 

@@ -74,7 +74,9 @@ def test_splitting_is_a_sql_table_function(spark, most_compiled):
 @pytest.mark.parametrize(("copies", "added"), [(60, 0), (1, 100_000)], ids=["repeated", "large"])
 def test_a_dictionary_may_have_any_size(spark, tmp_path, copies, added):
     tables = odd_shop.build()
-    made_up = [chr(0x5000 + number // 400) + chr(0x8000 + number % 400) for number in range(added or 430)]
+    made_up = [
+        chr(0x5000 + number // 400) + chr(0x8000 + number % 400) for number in range(added or 430)
+    ]
     entries = tables["search_words"] + [{"word": word} for word in made_up]
     searched = page(10**9, "a", 0, item_type="keyword", item=made_up[-1] + made_up[0])
     tables["page_log"].append(searched)

@@ -120,8 +120,12 @@ def test_a_row_from_the_future_waits_for_its_own_window(spark, topic, run, tmp_p
     pages, words = topic("pages", schemas.PAGE_VIEW), topic("words", schemas.SEARCH_WORD)
     path = f"{tmp_path}/summary"
     for seq, (timed, arrived) in enumerate([(500, 0), (1, 1), (600, 600)]):
-        pages.send(page(seq, "a", timed, item_type="keyword", item="x") | {"received_at": at(arrived)})
-        summaries.summarize_keywords(spark, pages.address, words.address, path, run).awaitTermination()
+        pages.send(
+            page(seq, "a", timed, item_type="keyword", item="x") | {"received_at": at(arrived)}
+        )
+        summaries.summarize_keywords(
+            spark, pages.address, words.address, path, run
+        ).awaitTermination()
     written = DayTable(spark, path).read().select("stt", "ct")
     assert_rows(written, [(shop_text(0), 1), (shop_text(500), 1)])
 
@@ -142,7 +146,9 @@ def test_wall_clock_windows_close_beside_an_idle_topic(spark, topic, live, tmp_p
     pages.send(page(1, "a", 1, **CLICK))
     by_clock = {"size": timedelta(seconds=1), "window_by": summaries.WALL_CLOCK}
     path = f"{tmp_path}/summary"
-    query = summaries.summarize_products(spark, pages.address, actions.address, path, live, **by_clock)
+    query = summaries.summarize_products(
+        spark, pages.address, actions.address, path, live, **by_clock
+    )
     for _ in range(90):
         if query.awaitTermination(1) or any(tmp_path.glob("summary/dt=*/*/batch=*")):
             break
@@ -166,7 +172,9 @@ def test_a_job_that_caught_up_in_slices_goes_on_live(spark, topic, run, live):
 def test_a_line_that_a_later_price_has_overtaken_is_an_error(spark, topic, run, tmp_path):
     feed, lines = topic("feed", schemas.CAPTURED_CHANGE), topic("lines", changes.PRICED_LINE)
     KeyedTable(spark, f"{tmp_path}/skus").ensure(schemas.SKU, "id")
-    job = partial(changes.price_order_lines, spark, feed.address, f"{tmp_path}/skus", lines.address, run)
+    job = partial(
+        changes.price_order_lines, spark, feed.address, f"{tmp_path}/skus", lines.address, run
+    )
     feed.send(change(5, "sku_info", "u", '{"id":7,"price":"2.00"}'))
     job().awaitTermination()
     feed.send(change(4, "order_detail", "c", '{"id":1,"sku_id":7}'))

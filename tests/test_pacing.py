@@ -35,7 +35,9 @@ def outcomes(request, spark, tmp_path_factory):
     for rows in tables.values():
         Random(1).shuffle(rows)
     for part in range(FILES):
-        odd_shop.write_tables({name: rows[part::FILES] for name, rows in tables.items()}, folder, part)
+        odd_shop.write_tables(
+            {name: rows[part::FILES] for name, rows in tables.items()}, folder, part
+        )
     at_once = Replay.run
 
     def in_slices(replay, name="job"):

@@ -43,7 +43,9 @@ def test_state_stays_flat_as_days_are_added(spark, tmp_path, start):
         query = start(replay, output, replace(replay.run(), batch_limit=1, state_partitions=1))
         query.awaitTermination()
         assert read_topic(spark, output, schemas.struct()).count() == len(numbers)
-        return max(state.numRowsTotal for batch in query.recentProgress for state in batch.stateOperators)
+        return max(
+            state.numRowsTotal for batch in query.recentProgress for state in batch.stateOperators
+        )
 
     assert peak_state(days=8) <= 1.1 * peak_state(days=3)
 
@@ -60,5 +62,7 @@ def test_windows_of_any_size_are_aligned_to_the_epoch(spark, tmp_path):
     odd_shop.write_tables({"page_log": [searched], "search_words": []}, tmp_path)
     replay = Replay(spark, str(tmp_path))
     places = replay.source("page_log"), replay.source("search_words"), replay.path("summary")
-    summaries.summarize_keywords(spark, *places, replay.run(), timedelta(seconds=17)).awaitTermination()
+    summaries.summarize_keywords(
+        spark, *places, replay.run(), timedelta(seconds=17)
+    ).awaitTermination()
     assert DayTable(spark, places[-1]).read().first().ts == (START_MS // 17_000 + 1) * 17_000

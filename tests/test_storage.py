@@ -200,7 +200,9 @@ def test_a_range_of_days_reaches_the_scans(spark, odd_dir):
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(ShopTables(spark, odd_dir).around(Days(FRIDAY, FRIDAY)).product_events())
     pushed = re.findall("PushedFilters: .*", plan)
-    assert pushed and all(re.search(r"GreaterThanOrEqual\((ts|create_time),", text) for text in pushed)
+    assert pushed and all(
+        re.search(r"GreaterThanOrEqual\((ts|create_time),", text) for text in pushed
+    )
 
 
 def test_a_table_keeps_its_key(spark, tmp_path):

@@ -108,7 +108,11 @@ def test_order_click_attribution(result):
     tables = {"page_log": clicks, "order_info": [fact(1, 0, user_id=5)], "order_detail": lines}
     assert_rows(
         result(sales.order_click_attribution, **tables),
-        [(True, "query", "app", 1, 1, 7), (True, "ad", "web", 1, 1, 8), (False, None, None, 1, 1, 9)],
+        [
+            (True, "query", "app", 1, 1, 7),
+            (True, "ad", "web", 1, 1, 8),
+            (False, None, None, 1, 1, 9),
+        ],
     )
 
 
@@ -124,7 +128,9 @@ def test_sku_price_history(result):
 def test_order_status_flow(result):
     def moved(seq, order_id, before, after, operated):
         times = {"create_time": shop_text(0), "operate_time": operated}
-        return edit(seq, "order_info", {"order_status": before}, id=order_id, order_status=after, **times)
+        return edit(
+            seq, "order_info", {"order_status": before}, id=order_id, order_status=after, **times
+        )
 
     feed = [
         moved(1, 1, "1001", "1002", shop_text(10)),
@@ -169,7 +175,10 @@ def test_order_total_reconciliation(result):
 
 def test_payment_delay_percentiles(result):
     delays = [(1, -1), (1, 10), (1, 20), (2, 900), (3, 901), (4, 30)]
-    paid = [fact(n, delay, order_id=order, payment_type="1101") for n, (order, delay) in enumerate(delays)]
+    paid = [
+        fact(n, delay, order_id=order, payment_type="1101")
+        for n, (order, delay) in enumerate(delays)
+    ]
     placed = [fact(number, 0) for number in range(1, 6)]
     assert_rows(
         result(sales.payment_delay_percentiles, order_info=placed, payment_info=paid),
@@ -183,8 +192,14 @@ def test_routing_replay(result):
         rule(51, "c", "b", "hbase", "dims", "id"),
         rule(52, "c", "c", "KAFKA", "facts", "id"),
     ]
-    feed = [change(seq, table, op, '{"id":1}') for seq, (table, op) in enumerate(zip("aabcaaa", "ccccudt"))]
-    feed += [feed[0] | {"seq": 7, "topic": "server.shop"}, feed[0] | {"seq": 8, "topic": "s.depot.a"}]
+    feed = [
+        change(seq, table, op, '{"id":1}')
+        for seq, (table, op) in enumerate(zip("aabcaaa", "ccccudt"))
+    ]
+    feed += [
+        feed[0] | {"seq": 7, "topic": "server.shop"},
+        feed[0] | {"seq": 8, "topic": "s.depot.a"},
+    ]
     outcomes = ["bad_rule", "no_rule", "delete", "unknown_op", "bad_topic", "other_database"]
     assert_rows(
         result(changes.routing_replay, db_changes=feed, route_rules=rules).drop("topic", "op"),

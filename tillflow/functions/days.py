@@ -15,7 +15,8 @@ from tillflow.functions.times import DAY, SHOP_ZONE
 class Days:
     """The shop days from ``first`` to ``last``, both included.
 
-    Their figures can depend on rows up to ``margin`` outside them, such as a line just after midnight.
+    Their figures can depend on rows up to ``margin`` outside them, such as a line just after
+    midnight.
     """
 
     first: date

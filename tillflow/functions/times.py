@@ -95,7 +95,7 @@ def shifted(instant: ColumnOrName) -> Column:
 
 
 def unshifted(instant: ColumnOrName) -> Column:
-    """Undo ``shifted``, also for the bounds of a window. An instant in the calendar stays as it is."""
+    """Undo ``shifted``, also for the bounds of a window. A real instant stays as it is."""
     micros = F.unix_micros(instant)
     is_shifted = micros > (_LAST_MS * 1000 + _FIRST_MS * 1000 + _SHIFT_US) // 2
     return F.timestamp_micros(F.when(is_shifted, micros - _SHIFT_US).otherwise(micros))

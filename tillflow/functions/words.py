@@ -72,7 +72,8 @@ def joined_words_sql(text: str, view: str, longest: int, coarse: bool) -> str:
         FROM (SELECT sort_array(collect_list(struct(
                          start, -size AS longest_first, start + size AS stop, part.word,
                          entry.word IS NOT NULL AS known))) AS spans
-              FROM (SELECT inline({substrings})) part LEFT JOIN {view} entry ON part.word = entry.word
+              FROM (SELECT inline({substrings})) part
+              LEFT JOIN {view} entry ON part.word = entry.word
               WHERE entry.word IS NOT NULL OR size = 1
               GROUP BY number)
     """

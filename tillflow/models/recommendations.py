@@ -77,7 +77,7 @@ def tastes(histories: DataFrame, popular: DataFrame, size: int = 64, steps: int
 
 
 def taste_groups(histories: DataFrame, popular: DataFrame) -> DataFrame:
-    """The model: each user's ``group``. Their number grows with the root of the catalogue's size."""
+    """The model: each user's ``group``. Their number grows with the root of the catalogue."""
     if not (catalogue := popular.count()):
         return histories.select("user_id", F.lit(0).alias("group"))
     groups = min(2 * math.isqrt(catalogue), _MOST_GROUPS)
@@ -151,7 +151,8 @@ def _favourites(grouped: DataFrame, popular: DataFrame) -> DataFrame:
     counts = join_back(grouped.groupBy("group", "sku_id").count(), sizes, ["group"], "inner")
     score = F.col("count") / F.col("size") + F.col("share")
     scored = counts.join(popular, "sku_id").select("group", "sku_id", score.alias("score"))
-    return _numbered(scored.withColumn("worst_last", -F.col("score")), ["group"], ["worst_last", "sku_id"], "rank")
+    descending = scored.withColumn("worst_last", -F.col("score"))
+    return _numbered(descending, ["group"], ["worst_last", "sku_id"], "rank")
 
 
 def _numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:

@@ -40,7 +40,9 @@ def from_debezium(messages: DataFrame) -> DataFrame:
     The empty messages that follow deletes are left out.
     """
     shape = struct(_DEBEZIUM_MESSAGE, payload=_DEBEZIUM_MESSAGE)
-    parsed = with_computed_once(messages.dropna(subset="value"), "sent", json_object("value", shape))
+    parsed = with_computed_once(
+        messages.dropna(subset="value"), "sent", json_object("value", shape)
+    )
     change = F.coalesce("sent.payload", F.col("sent").dropFields("payload"))
     topic = F.concat(F.lit("debezium."), change.source["db"], F.lit("."), change.source["table"])
     op = F.when(topic.isNotNull(), change.op)

@@ -68,7 +68,8 @@ def register_split_words(
     if entries is None:
         body = _joined_words(dictionary, smart, "phrase")
     else:
-        body = f"SELECT explode({(coarse_words_sql if smart else fine_words_sql)('phrase', entries)})"
+        words_sql = coarse_words_sql if smart else fine_words_sql
+        body = f"SELECT explode({words_sql('phrase', entries)})"
     dictionary.sparkSession.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(phrase STRING) "
         f"RETURNS TABLE (word STRING) RETURN {body}"

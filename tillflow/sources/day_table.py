@@ -21,8 +21,8 @@ class DayTable:
     """A table partitioned by the date column ``dt``.
 
     Live jobs append to it and backfills replace whole days, each atomically per day. Reading a day
-    lists and opens that day's folder only. Once appends have moved on to a later day, an earlier one
-    of more than ``compact_after`` batches is compacted.
+    lists and opens that day's folder only. Once appends have moved on to a later day, an earlier
+    one of more than ``compact_after`` batches is compacted.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_after: int = 100) -> None:
@@ -38,7 +38,7 @@ class DayTable:
             days = stage.names("dt=")
             for day in days:
                 Revisions(self._folder / day).add(stage / day, batch)
-        # Only this batch can still be retried, so a day that it does not touch may forget the names.
+        # Only this batch can still be retried, so other days may forget their batches' names.
         earlier = [day for day in self._folder.names("dt=") if day < days[0]] if days else []
         for day in earlier[-1:]:
             content = Revisions(self._folder / day).current()

@@ -43,10 +43,10 @@ class Definition:
 class KeyedTable:
     """A table that one job upserts into while others read it.
 
-    An upsert writes only the changed keys, as one more recent batch. Every ``compact_after`` batches
-    these are folded into Parquet folders by key hash, where each bucket has a base and the changes
-    to it. Only the buckets of the changed keys are touched, and a base only once its changes are
-    worth it. A lookup reads the recent batches and the buckets of its keys.
+    An upsert writes only the changed keys, as one more recent batch. Every ``compact_after``
+    batches these are folded into Parquet folders by key hash, where each bucket has a base and the
+    changes to it. Only the buckets of the changed keys are touched, and a base only once its
+    changes are worth it. A lookup reads the recent batches and the buckets of its keys.
 
     The first compaction fixes the number of buckets: at least ``buckets``, and enough that each has
     about ``large_bytes``. Of a larger base, only the changed keys are shuffled when it is read.
@@ -131,8 +131,9 @@ class KeyedTable:
         """
         table = self.definition()
         if keys is not None:
-            keys = keys.toDF(table.key).select(named(table.key).cast(table.schema[table.key].dataType))
-        # Rows only move on from recent batches to changes to bases, so in this order none is missed.
+            typed = named(table.key).cast(table.schema[table.key].dataType)
+            keys = keys.toDF(table.key).select(typed)
+        # Rows move from recent batches to changes to bases, so in this order none is missed.
         recent = [folder for name, folder in self._batches().items() if name != without_batch]
         buckets = self._buckets(keys, table.key)
         changes = [*recent, *self._stored(_CHANGES, buckets)]
@@ -175,7 +176,9 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """Folders left behind by compaction, for a retention policy to clear."""
-        tiers = [self._tier(tier, bucket) for bucket in self._buckets() for tier in (_CHANGES, _BASE)]
+        tiers = [
+            self._tier(tier, bucket) for bucket in self._buckets() for tier in (_CHANGES, _BASE)
+        ]
         return [path for content in (self._recent, *tiers) for path in content.superseded()]
 
     def _upsert(self, versions: DataFrame, table: Definition, batch: str | None) -> None:
@@ -222,12 +225,14 @@ class KeyedTable:
         reader = self._spark.read.schema(versioned_schema(table.schema))
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _by_bucket(self, folders: list[Location], table: Definition) -> Iterator[tuple[int, Location]]:
+    def _by_bucket(
+        self, folders: list[Location], table: Definition
+    ) -> Iterator[tuple[int, Location]]:
         """Merge the ``folders``, and yield each bucket with its staged share of the rows."""
         if not folders:
             return
         merged = merge_versions(self._scan(folders, table), table.schema, table.key)
-        rows = merged.withColumn(_BUCKET, self._bucket_of(table.key)).hint("rebalance", named(_BUCKET))
-        with staged(rows, self._folder, _BUCKET) as stage:
+        rows = merged.withColumn(_BUCKET, self._bucket_of(table.key))
+        with staged(rows.hint("rebalance", named(_BUCKET)), self._folder, _BUCKET) as stage:
             for name in stage.names(_BUCKET):
                 yield int(name.partition("=")[2]), stage / name

@@ -46,7 +46,7 @@ class ShopTables:
         self._days = days
 
     def around(self, days: Days | None) -> ShopTables:
-        """These tables with only the pages, orders, payments and actions that matter to ``days``."""
+        """These tables with only the pages and facts that matter to ``days``."""
         return ShopTables(self.spark, self.folder, days)
 
     def path(self, table: str) -> str:
@@ -65,7 +65,9 @@ class ShopTables:
             return rows.where(self._days.near_epoch_ms("ts"))
         if self._days and table == "payment_info":
             # A payment without a valid time counts at its arrival.
-            return rows.where(self._days.near_text("create_time") | self._days.near_instant("received_at"))
+            return rows.where(
+                self._days.near_text("create_time") | self._days.near_instant("received_at")
+            )
         if self._days and "create_time" in rows.columns:
             return rows.where(self._days.near_text("create_time"))
         return rows

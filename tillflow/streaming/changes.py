@@ -72,8 +72,8 @@ def capture_changes(
 ) -> StreamingQuery:
     """Turn captured row changes of the listed databases and tables into uniform envelopes.
 
-    Messages that cannot be read as changes are kept verbatim in the topic ``unreadable``, by default
-    a folder of that name in the job's restart location.
+    Messages that cannot be read as changes are kept verbatim in the topic ``unreadable``, by
+    default a folder of that name in the job's restart location.
     """
     unreadable = unreadable or f"{run.checkpoint}/unreadable"
     create_topics(spark, envelopes, unreadable)
@@ -234,7 +234,9 @@ def price_order_lines(
             stored = dimension.read_versions(lines.select("sku_id"), without_batch=batch.name)
             changed = stored.select(F.col("id").alias("sku_id"), version_of("id").alias("changed"))
             if overtaken := lines.join(changed, "sku_id").where("changed > seq").first():
-                raise ValueError(f"the feed went back from seq {overtaken.changed} to {overtaken.seq}")
+                raise ValueError(
+                    f"the feed went back from seq {overtaken.changed} to {overtaken.seq}"
+                )
             before = stored.select(*dimension.definition().schema.names)
             outputs = {"sku_name": "sku_name", "sku_price": "price", "tm_id": "tm_id"}
             priced = lookup_as_of(lines, "sku_id", before, edits, outputs)

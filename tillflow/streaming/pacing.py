@@ -1,9 +1,10 @@
 """Feeding a backlog to a job in ordered slices.
 
 Spark can limit a micro-batch to so many files, but takes them in no useful order, so rows would
-turn up late and changes out of turn. A paced job instead reads a folder of its own. What has arrived
-is copied there once, cut into slices by time or ``seq``, and released slice by slice. State then
-stays the size of a few slices, a failure repeats only one, and the output does not depend on the cuts.
+turn up late and changes out of turn. A paced job instead reads a folder of its own. What has
+arrived is copied there once, cut into slices by time or ``seq``, and released slice by slice. State
+then stays the size of a few slices, a failure repeats only one, and the output does not depend on
+the cuts.
 """
 
 from __future__ import annotations
@@ -118,7 +119,7 @@ def release_in_order(inputs: Iterable[PacedInput]) -> Iterator[int]:
 
 
 def _slice_start(rows: DataFrame, order: Column, count: int) -> Column:
-    """The lowest value of ``order`` in each row's slice, of ``count`` that are about equally full."""
+    """The lowest value of ``order`` in each row's slice, of ``count`` about equal ones."""
     shares = [part / max(count, 1) for part in range(max(count, 1))]
     lowest, cuts = rows.agg(F.min(order), F.percentile_approx(order, shares)).first()
 
@@ -126,6 +127,7 @@ def _slice_start(rows: DataFrame, order: Column, count: int) -> Column:
         if len(starts) == 1:
             return F.lit(starts[0]).cast("bigint")
         middle = len(starts) // 2
-        return F.when(order >= starts[middle], among(starts[middle:])).otherwise(among(starts[:middle]))
+        lower, upper = among(starts[:middle]), among(starts[middle:])
+        return F.when(order >= starts[middle], upper).otherwise(lower)
 
     return among(sorted({lowest or 0, *(cut + 1 for cut in (cuts or [])[1:])}))

@@ -137,9 +137,9 @@ class Run:
         if self._layout(rows.sparkSession)["paced"]:
             return self.watermarked(rows, time, lateness, name=time, together=together)
         if not self.keep_late:
-            rows = rows.where(F.col(time).isNotNull())
-            readings = rows.withColumn(_READING, F.when(self._is_plausible(rows, time), F.col(time)))
-            rows = _timed_by(readings.withWatermark(_READING, duration(lateness + self.grace)), time)
+            reading = F.when(self._is_plausible(rows, time), F.col(time))
+            rows = rows.where(F.col(time).isNotNull()).withColumn(_READING, reading)
+            rows = _timed_by(rows.withWatermark(_READING, duration(lateness + self.grace)), time)
         return _once(rows, time)
 
     def watermarked(
@@ -163,13 +163,16 @@ class Run:
         order = F.unix_millis(time if together is None else together)
         rows = self._paced(rows.where(F.col(time).isNotNull()), order, name)
         moved = shifted if self._layout(spark)["shifted"] and not as_given else F.col
-        payload = F.struct(*(moved(time).alias(time) if n == time else named(n) for n in rows.columns))
+        payload = F.struct(
+            *(moved(time).alias(time) if n == time else named(n) for n in rows.columns)
+        )
         reading = F.when(self._is_plausible(rows, time), moved(time))
         ticks = self._ticks(spark, by_wall_clock).select(moved("tick").alias(_READING))
+        delay = _UNLIMITED if self.keep_late else lateness + self.grace
         both = (
             rows.select(reading.alias(_READING), payload.alias("_row"))
             .unionByName(ticks, allowMissingColumns=True)
-            .withWatermark(_READING, duration(_UNLIMITED if self.keep_late else lateness + self.grace))
+            .withWatermark(_READING, duration(delay))
         )
         # A generator drops the ticks, because filters would be pushed ahead of the watermark.
         unpacked = F.inline(F.when(F.col("_row").isNotNull(), F.array("_row")))
@@ -234,7 +237,9 @@ class Run:
                     _tick(spark, self.checkpoint, start - 1)
                 job.processAllAvailable()
             if self.mode is Mode.LIVE:
-                feeders = [self._launch(spark, source.forwarder(), self.trigger) for source in inputs]
+                feeders = [
+                    self._launch(spark, source.forwarder(), self.trigger) for source in inputs
+                ]
                 return FedQuery(job, feeders)
             job.processAllAvailable()
             if self.mode is Mode.FINAL:
@@ -272,7 +277,9 @@ class Run:
         wanted = {"paced": self.batch_limit is not None, "shifted": self.keep_late}
         layout = self.pinned(spark, "layout", wanted)
         if wanted["paced"] and not layout["paced"]:
-            raise ValueError(f"the job at {self.checkpoint} was first started without a batch limit")
+            raise ValueError(
+                f"the job at {self.checkpoint} was first started without a batch limit"
+            )
         return layout
 
     def _ticks(self, spark: SparkSession, by_wall_clock: bool) -> DataFrame:
@@ -322,4 +329,6 @@ def _timed_by(readings: DataFrame, time: str) -> DataFrame:
 
 def _once(rows: DataFrame, time: str) -> DataFrame:
     """Drop what a retried writer sent again. The watermark bounds how long that is remembered."""
-    return rows.dropDuplicates([IDENTITY, time]).drop(IDENTITY) if IDENTITY in rows.columns else rows
+    if IDENTITY not in rows.columns:
+        return rows
+    return rows.dropDuplicates([IDENTITY, time]).drop(IDENTITY)

@@ -81,8 +81,9 @@ def summarize_keywords(
     register_split_words(read_topic(spark, dictionary, schemas.SEARCH_WORD), split_words)
     searched = schemas.pick(schemas.PAGE, "item", "item_type")
     needed = schemas.struct(page=searched, ts=schemas.LONG, received_at=schemas.INSTANT)
+    time = epoch_time("ts")
     searches = query_topic(
-        spark, _SEARCHES, "page_view", pages, needed, epoch_time("ts"), lateness, run, as_given=False
+        spark, _SEARCHES, "page_view", pages, needed, time, lateness, run, as_given=False
     )
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -134,15 +135,17 @@ def summarize_products(
 ) -> StreamingQuery:
     """Roll everything that happens to a SKU into the product summary.
 
-    ``actions`` is one topic with a ``kind`` column, or a topic for each kind. Those are parts of one
-    feed and share a watermark, so a rare kind such as refunds holds nothing up. Windows are of event
-    time unless ``window_by`` gives a SQL expression, such as ``received_at``. With ``WALL_CLOCK``
-    they close as time passes, whichever inputs are idle.
+    ``actions`` is one topic with a ``kind`` column, or a topic for each kind. Those are parts of
+    one feed and share a watermark, so a rare kind such as refunds holds nothing up. Windows are of
+    event time unless ``window_by`` gives a SQL expression, such as ``received_at``. With
+    ``WALL_CLOCK`` they close as time passes, whichever inputs are idle.
     """
     time = F.expr(window_by) if window_by else None
     viewed = run.read(spark, pages, schemas.omit(schemas.PAGE_VIEW, "common", "actions", "err"))
     of_pages = products.product_displays(viewed, time), products.product_clicks(viewed, time)
-    of_actions = (products.product_actions(rows, time) for rows in _read_actions(spark, actions, run))
+    of_actions = (
+        products.product_actions(rows, time) for rows in _read_actions(spark, actions, run)
+    )
     inputs = {"pages": union_measures(*of_pages), "actions": union_measures(*of_actions)}
     if wide_orders:
         lines = _read_wide_orders(spark, wide_orders, run, "sku_id", "sku_num", amount)
