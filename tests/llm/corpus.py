@@ -24,7 +24,12 @@ ODD_TEXTS = [
     "z" * 5000,
 ]
 
-_AWKWARD = [*"  \n\n\t\r\v\x1c\x85\xa0\u1680\u2003\u3000'.,!0٣aZsé漢я😀\u0301", "'ll", "the", "<|endoftext|>"]
+_AWKWARD = [
+    *"  \n\n\t\r\v\x1c\x85\xa0\u1680\u2003\u3000'.,!0٣aZsé漢я😀\u0301",
+    "'ll",
+    "the",
+    "<|endoftext|>",
+]
 AWKWARD_TEXT = st.lists(st.sampled_from(_AWKWARD), max_size=30).map("".join) | st.text(max_size=30)
 
 

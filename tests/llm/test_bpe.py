@@ -19,7 +19,9 @@ VOCABULARIES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 
 
 def with_library(ranks):
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return bpe.BytePairCodec(ranks), library
 
 
@@ -67,7 +69,9 @@ def test_one_very_long_word_takes_linear_time():
 
 
 def test_a_full_memory_of_chunks_changes_nothing():
-    lengths = ChunkEncoder(lambda chunks: [len(c).to_bytes(4, "little") for c in chunks], capacity=2)
+    lengths = ChunkEncoder(
+        lambda chunks: [len(c).to_bytes(4, "little") for c in chunks], capacity=2
+    )
     for _ in range(2):
         ids, offsets = lengths(pa.array(["a bb ccc, a", "", "dddd bb"]))
         assert (ids.tolist(), offsets.tolist()) == ([1, 3, 4, 1, 2, 4, 3], [0, 5, 5, 7])

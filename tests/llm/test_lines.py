@@ -32,7 +32,9 @@ def test_coarse_sketches_still_decide_exactly_at_the_threshold(spark):
     spreads = [20, *range(190, 211), 600]
     rows = [(n, "\n".join(f"on {s}" for s in spreads if n < s), f"site {n}") for n in range(600)]
     result = remove_boilerplate(frame(spark, rows, DOCUMENTS), min_sites=200, precision=6)
-    assert result.where("doc_id = 0").first().text == "\n".join(f"on {s}" for s in spreads if s < 200)
+    assert result.where("doc_id = 0").first().text == "\n".join(
+        f"on {s}" for s in spreads if s < 200
+    )
 
 
 def test_a_very_long_text_and_a_site_expression(spark):

@@ -53,7 +53,9 @@ def test_the_audit_reports_a_search_that_was_cut_short(spark):
 
 def test_neighbours_of_a_neighbour_are_compared(spark):
     cluster.prepare(spark)
-    units = [(n, 0, 1, [math.cos(angle), math.sin(angle)]) for n, angle in enumerate([0.0, 1.0, 0.1])]
+    units = [
+        (n, 0, 1, [math.cos(angle), math.sin(angle)]) for n, angle in enumerate([0.0, 1.0, 0.1])
+    ]
     points = frame(spark, units, "node long, space long, copies long, unit array<double>")
     graph = frame(spark, [(0, 0, [(1, 0.54, 1)], []), (1, 0, [(2, 0.62, 1)], [])], LISTS)
     offers = nn_descent._from_neighbours(graph, points, Descent()).where("links > 0")
@@ -66,13 +68,22 @@ def test_lists_double_while_they_are_full_of_links():
 
 
 def test_odd_rows(spark):
-    linked = [(1, [3.0, 4.0], 0), (2, [3e300, 4e300], 0), (3, [3e-300, 4e-300], 0), (4, [3.0, 4.0], 0)]
+    linked = [
+        (1, [3.0, 4.0], 0),
+        (2, [3e300, 4e300], 0),
+        (3, [3e-300, 4e-300], 0),
+        (4, [3.0, 4.0], 0),
+    ]
     vectors = [None, [], [], [0.0, 0.0], [0.0, -0.0], [3.0, None], [math.nan, 4.0], [3.0, 4.0, 0.0]]
     alone = [(n, vector, 0) for n, vector in enumerate([*vectors, [math.inf, 4.0]], 10)]
     alone += [(20, [3.0, 4.0], None), (21, [3.0, 4.0], None), (22, [3.0, 4.0], 1)]
     rows = frame(spark, [*linked, *alone, linked[0], (None, [3.0, 4.0], 0)], EMBEDDINGS)
-    result = near_duplicate_vectors(with_extras(rows, "vector", "node", "kept")).drop("audited_recall")
-    assert_rows(result, [(n, 3, 1, n == 1) for n, *_ in linked] + [(n, 0, n, True) for n, *_ in alone])
+    result = near_duplicate_vectors(
+        with_extras(rows, "vector", "node", "kept")
+    ).drop("audited_recall")
+    assert_rows(
+        result, [(n, 3, 1, n == 1) for n, *_ in linked] + [(n, 0, n, True) for n, *_ in alone]
+    )
 
 
 def test_empty_table(spark):

@@ -38,7 +38,8 @@ def assert_packed(pieces, texts, name=BYTE_LEVEL, capacity=2048):
         ids[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
     assert ids == {doc_id: [*library(name)(text), 1] for doc_id, text in texts.items()}
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(ids[piece.doc_id]))
+        assert piece.offset == filled[piece.sequence_id]
+        assert piece.doc_tokens == len(ids[piece.doc_id])
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) <= capacity
     return sorted(filled.values())
@@ -59,9 +60,14 @@ def test_space_and_padding_are_bounded_and_nothing_is_lost(lengths, limit, paddi
         assert len(windows.open) <= limit
     emitted += windows.close()
     sizes = [sum(len(piece.ids) for piece in window.pieces) for window in emitted]
-    assert all(0 < size <= 32 for size in sizes) and all(32 - size <= padding for size in sizes[:-1])
-    placed = [(p.doc_id, p.start + n, i) for w in emitted for p in w.pieces for n, i in enumerate(p.ids)]
-    assert sorted(placed) == [(doc, i, i) for doc, length in enumerate(lengths) for i in range(length)]
+    assert all(0 < size <= 32 for size in sizes)
+    assert all(32 - size <= padding for size in sizes[:-1])
+    placed = [
+        (p.doc_id, p.start + n, i) for w in emitted for p in w.pieces for n, i in enumerate(p.ids)
+    ]
+    assert sorted(placed) == [
+        (doc, i, i) for doc, length in enumerate(lengths) for i in range(length)
+    ]
 
 
 @given(st.lists(AWKWARD_TEXT, max_size=4))
@@ -69,7 +75,8 @@ def test_space_and_padding_are_bounded_and_nothing_is_lost(lengths, limit, paddi
 def test_remembered_chunks_give_the_tokenizer_s_ids(texts):
     encode = packing._encoder(Path(vocabulary_file(BYTE_LEVEL)).read_text("utf-8"))
     ids, offsets = encode(pa.array(texts, pa.string()))
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(library(BYTE_LEVEL), texts))
+    found = [ids[first:last].tolist() for first, last in zip(offsets, offsets[1:])]
+    assert found == list(map(library(BYTE_LEVEL), texts))
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
@@ -86,4 +93,4 @@ def test_repeated_rows_null_ids_clashing_columns_and_an_empty_table(spark):
     docs = with_extras(numbered(spark, [(1, "a"), (1, "a"), (None, None)]), "start", "is_open")
     pieces = pack_documents(docs, vocabulary_file(BYTE_LEVEL), Packing(1))
     assert_rows(pieces.select("doc_id", "length", "offset"), [(1, 2, 0), (1, 2, 2), (None, 1, 4)])
-    assert pack_documents(documents(spark, []), vocabulary_file(BYTE_LEVEL), Packing(1)).count() == 0
+    assert pack_documents(documents(spark, []), vocabulary_file(BYTE_LEVEL), Packing(1)).isEmpty()

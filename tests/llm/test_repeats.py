@@ -79,7 +79,9 @@ def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
     assert [tuple(span) for span in rows[1].repeated_spans] == [(1, 51)]
 
 
-@pytest.mark.parametrize("layout", [{}, {"width": 7, "waves": 1}, {"shard_bytes": 30_000, "waves": 1}])
+@pytest.mark.parametrize(
+    "layout", [{}, {"width": 7, "waves": 1}, {"shard_bytes": 30_000, "waves": 1}]
+)
 def test_matches_brute_force_with_odd_rows(spark, layout):
     rng = random.Random(2)
     base, passage = prose(rng, 150), prose(rng, 40)
@@ -103,7 +105,10 @@ def test_a_text_longer_than_a_batch_is_read_to_its_end(spark):
 
 def test_a_phrase_in_ever_new_surroundings_is_spread_over_the_shards(spark):
     rng = random.Random(4)
-    texts = [f"{rng.getrandbits(32):08x}|a phrase that all of them share, and more|{n:08}" for n in range(4000)]
+    texts = [
+        f"{rng.getrandbits(32):08x}|a phrase that all of them share, and more|{n:08}"
+        for n in range(4000)
+    ]
     rows = documents(spark, texts).selectExpr("doc_id", "0L version", "binary(text) content")
     crowded = spark.sparkContext.broadcast(repeats._crowded_slots(rows, 50, 20_000))
     parcels = repeats._dealt(rows, 50, 0, 1, 16, crowded).toArrow().to_batches(1)

@@ -19,14 +19,17 @@ HEX = "0123456789abcdef" * 2
 @pytest.fixture(scope="module")
 def tagger(spark):
     rng = random.Random(1)
-    texts = [f"{prose(rng, 20).capitalize()}, {prose(rng, 9)}.\n{prose(rng, 7)}" for _ in range(300)]
+    texts = [
+        f"{prose(rng, 20).capitalize()}, {prose(rng, 9)}.\n{prose(rng, 7)}" for _ in range(300)
+    ]
     return fit_tagger(with_extras(documents(spark, texts + ODD_TEXTS), "draw"), max_documents=250)
 
 
 def path_scores(emissions, transitions):
     scores = np.column_stack([np.zeros(len(emissions)), emissions])
     return {
-        path: scores[range(len(path)), path].sum() + sum(transitions[move] for move in pairwise((0, *path, 0)))
+        path: scores[range(len(path)), path].sum()
+        + sum(transitions[move] for move in pairwise((0, *path, 0)))
         for path in product(range(3), repeat=len(emissions))
     }
 
@@ -44,11 +47,17 @@ def test_viterbi_finds_the_best_path_of_each_sequence(seed):
 
 def test_gradients_are_those_of_the_log_likelihood():
     rng = np.random.default_rng(0)
-    emissions, transitions, tags = rng.normal(size=(6, 2)), rng.normal(size=(3, 3)), (0, 1, 2, 0, 1, 2)
+    emissions, transitions = rng.normal(size=(6, 2)), rng.normal(size=(3, 3))
+    tags = (0, 1, 2, 0, 1, 2)
 
     def likelihood():
-        parts = [(path_scores(emissions[part], transitions), tags[part]) for part in (slice(4), slice(4, 6))]
-        return sum(scores[path] - np.logaddexp.reduce(list(scores.values())) for scores, path in parts)
+        parts = [
+            (path_scores(emissions[part], transitions), tags[part])
+            for part in (slice(4), slice(4, 6))
+        ]
+        return sum(
+            scores[path] - np.logaddexp.reduce(list(scores.values())) for scores, path in parts
+        )
 
     found = crf.gradients(emissions, np.array(tags), np.array([4, 2]), transitions)
     for values, gradient in zip((emissions, transitions), found):
@@ -77,11 +86,19 @@ def test_the_patterns_always_report_their_spans(tagger, text, expected):
 
 def test_held_out_credentials_are_found_and_look_alikes_are_not(tagger):
     rng = random.Random(2)
-    cases = [(f"{prose(rng, 30)} {a}", b, f"{c} {prose(rng, 9)}") for a, b, c in (secret_examples.credential(rng) for _ in range(500))]
+    cases = [
+        (f"{prose(rng, 30)} {a}", b, f"{c} {prose(rng, 9)}")
+        for a, b, c in (secret_examples.credential(rng) for _ in range(500))
+    ]
     found = secret_spans(pa.array(map("".join, cases)), tagger)
-    exact = [(len(a), len(a + b)) in {span[1:] for span in spans} for (a, b, _), spans in zip(cases, found)]
+    exact = [
+        (len(a), len(a + b)) in {span[1:] for span in spans}
+        for (a, b, _), spans in zip(cases, found)
+    ]
     assert np.mean(exact) > 0.9
-    clean = [f"{prose(rng, 30)} {secret_examples.look_alike(rng)} {prose(rng, 30)}." for _ in range(500)]
+    clean = [
+        f"{prose(rng, 30)} {secret_examples.look_alike(rng)} {prose(rng, 30)}." for _ in range(500)
+    ]
     assert np.mean(list(map(bool, secret_spans(pa.array(clean), tagger)))) < 0.02
 
 

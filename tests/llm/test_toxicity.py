@@ -23,7 +23,11 @@ def by_definition(scores, first=0):
     a, b = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
     if sum(scores[a:b]) <= 0:
         return []
-    return [*by_definition(scores[:a], first), (first + a, first + b - 1), *by_definition(scores[b:], first + b)]
+    return [
+        *by_definition(scores[:a], first),
+        (first + a, first + b - 1),
+        *by_definition(scores[b:], first + b),
+    ]
 
 
 def rant(rng):
@@ -33,7 +37,9 @@ def rant(rng):
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
-    texts = [f"{prose(rng, 40)} {rant(rng) if n % 5 == 0 else ''} {prose(rng, 40)}" for n in range(400)]
+    texts = [
+        f"{prose(rng, 40)} {rant(rng) if n % 5 == 0 else ''} {prose(rng, 40)}" for n in range(400)
+    ]
     for n in range(1, 400, 40):
         texts[n] += f" {rng.choice(INSULTS)} {prose(rng, 300)}"
     for n in range(0, 400, 10):
@@ -43,7 +49,9 @@ def model(spark):
     labels = [(n, int(n % 5 == 0 or n >= 400)) for n in range(len(texts))]
     labels += [(0, 1), (5, 0), (1, None), (None, 1), (9999, 1)]
     docs = numbered(spark, [*enumerate(texts), (0, texts[0]), (None, None)])
-    return fit_toxicity(with_extras(docs, "toxic", "key"), with_extras(frame(spark, labels, LABELS), "text"))
+    return fit_toxicity(
+        with_extras(docs, "toxic", "key"), with_extras(frame(spark, labels, LABELS), "text")
+    )
 
 
 @given(st.lists(st.integers(-4, 4), max_size=16))
@@ -71,7 +79,7 @@ def test_every_passage_is_found_in_a_very_long_text(spark, model):
     first, second = (f"{rant(rng)} {rant(rng)}" for _ in range(2))
     text = f"😀 “{first}” {prose(rng, 100_000)} {second.upper()}!"
     row = score_toxicity(documents(spark, [text]), model).first()
-    assert [text[passage.start : passage.end] for passage in row.passages] == [first, second.upper()]
+    assert [text[span.start : span.end] for span in row.passages] == [first, second.upper()]
     assert row.score > 0.9
 
 

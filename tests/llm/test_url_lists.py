@@ -7,7 +7,9 @@ from tests.support import assert_rows, at, frame, plan_of
 from tillflow.llm import url_lists
 from tillflow.llm.url_lists import filter_captures, validity_intervals
 
-ENTRIES = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+)
 DAY = 86_400
 
 
@@ -34,13 +36,19 @@ def test_entries_become_intervals(spark):
         ("a", "x.test", "ALLOW", 9 * DAY, None),
         (None, "x.test", "block", 5, 5),
         (None, "x.test", "block", 7, None),
-        *[("a", None, "block", 1, None), ("a", "x.test", None, 1, None), ("a", "x.test", "allow", None, None)],
+        ("a", None, "block", 1, None),
+        ("a", "x.test", None, 1, None),
+        ("a", "x.test", "allow", None, None),
     ]
     start = int(at(0).timestamp())
     found = validity_intervals(entries(spark, rows)).selectExpr(
         "list_name", "action", f"bigint(valid_from) - {start}", f"bigint(valid_to) - {start}"
     )
-    expected = [("a", "block", 0, 10), ("a", "block", 3 * DAY, 4 * DAY), ("a", "allow", 9 * DAY, None)]
+    expected = [
+        ("a", "block", 0, 10),
+        ("a", "block", 3 * DAY, 4 * DAY),
+        ("a", "allow", 9 * DAY, None),
+    ]
     assert_rows(found, [*expected, (None, "block", 7, None)])
 
 
@@ -73,7 +81,10 @@ def test_each_capture_meets_the_most_specific_rule_of_its_time(spark):
     result = filter_captures(pages, with_extras(entries(spark, rules), "url", "start"))
     assert_rows(
         result.select("number", "verdict", "pattern", "kept", "host", "_fetch"),
-        [(n, *case[2:], case[2] in ("allow", "unlisted"), "host", "_fetch") for n, case in enumerate(cases)],
+        [
+            (n, *case[2:], case[2] in ("allow", "unlisted"), "host", "_fetch")
+            for n, case in enumerate(cases)
+        ],
     )
     assert not any(word in plan_of(result) for word in ("Python", "Cartesian", "NestedLoop"))
 
@@ -82,22 +93,36 @@ def test_long_histories_match_a_replay_and_fill_no_bin(spark):
     rng = random.Random(1)
     times = sorted({round(rng.choice([-1, 1]) * 10 ** rng.uniform(0, 9.4)) for _ in range(1500)})
     history = [
-        ("l", "hot.test", rng.choice(["block", "allow", "remove"]), time, rng.choice([None, time + 50]))
+        (
+            "l",
+            "hot.test",
+            rng.choice(["block", "allow", "remove"]),
+            time,
+            rng.choice([None, time + 50]),
+        )
         for time in times
     ]
-    fetches = [("http://hot.test/", rng.choice(times) + rng.choice([-1, 0, 49, 50])) for _ in range(800)]
+    fetches = [
+        ("http://hot.test/", rng.choice(times) + rng.choice([-1, 0, 49, 50])) for _ in range(800)
+    ]
 
     def replayed(time):
-        _, _, action, _, expiry = [("", "", "remove", 0, 0), *(e for e in history if e[3] <= time)][-1]
+        _, _, action, _, expiry = [
+            ("", "", "remove", 0, 0),
+            *(e for e in history if e[3] <= time),
+        ][-1]
         return action if action != "remove" and (expiry is None or time < expiry) else "unlisted"
 
     result = filter_captures(captures(spark, fetches), entries(spark, history))
-    assert_rows(result.select("number", "verdict"), enumerate(replayed(time) for _, time in fetches))
-    bins = url_lists._binned(validity_intervals(entries(spark, history))).groupBy("scale", "bin").count()
-    assert bins.where("count > 17").isEmpty()
+    assert_rows(
+        result.select("number", "verdict"), enumerate(replayed(time) for _, time in fetches)
+    )
+    binned = url_lists._binned(validity_intervals(entries(spark, history)))
+    assert binned.groupBy("scale", "bin").count().where("count > 17").isEmpty()
 
 
 def test_empty_tables(spark):
     rule, page = ("l", "x.test", "block", 0, None), ("http://x.test", 1)
     assert filter_captures(captures(spark, []), entries(spark, [rule])).collect() == []
-    assert filter_captures(captures(spark, [page]), entries(spark, [])).first().verdict == "unlisted"
+    without_lists = filter_captures(captures(spark, [page]), entries(spark, []))
+    assert without_lists.first().verdict == "unlisted"

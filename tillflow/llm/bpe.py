@@ -104,7 +104,7 @@ class BytePairCodec:
         return text
 
     def _compatible(self, left: str, right: str) -> bool:
-        """Work out and remember whether ``right`` can follow ``left``, which is empty at the start."""
+        """Work out and remember whether ``right`` can follow ``left``, which may be empty."""
         if len(self._pairs) >= _REMEMBERED_PAIRS:
             self._pairs.clear()
         fits = self._merged(left + right) == ([left, right] if left else [right])
@@ -112,10 +112,12 @@ class BytePairCodec:
         return fits
 
     def _merged(self, text: str) -> list[str]:
-        """Merge by rank, leftmost first. This is quadratic, but only ever sees two tokens' bytes."""
+        """Merge by rank, leftmost first. This is quadratic, but only sees two tokens' bytes."""
         parts = list(text)
         while len(parts) > 1:
-            ranks = [self._ranks.get(left + right, _NO_RANK) for left, right in zip(parts, parts[1:])]
+            ranks = [
+                self._ranks.get(left + right, _NO_RANK) for left, right in zip(parts, parts[1:])
+            ]
             if (lowest := min(ranks)) == _NO_RANK:
                 break
             place = ranks.index(lowest)
@@ -135,7 +137,8 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     A null or empty text has no ids, and the names of special tokens are ordinary text. Rows are
     encoded one by one, without a shuffle. Only the submitting machine needs the file.
     """
-    return docs.withColumn("token_ids", _udf(docs, ranks_path, BytePairCodec.encode, "array<int>")(frames.text()))
+    encoded = _udf(docs, ranks_path, BytePairCodec.encode, "array<int>")
+    return docs.withColumn("token_ids", encoded(frames.text()))
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -143,7 +146,8 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
 
     A null list gives no bytes, and a null or unknown id the replacement character.
     """
-    return rows.withColumn("decoded", _udf(rows, ranks_path, BytePairCodec.decode, "binary")(F.col("token_ids")))
+    decoded = _udf(rows, ranks_path, BytePairCodec.decode, "binary")
+    return rows.withColumn("decoded", decoded(F.col("token_ids")))
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:

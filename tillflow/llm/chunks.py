@@ -1,8 +1,8 @@
 """Tokenising batches of texts while encoding each distinct word only once.
 
 Byte-level tokenizers first split a text by ``SPLIT_PATTERN`` and never merge across those splits.
-Some splits can be told from two neighbouring bytes. Texts are cut there into *chunks*, mostly single
-words, whose ids do not depend on their surroundings and can be remembered.
+Some splits can be told from two neighbouring bytes. Texts are cut there into *chunks*, mostly
+single words, whose ids do not depend on their surroundings and can be remembered.
 """
 
 from __future__ import annotations

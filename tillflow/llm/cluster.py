@@ -1,4 +1,4 @@
-"""What the operators need from a session: their code on the executors, and shared scratch tables."""
+"""What the operators need from a session: their code on the executors, and scratch tables."""
 
 from __future__ import annotations
 

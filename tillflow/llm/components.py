@@ -40,7 +40,8 @@ def connected_components(links: DataFrame, keep: Keep, task_links: int = 500_000
 
 def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """``rows`` with the ``component`` of their ``node``, which is its own if it has no label."""
-    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = rows.join(labels, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _tidied(links: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ class Crf:
         best_gain = (through - through[:, [OUTSIDE]]).max(axis=(0, 2))
         is_open = (emissions[:, 0] > -best_gain[BEGIN]) | (emissions[:, 1] > -best_gain[INSIDE])
         tokens = np.flatnonzero(is_open)
-        runs = arrays.run_offsets(tokens - np.arange(len(tokens)), offsets.searchsorted(tokens, "right"))
+        rows = offsets.searchsorted(tokens, "right")
+        runs = arrays.run_offsets(tokens - np.arange(len(tokens)), rows)
         tags = np.zeros(len(emissions), np.int8)
         tags[tokens] = _viterbi(_with_outside(emissions[tokens]), runs, self.transitions)
         return tags
@@ -52,7 +53,9 @@ def spans(tags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The sequence, first token and last token of each tagged span."""
     tokens = np.flatnonzero(tags)
     rows = offsets.searchsorted(tokens, "right") - 1
-    runs = arrays.run_offsets(tokens - np.arange(len(tokens)), rows, np.cumsum(tags[tokens] == BEGIN))
+    runs = arrays.run_offsets(
+        tokens - np.arange(len(tokens)), rows, np.cumsum(tags[tokens] == BEGIN)
+    )
     return rows[runs[:-1]], tokens[runs[:-1]], tokens[runs[1:] - 1]
 
 
@@ -87,7 +90,7 @@ def fit(
 def gradients(
     emissions: np.ndarray, tags: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The log-likelihood's gradient for emissions and transitions, by the forward-backward method."""
+    """The log-likelihood's gradient for emissions and transitions, by forward-backward."""
     steps = np.arange(lengths.max() + 2)
     is_token = (steps >= 1) & (steps <= lengths[:, None])
     actual = np.zeros(is_token.shape, int)

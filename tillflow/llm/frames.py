@@ -48,7 +48,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """``docs`` with the column ``name`` from ``findings``, which are pairs of ``row_key`` and value."""
+    """``docs`` with the column ``name`` from ``findings``, pairs of ``row_key`` and value."""
     key = spare_name(docs, f"{name}_key")
     keyed = docs.withColumn(key, row_key())
     return keyed.join(findings.toDF(key, name), key, "left").drop(key)

@@ -30,9 +30,9 @@ class Training:
 
     It learns from at most ``max_labels`` labelled documents, chosen by a hash of their ids, and has
     at most ``max_entries`` entries. Both classes get a prior of ``prior_words`` words, spread like
-    those of the whole corpus. A word gets an entry if toxic text uses it ``min_lift`` times as often
-    and the log-likelihood ratio of that finding is ``min_support``. Longer words that fall short
-    are pooled by their first five letters, which finds the rare forms of an insult together.
+    those of the whole corpus. A word gets an entry if toxic text uses it ``min_lift`` times as
+    often and the log-likelihood ratio of that finding is ``min_support``. Longer words that fall
+    short are pooled by their first five letters, which finds the rare forms of an insult together.
     """
 
     max_labels: int = 200_000
@@ -44,7 +44,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The positive ``log_odds`` of some words and stems, and the negative ones of any other word."""
+    """The positive ``log_odds`` of some words and stems, and the negative ones of all others."""
 
     entries: pa.Array
     log_odds: np.ndarray
@@ -137,7 +137,9 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, cells = np.divmod(uses[groups[:-1]] // len(batch), 2 * FOLDS)
         texts = np.diff(arrays.offsets_of(arrays.run_starts(uses))[groups])
         word = lowered.dictionary.take(codes)
-        yield pa.record_batch({"word": word, "cell": cells, "uses": np.diff(groups), "texts": texts})
+        yield pa.record_batch(
+            {"word": word, "cell": cells, "uses": np.diff(groups), "texts": texts}
+        )
 
 
 def _without_each_fold(counts: DataFrame) -> DataFrame:
@@ -162,7 +164,9 @@ def _suspects(counts: DataFrame, totals: list, settings: Training) -> DataFrame:
 
     sides = ("clean_texts", "toxic_texts")
     pooled = F.try_divide(sum(map(F.col, sides)), sum(map(total, sides)))
-    support = sum(F.zeroifnull(F.col(side) * F.log(F.try_divide(share(side), pooled))) for side in sides)
+    support = sum(
+        F.zeroifnull(F.col(side) * F.log(F.try_divide(share(side), pooled))) for side in sides
+    )
     is_lifted = share("toxic_uses") > settings.min_lift * share("clean_uses")
     is_suspect = F.coalesce(is_lifted & (support >= settings.min_support), F.lit(False))
     stem = F.concat(F.substring("word", 1, _STEM_LENGTH), F.lit(_STEM_MARK)).alias("word")

@@ -41,7 +41,8 @@ def remove_boilerplate(
         occurrences = keep(_occurrences(docs, as_column(site)))
         boilerplate = _widespread(occurrences, min_sites, precision, keep)
         found = occurrences.join(boilerplate, "line", "left_semi")
-        removals = cluster.stored(found.groupBy("key").agg(F.collect_set("number").alias("numbers")), "lines")
+        by_document = found.groupBy("key").agg(F.collect_set("number").alias("numbers"))
+        removals = cluster.stored(by_document, "lines")
 
     numbers, lines = frames.spare_name(docs, "_numbers"), frames.spare_name(docs, "_lines")
     docs = frames.with_finding(docs, removals, numbers).withColumn(lines, _lines())

@@ -69,7 +69,9 @@ def tree_paths(trees: int, seed: int, units: pa.Array) -> pa.Array:
     return arrays.lists(paths, np.arange(len(units) + 1) * trees)
 
 
-def compare_leaves(settings: Descent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def compare_leaves(
+    settings: Descent, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Compare each ``leaf_size`` consecutive rows, which come sorted by space, tree and path."""
     for batch in filter(len, batches):
         trees = arrays.run_offsets(batch["space"].to_numpy(), batch["tree"].to_numpy())
@@ -124,7 +126,9 @@ def merge(settings: Descent, rows: pa.Table, groups: Sequence[slice]) -> Iterato
     )
 
 
-def count_in_tiles(threshold: float, rows: pa.Table, tiles: Sequence[slice]) -> Iterator[pa.RecordBatch]:
+def count_in_tiles(
+    threshold: float, rows: pa.Table, tiles: Sequence[slice]
+) -> Iterator[pa.RecordBatch]:
     """How many vectors on the other side of each tile a node is linked with."""
     points, copies = vectors.matrix(rows["unit"]), rows["copies"].to_numpy()
     own = rows["own_block"].to_numpy()
@@ -160,7 +164,7 @@ def _lists(
     rooted: np.ndarray,
     roots: np.ndarray,
 ) -> pa.RecordBatch:
-    """The ``LISTS`` of the sorted ``nodes``: their best distinct offers and their distinct roots."""
+    """The ``LISTS`` of the sorted ``nodes``: their best distinct offers and their roots."""
     others, cosines = offers.field("other").to_numpy(), offers.field("cosine").to_numpy()
     best = _distinct(offered_to, others)
     best = best[np.lexsort([-cosines[best], offered_to[best]])]

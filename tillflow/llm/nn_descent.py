@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
 A neighbour's neighbour is likely a neighbour. Every vector keeps a list of the nearest it has met,
-and in each round the vectors around each one meet each other. Random-projection trees seed the lists
-and keep bringing in strangers, without which a lone pair in a featureless region would never meet.
+and in each round the vectors around each one meet each other. Random-projection trees seed the
+lists and keep bringing in strangers, without which a lone pair in a featureless region would never
+meet.
 """
 
 from __future__ import annotations
@@ -51,8 +52,8 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: Descent = Descent())
         listed = F.aggregate(links, F.lit(0).cast("long"), lambda total, copies: total + copies)
         n_links = F.coalesce("linked", listed) + F.col("copies") - 1
         component_id = F.coalesce("leader", "vec_id")
-        result = rows.join(found.select("digest", "leader", n_links.alias("n_links")), "digest", "left")
-        result = result.select(
+        found = found.select("digest", "leader", n_links.alias("n_links"))
+        result = rows.join(found, "digest", "left").select(
             "vec_id",
             F.zeroifnull("n_links").alias("n_links"),
             component_id.alias("component_id"),
@@ -76,7 +77,8 @@ def _points(rows: DataFrame) -> DataFrame:
     distinct = distinct.agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("unit")
     )
-    return distinct.withColumn("unit", frames.batch_udf(neighbours.unit_vectors, "array<double>")("unit"))
+    normalised = frames.batch_udf(neighbours.unit_vectors, "array<double>")
+    return distinct.withColumn("unit", normalised("unit"))
 
 
 def _descend(points: DataFrame, settings: Descent, keep: Keep) -> tuple[DataFrame, float]:
@@ -88,20 +90,25 @@ def _descend(points: DataFrame, settings: Descent, keep: Keep) -> tuple[DataFram
         F.zeroifnull(F.sum("links")),
         F.count_if(F.col("links") > 0),
     )
+    merge = partial(neighbours.merge, settings)
     graph, before = None, None
     for round_number in range(settings.max_rounds):
         offers = _from_trees(points, settings, round_number)
         if graph is not None:
             offers = offers.union(_from_neighbours(graph, points, settings)).union(graph)
-        graph = keep(frames.map_groups(offers, ["node"], partial(neighbours.merge, settings), LISTS))
+        graph = keep(frames.map_groups(offers, ["node"], merge, LISTS))
         recall, *counts = graph.join(truth, "node", "left").agg(*measures).first()
         recall = 1.0 if recall is None else min(recall, 1.0)
-        is_steady = before and all(old >= settings.target_recall * new for old, new in zip(before, counts))
+        is_steady = before and all(
+            old >= settings.target_recall * new for old, new in zip(before, counts)
+        )
         if is_steady and recall >= settings.target_recall:
             break
         before = counts
     if recall < settings.target_recall:
-        warnings.warn(f"the audited recall is only {recall:.3f}; raise max_rounds or trees", stacklevel=3)
+        warnings.warn(
+            f"the audited recall is only {recall:.3f}; raise max_rounds or trees", stacklevel=3
+        )
     return graph, recall
 
 
@@ -111,13 +118,14 @@ def _true_links(points: DataFrame, settings: Descent) -> DataFrame:
     shared = points.sparkSession.sparkContext.broadcast(audited.toArrow())
     count = partial(neighbours.count_for_audit, settings.threshold)
     counts = points.mapInArrow(
-        lambda batches: (count(shared.value, batch) for batch in batches), "node long, true_links long"
+        lambda batches: (count(shared.value, batch) for batch in batches),
+        "node long, true_links long",
     )
     return counts.groupBy("node").agg(F.sum("true_links").alias("true_links"))
 
 
 def _from_trees(points: DataFrame, settings: Descent, seed: int) -> DataFrame:
-    """Offers from leaves. Cutting them from sorted paths keeps them even, however dense a region."""
+    """Offers from leaves. Cut from sorted paths, they are even however dense a region is."""
     paths = frames.batch_udf(partial(neighbours.tree_paths, settings.trees, seed), "array<long>")
     placed = points.select("*", F.posexplode(paths("unit")).alias("tree", "path"))
     order = ["space", "tree", "path", F.xxhash64("node", "tree", F.lit(seed))]
@@ -143,7 +151,9 @@ def _from_neighbours(graph: DataFrame, points: DataFrame, settings: Descent) ->
     return frames.map_groups(members, ["pivot"], partial(neighbours.compare, settings), LISTS)
 
 
-def _crowded_counts(graph: DataFrame, points: DataFrame, settings: Descent, keep: Keep) -> DataFrame:
+def _crowded_counts(
+    graph: DataFrame, points: DataFrame, settings: Descent, keep: Keep
+) -> DataFrame:
     """How many vectors each node is ``linked`` with, in the components that have a full list.
 
     Nodes within half the threshold's angle of their component's centre are all linked with each
@@ -154,7 +164,8 @@ def _crowded_counts(graph: DataFrame, points: DataFrame, settings: Descent, keep
         return points.select("node", F.col("copies").alias("linked")).limit(0)
     members = graph.join(crowded, "component").select("node", F.col("component").alias("pool"))
     members = keep(members.join(points.select("node", "copies", "unit"), "node"))
-    sums = members.select("pool", F.posexplode("unit")).groupBy("pool", "pos").agg(F.sum("col").alias("sum"))
+    coordinates = members.select("pool", F.posexplode("unit"))
+    sums = coordinates.groupBy("pool", "pos").agg(F.sum("col").alias("sum"))
     centre = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre")
     half_angle = math.sqrt((1 + settings.threshold) / 2) + _ROUNDING_MARGIN
     is_core = _dot("unit", "centre") > half_angle * F.sqrt(_dot("centre", "centre"))
@@ -165,7 +176,10 @@ def _crowded_counts(graph: DataFrame, points: DataFrame, settings: Descent, keep
     totals = core.groupBy("pool").agg(F.sum("copies").alias("total"))
     in_core = core.join(totals, "pool").select("node", F.col("total") - F.col("copies"))
     tiles = frames.stray_tiles(
-        members, ~F.col("is_core"), lambda among: F.ceil(F.count_if(among) / settings.leaf_size), keep
+        members,
+        is_stray=~F.col("is_core"),
+        blocks=lambda among: F.ceil(F.count_if(among) / settings.leaf_size),
+        keep=keep,
     )
     count = partial(neighbours.count_in_tiles, settings.threshold)
     compared = frames.map_groups(tiles, frames.TILE, count, "node long, linked long")

@@ -134,8 +134,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, settings: Packing) -> D
 
     ``start`` and ``length`` locate the piece among the ``doc_tokens`` ids of ``doc_id``, and
     ``offset`` within ``sequence_id``, whose pieces follow each other without gaps. ``token_ids``
-    holds its ids as little-endian unsigned 32-bit numbers. All sequences but one per merge task have
-    at most ``max_padding`` tokens free.
+    holds its ids as little-endian unsigned 32-bit numbers. All sequences but one per merge task
+    have at most ``max_padding`` tokens free.
 
     A null or empty text is just the separator, and the names of special tokens are ordinary text.
     Every row is packed, also a repeated one or one with a null id. Which pieces share a sequence
@@ -162,7 +162,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, settings: Packing) -> D
     return packed.where(~F.col("is_open")).union(merged).drop("is_open")
 
 
-def _tokenised(batches: Iterator[pa.RecordBatch], encode: Callable, separator: int) -> Iterator[Piece]:
+def _tokenised(
+    batches: Iterator[pa.RecordBatch], encode: Callable, separator: int
+) -> Iterator[Piece]:
     for batch in batches:
         ids, offsets = encode(batch["text"])
         ids = np.insert(ids, offsets[1:], separator)
@@ -176,7 +178,12 @@ def _merged(leftovers: pa.Table, settings: Packing) -> Iterator[pa.RecordBatch]:
     order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
     rows = (row for batch in leftovers.sort_by(order).to_batches(1024) for row in batch.to_pylist())
     pieces = (
-        Piece(row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["token_ids"], TOKEN_ID))
+        Piece(
+            row["doc_id"],
+            row["doc_tokens"],
+            row["start"],
+            np.frombuffer(row["token_ids"], TOKEN_ID),
+        )
         for row in rows
     )
     first_partition = int(np.min(leftovers["sequence_id"])) >> _COUNTER_BITS
@@ -194,7 +201,8 @@ def _as_rows(
         for window, sequence_id in zip(some, sequence_ids):
             offset = 0
             for doc_id, doc_tokens, start, ids in window.pieces:
-                rows.append((doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes(), is_open))
+                numbers = doc_id, start, len(ids), doc_tokens, sequence_id, offset
+                rows.append((*numbers, ids.tobytes(), is_open))
                 offset += len(ids)
         yield pa.record_batch(list(zip(*rows, strict=True)), schema=_ARROW_PIECES)
 

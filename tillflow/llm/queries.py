@@ -79,7 +79,9 @@ def packed_sequences(
     tokenizer = vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer, SEQUENCES)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +128,11 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    by_pattern = _listed(of_kind(*secret_scan.PATTERNS), "kind", "start", "end")
     return secret_scan.find_secrets(docs, secret_scan.fit_tagger(docs)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
-        F.sha2(_listed(of_kind(*secret_scan.PATTERNS), "kind", "start", "end"), 256).alias("base_sha256"),
+        F.sha2(by_pattern, 256).alias("base_sha256"),
         _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
     )
 

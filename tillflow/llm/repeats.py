@@ -175,7 +175,7 @@ def _search_shard(parts: Iterator[Snippets], width: int, room: int) -> Iterator[
 
 
 def _settle_copies(found: Snippets) -> Iterator[pa.RecordBatch]:
-    """Report the later copies of equal snippets and return the rest, so each is sorted only once."""
+    """Report the later copies of equal snippets and return the rest, so each is sorted once."""
     is_later = found.is_later_copy()
     yield _whole_ranges(found.heads[is_later])
     return found.take(np.flatnonzero(~is_later))
@@ -225,7 +225,9 @@ def _spans_by_document(ranges: DataFrame) -> DataFrame:
     both_ends = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     gathered = ranges.groupBy("doc_id", "version").agg(F.collect_set(both_ends).alias("ranges"))
     merge = frames.batch_udf(_merged, "array<struct<start: int, end: int>>")
-    return gathered.select(F.struct("doc_id", "version").alias("key"), merge("ranges").alias("spans"))
+    return gathered.select(
+        F.struct("doc_id", "version").alias("key"), merge("ranges").alias("spans")
+    )
 
 
 def _merged(ranges: pa.ListArray) -> pa.Array:
@@ -234,7 +236,8 @@ def _merged(ranges: pa.ListArray) -> pa.Array:
     starts = np.sort(rows << 32 | both_ends >> 32)
     ends = np.sort(rows << 32 | both_ends & 0xFFFFFFFF)
     is_gap = starts[1:] > ends[:-1]
-    starts, ends = np.append(starts[:1], starts[1:][is_gap]), np.append(ends[:-1][is_gap], ends[-1:])
+    starts = np.append(starts[:1], starts[1:][is_gap])
+    ends = np.append(ends[:-1][is_gap], ends[-1:])
     spans = arrays.records(start=starts.astype(np.int32), end=ends.astype(np.int32))
     return arrays.by_row(spans, starts >> 32, len(ranges))
 

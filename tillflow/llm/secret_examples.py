@@ -39,7 +39,7 @@ _SETTINGS = (
 _HEADERS = (("Authorization: Bearer ", ""), ("Authorization: Basic ", ""), ("bearer ", ""))
 _BARE = (("", ""), ("", ""), ("", "."), ("", ","), ('"', '"'), ("(", ")"))
 
-_NO_SECRETS = ("null", "None", "true", "${VALUE}", "<hidden>", "********", "...", "wrong", "expired")
+_NO_SECRETS = "null None true ${VALUE} <hidden> ******** ... wrong expired".split()
 _WORDS = "account server example update request handler mail news report default shop index".split()
 
 

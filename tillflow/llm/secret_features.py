@@ -63,7 +63,8 @@ class Tokens:
             np.diff(np.flatnonzero(marks).searchsorted(offsets)) / sizes.clip(1)
             for marks in (is_syntax, self.has_digit())
         )
-        return np.digitize(syntax, (0.005, 0.05)) * 6 + np.digitize(numbers, (0.02, 0.2)) * 2 + (sizes > 100)
+        like_code, like_data = np.digitize(syntax, (0.005, 0.05)), np.digitize(numbers, (0.02, 0.2))
+        return np.ravel_multi_index([like_code, like_data, sizes > 100], (3, 3, 2))
 
     def features(self, file_kinds: np.ndarray) -> Iterator[np.ndarray]:
         """For each feature, its row in the table of weights for each token."""
@@ -74,7 +75,7 @@ class Tokens:
         shapes = _hashed(self.shapes * 2 + is_attached)
         lowered = pc.ascii_lower(found.vocabulary).view(pa.large_binary()).to_numpy(False)
         names = _hashed(np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64))[found.codes]
-        # Texts are laid out with gaps, so that a token at the edge sees zeros and not the next text.
+        # Texts are laid out with gaps, so a token at the edge sees zeros and not the next text.
         places = np.arange(len(rows)) + _REACH * (rows + 1)
         for values, steps in ((shapes, _SHAPE_STEPS), (names, _WORD_STEPS)):
             spaced = np.zeros(len(rows) + _REACH * len(found.offsets), np.int32)
@@ -94,7 +95,8 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     changes = np.cumsum(arrays.run_starts(classes & (_UPPER | _DIGIT)))
     changes = np.digitize(changes[offsets[1:] - 1] - changes[offsets[:-1]], _CHANGE_STEPS)
     lengths = np.digitize(np.diff(offsets), _LENGTH_STEPS)
-    return (np.bitwise_or.reduceat(classes, offsets[:-1]) | lengths << 5 | changes << 8).astype(np.int32)
+    present = np.bitwise_or.reduceat(classes, offsets[:-1])
+    return (present | lengths << 5 | changes << 8).astype(np.int32)
 
 
 def _hashed(values: np.ndarray) -> np.ndarray:

@@ -38,6 +38,7 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _EXCERPT_REACH = 10
 _LONGEST_EXCERPT = 1_000
+_SHARE_IN_EXCERPTS = 0.7
 
 
 def fit_tagger(docs: DataFrame, max_documents: int = 1_000, made_up: int = 4_000) -> Crf:
@@ -54,15 +55,17 @@ def fit_tagger(docs: DataFrame, max_documents: int = 1_000, made_up: int = 4_000
     excerpts = frames.batch_udf(_excerpts, "file_kind long, texts array<string>")("text")
     chosen = sample.select("draw", excerpts.alias("found")).distinct().orderBy("draw")
     rows = chosen.limit(max_documents).collect()
-    return _trained([(text, row.found.file_kind) for row in rows for text in row.found.texts], made_up)
+    found = [(text, row.found.file_kind) for row in rows for text in row.found.texts]
+    return _trained(found, made_up)
 
 
 def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     """``docs`` with ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the text.
 
     Offsets count code points and ends are exclusive. Spans are ordered by start and then by kind,
-    those of ``PATTERNS`` first. Kinds may overlap, but a ``TAGGED`` span is left out where a pattern
-    already covers it. A null or empty text has none. Rows are scanned one by one, without a shuffle.
+    those of ``PATTERNS`` first. Kinds may overlap, but a ``TAGGED`` span is left out where a
+    pattern already covers it. A null or empty text has none. Rows are scanned one by one, without a
+    shuffle.
     """
     cluster.prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
@@ -80,7 +83,9 @@ def redact_secrets(docs: DataFrame, tagger: Crf, placeholder: str = "<SECRET>")
 
     def changed_texts(texts: pa.Array) -> pa.Array:
         found = zip(texts, secret_spans(texts, shared.value), strict=True)
-        redacted = [_redacted(text.as_py(), spans, placeholder) if spans else None for text, spans in found]
+        redacted = [
+            _redacted(text.as_py(), spans, placeholder) if spans else None for text, spans in found
+        ]
         return pa.array(redacted, pa.string())
 
     changed = frames.batch_udf(changed_texts, "string")(frames.text())
@@ -91,11 +96,11 @@ def secret_spans(texts: pa.Array, tagger: Crf) -> list[list[Span]]:
     """The spans that ``find_secrets`` gives each of a batch of texts."""
     found = _pattern_spans(texts)
     tokens = Tokens.of(texts)
-    tags = tagger.decode(tagger.emissions(tokens.features(tokens.file_kinds())), tokens.words.offsets)
+    emissions = tagger.emissions(tokens.features(tokens.file_kinds()))
+    tags = tagger.decode(emissions, tokens.words.offsets)
     rows, firsts, lasts = crf.spans(tags, tokens.words.offsets)
-    starts, ends = words.code_points(
-        tokens.data, tokens.byte_offsets[rows], tokens.words.starts[firsts], tokens.words.ends[lasts]
-    )
+    in_bytes = tokens.words.starts[firsts], tokens.words.ends[lasts]
+    starts, ends = words.code_points(tokens.data, tokens.byte_offsets[rows], *in_bytes)
     for first, last in pairwise(arrays.run_offsets(rows)):
         spans = found[rows[first]]
         is_covered = _coverage(spans, ends[last - 1])
@@ -146,17 +151,26 @@ def _excerpts(texts: pa.Array) -> pa.Array:
 
     bounds = pairwise(tokens.words.offsets)
     found = [list(around_landmarks(first, last)) if last > first else [] for first, last in bounds]
-    return arrays.records(file_kind=tokens.file_kinds(), texts=pa.array(found, pa.list_(pa.string())))
+    return arrays.records(
+        file_kind=tokens.file_kinds(), texts=pa.array(found, pa.list_(pa.string()))
+    )
 
 
-def _examples(excerpts: list[tuple[str, int]], made_up: int) -> Iterator[tuple[str, int, list[Span]]]:
-    """Texts with their kind of file, or -1 if they are a file of their own, and invented secrets."""
+def _examples(
+    excerpts: list[tuple[str, int]], made_up: int
+) -> Iterator[tuple[str, int, list[Span]]]:
+    """Texts with their kind of file, or -1 for a file of their own, and invented secrets."""
     rng = random.Random(0)
     yield from ((text, file_kind, []) for text, file_kind in excerpts)
     for _ in range(made_up):
-        for before, secret, after in (secret_examples.credential(rng), (secret_examples.look_alike(rng), "", "")):
-            from_corpus = excerpts and rng.random() < 0.7
-            text, file_kind = rng.choice(excerpts) if from_corpus else (secret_examples.filler(rng), -1)
+        for before, secret, after in (
+            secret_examples.credential(rng),
+            (secret_examples.look_alike(rng), "", ""),
+        ):
+            if excerpts and rng.random() < _SHARE_IN_EXCERPTS:
+                text, file_kind = rng.choice(excerpts)
+            else:
+                text, file_kind = secret_examples.filler(rng), -1
             text += " "
             gaps = [gap.end() for gap in re.finditer(r"[\w.,]\s\b", text)]
             place = rng.choice([0, len(text), *rng.choices(gaps or [0], k=4)])

@@ -46,7 +46,7 @@ class ExtremeValues:
     log_density: float
 
     def surprise(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Minus the logarithm of the chance that sequences of these ``lengths`` reach the ``scores``."""
+        """Minus the log of the chance that sequences of these ``lengths`` reach the ``scores``."""
         log_expected = np.log(lengths) + self.log_density - self.decay * scores
         # Below this the chance equals the expected number, whose exponential could underflow.
         bounded = np.maximum(log_expected, -30)

@@ -47,14 +47,16 @@ def least_agreement(sketch_size: int, similarity: float, miss_chance: float) ->
     side, since the hashes are really drawn without replacement.
     """
     chances = (
-        math.comb(sketch_size, shared) * similarity**shared * (1 - similarity) ** (sketch_size - shared)
+        math.comb(sketch_size, shared)
+        * similarity**shared
+        * (1 - similarity) ** (sketch_size - shared)
         for shared in range(sketch_size)
     )
     return sum(at_most <= miss_chance for at_most in accumulate(chances))
 
 
 def overlaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many values each two of the sets between ``offsets`` share. The diagonal means nothing."""
+    """How many values each two of the sets between ``offsets`` share. The diagonal is unused."""
     size = len(offsets) - 1
     values = values[offsets[0] : offsets[-1]]
     order = np.argsort(values)

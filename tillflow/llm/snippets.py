@@ -41,7 +41,7 @@ class Snippets:
         return Snippets(self.heads.take(rows), self.texts.take(rows))
 
     def is_later_copy(self) -> np.ndarray:
-        """Which of these also occur, byte for byte, as a snippet of a document with a smaller id."""
+        """Which of these also occur, byte for byte, in a document with a smaller id."""
         codes = self.texts.dictionary_encode().indices.to_numpy()
         doc_ids = np.ascontiguousarray(self.heads["doc_id"])
         earliest = np.full(len(self), np.iinfo(np.int64).max)
@@ -69,7 +69,7 @@ def concatenated(parts: Iterable[Snippets]) -> Snippets:
 def cut_snippets(
     docs: pa.RecordBatch, width: int, wave: int = 0, waves: int = 1
 ) -> Iterator[tuple[Snippets, np.ndarray]]:
-    """The snippets of ``docs`` whose anchors fall in one of ``waves`` shares, with those anchors."""
+    """The snippets of ``docs`` whose anchors fall in one of ``waves`` shares, and the anchors."""
     data, offsets = arrays.byte_view(docs["content"])
     for begin in range(0, len(data) - width + 1, _WINDOWS_AT_ONCE):
         part = data[begin : begin + _WINDOWS_AT_ONCE + width - 1]
@@ -78,7 +78,8 @@ def cut_snippets(
         starts, ends = bounds[due] + begin, bounds[due + 1] + begin + width - 1
         rows = offsets.searchsorted(starts, "right") - 1
         within = ends <= offsets[rows + 1]
-        starts, ends, rows, anchors = starts[within], ends[within], rows[within], anchors[due[within]]
+        starts, ends, rows = starts[within], ends[within], rows[within]
+        anchors = anchors[due[within]]
         heads = np.empty(len(rows), HEAD)
         heads["doc_id"] = docs["doc_id"].to_numpy()[rows]
         heads["version"] = docs["version"].to_numpy()[rows]
@@ -114,7 +115,9 @@ def unpacked(rows: pa.RecordBatch) -> Snippets:
     return Snippets(heads, arrays.cut(data, arrays.offsets_of(heads["length"])))
 
 
-def _anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_runs(
+    data: np.ndarray, offsets: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Bounds and anchors of the runs of windows; those that span two texts form runs apart."""
     windows = len(data) - width + 1
     opens = np.zeros(windows, bool)

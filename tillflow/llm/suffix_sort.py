@@ -13,7 +13,7 @@ _SLAB = 2**14
 
 
 def grams(data: np.ndarray, length: int = GRAM) -> np.ndarray:
-    """The first ``length`` bytes, eight at most, of each suffix as a number that sorts like them."""
+    """The first ``length`` bytes, eight at most, of each suffix as a number that sorts alike."""
     padded = np.concatenate([data, np.zeros(GRAM, np.uint8)])
     numbers = np.ndarray(len(data), ">u8", padded, strides=1).astype(np.uint64)
     return numbers if length >= GRAM else numbers >> np.uint64(8 * (GRAM - length))
@@ -54,7 +54,7 @@ def equal_prefixes(data: np.ndarray, positions: np.ndarray, length: int) -> np.n
 def _refine(
     order: np.ndarray, pointers: np.ndarray, slots: np.ndarray, offset: int, depth: int
 ) -> None:
-    """Sort the buckets that fill ``slots``, whose suffixes agree in their first ``offset`` bytes."""
+    """Sort the buckets that fill ``slots``, whose suffixes agree for ``offset`` bytes."""
     while len(slots) and offset < depth:
         suffixes = order[slots]
         keys = pointers[suffixes] << 32 | pointers[suffixes + offset]
@@ -67,7 +67,7 @@ def _refine(
 def _repoint(
     pointers: np.ndarray, suffixes: np.ndarray, slots: np.ndarray, keys: np.ndarray
 ) -> np.ndarray:
-    """Point sorted ``suffixes`` to the buckets that their ``keys`` form; return the slots still tied."""
+    """Point sorted ``suffixes`` to the buckets of their ``keys``; return the slots still tied."""
     opens = arrays.run_starts(keys)
     pointers[suffixes] = np.maximum.accumulate(slots * opens) + 1
     return slots[~(opens & np.append(opens[1:], True))]

@@ -87,7 +87,9 @@ def _dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> Gr
 def _shard_lists(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """Each query's best ``k`` in a ``shard`` that is sorted by id."""
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    queries, candidates = _exact_operands(vectors.matrix(block["vector"]), vectors.matrix(shard["vector"]))
+    queries, candidates = _exact_operands(
+        vectors.matrix(block["vector"]), vectors.matrix(shard["vector"])
+    )
     # One more than needed, since a query may find itself.
     width = min(k + 1, len(ids))
     scores, found = np.zeros((2, len(queries), width), np.int64)
@@ -130,4 +132,5 @@ def _highest(scores: np.ndarray, k: int) -> np.ndarray:
     """Mark the ``k`` highest scores of each row, the leftmost among ties, without sorting."""
     cutoff = np.partition(scores, -k)[:, -k, None]
     above, tied = scores > cutoff, scores == cutoff
-    return above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True))
+    places_left = k - above.sum(axis=1, keepdims=True)
+    return above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left)

@@ -37,7 +37,7 @@ _TIE_BREAK = 1e-3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word scores, the law of clean text's best segments, and the share of toxic text by evidence."""
+    """Word scores, the law of clean text's segments, and the share of toxic text by evidence."""
 
     lexicon: Lexicon
     chance: ExtremeValues
@@ -51,7 +51,9 @@ class ToxicityModel:
         surprise = self.chance.surprise(log_odds.to_numpy(), lengths[rows])
         evidence = np.bincount(rows, surprise, len(texts)).astype(float)
         share = np.interp(evidence, *self.curve)
-        passages = arrays.records(start=start, end=end, log_odds=log_odds, p_value=np.exp(-surprise))
+        passages = arrays.records(
+            start=start, end=end, log_odds=log_odds, p_value=np.exp(-surprise)
+        )
         shown = np.flatnonzero(np.exp(-surprise) <= significance)
         return arrays.records(
             score=(1 - _TIE_BREAK) * share + _TIE_BREAK * evidence / (1 + evidence),
@@ -104,14 +106,17 @@ def _examples(texts: DataFrame, labels: DataFrame, settings: Training, keep: Kee
     rows = texts.join(F.broadcast(known), F.col("key.doc_id") == F.col("doc_id"))
     signatures = frames.batch_udf(_signatures, "array<long>")("text").alias("signatures")
     rows = keep(rows.select(F.struct("key", "toxic", signatures).alias("row")))
-    for alike in [F.col("row.key.doc_id"), *(F.get("row.signatures", n) for n in range(_SIGNATURES))]:
+    for alike in [
+        F.col("row.key.doc_id"),
+        *(F.get("row.signatures", n) for n in range(_SIGNATURES)),
+    ]:
         rows = rows.groupBy("row.toxic", alike).agg(F.min("row").alias("row"))
     fold = F.pmod(F.xxhash64("row.signatures"), F.lit(FOLDS)).alias("fold")
     return rows.select("row.key", "row.toxic", fold)
 
 
 def _signatures(texts: pa.Array) -> pa.Array:
-    """Sums of two minimum hashes of each text's shingles. Near copies mostly agree in one of them."""
+    """Sums of two minimum hashes of each text's shingles. Near copies mostly share one."""
     hashes, offsets = shingles.shingle_sets(texts, 5)
     filled = np.flatnonzero(np.diff(offsets))
     signatures = np.zeros((len(texts), _SIGNATURES), np.uint64)
@@ -160,5 +165,7 @@ def _curve(scanned: DataFrame, chance: ExtremeValues) -> tuple[np.ndarray, np.nd
         surprise = chance.surprise(totals.flatten().to_numpy(), lengths.to_numpy()[rows])
         return pa.array(np.bincount(rows, surprise, len(totals)), pa.float64())
 
-    rows = scanned.select(frames.batch_udf(evidence, "double")("length", "totals"), "toxic").toArrow()
+    rows = scanned.select(
+        frames.batch_udf(evidence, "double")("length", "totals"), "toxic"
+    ).toArrow()
     return rising_shares(np.append(rows[0], [0, _CONCLUSIVE]), np.append(rows[1], [0, 1]))

@@ -19,6 +19,7 @@ from tillflow.llm import cluster, frames
 from tillflow.session import tune
 
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
+_BY_STRENGTH = [REMOVE, ALLOW, BLOCK]
 
 # An optional scheme and user, the host, an optional port, and the path before query and fragment.
 _URL = (
@@ -38,7 +39,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     same instant, block beats allow and allow beats remove, and then the longest-lived wins. Entries
     without a usable pattern, action or ``effective_at`` are ignored. A null list name is a name.
     """
-    strength = F.array_position(F.lit([REMOVE, ALLOW, BLOCK]), F.lower(F.trim("action")))
+    strength = F.array_position(F.lit(_BY_STRENGTH), F.lower(F.trim("action")))
     dated = entries.select(
         "list_name",
         F.col("pattern").alias("url"),
@@ -51,10 +52,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         "list_name", F.col("host").alias("domain"), F.col("segments").alias("path"), "start"
     ).agg(F.max(F.struct("strength", "expiry")).alias("entry"))
     end = F.least("next_start", "entry.expiry")
-    in_force = _with_next_start(changes).where((F.col("entry.strength") > 1) & (F.col("start") < end))
+    action = F.element_at(F.lit(_BY_STRENGTH), F.col("entry.strength").cast("int"))
+    in_force = _with_next_start(changes).where((action != REMOVE) & (F.col("start") < end))
     return in_force.select(
         *_RULE,
-        F.when(F.col("entry.strength") == 3, BLOCK).otherwise(ALLOW).alias("action"),
+        action.alias("action"),
         F.timestamp_micros("start").alias("valid_from"),
         F.timestamp_micros(F.nullif(end, F.lit(_NEVER))).alias("valid_to"),
     )
@@ -77,9 +79,17 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     fetch = F.struct("url", F.unix_micros("fetched_at").alias("time"))
     fetches = captures.select(fetch.alias("fetch")).distinct().select("fetch", "fetch.url")
     pattern = F.concat_ws("/", "domain", "path").alias("pattern")
-    rule = F.struct(F.length("domain").alias("letters"), F.size("path").alias("depth"), "action", "list_name", pattern)
+    rule = F.struct(
+        F.length("domain").alias("letters"),
+        F.size("path").alias("depth"),
+        "action",
+        "list_name",
+        pattern,
+    )
     findings = _as_of(_parsed(fetches), intervals).groupBy("fetch")
-    findings = findings.agg(F.struct(F.max(rule).alias("rule"), F.count("*").alias("rules")).alias("found"))
+    findings = findings.agg(
+        F.struct(F.max(rule).alias("rule"), F.count("*").alias("rules")).alias("found")
+    )
     findings = cluster.stored(findings, "url-findings")
 
     key, found = frames.spare_name(captures, "_fetch"), frames.spare_name(captures, "_found")
@@ -141,8 +151,12 @@ def _binned(intervals: DataFrame) -> DataFrame:
     start = F.unix_micros("valid_from")
     end = F.coalesce(F.unix_micros("valid_to"), F.lit(_NEVER))
     scale = 4 * F.length(F.hex(end - start - 1))
-    rows = intervals.select(*_RULE, "action", start.alias("start"), end.alias("end"), scale.alias("scale"))
-    return rows.withColumn("bin", F.explode(F.sequence(_bin(F.col("start")), _bin(F.col("end") - 1))))
+    rows = intervals.select(
+        *_RULE, "action", start.alias("start"), end.alias("end"), scale.alias("scale")
+    )
+    return rows.withColumn(
+        "bin", F.explode(F.sequence(_bin(F.col("start")), _bin(F.col("end") - 1)))
+    )
 
 
 def _bin(time: Column) -> Column:
