@@ -6,10 +6,13 @@ redacted in what is left, just before it is tokenised.
 
 Each stage takes the session, all that the stage before it kept, and the folder of the input tables.
 All but the last return the columns of the documents.
+
+Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +25,13 @@ from tillflow.llm.packing import pack_documents
 from tillflow.llm.queries import SEQUENCES, is_held_out, read_table, vocabulary_file
 from tillflow.llm.secret_scan import fit_tagger, redact_secrets
 from tillflow.llm.toxicity import fit_toxicity, score_toxicity
+from tillflow.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not, as learnt from the folder's labels."""
+    """Drop the documents that are more likely toxic than not, by the folder's labels."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
     return scored.where(F.col("score") < 0.5).select("row.*")
@@ -35,7 +39,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources carry, and drop the documents that this leaves blank."""
-    cleaned = remove_boilerplate(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source"))
+    whole_row = F.struct("*").alias("row")
+    cleaned = remove_boilerplate(docs.select(whole_row, "doc_id", "text", "source"))
     cleaned = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     rows = cleaned.select(F.col("row").withField("text", F.col("text")).alias("row"))
     return _recounted(rows.select("row.*"))
@@ -67,15 +72,27 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's documents. Each is written out before the next starts."""
+    """Apply the ``STAGES`` to the folder's documents. Each is written before the next starts."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = cluster.stored(stage(spark, docs, sf_dir), name)
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if the documents have it, into line with their changed texts."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
