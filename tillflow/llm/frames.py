@@ -67,7 +67,8 @@ def map_groups(rows: DataFrame, keys: Sequence[str], kernel: GroupKernel, schema
     """Run ``kernel`` on tables of whole groups, with the slice of rows that each group takes up.
 
     This suits very many small groups, for which ``applyInArrow`` would spend its time on one
-    exchange with Python each. The keys are numbers, and the caller bounds the size of a group.
+    exchange with Python each. The keys are numbers, and the caller bounds the size of a group. A
+    group's rows come in the order of their ``node``, so a task that is run again gives the same.
     """
 
     def run(table: pa.Table) -> Iterable[pa.RecordBatch]:
@@ -84,7 +85,8 @@ def map_groups(rows: DataFrame, keys: Sequence[str], kernel: GroupKernel, schema
         if held:
             yield from run(pa.Table.from_batches(held))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(over_groups, schema)
+    grouped = rows.repartition(*keys).sortWithinPartitions(*dict.fromkeys([*keys, "node"]))
+    return grouped.mapInArrow(over_groups, schema)
 
 
 def bounded_sample(rows: DataFrame, draw: Column, most: int) -> DataFrame:

@@ -134,7 +134,9 @@ def _dealt(
                 anywhere = shard_of(arrays.mixed(settled.heads["doc_id"][:1].astype(np.uint64)))
                 yield snippets.packed(settled, np.repeat(-1 - anywhere, len(settled)))
 
-    return texts.mapInArrow(deal, "shard long, heads binary, texts binary")
+    # Where a snippet goes depends on its batch, which a task that is run again must see unchanged.
+    in_order = texts.sortWithinPartitions("doc_id", "version")
+    return in_order.mapInArrow(deal, "shard long, heads binary, texts binary")
 
 
 def _distinct_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
