@@ -21,6 +21,7 @@ from tillflow.plans import (
 )
 
 SQL_OF = {
+    warehouse.product_end_to_end: warehouse_sql.DAILY_PRODUCT_FIGURES,
     logs.log_archive_job: logs_sql.ARCHIVED_LINES,
     logs.log_split_job: logs_sql.SPLIT_LOG,
     logs.token_count_job: logs_sql.TOKEN_COUNTS,
@@ -64,6 +65,7 @@ SQL_OF = {
     changes.sku_current_state: changes_sql.SKUS_ON_SALE,
     changes.order_facts_typed: changes_sql.TYPED_ORDERS,
     changes.sku_price_history: changes_sql.PRICE_PERIODS,
+    changes.change_feed_audit: changes_sql.BROKEN_CHAINS,
     changes.order_status_flow: changes_sql.STATUS_FLOW,
     trade.order_wide_job: trade_sql.WIDE_ORDERS,
     trade.payment_wide_job: trade_sql.WIDE_PAYMENTS,
@@ -98,6 +100,7 @@ SQL_OF = {
     sales.order_amount_bases: sales_sql.AMOUNT_BASES,
     sales.order_click_attribution: sales_sql.CLICK_ATTRIBUTION,
     sales.sku_conversion: sales_sql.SKU_CONVERSION,
+    sales.live_join_losses: sales_sql.LIVE_JOIN_LOSSES,
     sales.join_loss_audit: sales_sql.JOIN_LOSSES,
     sales.order_total_reconciliation: sales_sql.UNRECONCILED_ORDERS,
     sales.payment_delay_percentiles: sales_sql.PAYMENT_DELAYS,

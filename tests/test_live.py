@@ -1,5 +1,6 @@
 """How jobs behave with their live lateness limits, one delivery at a time."""
 
+import json
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -13,7 +14,14 @@ from tillflow.sources.day_table import DayTable
 from tillflow.sources.dimension_store import DimensionStore
 from tillflow.sources.dimensions import DimensionSource
 from tillflow.sources.keyed_table import KeyedTable
-from tillflow.sources.topics import create_topics, read_topic, topic_address, write_topic
+from tillflow.sources.topics import (
+    MESSAGE,
+    create_topics,
+    read_topic,
+    topic_address,
+    write_routed,
+    write_topic,
+)
 from tillflow.streaming import changes, logs, orders, summaries
 from tillflow.streaming.runtime import Mode, advance_clock
 
@@ -141,6 +149,19 @@ def test_a_kind_of_action_that_never_occurs_holds_no_window_open(spark, topic, r
     assert_rows(written, [(shop_text(0), 1, 1)])
 
 
+def test_a_routed_batch_that_stands_twice_in_a_topic_counts_once(spark, topic, run, tmp_path):
+    cart = json.dumps({"id": 1, "sku_id": 7, "create_time": shop_text(0)})
+    schema = schemas.struct(schemas.struct(topic=schemas.TEXT), MESSAGE)
+    for _ in range(2):
+        write_routed(
+            frame(spark, [("carts", n, cart, at(0)) for n in (1, 2)], schema), str(tmp_path)
+        )
+    carts = {"cart": topic_address(str(tmp_path), "carts", json=True)}
+    places = topic("pages", schemas.PAGE_VIEW).address, carts, f"{tmp_path}/summary"
+    summaries.summarize_products(spark, *places, replace(run, mode=Mode.FINAL)).awaitTermination()
+    assert_rows(DayTable(spark, places[-1]).read().select("sku_id", "cart_ct"), [(7, 2)])
+
+
 def test_wall_clock_windows_close_beside_an_idle_topic(spark, topic, live, tmp_path):
     pages, actions = topic("pages", schemas.PAGE_VIEW), topic("actions", schemas.SKU_ACTION)
     pages.send(page(1, "a", 1, **CLICK))

@@ -83,13 +83,29 @@ def test_a_day_can_be_compacted_but_not_given_other_columns(spark, tmp_path):
     table = DayTable(spark, str(tmp_path))
     for number in range(3):
         table.append(frame(spark, [(number, MONDAY)], DAILY))
-    table.compact([MONDAY])
+    table.compact(before=TUESDAY)
     assert len(table.read().inputFiles()) == 1
     assert_rows(table.read(), [(number, MONDAY) for number in range(3)])
     with pytest.raises(ValueError, match="holds struct<n:int"):
         table.append(frame(spark, [("1", MONDAY)], "n string, dt date"))
 
 
+def test_a_compacted_day_takes_new_batches_but_no_old_one_again(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path))
+    for number in (1, 2):
+        table.append(frame(spark, [(number, MONDAY), (number, TUESDAY)], DAILY), str(number))
+    under_way = table.read()
+    for _ in range(2):
+        table.compact(before=TUESDAY)
+    for number in (2, 3):
+        table.append(frame(spark, [(number, MONDAY)], DAILY), str(number))
+
+    assert under_way.count() == 4 and len(table.superseded()) == 2
+    report = backfills.compact_closed_days(table, TUESDAY)
+    assert_rows(report.select("dt", "piece_ct", "files_after"), [(MONDAY, 2, 1), (TUESDAY, 2, 2)])
+    assert_rows(table.read([MONDAY]), [(number, MONDAY) for number in (1, 2, 3)])
+
+
 def test_a_summary_is_stored_without_helper_columns_and_read_by_day(spark, tmp_path):
     stats = frame(
         spark, [(shop_text(-10), 1, 0), (shop_text(0), 2, 0)], "stt string, n int, aid int"

@@ -9,7 +9,9 @@ import pytest
 from tests import odd_shop
 from tests.odd_shop import DAY_S
 from tests.support import START_MS, assert_rows, at, change, fact, log_line, page, rule, shop_text
+from tillflow import backfills
 from tillflow.plans import changes, logs, sales, search, trade, traffic
+from tillflow.sources.shop_tables import ShopTables
 
 FRIDAY, SATURDAY = date(2024, 3, 8), date(2024, 3, 9)
 
@@ -248,3 +250,54 @@ def test_launch_stats(result):
         result(logs.launch_stats, log_lines=[*lines, lines[0] | {"seq": 9, "line": log_line("c")}]),
         [(FRIDAY, None, "icon", 3, 2, Decimal("152.5"), 205, 2, 1)],
     )
+
+
+def test_change_feed_audit(result):
+    feed = [
+        edit(1, "t", op="c", id=1, stock=5),
+        edit(2, "t", op="c", id=1, stock=5),
+        edit(3, "t", {"stock": "5", "extra": 1}, id="1", stock=None),
+        edit(4, "t", {"stock": 4}, id=1, stock=3),
+        edit(5, "t", op="c", id=1),
+        change(6, "t", "d", None, '{"id":1}'),
+        edit(7, "t", id=1),
+        change(8, "t", "c", "{"),
+        edit(9, "pickup_point", op="c", id=1),
+    ]
+    chained = [(2, "replay"), (4, "gap"), (5, "double_insert"), (7, "after_delete")]
+    assert_rows(
+        result(changes.change_feed_audit, db_changes=feed),
+        [(seq, "t", "1", reason, seq - 1) for seq, reason in chained]
+        + [(8, "t", None, "unreadable", None), (9, "pickup_point", None, "no_key", None)],
+    )
+
+
+def test_live_join_losses(result):
+    # Order 2 arrives when both clocks are 10 seconds past it, and payment 3 when they are 30 past.
+    times = {1: 100, 2: 90, 3: 60}
+    placed = [fact(1, 100), fact(2, 90, received_at=at(101)), fact(3, 60)]
+    lines = [fact(n, time, order_id=n, split_total_amount=n) for n, time in times.items()]
+    paid = [fact(1, 100, order_id=1), fact(2, 95, order_id=2)]
+    paid.append(fact(3, 70, order_id=3, received_at=at(102)))
+    assert_rows(
+        result(sales.live_join_losses, order_info=placed, order_detail=lines, payment_info=paid),
+        [
+            (0, FRIDAY, 3, 1, 3, 2, 2, 5),
+            (10, FRIDAY, 3, 0, 3, 1, 0, 3),
+            (60, FRIDAY, 3, 0, 3, 0, 0, 0),
+        ],
+    )
+
+
+def test_catalog_search(result):
+    names = ["蓝色耳机 Pro", "蓝色耳机 Pro", "耳机", None]
+    phrases = ["耳机", "PRO 蓝色", "蓝色pro 蓝色", "耳机 max", "!"]
+    found = result(
+        lambda spark, folder: backfills.search_catalog(
+            ShopTables(spark, folder), f"{folder}/index"
+        ),
+        dim_sku_info=[{"id": number, "sku_name": name} for number, name in enumerate(names)],
+        page_log=[searched(seq, "a", None, phrase) for seq, phrase in enumerate(phrases)],
+        search_words=[{"word": word} for word in ("蓝色", "耳机", "蓝色耳机")],
+    )
+    assert_rows(found, [("耳机", 1, 3, 0), ("pro 蓝色", 2, 2, 0), ("max 耳机", 1, 0, 1)])

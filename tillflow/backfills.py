@@ -6,6 +6,7 @@ Those that take ``days`` read and replace only those; by default they rebuild al
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import MAXYEAR, MINYEAR, date, datetime, timedelta
 
@@ -13,19 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
+from tillflow.codes import SHOP_DATABASE
 from tillflow.functions.days import Days
 from tillflow.functions.times import DAY, interval, shop_date
-from tillflow.operators import lateness, logs, orders, routing, sketches, summaries
-from tillflow.operators.history import inserted_orders
+from tillflow.operators import catalog, lateness, logs, orders, routing, sketches, summaries
+from tillflow.operators.history import UNCHAINED, broken_chains, inserted_orders
 from tillflow.operators.lookups import with_province
 from tillflow.operators.orders import LINE_BOUNDS, Bounds
 from tillflow.operators.products import LINE_SHARE
 from tillflow.session import cached
-from tillflow.sources.day_table import DayTable, replace_stats
+from tillflow.sources.day_table import FILE_BYTES, DayTable, replace_stats
 from tillflow.sources.dimension_store import DimensionStore
 from tillflow.sources.keyed_table import KeyedTable
 from tillflow.sources.shop_tables import PRODUCT_DIMENSIONS, TABLE_SCHEMAS, ShopTables
 from tillflow.sources.snapshots import replace_snapshot
+from tillflow.sources.topics import read_topic
 
 
 def quarantine_lines(tables: ShopTables, quarantine: str) -> DataFrame:
@@ -149,6 +152,46 @@ def repair_province_stats(
     return days
 
 
+def compact_closed_days(
+    summary: DayTable, first_open_day: date, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Merge the small pieces that a live job left in the days before ``first_open_day``.
+
+    Returns each day's pieces, and its files before and after.
+    """
+    before = summary.layout().withColumnRenamed("file_ct", "files_before")
+    summary.compact(first_open_day, file_bytes)
+    after = summary.layout().select("dt", F.col("file_ct").alias("files_after"))
+    return before.join(after, "dt").withColumn("closed", F.col("dt") < first_open_day)
+
+
+def search_catalog(tables: ShopTables, index: str, dictionary: str | None = None) -> DataFrame:
+    """Store the index of words in SKU names, and return how many SKUs each search finds in it.
+
+    ``dictionary`` is a table of words to use in place of the shop's own.
+    """
+    words = read_topic(tables.spark, dictionary or tables.path("search_words"), schemas.SEARCH_WORD)
+    stored = replace_snapshot(catalog.word_index(tables.read("dim_sku_info"), words), index)
+    return catalog.search_results(tables.read("page_log"), stored, words)
+
+
+def audit_change_feed(
+    tables: ShopTables,
+    quarantine: str,
+    database: str = SHOP_DATABASE,
+    keys: Sequence[str] = ("pickup_point.point_code",),
+) -> DataFrame:
+    """Return the changes that break their row's chain, and store the unreadable ones verbatim.
+
+    ``keys`` lists, as ``table.field``, the tables whose key is not ``id``.
+    """
+    key_fields = dict(key.split(".", 1) for key in keys)
+    faults = broken_chains(tables.read_to_parse("db_changes"), database, key_fields)
+    unreadable = faults.where(F.col("reason").isin(*UNCHAINED))
+    replace_snapshot(unreadable.select(*schemas.CAPTURED_CHANGE.names, "reason"), quarantine)
+    return faults.select("seq", "table_name", "row_key", "reason", "previous_seq")
+
+
 def store_device_sketches(tables: ShopTables, table: str) -> DayTable:
     """Store one sketch of the active devices for each day and channel."""
     days = DayTable(tables.spark, table)

@@ -64,7 +64,7 @@ GROUPS: Mapping[str, tuple[str, Sequence[Callable]]] = {
     "clock": ("Move a streaming job's event time on.", [advance_clock, end_input]),
     "backfill": (
         "Build or repair a stored layer from a folder of shop tables.",
-        _taking("tables", _functions_of(backfills)),
+        _functions_of(backfills),
     ),
     "dashboard": ("Answer a question from a stored summary.", _functions_of(dashboard)),
     "plan": (

@@ -8,15 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.functions.json import from_text, typed_fields
+from tillflow.functions.json import from_text, json_object, typed_fields
 from tillflow.functions.times import parse_time
-from tillflow.operators.changes import INSERTS, UPSERTS, keyed_changes, table_changes, with_image
+from tillflow.operators.changes import (
+    INSERTS,
+    UPSERTS,
+    keyed_changes,
+    read_changes,
+    table_changes,
+    with_image,
+)
 from tillflow.operators.lookups import Lookup, lookup_dim
 from tillflow.operators.orders import with_order_time
 from tillflow.operators.ranking import first_per_key
 from tillflow.operators.sequences import Sequences
 from tillflow.session import materialize
 
+# Why a change belongs to no row's chain.
+UNCHAINED = ("unreadable", "no_key")
+
 
 def inserted_orders(captured: DataFrame) -> DataFrame:
     """The feed's order inserts, typed. Those without an id or a valid time are not ``usable``."""
@@ -70,6 +80,53 @@ def status_flow(captured: DataFrame) -> DataFrame:
     )
 
 
+def broken_chains(captured: DataFrame, database: str, key_fields: Mapping[str, str]) -> DataFrame:
+    """The changes that do not follow from the one before them for the same row, with a ``reason``.
+
+    Beside those that are ``UNCHAINED``, it is the first of: ``replay``, the same change again;
+    ``double_insert``; ``after_delete``; and ``gap``, where the row is not as the last change left
+    it. A table's key is ``id`` unless ``key_fields`` names another.
+    """
+    op, before, after = F.col("op"), F.col("before"), F.col("after")
+    image = F.when(op == "d", before).otherwise(after)
+    key_field = F.lit("id")
+    for table, field in key_fields.items():
+        key_field = F.when(F.col("table_name") == table, field).otherwise(key_field)
+    changes = read_changes(captured, [database]).select(
+        *schemas.CAPTURED_CHANGE.names,
+        F.col("tableName").alias("table_name"),
+        json_object("before_json").alias("before"),
+        json_object("after_json").alias("after"),
+    )
+    changes = materialize(changes, "images").withColumn("row_key", image[key_field])
+    unchained = changes.where(F.col("row_key").isNull())
+    unchained = unchained.withColumn(
+        "reason", F.when(image.isNull(), "unreadable").otherwise("no_key")
+    )
+
+    chained = changes.dropna(subset="row_key")
+    text, last = F.struct("op", "before_json", "after_json"), F.col("last")
+    followed = Sequences(chained, ["table_name", "row_key"], ["seq"]).with_previous(
+        chained, last=F.struct("seq", text.alias("text"), after)
+    )
+    differing = F.map_filter(
+        before,
+        lambda name, value: F.map_contains_key(last.after, name) & ~value.eqNullSafe(
+            last.after[name]
+        ),
+    )
+    reason = (
+        F.when(text == last.text, "replay")
+        .when((op == "c") & (last.text.op != "d"), "double_insert")
+        .when(op.isin("u", "d") & (last.text.op == "d"), "after_delete")
+        .when(op.isin("u", "d") & (F.size(differing) > 0), "gap")
+    )
+    faults = followed.withColumns(
+        {"reason": reason, "previous_seq": last.seq}
+    ).dropna(subset="reason")
+    return faults.unionByName(unchained, allowMissingColumns=True).drop("before", "after", "last")
+
+
 def lookup_as_of(
     facts: DataFrame, key: str, table: DataFrame, changes: DataFrame, outputs: Mapping[str, str]
 ) -> DataFrame:

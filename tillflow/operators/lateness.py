@@ -1,4 +1,4 @@
-"""Which page views a live job with limited patience would lose.
+"""Which page views and sales a live job with limited patience would lose.
 
 A live job's clock is the greatest event time that has arrived so far, and a row is late if its
 window ended at or before that clock less the allowed lateness. These functions work that out from
@@ -13,13 +13,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.numbers import money_total
 from tillflow.functions.pages import has_time, is_entry, page_day
-from tillflow.functions.times import format_time
+from tillflow.functions.times import format_time, shop_date
+from tillflow.operators import orders
+from tillflow.operators.orders import LINE_BOUNDS, PAYMENT_BOUNDS, Bounds
+from tillflow.operators.products import LINE_SHARE
 from tillflow.operators.sequences import Sequences
+from tillflow.operators.skew import join_back
 from tillflow.operators.summaries import WINDOW_SIZE
 from tillflow.session import materialize
 
 _MS = timedelta(milliseconds=1)
+_ARRIVAL = ("delay_s", "arrived", "lost", "order_id")
 
 
 def arrival_clock(pages: DataFrame) -> DataFrame:
@@ -77,6 +83,76 @@ def on_time_page_stats(
     )
 
 
+def live_join_losses(
+    placed: DataFrame,
+    listed: DataFrame,
+    paid: DataFrame,
+    delays_s: Sequence[int] = (0, 10, 60),
+    line_bounds: Bounds = LINE_BOUNDS,
+    payment_bounds: Bounds = PAYMENT_BOUNDS,
+) -> DataFrame:
+    """For each allowed lateness and order day, the sales and payments that the live joins lose.
+
+    A join's clock is that of its slower input. A joined line arrives at the payment join with its
+    later half, and a joined row is lost if either half was late or lost.
+    """
+
+    def arriving(rows: DataFrame) -> DataFrame:
+        trials = rows.withColumn("delay_s", F.explode(F.lit(list(delays_s))))
+        return trials.withColumns({"arrived": F.unix_micros("received_at"), "lost": F.lit(False)})
+
+    sold = _replayed_join(
+        orders.parse_orders(arriving(placed)).select(*_ARRIVAL, "order_time"),
+        orders.parse_details(arriving(listed)).select(*_ARRIVAL, "detail_time", LINE_SHARE),
+        "detail_time",
+        line_bounds,
+    )
+    sold = materialize(sold, "replayed-lines")
+    payments = orders.parse_payments(arriving(paid)).select(*_ARRIVAL, "payment_time")
+    settled = _replayed_join(sold, payments, "payment_time", payment_bounds)
+
+    both = sold.withColumn("is_paid", F.lit(False)).unionByName(
+        settled.withColumn("is_paid", F.lit(True))
+    )
+    is_paid, lost = F.col("is_paid"), F.col("lost")
+    return both.groupBy("delay_s", shop_date("order_time").alias("dt")).agg(
+        F.count_if(~is_paid).alias("line_ct"),
+        F.count_if(~is_paid & lost).alias("lost_line_ct"),
+        F.count_if(is_paid).alias("paid_line_ct"),
+        F.count_if(is_paid & lost).alias("lost_paid_line_ct"),
+        money_total(F.when(~is_paid & lost, F.col(LINE_SHARE))).alias("lost_order_amount"),
+        money_total(F.when(is_paid & lost, F.col(LINE_SHARE))).alias("lost_payment_amount"),
+    )
+
+
+def _replayed_join(of_orders: DataFrame, others: DataFrame, time: str, bounds: Bounds) -> DataFrame:
+    """The interval join of two inputs, with when each row ``arrived`` and if it is ``lost``."""
+    survivors = of_orders.unionByName(others, allowMissingColumns=True).where(~F.col("lost"))
+    latest = survivors.groupBy("delay_s", "arrived").agg(
+        F.max("order_time").alias("left"), F.max(time).alias("right")
+    )
+    latest = materialize(latest, "arrivals")
+    left, right = F.col("left"), F.col("right")
+    clocks = Sequences(latest, ["delay_s"], ["arrived"]).with_running_max(
+        latest, left=left, right=right
+    )
+    slower = F.when(left.isNotNull() & right.isNotNull(), F.least(left, right))
+    watermark = (F.unix_micros(slower) - F.col("delay_s").cast("long") * 10**6).alias("watermark")
+    watermarks = clocks.select("delay_s", "arrived", watermark)
+
+    def judged(rows: DataFrame, own_time: str) -> DataFrame:
+        rows = join_back(rows, watermarks, ["delay_s", "arrived"], "left")
+        is_late = F.coalesce(F.unix_micros(own_time) < F.col("watermark"), F.lit(False))
+        return rows.withColumn("lost", F.col("lost") | is_late).drop("watermark")
+
+    others = judged(others, time).withColumnsRenamed({"arrived": "followed", "lost": "other_lost"})
+    joined = judged(of_orders, "order_time").join(others, ["delay_s", "order_id"])
+    outcome = {"arrived": F.greatest("arrived", "followed"), "lost": F.expr("lost OR other_lost")}
+    return joined.where(bounds.admit(time)).withColumns(outcome).drop(
+        time, "followed", "other_lost"
+    )
+
+
 def _window_start(size: timedelta) -> Column:
     return F.col("ts") - F.pmod("ts", size // _MS)
 

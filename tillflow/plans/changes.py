@@ -172,6 +172,12 @@ def order_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_flow(_feed(spark, data_dir))
 
 
+def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured changes that are unreadable, replayed or out of step with their row."""
+    tables, folder = ShopTables(spark, data_dir), scratch_folder(spark, "unreadable-changes")
+    return backfills.audit_change_feed(tables, folder)
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ShopTables(spark, data_dir).read_to_parse("db_changes")
 

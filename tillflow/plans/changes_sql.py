@@ -176,3 +176,26 @@ moves AS (
 SELECT from_status, to_status, count(*) AS order_ct, avg(took) AS mean_seconds,
        max(took) AS max_seconds
 FROM moves GROUP BY ALL"""
+
+BROKEN_CHAINS = f"""
+WITH {SHOP_CHANGES},
+keyed AS (
+    SELECT changes.*, [d.op, before_json, after_json] AS text,
+           image ->> if(table_name = 'pickup_point', 'point_code', 'id') AS row_key
+    FROM changes JOIN db_changes d USING (seq)),
+followed AS (
+    SELECT *, lag(seq) OVER chain AS last_seq, lag(op) OVER chain AS last_op,
+           lag(text) OVER chain AS last_text, lag(a) OVER chain AS last_a
+    FROM keyed WINDOW chain AS (PARTITION BY table_name, row_key ORDER BY seq))
+SELECT seq, table_name, row_key,
+       CASE WHEN image IS NULL THEN 'unreadable'
+            WHEN row_key IS NULL THEN 'no_key'
+            WHEN text IS NOT DISTINCT FROM last_text THEN 'replay'
+            WHEN op = 'c' AND last_op <> 'd' THEN 'double_insert'
+            WHEN op IN ('u', 'd') AND last_op = 'd' THEN 'after_delete'
+            WHEN op IN ('u', 'd') AND len(list_filter(
+                     list_intersect(json_keys(b), json_keys(last_a)),
+                     lambda k: (b ->> k) IS DISTINCT FROM (last_a ->> k))) > 0 THEN 'gap'
+       END AS reason,
+       if(row_key IS NULL, NULL, last_seq) AS previous_seq
+FROM followed WHERE reason IS NOT NULL"""

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators import audits, baskets, journeys, products, sales
+from tillflow.operators import audits, baskets, journeys, lateness, products, sales
 from tillflow.operators.lookups import Lookup, enrich
 from tillflow.plans.calendar import AS_OF
 from tillflow.sources.shop_tables import ShopTables
@@ -37,6 +37,11 @@ def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.join_losses(*map(ShopTables(spark, data_dir).read, _TRADE_TABLES))
 
 
+def live_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales and payments that the live joins would lose at 0, 10 and 60 seconds of lateness."""
+    return lateness.live_join_losses(*map(ShopTables(spark, data_dir).read, _TRADE_TABLES))
+
+
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose total disagrees with their lines or their payments."""
     return audits.unreconciled_orders(*map(ShopTables(spark, data_dir).read, _TRADE_TABLES))

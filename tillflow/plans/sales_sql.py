@@ -154,3 +154,50 @@ SELECT a.id, kind, user_id, sku_id, gender AS user_gender, sku_price,
        (sku_num * sku_price)::DECIMAL(38, 2) AS list_value, tm_id, category3_id, tm_name,
        category3_name
 FROM sku_actions a LEFT JOIN dim_user_info u ON u.id = user_id LEFT JOIN skus USING (sku_id)"""
+
+
+def _with_lateness(rows: str) -> str:
+    def clock(side: int) -> str:
+        return f"max(t) FILTER (WHERE side = {side} AND NOT lost) OVER earlier - to_seconds(delay_s)"
+
+    return f"""
+    SELECT * REPLACE (lost OR coalesce(t < {clock(0)} AND t < {clock(1)}, false) AS lost)
+    FROM ({rows})
+    WINDOW earlier AS (PARTITION BY delay_s ORDER BY arrived
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
+def _arriving(side: int, table: str, order_id: str, amount: str = "NULL") -> str:
+    return f"""
+    SELECT delay_s, {side} AS side, {order_id} AS order_id, t, epoch_us(received_at) AS arrived,
+           {amount} AS amount, false AS lost
+    FROM {table}, (VALUES (0), (10), (60)) delays (delay_s) WHERE t IS NOT NULL"""
+
+
+_ORDERS_AND_LINES = (
+    f"{_arriving(0, 'placed', 'id')} UNION ALL "
+    f"{_arriving(1, 'listed', 'order_id', 'split_total_amount')}"
+)
+
+LIVE_JOIN_LOSSES = f"""
+WITH {ORDER_PAIRS}, {PAYMENTS},
+first_inputs AS ({_with_lateness(_ORDERS_AND_LINES)}),
+sold AS (
+    SELECT delay_s, 0 AS side, order_id, o.t, greatest(o.arrived, d.arrived) AS arrived, d.amount,
+           o.lost OR d.lost AS lost
+    FROM first_inputs o JOIN first_inputs d USING (delay_s, order_id)
+    WHERE o.side = 0 AND d.side = 1 AND abs(date_diff('second', o.t, d.t)) <= 5),
+second_inputs AS ({_with_lateness("FROM sold UNION ALL " + _arriving(1, "payments", "order_id"))}),
+joined AS (
+    SELECT delay_s, t, amount, lost, false AS paid FROM sold
+    UNION ALL
+    SELECT delay_s, o.t, o.amount, o.lost OR p.lost, true
+    FROM second_inputs o JOIN second_inputs p USING (delay_s, order_id)
+    WHERE o.side = 0 AND p.side = 1 AND {PAID_IN_TIME})
+SELECT delay_s, t::DATE AS dt, count(*) FILTER (WHERE NOT paid) AS line_ct,
+       count(*) FILTER (WHERE lost AND NOT paid) AS lost_line_ct,
+       count(*) FILTER (WHERE paid) AS paid_line_ct,
+       count(*) FILTER (WHERE lost AND paid) AS lost_paid_line_ct,
+       {money_total("amount", "lost AND NOT paid")} AS lost_order_amount,
+       {money_total("amount", "lost AND paid")} AS lost_payment_amount
+FROM joined GROUP BY 1, 2"""

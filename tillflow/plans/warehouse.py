@@ -1,4 +1,4 @@
-"""Plans that run the trade chain and the whole warehouse."""
+"""Plans that run the trade and product chains and the whole warehouse."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbers import money_total
+from tillflow.functions.numbers import money_total, total
+from tillflow.operators.lookups import with_sku, with_trademark
 from tillflow.operators.products import union_measures
 from tillflow.operators.summaries import PRODUCT_AMOUNTS, PRODUCT_COUNTS
 from tillflow.operators.visits import VISITOR_MEASURES
@@ -17,9 +18,10 @@ from tillflow.plans.replay import Replay
 from tillflow.session import concurrently
 from tillflow.sources.day_table import DayTable
 from tillflow.sources.dimension_store import DimensionStore
+from tillflow.sources.shop_tables import PRODUCT_DIMENSIONS
 from tillflow.sources.topics import write_topic
 from tillflow.streaming.runtime import Mode, end_input
-from tillflow.streaming.warehouse import Warehouse, trade_chain, whole_warehouse
+from tillflow.streaming.warehouse import Warehouse, product_chain, trade_chain, whole_warehouse
 
 _SUMMARY_MEASURES = {
     "visitor_stats": VISITOR_MEASURES,
@@ -45,6 +47,22 @@ def trade_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.select("dt", "province_id", "province_name", *figures)
 
 
+def product_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every layer from both raw feeds on; returns daily figures by SKU, with its brand."""
+    replay = Replay(spark, data_dir, "log_lines", "db_changes")
+    warehouse = _with_stored_dimensions(replay, *PRODUCT_DIMENSIONS)
+    inputs = map(replay.source, ("log_lines", "db_changes", "route_rules"))
+    product_chain(spark, *inputs, warehouse, replay.run())
+    stats = DayTable(spark, warehouse.summary("product_stats")).read()
+    daily = stats.groupBy("dt", "sku_id").agg(
+        *(total(name).alias(name) for name in PRODUCT_COUNTS),
+        *(money_total(name).alias(name) for name in PRODUCT_AMOUNTS),
+    )
+    current = DimensionStore(spark, warehouse.dimension_store).dimensions("skus", "trademarks")
+    branded = with_trademark(with_sku(daily, current.skus), current.trademarks)
+    return branded.select("dt", "sku_id", "tm_id", "tm_name", *PRODUCT_COUNTS, *PRODUCT_AMOUNTS)
+
+
 def warehouse_live_run(
     spark: SparkSession, data_dir: str, deliveries: int = 2, grace: timedelta = timedelta(0)
 ) -> DataFrame:

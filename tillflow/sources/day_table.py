@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.functions.times import resolve_day
+from tillflow.session import concurrently
 from tillflow.sources.files import Location, Revisions, new_batch_name, staged
 from tillflow.sources.sql_tables import JDBC, export_rows
 
+FILE_BYTES = 2**27
+
 _SCHEMA = "_schema.json"
+_MERGED = "batch=merged-"
+_REPLACES = "_replaces.txt"
 
 
 class DayTable:
@@ -37,13 +44,11 @@ class DayTable:
         with staged(rows, self._folder, "dt") as stage:
             days = stage.names("dt=")
             for day in days:
-                Revisions(self._folder / day).add(stage / day, batch)
-        # Only this batch can still be retried, so other days may forget their batches' names.
+                if f"batch={batch}" not in self._merged_away(day):
+                    Revisions(self._folder / day).add(stage / day, batch)
         earlier = [day for day in self._folder.names("dt=") if day < days[0]] if days else []
-        for day in earlier[-1:]:
-            content = Revisions(self._folder / day).current()
-            if content and len(content.names("batch=")) > self._compact_after:
-                self.compact([date.fromisoformat(day.removeprefix("dt="))])
+        if earlier and len(self._batches(earlier[-1])) > self._compact_after:
+            self._compact(earlier[-1], FILE_BYTES)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace each day that ``rows`` touch, and empty those of ``days`` that they do not."""
@@ -57,25 +62,70 @@ class DayTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``days``, by default of all days."""
-        schema = self._schema()
         names = self._folder.names("dt=") if days is None else {f"dt={day}" for day in days}
-        revisions = (Revisions(self._folder / name).current() for name in names)
-        paths = [revision.path for revision in revisions if revision]
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return self._scan(self._content(names)).select(*self._schema().names)
+
+    def layout(self) -> DataFrame:
+        """The number of batches and of files that each day's rows lie in now."""
+        rows = self._scan(self._content(self._folder.names("dt=")))
+        files = rows.select("dt", "_metadata.file_path").distinct()
+        batch = F.regexp_extract("file_path", "/batch=([^/]*)/[^/]*$", 1)
+        return files.groupBy("dt").agg(
+            F.count_distinct(batch).alias("piece_ct"), F.count("*").alias("file_ct")
+        )
 
     def on_day(self, day: int = 0) -> DataFrame:
         """The rows of one ``yyyyMMdd`` day; 0 means today."""
         return self.read([resolve_day(day)])
 
-    def compact(self, days: Iterable[date]) -> None:
-        """Rewrite the many small batches of ``days``, which no job may be appending to."""
-        self.replace_days(self.read(days))
+    def compact(self, before: date, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite each day ``before`` the given one into the fewest files of ``file_bytes``.
+
+        The merged batch is published by one rename, together with the names of the batches that it
+        replaces. So a job can go on appending, and a batch that it sends again is still known.
+        """
+        days = [day for day in self._folder.names("dt=") if day < f"dt={before}"]
+        concurrently(self._spark, *(partial(self._compact, day, file_bytes) for day in days))
 
     def superseded(self) -> list[str]:
-        """Folders of replaced days, for a retention policy to clear."""
-        days = self._folder.names("dt=")
-        return [path for day in days for path in Revisions(self._folder / day).superseded()]
+        """Folders of replaced days and merged batches, for a retention policy to clear."""
+        paths = []
+        for day in self._folder.names("dt="):
+            revisions = Revisions(self._folder / day)
+            merged = (revisions.current() / name for name in sorted(self._merged_away(day)))
+            paths += [*revisions.superseded(), *(batch.path for batch in merged if batch.exists())]
+        return paths
+
+    def _compact(self, day: str, file_bytes: int) -> None:
+        revision = Revisions(self._folder / day).current()
+        names = revision.names("batch=") if revision else []
+        replaced = _replaced(revision, names)
+        batches = [revision / name for name in names if name not in replaced]
+        files = max(1, math.ceil(sum(map(Location.size, batches)) / file_bytes))
+        if sum(len(batch.names("part-")) for batch in batches) <= files:
+            return
+        numbers = [int(name.removeprefix(_MERGED)) for name in names if name.startswith(_MERGED)]
+        rows = self._scan(batches).select(*self._schema().names).drop("dt")
+        with staged(rows.repartition(files), self._folder) as stage:
+            (stage / _REPLACES).publish_text("\n".join(sorted(replaced.union(names))))
+            stage.move_to(revision / f"{_MERGED}{max(numbers, default=0) + 1:09d}")
+
+    def _merged_away(self, day: str) -> set[str]:
+        revision = Revisions(self._folder / day).current()
+        return _replaced(revision, revision.names(_MERGED) if revision else [])
+
+    def _batches(self, day: str) -> list[Location]:
+        revision = Revisions(self._folder / day).current()
+        names = revision.names("batch=") if revision else []
+        replaced = _replaced(revision, names)
+        return [revision / name for name in names if name not in replaced]
+
+    def _content(self, days: Iterable[str]) -> list[Location]:
+        return [batch for day in days for batch in self._batches(day)]
+
+    def _scan(self, batches: list[Location]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema()).option("basePath", self._folder.path)
+        return reader.parquet(*(batch.path for batch in batches))
 
     def _declare(self, rows: DataFrame) -> None:
         """Record the columns on the first write, and insist on them afterwards."""
@@ -114,5 +164,11 @@ def replace_stats(
     return table
 
 
+def _replaced(revision: Location | None, names: list[str]) -> set[str]:
+    """The batches that the newest merged one among these sorted ``names`` stands for."""
+    merged = [name for name in names if name.startswith(_MERGED)]
+    return set((revision / merged[-1] / _REPLACES).read_text().splitlines()) if merged else set()
+
+
 def _with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("dt", F.col(time).cast("date"))

@@ -52,8 +52,8 @@ class Intake:
         parsers: Deal text out to this many tasks before it is parsed. That costs a shuffle, and
             pays if the topic has too few files or partitions to keep the cores busy.
         positions: Add the column ``schemas.POSITION``.
-        identities: Add the column ``schemas.IDENTITY`` if the topic can hold a message twice. Each
-            message must have a ``seq`` of its own or none, as routed facts and wide rows do.
+        identities: Add the column ``schemas.IDENTITY`` to the messages of a topic in which two
+            with the same ``seq`` are one that was sent again, as with routed facts.
     """
 
     streaming: bool = False
@@ -184,6 +184,9 @@ def _kafka_parts(address: str) -> tuple[str, dict[str, str]]:
 def _read_files(spark: SparkSession, path: str, schema: StructType, intake: Intake) -> DataFrame:
     reader = (spark.readStream if intake.streaming else spark.read).schema(schema)
     rows = reader.option("recursiveFileLookup", "true").parquet(path)
+    if intake.identities and schema is MESSAGE:
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        rows = rows.withColumn(IDENTITY, F.coalesce("seq", place))
     return rows.withColumn(POSITION, F.col("_metadata.row_index")) if intake.positions else rows
 
 

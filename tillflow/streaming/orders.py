@@ -203,8 +203,12 @@ def tick_sales(
 def _read_to_join(
     spark: SparkSession, topic: str, schema: StructType, run: Run, trusted: bool = False
 ) -> DataFrame:
-    """A stream with positions, by which even the copies of a single row can be scattered."""
-    intake = replace(run.intake, positions=True, identities=True)
+    """A stream with positions, by which even the copies of a single row can be scattered.
+
+    Facts, unlike the ``trusted`` wide rows, also get the identity by which a re-sent one is
+    dropped.
+    """
+    intake = replace(run.intake, positions=True, identities=not trusted)
     return read_topic(spark, topic, schema, intake, trusted)
 
 

@@ -92,6 +92,16 @@ def trade_chain(spark: SparkSession, feed: str, rules: str, warehouse: Warehouse
     return _start(spark, [*_wide_rows(feed, rules, warehouse), _daily_sales(warehouse)], run)
 
 
+def product_chain(
+    spark: SparkSession, raw_log: str, feed: str, rules: str, warehouse: Warehouse, run: Run
+) -> Jobs:
+    """Run the jobs from raw log lines and the change feed to the summary ``product_stats``."""
+    create_topics(spark, *map(warehouse.json_topic, _TRADE_FACTS))
+    capture, *wide_rows = _wide_rows(feed, rules, warehouse)
+    layers = [{**_split(raw_log, warehouse), **capture}, *wide_rows, _products(warehouse)]
+    return _start(spark, layers, run)
+
+
 def whole_warehouse(
     spark: SparkSession,
     raw_log: str,
