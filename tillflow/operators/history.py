@@ -109,11 +109,9 @@ def broken_chains(captured: DataFrame, database: str, key_fields: Mapping[str, s
     followed = Sequences(chained, ["table_name", "row_key"], ["seq"]).with_previous(
         chained, last=F.struct("seq", text.alias("text"), after)
     )
+    left_as = last.after
     differing = F.map_filter(
-        before,
-        lambda name, value: F.map_contains_key(last.after, name) & ~value.eqNullSafe(
-            last.after[name]
-        ),
+        before, lambda key, now: F.map_contains_key(left_as, key) & ~now.eqNullSafe(left_as[key])
     )
     reason = (
         F.when(text == last.text, "replay")
@@ -121,9 +119,8 @@ def broken_chains(captured: DataFrame, database: str, key_fields: Mapping[str, s
         .when(op.isin("u", "d") & (last.text.op == "d"), "after_delete")
         .when(op.isin("u", "d") & (F.size(differing) > 0), "gap")
     )
-    faults = followed.withColumns(
-        {"reason": reason, "previous_seq": last.seq}
-    ).dropna(subset="reason")
+    judged = followed.withColumns({"reason": reason, "previous_seq": last.seq})
+    faults = judged.dropna(subset="reason")
     return faults.unionByName(unchained, allowMissingColumns=True).drop("before", "after", "last")
 
 

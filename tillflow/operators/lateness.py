@@ -148,9 +148,8 @@ def _replayed_join(of_orders: DataFrame, others: DataFrame, time: str, bounds: B
     others = judged(others, time).withColumnsRenamed({"arrived": "followed", "lost": "other_lost"})
     joined = judged(of_orders, "order_time").join(others, ["delay_s", "order_id"])
     outcome = {"arrived": F.greatest("arrived", "followed"), "lost": F.expr("lost OR other_lost")}
-    return joined.where(bounds.admit(time)).withColumns(outcome).drop(
-        time, "followed", "other_lost"
-    )
+    in_time = joined.where(bounds.admit(time))
+    return in_time.withColumns(outcome).drop(time, "followed", "other_lost")
 
 
 def _window_start(size: timedelta) -> Column:
