@@ -29,7 +29,8 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: Descent = Descent())
     Only vectors of the same ``label`` and length are compared, by cosine in double precision. The
     search can miss a link, but never reports a false one. ``component_id`` is the smallest id that
     links lead to, and that vector is the one kept. ``audited_recall`` is the mean share of their
-    true links that the audited vectors found; a warning says if it stays below the target.
+    true links that the audited vectors found, or 1 if they have none; a warning says if it stays
+    below the target.
 
     A null label, or a vector that is null, empty, zero or has a null or non-finite component, is
     linked with nothing. For null and repeated ids, see ``vectors.one_per_id``. Equal vectors are
@@ -172,9 +173,8 @@ def _crowded_counts(
     members = members.join(keep(sums.groupBy("pool").agg(centre)), "pool")
     members = keep(members.withColumn("is_core", is_core).drop("centre"))
 
-    core = members.where("is_core")
-    totals = core.groupBy("pool").agg(F.sum("copies").alias("total"))
-    in_core = core.join(totals, "pool").select("node", F.col("total") - F.col("copies"))
+    core = frames.with_totals(members.where("is_core"), "pool", keep, total=F.sum("copies"))
+    in_core = core.select("node", F.col("total") - F.col("copies"))
     tiles = frames.stray_tiles(
         members,
         is_stray=~F.col("is_core"),
