@@ -48,10 +48,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """``docs`` with the column ``name`` from ``findings``, pairs of ``row_key`` and value."""
+    """``docs`` with the column ``name`` from ``findings``, pairs of ``row_key`` and value.
+
+    The findings are hashed partition by partition, so the texts need no sorting. They are never
+    broadcast, since they grow with the corpus and are far larger in memory than their files say.
+    """
     key = spare_name(docs, f"{name}_key")
     keyed = docs.withColumn(key, row_key())
-    return keyed.join(findings.toDF(key, name), key, "left").drop(key)
+    return keyed.join(findings.toDF(key, name).hint("shuffle_hash"), key, "left").drop(key)
 
 
 def batch_udf(kernel: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
