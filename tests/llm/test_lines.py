@@ -42,6 +42,8 @@ def test_a_very_long_text_and_a_site_expression(spark):
     rows = [(1, "\n".join(lines), "a.x"), (2, "\n".join(lines[1::2]), "b.x"), (3, lines[0], "a.y")]
     result = remove_boilerplate(frame(spark, rows, DOCUMENTS), 2, F.substring("source", 1, 1))
     assert_rows(result.select("text"), [("\n".join(lines[::2]),), ("",), (lines[0],)])
+    filtered = result.where("text LIKE '%line 4%'")
+    assert plan_of(filtered).count("split(") == 1 and filtered.count() == 1
 
 
 def test_empty_table(spark):

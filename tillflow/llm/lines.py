@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import ColumnOrName, as_column
+from tillflow.functions.columns import ColumnOrName, as_column, with_computed_once
 from tillflow.llm import cluster, frames
 from tillflow.llm.cluster import Keep
 from tillflow.session import tune
@@ -45,7 +45,7 @@ def remove_boilerplate(
         removals = cluster.stored(by_document, "lines")
 
     numbers, lines = frames.spare_name(docs, "_numbers"), frames.spare_name(docs, "_lines")
-    docs = frames.with_finding(docs, removals, numbers).withColumn(lines, _lines())
+    docs = with_computed_once(frames.with_finding(docs, removals, numbers), lines, _lines())
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
     rest = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
     results = {
