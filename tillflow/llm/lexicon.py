@@ -143,32 +143,30 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without_each_fold(counts: DataFrame) -> DataFrame:
-    def rest(measure: str, model: int) -> Column:
-        return sum(F.col(measure)[fold] for fold in range(FOLDS) if fold != model).alias(measure)
-
-    models = [
-        F.struct(F.lit(model).alias("model"), *(rest(measure, model) for measure in _MEASURES))
-        for model in range(FOLDS + 1)
-    ]
-    return counts.select("word", F.inline(F.array(*models)))
+    """The counts that each ``model`` sees: all but those of the fold with its number, if any."""
+    sums = {f"all_{name}": sum(F.col(name)[fold] for fold in range(FOLDS)) for name in _MEASURES}
+    rows = counts.withColumns(sums).withColumn("model", F.explode(F.lit(list(range(FOLDS + 1)))))
+    rest = {name: F.col(f"all_{name}") - F.zeroifnull(F.get(name, "model")) for name in _MEASURES}
+    return rows.withColumns(rest).select("word", "model", *_MEASURES)
 
 
 def _suspects(counts: DataFrame, totals: list, settings: Training) -> DataFrame:
     """The words and stems that get an entry in each model."""
 
-    def share(measure: str) -> Column:
-        return F.try_divide(F.col(measure), total(measure))
-
     def total(measure: str) -> Column:
-        return F.lit([row[measure] for row in totals])[F.col("model")]
+        return F.lit([float(max(row[measure], 1)) for row in totals])[F.col("model")]
+
+    def likelihood(seen: Column, among: Column) -> Column:
+        return seen * F.log(F.greatest(seen, F.lit(1)) / among)
 
-    sides = ("clean_texts", "toxic_texts")
-    pooled = F.try_divide(sum(map(F.col, sides)), sum(map(total, sides)))
-    support = sum(
-        F.zeroifnull(F.col(side) * F.log(F.try_divide(share(side), pooled))) for side in sides
+    clean, toxic = F.col("clean_texts"), F.col("toxic_texts")
+    support = (
+        likelihood(clean, total("clean_texts"))
+        + likelihood(toxic, total("toxic_texts"))
+        - likelihood(clean + toxic, total("clean_texts") + total("toxic_texts"))
     )
-    is_lifted = share("toxic_uses") > settings.min_lift * share("clean_uses")
-    is_suspect = F.coalesce(is_lifted & (support >= settings.min_support), F.lit(False))
+    toxic_rate, clean_rate = (F.col(uses) / total(uses) for uses in ("toxic_uses", "clean_uses"))
+    is_suspect = (toxic_rate > settings.min_lift * clean_rate) & (support >= settings.min_support)
     stem = F.concat(F.substring("word", 1, _STEM_LENGTH), F.lit(_STEM_MARK)).alias("word")
     stems = counts.where(~is_suspect & (F.length("word") > _STEM_LENGTH)).groupBy(stem, "model")
     entries = counts.unionByName(stems.agg(*(F.sum(name).alias(name) for name in _MEASURES)))
