@@ -8,6 +8,7 @@ still open at the end are shuffled, to be merged with those of neighbouring part
 from __future__ import annotations
 
 import json
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
@@ -36,9 +37,12 @@ _ARROW_PIECES = pa.schema(
 # A sequence id is its partition, then a bit that is set if it was merged, then a counter.
 _COUNTER_BITS = 32
 _WINDOWS_PER_BATCH = 256
-_CHUNKS_PER_CALL = 1024
 _FREE = attrgetter("free")
 
+# Byte-level vocabularies spell the bytes that are invisible in Latin-1 as characters from U+0100.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_PRINTABLE_BYTES = dict(zip(_INVISIBLE, count(256)))
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -231,10 +235,15 @@ def _splits_by_the_usual_pattern(definition: dict) -> bool:
 
 
 def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> Iterator[bytes]:
-    for some in batched(chunks, _CHUNKS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        yield from arrays.cut(np.array(encoding.ids, TOKEN_ID), offsets).to_numpy(False)
+    """A single word needs no further splitting, so it goes straight to the tokenizer's model."""
+    merge = tokenizer.model.tokenize
+    for chunk in chunks:
+        if chunk.removeprefix(" ").isalpha():
+            spelt = chunk.encode().decode("latin-1").translate(_PRINTABLE_BYTES)
+            ids = [token.id for token in merge(spelt)]
+        else:
+            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
+        yield struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
