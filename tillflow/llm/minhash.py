@@ -27,8 +27,8 @@ from tillflow.llm import arrays, cluster, frames, shingles
 from tillflow.llm.cluster import Keep
 from tillflow.llm.components import connected_components, with_component
 
-_TILE = ("pool", "block", "other_block")
 _CANDIDATES = "pool long, block long, other_block long, node long, slot int, partners binary"
+_LINKS = "node long, other long"
 
 
 @dataclass(frozen=True)
@@ -110,10 +110,9 @@ def _classified(docs: DataFrame, settings: MinHash) -> DataFrame:
         )
         labels = _components(texts, nodes, keep(_pools(nodes, settings, keep)), settings, keep)
         grouped = with_component(nodes.select("node", "digest", "first_id"), labels)
-        leaders = grouped.groupBy("component").agg(F.min("first_id").alias("leader"))
-        by_digest = grouped.join(leaders, "component").select("digest", "leader")
+        grouped = frames.with_totals(grouped, "component", keep, leader=F.min("first_id"))
         component_id = F.coalesce("leader", "key.doc_id")
-        classes = sketched.join(by_digest, "digest", "left").select(
+        classes = sketched.join(grouped.select("digest", "leader"), "digest", "left").select(
             "key.doc_id",
             "n_shingles",
             component_id.alias("component_id"),
@@ -145,13 +144,14 @@ def _pools(nodes: DataFrame, settings: MinHash, keep: Keep) -> DataFrame:
     whole_set = F.expr(f"(n_shingles * {shared} + {total - 1}) div {total}")
     needed = F.least(whole_set, F.lit(settings.agreement)).cast("int").alias("needed")
     postings = nodes.select("node", needed, F.explode("sketch").alias("value"))
-    lengths = postings.groupBy("value").count().where(F.col("count") > 1)
+    lengths = keep(postings.groupBy("value").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value"))).alias("entries")
     by_node = postings.join(lengths, "value").groupBy("node", "needed").agg(rarest_first)
-    indexed = F.slice("entries.value", 1, F.greatest(F.size("entries") - F.col("needed") + 1, F.lit(0)))
+    rare = F.greatest(F.size("entries") - F.col("needed") + 1, F.lit(0))
+    indexed = F.slice("entries.value", 1, rare)
     lists = keep(by_node.select("node", F.explode(indexed).alias("value")))
-    heads = lists.groupBy("value").agg(F.min("node").alias("pool"), F.count("*").alias("length"))
-    return lists.join(heads.where(F.col("length") > 1), "value").select("pool", "node").distinct()
+    lists = frames.with_totals(lists, "value", keep, pool=F.min("node"), length=F.count("*"))
+    return lists.where(F.col("length") > 1).select("pool", "node").distinct()
 
 
 def _components(
@@ -169,17 +169,17 @@ def _components(
 
     def links_in(tiles: DataFrame) -> DataFrame:
         sketches = tiles.join(pooled.select("node", "sketch"), "node")
-        candidates = frames.map_groups(sketches, _TILE, partial(_estimated, settings), _CANDIDATES)
-        verify = partial(_verified, settings)
-        return frames.map_groups(candidates.join(sets, "node"), _TILE, verify, "node long, other long")
+        estimate, verify = partial(_estimated, settings), partial(_verified, settings)
+        candidates = frames.map_groups(sketches, frames.TILE, estimate, _CANDIDATES)
+        return frames.map_groups(candidates.join(sets, "node"), frames.TILE, verify, _LINKS)
 
     members = pools.join(pooled.select("node", "n_shingles"), "node")
-    members = keep(members.join(members.groupBy("pool").agg(_blocks(settings).alias("blocks")), "pool"))
+    members = keep(frames.with_totals(members, "pool", keep, blocks=_blocks(settings)))
     labels = connected_components(links_in(_own_blocks(members)), keep)
     large = keep(with_component(members.where(F.col("blocks") > 1).drop("blocks"), labels))
     if large.isEmpty():
         return labels
-    further = links_in(_stray_tiles(large, settings))
+    further = links_in(_stray_tiles(large, settings, keep))
     return connected_components(labels.toDF("node", "other").union(further), keep)
 
 
@@ -204,34 +204,23 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles(members: DataFrame, settings: MinHash) -> DataFrame:
+def _stray_tiles(members: DataFrame, settings: MinHash, keep: Keep) -> DataFrame:
     """Tiles that pair each node outside a pool's largest component with the rest of the pool."""
     sizes = members.groupBy("pool", "component").count()
     largest = sizes.groupBy("pool").agg(F.max(F.struct("count", "component")).alias("largest"))
-    members = members.join(largest, "pool")
     is_stray = F.col("component") != F.col("largest.component")
-    layout = members.groupBy("pool").agg(
-        _blocks(settings, is_stray).alias("strays"), _blocks(settings, ~is_stray).alias("others")
-    )
-    strays, others, draw = F.col("strays"), F.col("others"), F.xxhash64("node")
-    own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, others))
-    met = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
-    placed = members.join(layout.where(strays > 0), "pool").withColumn("met", F.explode(met))
-    return placed.select(
-        "pool",
-        F.least(own, "met").alias("block"),
-        F.greatest(own, "met").alias("other_block"),
-        "node",
-        "n_shingles",
-        "component",
-    )
+    members = members.join(keep(largest), "pool")
+    tiles = frames.stray_tiles(keep(members), is_stray, partial(_blocks, settings), keep)
+    return tiles.select(*frames.TILE, "node", "n_shingles", "component")
 
 
 def _full_sets(settings: MinHash, texts: pa.Array) -> pa.Array:
     return arrays.cut(*shingles.shingle_sets(texts, settings.shingle_words)).cast(pa.binary())
 
 
-def _estimated(settings: MinHash, rows: pa.Table, tiles: Sequence[slice]) -> Iterator[pa.RecordBatch]:
+def _estimated(
+    settings: MinHash, rows: pa.Table, tiles: Sequence[slice]
+) -> Iterator[pa.RecordBatch]:
     """The members of each tile that may have a link, with a bit for each of their candidates."""
     sketches = arrays.whole(rows["sketch"])
     values = sketches.flatten().to_numpy().view(np.uint64)
@@ -245,13 +234,17 @@ def _estimated(settings: MinHash, rows: pa.Table, tiles: Sequence[slice]) -> Ite
         chosen.extend(involved + tile.start)
         slots.extend(range(len(involved)))
         partners.extend(map(bytes, np.packbits(is_candidate[np.ix_(involved, involved)], axis=1)))
-    found = rows.select([*_TILE, "node"]).take(pa.array(chosen, pa.int64()))
+    found = rows.select([*frames.TILE, "node"]).take(pa.array(chosen, pa.int64()))
     found = found.append_column("slot", pa.array(slots, pa.int32()))
     yield from found.append_column("partners", pa.array(partners, pa.binary())).to_batches()
 
 
 def _candidates(
-    settings: MinHash, values: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, groups: np.ndarray
+    settings: MinHash,
+    values: np.ndarray,
+    offsets: np.ndarray,
+    sizes: np.ndarray,
+    groups: np.ndarray,
 ) -> np.ndarray:
     """Which sketches from different ``groups`` pass the estimate, as an upper triangle."""
     shared = shingles.overlaps(values, offsets)
@@ -259,13 +252,17 @@ def _candidates(
     is_open &= settings.reached(np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes))
     union = np.add.outer(sizes, sizes) - shared
     is_candidate = is_open & (union <= settings.sketch_size) & settings.reached(shared, union)
-    left, right = np.nonzero(is_open & (union > settings.sketch_size) & (shared >= settings.agreement))
+    left, right = np.nonzero(
+        is_open & (union > settings.sketch_size) & (shared >= settings.agreement)
+    )
     agreement = shingles.union_agreement(values, offsets, left, right, settings.sketch_size)
     is_candidate[left, right] = agreement >= settings.agreement
     return is_candidate
 
 
-def _verified(settings: MinHash, rows: pa.Table, tiles: Sequence[slice]) -> Iterator[pa.RecordBatch]:
+def _verified(
+    settings: MinHash, rows: pa.Table, tiles: Sequence[slice]
+) -> Iterator[pa.RecordBatch]:
     """Check the candidates on full sets, and link each node to one member of what it joined."""
     by_slot = np.concatenate([tile.start + np.argsort(rows["slot"][tile]) for tile in tiles])
     rows = rows.take(by_slot)
