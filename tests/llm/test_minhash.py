@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     with_extras,
 )
 from tests.support import assert_rows, frame
-from tillflow.llm import cluster, shingles
+from tillflow.llm import cluster, minhash, shingles
 from tillflow.llm.components import connected_components
 from tillflow.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 
@@ -67,6 +67,22 @@ def test_a_tie_with_the_threshold_links_and_long_texts_are_read_whole(spark):
     assert_rows(result, expected)
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(3)
+    template = prose(rng, 200)
+    texts = [f"{template} {prose(rng, 30)}" for _ in range(120)]
+    tiled, stray_tiles = [], minhash._stray_tiles
+
+    def counted(members, *layout):
+        tiled.append(members.count())
+        return stray_tiles(members, *layout)
+
+    monkeypatch.setattr(minhash, "_stray_tiles", counted)
+    result = near_duplicates(documents(spark, texts), MinHash(block_size=8))
+    assert_rows(result, brute_force(texts, 5, 0.8))
+    assert tiled == [0]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(5, "a b"), (5, "a b"), (7, "A b"), (7, "c"), (None, "a b"), (None, "d"), (9, None)]
     docs = with_extras(numbered(spark, rows), "key", "_key", "node", "kept")

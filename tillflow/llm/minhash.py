@@ -160,10 +160,11 @@ def _components(
     """Label the linked nodes, in two passes over the pools.
 
     The first compares within blocks, which finishes small pools and connects most of a large
-    group of copies in linear time. The second compares what it left apart with the whole pool.
+    group of copies in linear time. The second compares what that left apart, and could still have
+    a link, with the whole pool.
     """
     pooled = keep(nodes.join(pools, "node", "left_semi").drop("digest", "first_id"))
-    full_set = frames.batch_udf(partial(_full_sets, settings), "binary")
+    full_set = frames.batch_udf(partial(_full_sets, settings), "array<long>")
     wanted = texts.join(cluster.broadcast_if_few(pooled.select("key", "node")), "key")
     sets = keep(wanted.dropDuplicates(["node"]).select("node", full_set("text").alias("hashes")))
 
@@ -179,7 +180,8 @@ def _components(
     large = keep(with_component(members.where(F.col("blocks") > 1).drop("blocks"), labels))
     if large.isEmpty():
         return labels
-    further = links_in(_stray_tiles(large, settings, keep))
+    linkable = keep(_linkable(large, sets, settings, keep))
+    further = links_in(_stray_tiles(linkable, settings, keep))
     return connected_components(labels.toDF("node", "other").union(further), keep)
 
 
@@ -204,6 +206,28 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def _linkable(members: DataFrame, sets: DataFrame, settings: MinHash, keep: Keep) -> DataFrame:
+    """The ``members`` without those that have too many shingles of their own for any link.
+
+    Pages of one template, and copies with a few edits too many, are ruled out here in linear time.
+    Sets of sizes n and m need ``t / (1 + t) * (n + m)`` common shingles at threshold t. So the
+    shingles that a node shares with anyone bound the size of its partners, and the smaller end of
+    every link is a node that could have a partner as large as itself.
+    """
+    held = sets.join(members, "node", "left_semi").select("node", F.explode("hashes").alias("hash"))
+    holders = held.groupBy("hash").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    own = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("own"))
+    part, whole = settings.ratio
+    size = F.col("n_shingles")
+
+    def admits(partner: Column) -> Column:
+        return (size - F.zeroifnull("own")) * (part + whole) >= (size + partner) * part
+
+    members = keep(members.join(own, "node", "left"))
+    members = frames.with_totals(members, "pool", keep, smallest=F.min(F.when(admits(size), size)))
+    return members.where(admits(F.col("smallest"))).drop("own", "smallest")
+
+
 def _stray_tiles(members: DataFrame, settings: MinHash, keep: Keep) -> DataFrame:
     """Tiles that pair each node outside a pool's largest component with the rest of the pool."""
     sizes = members.groupBy("pool", "component").count()
@@ -215,16 +239,21 @@ def _stray_tiles(members: DataFrame, settings: MinHash, keep: Keep) -> DataFrame
 
 
 def _full_sets(settings: MinHash, texts: pa.Array) -> pa.Array:
-    return arrays.cut(*shingles.shingle_sets(texts, settings.shingle_words)).cast(pa.binary())
+    hashes, offsets = shingles.shingle_sets(texts, settings.shingle_words)
+    return arrays.lists(hashes.view(np.int64), offsets)
+
+
+def _unpacked(sets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    sets = arrays.whole(sets)
+    lengths = sets.value_lengths().to_numpy()
+    return sets.flatten().to_numpy().view(np.uint64), arrays.offsets_of(lengths)
 
 
 def _estimated(
     settings: MinHash, rows: pa.Table, tiles: Sequence[slice]
 ) -> Iterator[pa.RecordBatch]:
     """The members of each tile that may have a link, with a bit for each of their candidates."""
-    sketches = arrays.whole(rows["sketch"])
-    values = sketches.flatten().to_numpy().view(np.uint64)
-    offsets = arrays.offsets_of(sketches.value_lengths().to_numpy())
+    values, offsets = _unpacked(rows["sketch"])
     sizes, components = rows["n_shingles"].to_numpy(), rows["component"].to_numpy()
     chosen, slots, partners = [], [], []
     for tile in tiles:
@@ -266,7 +295,7 @@ def _verified(
     """Check the candidates on full sets, and link each node to one member of what it joined."""
     by_slot = np.concatenate([tile.start + np.argsort(rows["slot"][tile]) for tile in tiles])
     rows = rows.take(by_slot)
-    hashes, offsets = arrays.number_view(rows["hashes"], np.uint64)
+    hashes, offsets = _unpacked(rows["hashes"])
     bits, bit_offsets = arrays.byte_view(rows["partners"])
     nodes = rows["node"].to_numpy()
     roots = np.arange(len(nodes))
