@@ -83,10 +83,18 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps. A repeated row stays once."""
-    key = frames.spare_name(docs, "_key")
-    kept = _classified(docs, settings).where("kept").select(F.col("key").alias(key))
-    keyed = docs.withColumn(key, frames.row_key())
-    return keyed.dropDuplicates([key]).join(kept.distinct(), key, "left_semi").drop(key)
+    kept = _classified(docs, settings).where("kept").groupBy("key").count()
+    kept, key = cluster.stored(kept, "kept"), frames.spare_name(docs, "_key")
+
+    def among(keys: DataFrame) -> DataFrame:
+        wanted = keys.select(F.col("key").alias(key)).hint("shuffle_hash")
+        return docs.withColumn(key, frames.row_key()).join(wanted, key, "left_semi")
+
+    # Dropping repeats sorts whole texts, so only the rows that do repeat go that way.
+    rows, repeated = among(kept.where(F.col("count") == 1)), kept.where(F.col("count") > 1)
+    if not repeated.isEmpty():
+        rows = rows.unionByName(among(repeated).dropDuplicates([key]))
+    return rows.drop(key)
 
 
 def _classified(docs: DataFrame, settings: MinHash) -> DataFrame:
