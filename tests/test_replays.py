@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import odd_shop
 from tests.support import START_MS, assert_rows, fact, page
@@ -11,7 +12,7 @@ from tillflow import schemas
 from tillflow.plans import traffic
 from tillflow.plans.replay import Replay
 from tillflow.sources.day_table import DayTable
-from tillflow.sources.topics import read_topic
+from tillflow.sources.topics import read_topic, write_topic
 from tillflow.streaming import logs, orders, summaries
 
 PER_DAY = 40
@@ -66,3 +67,37 @@ def test_windows_of_any_size_are_aligned_to_the_epoch(spark, tmp_path):
         spark, *places, replay.run(), timedelta(seconds=17)
     ).awaitTermination()
     assert DayTable(spark, places[-1]).read().first().ts == (START_MS // 17_000 + 1) * 17_000
+
+
+def test_a_wall_clock_replay_ends_despite_a_batch_limit(spark, tmp_path):
+    carts = [fact(number, number, kind="cart", sku_id=7) for number in range(3)]
+    odd_shop.write_tables({"page_log": [], "sku_actions": carts}, tmp_path)
+    replay = Replay(spark, str(tmp_path))
+    places = replay.source("page_log"), replay.source("sku_actions"), replay.path("summary")
+    run = replace(replay.run(), batch_limit=1)
+    query = summaries.summarize_products(spark, *places, run, window_by=summaries.WALL_CLOCK)
+    query.awaitTermination()
+    assert_rows(DayTable(spark, places[-1]).read().select("sku_id", "cart_ct"), [(7, 3)])
+
+
+def test_a_sliced_replay_resumes_after_a_crash_in_a_later_slice(spark, tmp_path, monkeypatch):
+    for part in range(4):
+        pages = [
+            page(n, f"device {n // 2}", n * 6, last="home" if n % 4 == 1 else None)
+            for n in range(part, 40, 4)
+        ]
+        odd_shop.write_tables({"page_log": pages}, tmp_path, part)
+    replay = Replay(spark, str(tmp_path))
+    output, run = replay.path("output"), replace(replay.run(), batch_limit=1, state_partitions=1)
+
+    def write_and_crash(rows, address, batch, key):
+        write_topic(rows, address, batch, key)
+        if not read_topic(spark, address, schemas.PAGE_VIEW).isEmpty():
+            raise RuntimeError("planned crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned"):
+        patch.setattr(logs, "write_topic", write_and_crash)
+        start_bounces(replay, output, run)
+    start_bounces(replay, output, run).awaitTermination()
+    bounced = read_topic(spark, output, schemas.PAGE_VIEW).select("seq")
+    assert_rows(bounced, [(n,) for n in range(40) if n % 4 >= 2])

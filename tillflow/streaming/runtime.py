@@ -160,8 +160,10 @@ class Run:
         back ``shifted``, unless it is wanted ``as_given``.
         """
         spark = rows.sparkSession
-        order = F.unix_millis(time if together is None else together)
-        rows = self._paced(rows.where(F.col(time).isNotNull()), order, name)
+        rows = rows.where(F.col(time).isNotNull())
+        # A backlog has a single wall-clock time, so there is nothing to slice it by.
+        if not by_wall_clock:
+            rows = self._paced(rows, F.unix_millis(time if together is None else together), name)
         moved = shifted if self._layout(spark)["shifted"] and not as_given else F.col
         payload = F.struct(
             *(moved(time).alias(time) if n == time else named(n) for n in rows.columns)
