@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -165,11 +164,9 @@ def _udf(
     rows: DataFrame, ranks_path: str, step: Callable[[BytePairCodec, pa.Array], pa.Array], kind: str
 ) -> Callable[[Column], Column]:
     cluster.prepare(rows.sparkSession)
-    content = rows.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
-    return frames.batch_udf(lambda column: step(_codec(content.value), column), kind)
+    codec = cluster.per_worker(rows.sparkSession, _codec, Path(ranks_path).read_bytes())
+    return frames.batch_udf(lambda column: step(codec(), column), kind)
 
 
-@lru_cache(maxsize=1)
 def _codec(content: bytes) -> BytePairCodec:
-    """One codec per worker, so that what it remembers serves the following tasks too."""
     return BytePairCodec(parse_ranks(content))

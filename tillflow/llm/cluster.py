@@ -6,9 +6,12 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 _MOST_BROADCAST_KEYS = 250_000
 
+_built_here: WeakKeyDictionary[Broadcast, object] = WeakKeyDictionary()
+
 
 def prepare(spark: SparkSession) -> None:
     """Let executors import this package, and keep the batches of text that they are handed small.
@@ -59,6 +64,21 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= _MOST_BROADCAST_KEYS else keys
 
 
+def per_worker[S, T](spark: SparkSession, build: Callable[[S], T], source: S) -> Callable[[], T]:
+    """A function that gives a task ``build(source)``, made only once in each Python worker.
+
+    What the object remembers then serves the following tasks too. It is let go together with the
+    broadcast of ``source``, as soon as the worker turns to other work.
+    """
+    return partial(_built, build, spark.sparkContext.broadcast(source))
+
+
+def _built(build: Callable, source: Broadcast) -> object:
+    if source not in _built_here:
+        _built_here[source] = build(source.value)
+    return _built_here[source]
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     with overridden(spark, _FREE_SHUFFLES):

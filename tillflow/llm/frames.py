@@ -62,7 +62,10 @@ def batch_udf(kernel: Callable[..., pa.Array], kind: str) -> Callable[..., Colum
     """A column function that hands ``kernel`` one Arrow array per argument and batch."""
 
     def over_batches(*columns: pa.Array) -> pa.Array:
-        return kernel(*columns)
+        result = kernel(*columns)
+        # Arrow would otherwise hold on to the kernel's buffers, where numpy cannot reuse them.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(over_batches, kind)
 

@@ -12,7 +12,7 @@ import struct
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from functools import lru_cache, partial
+from functools import partial
 from itertools import batched, count, pairwise
 from operator import attrgetter
 from pathlib import Path
@@ -147,12 +147,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, settings: Packing) -> D
     executor cannot change it. Only the submitting machine needs the tokenizer's JSON file.
     """
     cluster.prepare(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    encoder = cluster.per_worker(
+        docs.sparkSession, _encoder, Path(tokenizer_path).read_text("utf-8")
+    )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = BestFit(settings)
         sequence_ids = count(2 * TaskContext.get().partitionId() << _COUNTER_BITS)
-        pieces = _tokenised(batches, _encoder(definition.value), settings.separator)
+        pieces = _tokenised(batches, encoder(), settings.separator)
         yield from _as_rows(windows.place(pieces), sequence_ids)
         yield from _as_rows(windows.open, sequence_ids, is_open=True)
 
@@ -211,9 +213,8 @@ def _as_rows(
         yield pa.record_batch(list(zip(*rows, strict=True)), schema=_ARROW_PIECES)
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to their ids and offsets, made once per worker."""
+    """A function from texts to their ids and offsets."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
