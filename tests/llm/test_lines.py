@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_extras
@@ -46,5 +47,28 @@ def test_a_very_long_text_and_a_site_expression(spark):
     assert plan_of(filtered).count("split(") == 1 and filtered.count() == 1
 
 
-def test_empty_table(spark):
-    assert remove_boilerplate(frame(spark, [], DOCUMENTS)).collect() == []
+def test_the_original_of_a_much_copied_text_can_be_spared(spark):
+    story, memo = "A long story\nthat everyone copies", "A memo without an id"
+    cases = [
+        ((1, "Our own long page\nShare", "a"), "Our own long page"),
+        ((2, f"{story}\nShare", "b"), story),
+        ((2, f"{story}\nShare", "b"), story),
+        ((3, f"Share\n{story}\nOur remark", "c"), "Our remark"),
+        ((4, story, "d"), ""),
+        ((5, "half\nour", "a"), "our"),
+        ((6, "half", "b"), ""),
+        ((7, "half", "c"), ""),
+        ((None, memo, "a"), memo),
+        ((8, memo, "b"), ""),
+        ((9, memo, "c"), ""),
+        ((10, None, None), None),
+    ]
+    docs = with_extras(frame(spark, [row for row, _ in cases], DOCUMENTS), "first", "text_bytes")
+    result = remove_boilerplate(docs, min_sites=3, spare_originals=True)
+    assert_rows(result.select("doc_id", "text"), [(row[0], text) for row, text in cases])
+
+
+@pytest.mark.parametrize("spare_originals", [False, True])
+def test_empty_table(spark, spare_originals):
+    docs = frame(spark, [], DOCUMENTS)
+    assert remove_boilerplate(docs, spare_originals=spare_originals).collect() == []

@@ -22,7 +22,11 @@ _STANDARD_ERRORS = 6
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: ColumnOrName = "source", precision: int = 11
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: ColumnOrName = "source",
+    precision: int = 11,
+    spare_originals: bool = False,
 ) -> DataFrame:
     """``docs`` without the lines of ``text`` that at least ``min_sites`` values of ``site`` have.
 
@@ -33,6 +37,11 @@ def remove_boilerplate(
 
     Each line has a HyperLogLog sketch of at most ``2 ** precision`` registers. Where its estimate
     is within six standard errors of ``min_sites``, the sites are counted exactly.
+
+    An article that many sites copied consists of such lines, and would vanish from the corpus. With
+    ``spare_originals``, a document keeps the widespread lines that it is the first to have, if they
+    are more than half of its bytes. First is the smallest ``doc_id``, null before all others; a
+    hash of the text decides between equal ids.
     """
     if min_sites < 1:
         raise ValueError("min_sites must be positive")
@@ -41,7 +50,10 @@ def remove_boilerplate(
         occurrences = keep(_occurrences(docs, as_column(site)))
         boilerplate = _widespread(occurrences, min_sites, precision, keep)
         found = occurrences.join(boilerplate, "line", "left_semi")
-        by_document = found.groupBy("key").agg(F.collect_set("number").alias("numbers"))
+        if spare_originals:
+            by_document = _sparing_originals(keep(found.drop("site")), keep)
+        else:
+            by_document = found.groupBy("key").agg(F.collect_set("number").alias("numbers"))
         removals = cluster.stored(by_document, "lines")
 
     numbers, lines = frames.spare_name(docs, "_numbers"), frames.spare_name(docs, "_lines")
@@ -61,12 +73,14 @@ def _lines() -> Column:
 
 
 def _occurrences(docs: DataFrame, site: Column) -> DataFrame:
-    """One narrow row per line that is not blank: its document, site, number and hash."""
+    """One narrow row per line that is not blank: its document, site, number, hash and size."""
     site_hash = F.when(site.isNotNull(), F.xxhash64(site)).alias("site")
-    keyed = docs.select(frames.row_key().alias("key"), site_hash, "text")
-    lines = keyed.select("key", "site", F.posexplode(_lines()).alias("number", "line"))
+    text_bytes = F.octet_length("text").alias("text_bytes")
+    keyed = docs.select(frames.row_key().alias("key"), site_hash, text_bytes, "text")
+    numbered = F.posexplode(_lines()).alias("number", "line")
     trimmed = F.btrim("line", F.lit(" \t\r"))
-    return lines.where(trimmed != "").withColumn("line", F.xxhash64(trimmed))
+    lines = keyed.select("key", "site", "text_bytes", numbered).where(trimmed != "")
+    return lines.withColumns({"line": F.xxhash64(trimmed), "line_bytes": F.octet_length("line")})
 
 
 def _widespread(occurrences: DataFrame, min_sites: int, precision: int, keep: Keep) -> DataFrame:
@@ -79,3 +93,13 @@ def _widespread(occurrences: DataFrame, min_sites: int, precision: int, keep: Ke
     close = known.join(cluster.broadcast_if_few(likely.where(~is_clear)), "line", "left_semi")
     counted = close.groupBy("line").agg(F.count_distinct("site").alias("sites"))
     return likely.where(is_clear).union(counted.where(F.col("sites") >= min_sites)).select("line")
+
+
+def _sparing_originals(found: DataFrame, keep: Keep) -> DataFrame:
+    """The ``numbers`` of each document's widespread lines, but for those it is the original of."""
+    is_first, number = F.col("key") == F.col("first"), F.col("number")
+    is_original = 2 * F.sum(F.when(is_first, F.col("line_bytes"))) > F.max("text_bytes")
+    borrowed = F.collect_set(F.when(~is_first, number))
+    numbers = F.when(is_original, borrowed).otherwise(F.collect_set(number))
+    found = frames.with_totals(found, "line", keep, first=F.min("key"))
+    return found.groupBy("key").agg(numbers.alias("numbers"))
