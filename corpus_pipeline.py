@@ -38,9 +38,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources carry, and drop the documents that this leaves blank."""
-    whole_row = F.struct("*").alias("row")
-    cleaned = remove_boilerplate(docs.select(whole_row, "doc_id", "text", "source"))
+    """Remove the lines that many sources carry, and drop the documents that this leaves blank.
+
+    A text that many sources copied stays in the first document that has it.
+    """
+    wrapped = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source")
+    cleaned = remove_boilerplate(wrapped, spare_originals=True)
     cleaned = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     rows = cleaned.select(F.col("row").withField("text", F.col("text")).alias("row"))
     return _recounted(rows.select("row.*"))
