@@ -36,6 +36,16 @@ def test_each_stage_takes_out_its_own_case_and_nothing_else(spark, tmp_path):
     assert_packed(docs.collect(), clean | {303: f'{clean[99][:90]} password = "<SECRET>"'})
 
 
+def test_an_article_that_many_sources_copied_stays_once(spark, tmp_path):
+    rng = random.Random(2)
+    article = "\n".join(prose(rng, 40) for _ in range(3))
+    rows = [(n, article, None, f"site {n}", len(article), "own") for n in range(5, 35)]
+    docs = frame(spark, rows, DOCUMENTS)
+    for stage in corpus_pipeline.strip_boilerplate, corpus_pipeline.drop_near_copies:
+        docs = stage(spark, docs, str(tmp_path))
+    assert docs.collect() == rows[:1]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
