@@ -1,11 +1,15 @@
-"""Stream joins stay exact, and share the work, when one row is repeated very often."""
+"""Stream joins stay exact, and share the work, when one row or one order is very frequent."""
+
+import json
 
 import pytest
 
 from tests import odd_shop
 from tests.stated import SQL_OF
-from tests.support import assert_matches_sql, fact
-from tillflow.plans import trade
+from tests.support import assert_matches_sql, change, fact
+from tillflow.plans import replay, trade, warehouse
+from tillflow.streaming.orders import LIVE_SPREAD
+from tillflow.streaming.warehouse import Warehouse
 
 COPIES = 5_000
 
@@ -37,3 +41,25 @@ def test_copies_multiply_in_the_wide_layers_and_are_joined_by_several_tasks(spar
 def test_copies_count_once_in_the_ticker(spark, folder):
     minutes = trade.live_sales_ticker(spark, folder)
     assert_matches_sql(minutes, SQL_OF[trade.live_sales_ticker], folder)
+
+
+def test_the_trade_chain_spreads_a_bulk_order_over_many_tasks(spark, tmp_path, monkeypatch):
+    # So small a feed would otherwise get only four tasks in all.
+    monkeypatch.setattr(replay, "_LEAST_STATE_PARTITIONS", 8)
+    tables, order_id = odd_shop.build(), 50_000
+    rows = [("order_info", fact(order_id, 0, province_id=1))] + [
+        ("order_detail", fact(order_id + line, 0, order_id=order_id, split_total_amount=3))
+        for line in range(20_000)
+    ]
+    tables["db_changes"] += [
+        change(seq, table, "c", json.dumps(row, default=str))
+        for seq, (table, row) in enumerate(rows, start=10_000)
+    ]
+    odd_shop.write_tables(tables, tmp_path)
+    sales = warehouse.trade_end_to_end(spark, str(tmp_path))
+    assert_matches_sql(sales, SQL_OF[warehouse.trade_end_to_end], str(tmp_path))
+
+    root, _, _ = sales.inputFiles()[0].partition("/summaries/")
+    wide = spark.read.parquet(Warehouse(root).topic("dwm_order_wide"))
+    of_order = wide.where(f"get_json_object(value, '$.order_id') = '{order_id}'")
+    assert of_order.select("_metadata.file_name").distinct().count() > LIVE_SPREAD.salts
