@@ -62,6 +62,40 @@ def test_neighbours_of_a_neighbour_are_compared(spark):
     assert_rows(offers.selectExpr("node", "neighbours[0].other"), [(0, 2), (2, 0)])
 
 
+def test_an_original_is_linked_with_far_more_copies_than_its_leaves_hold(spark):
+    rng = np.random.default_rng(3)
+    original = rng.standard_normal(256)
+    original *= 16 / np.linalg.norm(original)
+    copies = original + 0.175 * rng.standard_normal((1500, 256))
+    vectors = np.vstack([copies, original, copies[:5], rng.standard_normal((100, 256))])
+    labels = (np.arange(len(vectors)) % 100 == 99).astype(int)
+    settings = Descent(neighbours=2, max_neighbours=4, trees=2, leaf_size=32, max_rounds=2)
+    result = near_duplicate_vectors(table(spark, vectors, labels), settings)
+    assert_rows(result.drop("audited_recall"), brute_force(vectors, labels))
+
+
+def test_a_single_link_joins_two_dense_groups(spark):
+    rng = np.random.default_rng(4)
+    angles = np.array([0.0] * 300 + [0.35] * 300 + [0.08, 0.27])
+    vectors = 0.0005 * rng.standard_normal((len(angles), 24))
+    vectors[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    labels = np.zeros(len(vectors), int)
+    settings = Descent(neighbours=2, max_neighbours=4, trees=1, leaf_size=16, max_rounds=1)
+    result = near_duplicate_vectors(table(spark, vectors, labels), settings)
+    assert_rows(result.drop("audited_recall"), brute_force(vectors, labels))
+
+
+def test_every_node_that_lists_a_hub_shows_it_to_its_neighbours(spark):
+    cluster.prepare(spark)
+    units = [(n, 0, 1, [1.0, 0.0]) for n in range(21)]
+    points = frame(spark, units, "node long, space long, copies long, unit array<double>")
+    lists = [(n, 0, [(0, 0.9, 1), (n + 10, 0.8, 1)], []) for n in range(1, 11)]
+    settings = Descent(neighbours=2, max_neighbours=2)
+    offers = nn_descent._from_neighbours(frame(spark, lists, LISTS), points, settings)
+    shown = offers.where("array_contains(neighbours.other, 0)").select("node").distinct()
+    assert_rows(shown, [(n,) for n in range(11, 21)])
+
+
 def test_lists_double_while_they_are_full_of_links():
     links = np.array([0, 7, 8, 15, 16, 63, 64, 900])
     assert Descent().places(links).tolist() == [8, 8, 16, 16, 32, 64, 64, 64]

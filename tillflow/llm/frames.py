@@ -131,3 +131,18 @@ def stray_tiles(
     return placed.withColumns(
         {"own_block": own, "block": F.least(own, "met"), "other_block": F.greatest(own, "met")}
     )
+
+
+def cross_tiles(
+    members: DataFrame, is_left: Column, blocks: Callable[[Column], Column], keep: Keep
+) -> DataFrame:
+    """Like ``stray_tiles``, for a ``pool`` with two sides that each meet only all of the other."""
+    members = with_totals(members, "pool", keep, lefts=blocks(is_left), rights=blocks(~is_left))
+    lefts, rights, draw = F.col("lefts"), F.col("rights"), F.xxhash64("node")
+    own = F.when(is_left, F.pmod(draw, lefts)).otherwise(lefts + F.pmod(draw, rights))
+    first = F.when(is_left, lefts).otherwise(0)
+    met = F.sequence(first, first + F.when(is_left, rights).otherwise(lefts) - 1)
+    placed = members.where((lefts > 0) & (rights > 0)).withColumn("met", F.explode(met))
+    return placed.withColumns(
+        {"own_block": own, "block": F.least(own, "met"), "other_block": F.greatest(own, "met")}
+    )

@@ -139,7 +139,25 @@ def count_in_tiles(
         is_link = (points[left] @ points[right].T >= threshold) & (left[:, None] != right)
         linked[right] = copies[left] @ is_link
         linked[left] = is_link @ copies[right]
-    yield pa.record_batch({"node": rows["node"].to_numpy(), "linked": linked})
+    pools, nodes = rows["pool"].to_numpy(), rows["node"].to_numpy()
+    yield pa.record_batch({"pool": pools, "node": nodes, "linked": linked})
+
+
+def within_reach(rows: pa.Table, tiles: Sequence[slice]) -> Iterator[pa.RecordBatch]:
+    """Each pool with the nodes of its tiles whose cosine to its centre is at least its ``reach``.
+
+    A node that has a ``home`` pool visits only the pools after it, so that no pair meets twice.
+    """
+    points, nodes = vectors.matrix(rows["unit"]), rows["node"].to_numpy()
+    reach, is_centre = rows["reach"].to_numpy(), rows["reach"].is_valid().to_numpy()
+    homes, has_home = rows["home"].fill_null(0).to_numpy(), rows["home"].is_valid().to_numpy()
+    for tile in tiles:
+        sides = is_centre[tile], ~is_centre[tile]
+        centres, others = (tile.start + np.flatnonzero(side) for side in sides)
+        is_near = points[centres] @ points[others].T >= reach[centres, None]
+        is_near &= ~has_home[others] | (homes[others] < homes[centres, None])
+        left, right = np.nonzero(is_near)
+        yield pa.record_batch({"pool": homes[centres[left]], "node": nodes[others[right]]})
 
 
 def count_for_audit(threshold: float, audited: pa.Table, batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import warnings
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from tillflow.llm.components import connected_components, with_component
 from tillflow.llm.neighbours import LISTS, Descent
 
 _ROUNDING_MARGIN = 1e-9
+_ENDS = ("node", "other")
+_IN_POOL = ("pool", "node", "copies", "unit")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> DataFrame:
@@ -34,24 +36,18 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: Descent = Descent())
 
     A null label, or a vector that is null, empty, zero or has a null or non-finite component, is
     linked with nothing. For null and repeated ids, see ``vectors.one_per_id``. Equal vectors are
-    searched as one node, and where even the longest list is full of links they are counted
-    exactly, so a group of copies is never written out as pairs.
+    searched as one node. A node that a list or a local join had no room for gets its exact links
+    with all of its label. They are counted, so a group of copies is never written out as pairs.
     """
     cluster.prepare(embeddings.sparkSession)
     with cluster.scratch_tables(embeddings.sparkSession) as keep:
         rows = keep(_identified(embeddings))
         points = keep(_points(rows))
-        graph, recall = _descend(points.drop("digest"), settings, keep)
-        labels = connected_components(graph.select("node", F.explode("roots").alias("other")), keep)
-        graph = keep(with_component(graph.drop("roots"), labels))
-        found = (
-            frames.with_totals(graph, "component", keep, leader=F.min("node"))
-            .join(_crowded_counts(graph, points, settings, keep), "node", "left")
-            .join(points.select("node", "digest", "copies"), "node")
-        )
-        links = F.slice("neighbours.copies", 1, F.col("links"))
-        listed = F.aggregate(links, F.lit(0).cast("long"), lambda total, copies: total + copies)
-        n_links = F.coalesce("linked", listed) + F.col("copies") - 1
+        graphs, recall = _descend(points.drop("digest"), settings, keep)
+        counted = keep(_completed(graphs, points.drop("digest"), settings, keep))
+        found = frames.with_totals(counted, "component", keep, leader=F.min("node"))
+        found = found.join(points.select("node", "digest", "copies"), "node")
+        n_links = F.col("linked") + F.col("copies") - 1
         component_id = F.coalesce("leader", "vec_id")
         found = found.select("digest", "leader", n_links.alias("n_links"))
         result = rows.join(found, "digest", "left").select(
@@ -82,8 +78,8 @@ def _points(rows: DataFrame) -> DataFrame:
     return distinct.withColumn("unit", normalised("unit"))
 
 
-def _descend(points: DataFrame, settings: Descent, keep: Keep) -> tuple[DataFrame, float]:
-    """The final neighbour lists, and their audited recall."""
+def _descend(points: DataFrame, settings: Descent, keep: Keep) -> tuple[list[DataFrame], float]:
+    """The neighbour lists after each step, and the audited recall of the last."""
     truth = F.broadcast(keep(_true_links(points, settings)))
     found_share = F.col("links") / F.least("true_links", F.lit(settings.max_neighbours))
     measures = (
@@ -92,12 +88,13 @@ def _descend(points: DataFrame, settings: Descent, keep: Keep) -> tuple[DataFram
         F.count_if(F.col("links") > 0),
     )
     merge = partial(neighbours.merge, settings)
-    graph, before = None, None
+    graphs, graph, before = [], None, None
     for round_number in range(settings.max_rounds):
         offers = _from_trees(points, settings, round_number)
         if graph is not None:
             offers = offers.union(_from_neighbours(graph, points, settings)).union(graph)
         graph = keep(frames.map_groups(offers, ["node"], merge, LISTS))
+        graphs.append(graph)
         recall, *counts = graph.join(truth, "node", "left").agg(*measures).first()
         recall = 1.0 if recall is None else min(recall, 1.0)
         is_steady = before and all(
@@ -110,7 +107,7 @@ def _descend(points: DataFrame, settings: Descent, keep: Keep) -> tuple[DataFram
         warnings.warn(
             f"the audited recall is only {recall:.3f}; raise max_rounds or trees", stacklevel=3
         )
-    return graph, recall
+    return graphs, recall
 
 
 def _true_links(points: DataFrame, settings: Descent) -> DataFrame:
@@ -136,54 +133,132 @@ def _from_trees(points: DataFrame, settings: Descent, seed: int) -> DataFrame:
 
 def _from_neighbours(graph: DataFrame, points: DataFrame, settings: Descent) -> DataFrame:
     """Offers from the local join: the nodes that a node lists, or is listed by, meet each other."""
+    arcs = _arcs(graph, settings)
+    listed = arcs.select("node", "other").toDF("pivot", "node")
+    listing = _nearest_incoming(arcs, settings).select("other", "node")
+    members = listed.union(listing).repartition("node").distinct()
+    members = members.join(points.drop("space"), "node")
+    return frames.map_groups(members, ["pivot"], partial(neighbours.compare, settings), LISTS)
+
+
+def _arcs(graph: DataFrame, settings: Descent, *carried: str) -> DataFrame:
     # Nodes with full lists are counted exactly later, so only their nearest need to meet.
     is_full = F.col("links") >= settings.max_neighbours
     taking_part = F.when(is_full, F.slice("neighbours", 1, settings.neighbours))
-    arcs = graph.select("node", F.inline(taking_part.otherwise(F.col("neighbours"))))
-    # A node that very many others list takes up only the nearest of them. The arcs all stay listed.
-    rank = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("cosine"), "node"))
-    arcs = arcs.withColumn("rank", rank).where(F.col("rank") <= settings.max_neighbours)
-    both_ways = [
-        F.struct(F.col(pivot).alias("pivot"), F.col(member).alias("node"))
-        for pivot, member in (("node", "other"), ("other", "node"))
-    ]
-    members = arcs.select(F.inline(F.array(*both_ways))).repartition("node").distinct()
-    members = members.join(points.drop("space"), "node")
-    return frames.map_groups(members, ["pivot"], partial(neighbours.compare, settings), LISTS)
+    return graph.select(*carried, "node", F.inline(taking_part.otherwise(F.col("neighbours"))))
+
 
+def _nearest_incoming(arcs: DataFrame, settings: Descent, *within: str) -> DataFrame:
+    """The arcs into each node that fit its local join. The ends of the rest are ``_crowded``."""
+    nearest_first = Window.partitionBy(*within, "other").orderBy(F.desc("cosine"), "node")
+    ranked = arcs.withColumn("rank", F.row_number().over(nearest_first))
+    return ranked.where(F.col("rank") <= settings.max_neighbours)
 
-def _crowded_counts(
-    graph: DataFrame, points: DataFrame, settings: Descent, keep: Keep
+
+def _crowded(graphs: list[DataFrame], settings: Descent) -> DataFrame:
+    """Each ``node`` with a full list, or at either end of an arc that a local join left out."""
+    numbered = (graph.withColumn("step", F.lit(step)) for step, graph in enumerate(graphs))
+    arcs = _arcs(reduce(DataFrame.union, numbered), settings, "step")
+    left_out = arcs.join(_nearest_incoming(arcs, settings, "step"), ["step", *_ENDS], "anti")
+    full = graphs[-1].where(F.col("links") >= settings.max_neighbours).select("node")
+    return full.union(left_out.select(F.explode(F.array(*_ENDS)))).distinct()
+
+
+def _completed(
+    graphs: list[DataFrame], points: DataFrame, settings: Descent, keep: Keep
 ) -> DataFrame:
-    """How many vectors each node is ``linked`` with, in the components that have a full list.
+    """Each ``node`` with its ``component`` and the number of other vectors it is ``linked`` with.
 
-    Nodes within half the threshold's angle of their component's centre are all linked with each
-    other, so they are only counted. The others are compared with the component tile by tile.
+    A component with a crowded node is a ``pool``. Every link of a pool's members is counted, within
+    it or not, and the components that such links lead to are joined.
     """
-    crowded = graph.where(F.col("links") >= settings.max_neighbours).select("component").distinct()
-    if (crowded := keep(crowded)).isEmpty():
-        return points.select("node", F.col("copies").alias("linked")).limit(0)
-    members = graph.join(crowded, "component").select("node", F.col("component").alias("pool"))
-    members = keep(members.join(points.select("node", "copies", "unit"), "node"))
-    coordinates = members.select("pool", F.posexplode("unit"))
-    sums = coordinates.groupBy("pool", "pos").agg(F.sum("col").alias("sum"))
-    centre = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre")
-    half_angle = math.sqrt((1 + settings.threshold) / 2) + _ROUNDING_MARGIN
-    is_core = _dot("unit", "centre") > half_angle * F.sqrt(_dot("centre", "centre"))
-    members = members.join(keep(sums.groupBy("pool").agg(centre)), "pool")
-    members = keep(members.withColumn("is_core", is_core).drop("centre"))
-
-    core = frames.with_totals(members.where("is_core"), "pool", keep, total=F.sum("copies"))
-    in_core = core.select("node", F.col("total") - F.col("copies"))
-    tiles = frames.stray_tiles(
-        members,
-        is_stray=~F.col("is_core"),
-        blocks=lambda among: F.ceil(F.count_if(among) / settings.leaf_size),
-        keep=keep,
+    roots = graphs[-1].select("node", F.explode("roots").alias("other"))
+    links = F.slice("neighbours.copies", 1, F.col("links"))
+    listed = F.aggregate(links, F.lit(0).cast("long"), lambda total, copies: total + copies)
+    found = graphs[-1].select("node", listed.alias("linked"))
+    found = keep(with_component(found, connected_components(roots, keep)))
+    pools = keep(found.join(_crowded(graphs, settings), "node").select("component").distinct())
+    if pools.isEmpty():
+        return found
+    found = found.join(pools.withColumn("pool", F.col("component")), "component", "left")
+    found = keep(found.join(points, "node"))
+    members, centres = _centred(found.dropna(subset="pool"), keep)
+    across = keep(_links_across(members, _visitors(found, centres, settings, keep), settings, keep))
+    counts = (
+        found.select("node", F.when(F.col("pool").isNull(), F.col("linked")).alias("linked"))
+        .union(_links_within(members, settings, keep))
+        .union(across.select("node", "linked"))
     )
+    counts = counts.groupBy("node").agg(F.zeroifnull(F.sum("linked")).alias("linked"))
+    parts = found.select("node", "component")
+    bridges = across.join(parts, "node").select("component", "pool").toDF(*_ENDS)
+    joined = connected_components(bridges, keep).toDF("component", "joined")
+    parts = parts.join(joined, "component", "left")
+    component = F.coalesce("joined", "component").alias("component")
+    return counts.join(parts.select("node", component), "node")
+
+
+def _centred(members: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The members with their ``cosine`` to their pool's centre, and the centres with the lowest."""
+    coordinates = members.select("pool", "space", F.posexplode("unit"))
+    sums = coordinates.groupBy("pool", "space", "pos").agg(F.sum("col").alias("sum"))
+    total = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre")
+    normalised = frames.batch_udf(neighbours.unit_vectors, "array<double>")
+    centres = sums.groupBy("pool", "space").agg(total)
+    centres = keep(centres.withColumn("centre", normalised("centre")))
+    cosine = _dot("unit", "centre").alias("cosine")
+    members = keep(members.join(centres, "pool").select(*_IN_POOL, cosine))
+    lowest = members.groupBy("pool").agg(F.min("cosine").alias("cosine"))
+    return members, centres.join(lowest, "pool")
+
+
+def _visitors(nodes: DataFrame, centres: DataFrame, settings: Descent, keep: Keep) -> DataFrame:
+    """For each pool, the ``nodes`` outside it that could be linked with one of its members.
+
+    Every node of the space meets the centre. By the triangle inequality, one that is further from
+    it than the furthest member's angle plus the threshold's has no link into the pool.
+    """
+    radius = F.acos(F.greatest(F.col("cosine") - _ROUNDING_MARGIN, F.lit(-1.0)))
+    angle = F.least(radius + math.acos(settings.threshold - _ROUNDING_MARGIN), F.pi())
+    reaching = centres.select("space", "pool", "centre", "pool", F.cos(angle) - _ROUNDING_MARGIN)
+    rows = reaching.toDF("pool", "node", "unit", "home", "reach")
+    rows = keep(rows).union(nodes.select("space", "node", "unit", "pool", F.lit(None)))
+    tiles = frames.cross_tiles(rows, F.col("reach").isNotNull(), partial(_blocks, settings), keep)
+    near = frames.map_groups(tiles, frames.TILE, neighbours.within_reach, "pool long, node long")
+    return keep(near.join(nodes.drop("pool"), "node").select(*_IN_POOL))
+
+
+def _links_within(members: DataFrame, settings: Descent, keep: Keep) -> DataFrame:
+    """Counts that add up to how many vectors of its own pool each ``node`` is ``linked`` with.
+
+    Nodes within half the threshold's angle of the centre are all linked with each other, so they
+    are only counted. The others are compared with the pool tile by tile.
+    """
+    is_core = F.col("cosine") > math.sqrt((1 + settings.threshold) / 2) + _ROUNDING_MARGIN
+    core = frames.with_totals(members.where(is_core), "pool", keep, total=F.sum("copies"))
+    in_core = core.select("node", F.col("total") - F.col("copies"))
+    tiles = frames.stray_tiles(members, ~is_core, partial(_blocks, settings), keep)
+    return _counted(tiles, settings).drop("pool").union(in_core)
+
+
+def _links_across(
+    members: DataFrame, visitors: DataFrame, settings: Descent, keep: Keep
+) -> DataFrame:
+    """How many visitors each member of a ``pool`` is ``linked`` with, and the other way round."""
+    rows = members.select(*_IN_POOL, F.lit(True).alias("is_member"))
+    rows = rows.union(visitors.select(*_IN_POOL, F.lit(False)))
+    tiles = frames.cross_tiles(rows, F.col("is_member"), partial(_blocks, settings), keep)
+    return _counted(tiles, settings).groupBy("pool", "node").agg(F.sum("linked").alias("linked"))
+
+
+def _counted(tiles: DataFrame, settings: Descent) -> DataFrame:
     count = partial(neighbours.count_in_tiles, settings.threshold)
-    compared = frames.map_groups(tiles, frames.TILE, count, "node long, linked long")
-    return compared.union(in_core).groupBy("node").agg(F.sum("linked").alias("linked"))
+    counts = frames.map_groups(tiles, frames.TILE, count, "pool long, node long, linked long")
+    return counts.where(F.col("linked") > 0)
+
+
+def _blocks(settings: Descent, among: Column) -> Column:
+    return F.ceil(F.count_if(among) / settings.leaf_size)
 
 
 def _dot(left: str, right: str) -> Column:
