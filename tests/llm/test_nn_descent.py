@@ -71,7 +71,7 @@ def test_an_original_is_linked_with_far_more_copies_than_its_leaves_hold(spark):
     labels = (np.arange(len(vectors)) % 100 == 99).astype(int)
     settings = Descent(neighbours=2, max_neighbours=4, trees=2, leaf_size=32, max_rounds=2)
     result = near_duplicate_vectors(table(spark, vectors, labels), settings)
-    assert_rows(result.drop("audited_recall"), brute_force(vectors, labels))
+    assert_rows(result, [(*row, 1.0) for row in brute_force(vectors, labels)])
 
 
 def test_a_single_link_joins_two_dense_groups(spark):
@@ -82,7 +82,18 @@ def test_a_single_link_joins_two_dense_groups(spark):
     labels = np.zeros(len(vectors), int)
     settings = Descent(neighbours=2, max_neighbours=4, trees=1, leaf_size=16, max_rounds=1)
     result = near_duplicate_vectors(table(spark, vectors, labels), settings)
-    assert_rows(result.drop("audited_recall"), brute_force(vectors, labels))
+    assert_rows(result, [(*row, 1.0) for row in brute_force(vectors, labels)])
+
+
+def test_a_dense_group_does_not_end_the_search_for_lone_pairs(spark):
+    rng = np.random.default_rng(5)
+    lone = rng.standard_normal((1000, 64))
+    dense = lone[-1] + 0.01 * rng.standard_normal((1000, 64))
+    vectors = np.vstack([lone, dense, lone[:20] + 0.15 * rng.standard_normal((20, 64))])
+    labels = np.zeros(len(vectors), int)
+    settings = Descent(neighbours=2, max_neighbours=8, trees=1, leaf_size=32, audit_size=3000)
+    result = near_duplicate_vectors(table(spark, vectors, labels), settings)
+    assert_rows(result, [(*row, 1.0) for row in brute_force(vectors, labels)])
 
 
 def test_every_node_that_lists_a_hub_shows_it_to_its_neighbours(spark):

@@ -27,7 +27,7 @@ class Descent:
     doubles while all of them hold links, up to ``max_neighbours``. Each round also compares the
     leaves, of ``leaf_size`` vectors, of ``trees`` new random-projection trees. The search ends when
     a round adds few links and a brute-force audit of at most ``audit_size`` vectors shows
-    ``target_recall``, or else after ``max_rounds``.
+    ``target_recall``, both also among the vectors with few links, or else after ``max_rounds``.
     """
 
     threshold: float = 0.98
@@ -161,17 +161,20 @@ def within_reach(rows: pa.Table, tiles: Sequence[slice]) -> Iterator[pa.RecordBa
 
 
 def count_for_audit(threshold: float, audited: pa.Table, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """How many nodes of the ``batch`` each of the ``audited`` ones is linked with."""
+    """How many nodes and vectors of the ``batch`` each ``audited`` node is linked with."""
     queries, points = vectors.matrix(audited["unit"]), vectors.matrix(batch["unit"])
     width = min(queries.shape[1], points.shape[1])
     spaces, nodes = audited["space"].to_numpy(), audited["node"].to_numpy()
-    counts = np.zeros(len(audited), np.int64)
+    counts, linked = np.zeros((2, len(audited)), np.int64)
     for first in range(0, len(batch), 2**10):
         some = slice(first, first + 2**10)
         is_link = queries[:, :width] @ points[some, :width].T >= threshold
         is_link &= spaces[:, None] == batch["space"].to_numpy()[some]
-        counts += (is_link & (nodes[:, None] != batch["node"].to_numpy()[some])).sum(axis=1)
-    return pa.record_batch({"node": nodes[counts > 0], "true_links": counts[counts > 0]})
+        is_link &= nodes[:, None] != batch["node"].to_numpy()[some]
+        counts += is_link.sum(axis=1)
+        linked += is_link @ batch["copies"].to_numpy()[some]
+    found = pa.record_batch({"node": nodes, "true_links": counts, "true_linked": linked})
+    return found.filter(pa.array(counts > 0))
 
 
 def _lists(

@@ -31,8 +31,8 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: Descent = Descent())
     Only vectors of the same ``label`` and length are compared, by cosine in double precision. The
     search can miss a link, but never reports a false one. ``component_id`` is the smallest id that
     links lead to, and that vector is the one kept. ``audited_recall`` is the mean share of their
-    true links that the audited vectors found, or 1 if they have none; a warning says if it stays
-    below the target.
+    true links that the audited vectors have in the result, or 1 if they have none. A warning says
+    if it stays below the target, either for those with few links or for those with many.
 
     A null label, or a vector that is null, empty, zero or has a null or non-finite component, is
     linked with nothing. For null and repeated ids, see ``vectors.one_per_id``. Equal vectors are
@@ -43,8 +43,10 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: Descent = Descent())
     with cluster.scratch_tables(embeddings.sparkSession) as keep:
         rows = keep(_identified(embeddings))
         points = keep(_points(rows))
-        graphs, recall = _descend(points.drop("digest"), settings, keep)
+        truth = F.broadcast(keep(_true_links(points.drop("digest"), settings)))
+        graphs = _descend(points.drop("digest"), truth, settings, keep)
         counted = keep(_completed(graphs, points.drop("digest"), settings, keep))
+        recall = _audited_recall(counted, truth, settings)
         found = frames.with_totals(counted, "component", keep, leader=F.min("node"))
         found = found.join(points.select("node", "digest", "copies"), "node")
         n_links = F.col("linked") + F.col("copies") - 1
@@ -78,14 +80,20 @@ def _points(rows: DataFrame) -> DataFrame:
     return distinct.withColumn("unit", normalised("unit"))
 
 
-def _descend(points: DataFrame, settings: Descent, keep: Keep) -> tuple[list[DataFrame], float]:
-    """The neighbour lists after each step, and the audited recall of the last."""
-    truth = F.broadcast(keep(_true_links(points, settings)))
-    found_share = F.col("links") / F.least("true_links", F.lit(settings.max_neighbours))
+def _descend(points: DataFrame, truth: DataFrame, settings: Descent, keep: Keep) -> list[DataFrame]:
+    """The neighbour lists after each step.
+
+    Nodes with few links are judged apart, or a dense group's full lists would hide their misses.
+    """
+    links = F.col("links")
+    found_share = links / F.least("true_links", F.lit(settings.max_neighbours))
+    has_room = links < settings.max_neighbours
     measures = (
-        F.avg(F.when(F.col("true_links") > 0, found_share)),
-        F.zeroifnull(F.sum("links")),
-        F.count_if(F.col("links") > 0),
+        _lower_mean(found_share, settings),
+        F.zeroifnull(F.sum(links)),
+        F.count_if(links > 0),
+        F.zeroifnull(F.sum(F.when(has_room, links))),
+        F.count_if(has_room & (links > 0)),
     )
     merge = partial(neighbours.merge, settings)
     graphs, graph, before = [], None, None
@@ -96,30 +104,46 @@ def _descend(points: DataFrame, settings: Descent, keep: Keep) -> tuple[list[Dat
         graph = keep(frames.map_groups(offers, ["node"], merge, LISTS))
         graphs.append(graph)
         recall, *counts = graph.join(truth, "node", "left").agg(*measures).first()
-        recall = 1.0 if recall is None else min(recall, 1.0)
         is_steady = before and all(
             old >= settings.target_recall * new for old, new in zip(before, counts)
         )
         if is_steady and recall >= settings.target_recall:
             break
         before = counts
-    if recall < settings.target_recall:
+    return graphs
+
+
+def _audited_recall(counted: DataFrame, truth: DataFrame, settings: Descent) -> float:
+    """The mean share of all their true links that the audited nodes have in the final counts."""
+    share = F.least(F.col("linked") / F.col("true_linked"), F.lit(1.0))
+    audited = counted.join(truth, "node")
+    recall, lower = audited.agg(F.avg(share), _lower_mean(share, settings)).first()
+    if lower < settings.target_recall:
         warnings.warn(
-            f"the audited recall is only {recall:.3f}; raise max_rounds or trees", stacklevel=3
+            f"the audited recall is as low as {lower:.3f}; raise max_rounds or trees", stacklevel=3
         )
-    return graphs, recall
+    return 1.0 if recall is None else recall
+
+
+def _lower_mean(share: Column, settings: Descent) -> Column:
+    """The mean ``share`` of the audited nodes whose links fit a list, or of the rest if lower."""
+    fits = F.col("true_links") < settings.max_neighbours
+    return F.least(F.avg(F.when(fits, share)), F.avg(F.when(~fits, share)), F.lit(1.0))
 
 
 def _true_links(points: DataFrame, settings: Descent) -> DataFrame:
-    """The number of links of at most ``audit_size`` nodes, by comparing them with every node."""
+    """The links of at most ``audit_size`` nodes, by comparing them with every node.
+
+    ``true_links`` counts the linked nodes, and ``true_linked`` the vectors that those stand for.
+    """
     audited = frames.bounded_sample(points, F.xxhash64("node"), settings.audit_size)
     shared = points.sparkSession.sparkContext.broadcast(audited.toArrow())
     count = partial(neighbours.count_for_audit, settings.threshold)
     counts = points.mapInArrow(
         lambda batches: (count(shared.value, batch) for batch in batches),
-        "node long, true_links long",
+        "node long, true_links long, true_linked long",
     )
-    return counts.groupBy("node").agg(F.sum("true_links").alias("true_links"))
+    return counts.groupBy("node").sum("true_links", "true_linked").toDF(*counts.columns)
 
 
 def _from_trees(points: DataFrame, settings: Descent, seed: int) -> DataFrame:
