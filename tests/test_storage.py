@@ -249,6 +249,26 @@ def test_rules_create_missing_tables_and_leave_existing_ones_alone(spark, tmp_pa
     assert_rows(store.read("old"), [("1", "kept", None)])
 
 
+def test_the_catalogue_is_a_stored_table_that_a_second_run_leaves_alone(spark, odd_dir, tmp_path):
+    tables, store = ShopTables(spark, odd_dir), DimensionStore(spark, str(tmp_path))
+    first = backfills.create_dimension_tables(tables, store)
+    assert first.inputFiles() and all("/catalogue/" in name for name in first.inputFiles())
+    files = sorted(tmp_path.rglob("*"))
+    assert_rows(backfills.create_dimension_tables(tables, store), first.collect())
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_the_catalogue_follows_tables_that_were_loaded_or_widened(spark, tmp_path):
+    store = DimensionStore(spark, str(tmp_path))
+    store.load("old", frame(spark, [(1,)], "id long"))
+    inserts = [rule(1, "c", "a", "hbase", "old", "id,x"), rule(2, "c", "b", "hbase", "new", "code")]
+    rules = frame(spark, inserts, schemas.RULE_CHANGE)
+    listed = [("old", "id", 1, "string", True), ("new", "code", 1, "string", False)]
+    assert_rows(store.define_tables(rules), listed)
+    store.ensure("new", ["title"])
+    assert_rows(store.define_tables(rules), [*listed, ("new", "title", 2, "string", False)])
+
+
 def test_a_mistyped_store_is_an_error_and_not_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         DimensionStore(spark, f"{tmp_path}/elsewhere").dimensions()

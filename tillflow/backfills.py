@@ -221,8 +221,7 @@ def replay_routing(tables: ShopTables, outputs: str) -> DataFrame:
 
 def create_dimension_tables(tables: ShopTables, store: DimensionStore) -> DataFrame:
     """Create the missing tables that inserted rules call for, and list the store's columns."""
-    store.ensure_tables(tables.read("route_rules"))
-    return store.columns()
+    return store.define_tables(tables.read("route_rules"))
 
 
 def seed_dimension_store(tables: ShopTables, store: DimensionStore) -> None:

@@ -87,6 +87,20 @@ def dimension_layouts(rule_changes: DataFrame, follow_edits: bool) -> DataFrame:
     return layouts.groupBy("sink_table", "fields", "sink_pk").agg(F.min("rank").alias("rank"))
 
 
+def dimension_columns(rule_changes: DataFrame) -> DataFrame:
+    """One row per ``sink_table`` and column, as the first rule inserted for it defines them."""
+    fields = dimension_layouts(rule_changes, follow_edits=False).select(
+        "sink_table", "sink_pk", F.posexplode("fields").alias("pos", "column_name")
+    )
+    return fields.select(
+        "sink_table",
+        "column_name",
+        (F.col("pos") + 1).alias("pos"),
+        F.lit("string").alias("column_type"),
+        (F.col("column_name") == F.col("sink_pk")).alias("is_key"),
+    )
+
+
 def replay_routes(captured: DataFrame, rules: DataFrame) -> DataFrame:
     """Every captured change with its ``outcome`` under ``rules``, and its kept fields."""
     routed = route_changes(with_image(label_changes(captured)), rules)

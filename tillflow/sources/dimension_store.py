@@ -15,11 +15,12 @@ from tillflow import schemas
 from tillflow.functions.columns import named
 from tillflow.functions.json import from_text
 from tillflow.operators.lookups import Dimensions
-from tillflow.operators.routing import dimension_layouts
+from tillflow.operators.routing import dimension_columns, dimension_layouts
 from tillflow.operators.upserts import source_field, version_of
 from tillflow.session import concurrently
-from tillflow.sources.files import Location
+from tillflow.sources.files import Location, Revisions
 from tillflow.sources.keyed_table import KeyedTable
+from tillflow.sources.snapshots import read_snapshot, replace_snapshot
 
 ROW_KEY = "row_key"
 
@@ -34,6 +35,7 @@ DIMENSION_TABLES = {
 }
 
 _TABLE = "table="
+_CATALOGUE = "catalogue"
 _COLUMN_LIST = "sink_table string, column_name string, pos int, column_type string, is_key boolean"
 _CELLS = "sink_table string, row_key string, column_name string, cell_value string, last_seq bigint"
 
@@ -86,6 +88,31 @@ class DimensionStore:
             if follow_edits or not self.table(layout.sink_table).exists():
                 self.ensure(layout.sink_table, layout.fields, layout.sink_pk)
 
+    def define_tables(self, rule_changes: DataFrame) -> DataFrame:
+        """Like ``ensure_tables``, and return the stored catalogue: one row per table and column.
+
+        The columns of new tables go from the rules straight into the catalogue. Only a table that
+        was made or widened in another way since the last call is entered from its definition.
+        """
+        folder, table = self._folder / _CATALOGUE, F.col("sink_table")
+        if Revisions(folder).current():
+            catalogue = read_snapshot(self._spark, folder.path)
+        else:
+            catalogue = self._defined_columns([])
+        existing = set(self.names())
+        recorded = {name for name in existing if self._record_mark(name).exists()}
+        columns = (
+            catalogue.where(table.isin(recorded))
+            .unionByName(self._defined_columns(existing - recorded))
+            .unionByName(dimension_columns(rule_changes).where(~table.isin(existing)))
+        )
+        if not columns.subtract(catalogue).union(catalogue.subtract(columns)).isEmpty():
+            catalogue = replace_snapshot(columns, folder.path)
+        self.ensure_tables(rule_changes)
+        for name in set(self.names()) - recorded:
+            self._record_mark(name).create()
+        return catalogue
+
     def load(self, name: str, rows: DataFrame, key: str = "id") -> None:
         """Store ``rows``, one per key, as the initial content of a table, all as text."""
         table = self.ensure(name, rows.columns, key)
@@ -128,8 +155,18 @@ class DimensionStore:
             }
         )
 
-    def columns(self) -> DataFrame:
-        """The catalogue: one row per table and column."""
+    def cells(self) -> DataFrame:
+        """Every value that a change has set, in any table, with the ``seq`` of that change."""
+        nothing = self._spark.read.schema(_CELLS).parquet()
+        filled = [name for name in self.names() if _field_columns(self.table(name))]
+        return reduce(DataFrame.unionByName, map(self._cells_of, filled), nothing)
+
+    def _record_mark(self, name: str) -> Location:
+        """A folder that exists if the catalogue has all of a table's columns, which only grow."""
+        width = len(_field_columns(self.table(name)))
+        return self._folder / f"{_CATALOGUE}/recorded/{quote(name, safe='')}={width}"
+
+    def _defined_columns(self, names: Iterable[str]) -> DataFrame:
         listed = [
             {
                 "sink_table": name,
@@ -138,18 +175,12 @@ class DimensionStore:
                 "column_type": column.dataType.simpleString(),
                 "is_key": column.metadata["is_key"],
             }
-            for name in self.names()
+            for name in names
             for pos, column in enumerate(_field_columns(self.table(name)), start=1)
         ]
         rows = F.from_json(F.lit(json.dumps(listed)), f"array<struct<{_COLUMN_LIST}>>")
         return self._spark.tvf.inline(rows)
 
-    def cells(self) -> DataFrame:
-        """Every value that a change has set, in any table, with the ``seq`` of that change."""
-        nothing = self._spark.read.schema(_CELLS).parquet()
-        filled = [name for name in self.names() if _field_columns(self.table(name))]
-        return reduce(DataFrame.unionByName, map(self._cells_of, filled), nothing)
-
     def _cells_of(self, name: str) -> DataFrame:
         table = self.table(name)
         cells = [
