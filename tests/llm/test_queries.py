@@ -91,7 +91,7 @@ def test_secrets_found(spark, folder, texts):
     rows = sorted(queries.secrets_found(spark, folder).collect())
     for row, text in zip(rows, texts, strict=True):
         found = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, shortest) in kinds.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= shortest
@@ -103,6 +103,21 @@ def test_secrets_found(spark, folder, texts):
     assert sum("tagged" in row.spans for row in rows) <= 0.01 * len(rows)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        f'é😀 my_TOKEN = "{"0a" * 16}"': (1, 0, 1, "assign:6:47,hex:15:47"),
+        "apikey:AKIA0123456789AB": (1, 1, 0, "assign:0:23,access:7:23"),
+        "password = 1234567": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secrets_found(spark, str(tmp_path)).collect())
+    for row, (*counts, spans) in zip(rows, expected.values(), strict=True):
+        assert row[1:5] == (*counts, digest(spans))
+
+
 def test_every_embedding_is_reported(spark, folder):
     ids = pq.read_table(f"{folder}/embeddings.parquet")["vec_id"].to_pylist()
     found = queries.near_duplicate_embeddings(spark, folder).collect()

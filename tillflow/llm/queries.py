@@ -129,7 +129,7 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     by_pattern = _listed(of_kind(*secret_scan.PATTERNS), "kind", "start", "end")
-    return secret_scan.find_secrets(docs, secret_scan.fit_tagger(docs)).select(
+    return secret_scan.find_secrets(docs, secret_scan.fit_tagger(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(by_pattern, 256).alias("base_sha256"),

@@ -59,19 +59,20 @@ def fit_tagger(docs: DataFrame, max_documents: int = 1_000, made_up: int = 4_000
     return _trained(found, made_up)
 
 
-def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: Crf, whole_matches: bool = False) -> DataFrame:
     """``docs`` with ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the text.
 
     Offsets count code points and ends are exclusive. Spans are ordered by start and then by kind,
     those of ``PATTERNS`` first. Kinds may overlap, but a ``TAGGED`` span is left out where a
     pattern already covers it. A null or empty text has none. Rows are scanned one by one, without a
-    shuffle.
+    shuffle. The span of an assignment is its value or, with ``whole_matches``, runs from its
+    keyword to the end of the value.
     """
     cluster.prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array(secret_spans(texts, shared.value), pa.list_(_SPAN))
+        return pa.array(secret_spans(texts, shared.value, whole_matches), pa.list_(_SPAN))
 
     return docs.withColumn("secrets", frames.batch_udf(find, _SPANS)(frames.text()))
 
@@ -92,9 +93,9 @@ def redact_secrets(docs: DataFrame, tagger: Crf, placeholder: str = "<SECRET>")
     return docs.withColumn("text", F.coalesce(changed, "text"))
 
 
-def secret_spans(texts: pa.Array, tagger: Crf) -> list[list[Span]]:
+def secret_spans(texts: pa.Array, tagger: Crf, whole_matches: bool = False) -> list[list[Span]]:
     """The spans that ``find_secrets`` gives each of a batch of texts."""
-    found = _pattern_spans(texts)
+    found = _pattern_spans(texts, whole_matches)
     tokens = Tokens.of(texts)
     emissions = tagger.emissions(tokens.features(tokens.file_kinds()))
     tags = tagger.decode(emissions, tokens.words.offsets)
@@ -109,14 +110,16 @@ def secret_spans(texts: pa.Array, tagger: Crf) -> list[list[Span]]:
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
-def _pattern_spans(texts: pa.Array) -> list[list[Span]]:
+def _pattern_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in PATTERNS.items():
         # Arrow's matcher is much faster but gives no positions, so it only picks the texts.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            spans = (match.span(match.lastindex) for match in matches)
-            found[row] += [(kind, start, end) for start, end in spans if end - start >= shortest]
+            found[row] += [
+                (kind, *match.span(0 if whole_matches else match.lastindex))
+                for match in re.finditer(pattern, texts[row].as_py(), re.ASCII)
+                if len(match[match.lastindex]) >= shortest
+            ]
     return found
 
 
