@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,9 +12,11 @@ from tests.support import START_MS, assert_rows, fact, page
 from tillflow import schemas
 from tillflow.plans import traffic
 from tillflow.plans.replay import Replay
+from tillflow.session import overridden
 from tillflow.sources.day_table import DayTable
+from tillflow.sources.shop_tables import ShopTables
 from tillflow.sources.topics import read_topic, write_topic
-from tillflow.streaming import logs, orders, summaries
+from tillflow.streaming import logs, orders, pacing, summaries
 
 PER_DAY = 40
 
@@ -101,3 +104,26 @@ def test_a_sliced_replay_resumes_after_a_crash_in_a_later_slice(spark, tmp_path,
     start_bounces(replay, output, run).awaitTermination()
     bounced = read_topic(spark, output, schemas.PAGE_VIEW).select("seq")
     assert_rows(bounced, [(n,) for n in range(40) if n % 4 >= 2])
+
+
+def test_state_partitions_stop_growing_once_all_cores_have_one(spark, tmp_path, monkeypatch):
+    def partitions(input_bytes):
+        monkeypatch.setattr(ShopTables, "size", lambda tables, name: input_bytes)
+        return Replay(spark, str(tmp_path), "page_log").run().state_partitions
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        assert partitions(2**36) == partitions(2**30) >= spark.sparkContext.defaultParallelism
+
+
+def test_one_large_file_is_cut_into_several_plainly_encoded_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pacing, "_MOST_ROWS_PER_FILE", 10)
+    odd_shop.write_tables({"page_log": [page(n, "a", n * 60) for n in range(30)]}, tmp_path)
+    replay = Replay(spark, str(tmp_path))
+    run = replace(replay.run(), checkpoint=f"{tmp_path}/job", batch_limit=1, state_partitions=1)
+    start_bounces(replay, replay.path("output"), run).awaitTermination()
+    bounced = read_topic(spark, replay.path("output"), schemas.PAGE_VIEW).select("seq")
+    assert_rows(bounced, [(n,) for n in range(30)])
+    files = list(tmp_path.glob("job/inputs/*/released/*/*/*.parquet"))
+    assert len({file.parent for file in files}) == 3
+    columns = pq.read_metadata(files[0]).row_group(0).to_dict()["columns"]
+    assert not any(column["has_dictionary_page"] for column in columns)

@@ -18,9 +18,9 @@ from tillflow.streaming.runtime import Mode, Run
 
 _JSON_TABLES = {"log_lines", "db_changes"}
 
-# Every state partition costs files and a task per batch, so small inputs get fewer of them.
+# Every state partition costs files and a task per batch, so small inputs get fewer of them. Large
+# ones get one per core: their batches grow in number, and more partitions would square that cost.
 _INPUT_BYTES_PER_CORE = 2**19
-_INPUT_BYTES_PER_PARTITION = 2**24
 _LEAST_STATE_PARTITIONS = 4
 
 # State is faster on the heap, and is kept there if that is this many times the compressed input.
@@ -87,6 +87,5 @@ class Replay:
         wanted = max(
             _LEAST_STATE_PARTITIONS,
             min(cores, math.ceil(self._input_bytes / _INPUT_BYTES_PER_CORE)),
-            math.ceil(self._input_bytes / _INPUT_BYTES_PER_PARTITION),
         )
         return min(wanted, shuffle_partitions(self.spark))

@@ -19,6 +19,9 @@ from tillflow.session import scratch_root
 
 BASE_BATCH = "batch=base"
 
+# Building dictionaries is much of the time of a write, which files that are read once never repay.
+_TRANSIENT = {"parquet.enable.dictionary": "false"}
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -152,10 +155,15 @@ def new_batch_name() -> str:
 
 
 @contextmanager
-def staged(rows: DataFrame, folder: Location, *partition_by: str) -> Iterator[Location]:
-    """Write ``rows`` to a hidden path in ``folder``, from where the block moves them into place."""
+def staged(
+    rows: DataFrame, folder: Location, *partition_by: str, transient: bool = False
+) -> Iterator[Location]:
+    """Write ``rows`` to a hidden path in ``folder``, from where the block moves them into place.
+
+    ``transient`` rows are only on their way to the next step, and are encoded for speed, not size.
+    """
     with folder.staging() as stage:
-        _write(rows, stage, *partition_by)
+        _write(rows, stage, *partition_by, transient=transient)
         yield stage
 
 
@@ -169,10 +177,12 @@ def spooled(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with Location(spark, scratch_root(spark)).staging() as stage:
         table = stage / "rows"
-        _write(rows, table)
+        _write(rows, table, transient=True)
         yield spark.read.schema(rows.schema).parquet(table.path)
 
 
-def _write(rows: DataFrame, folder: Location, *partition_by: str) -> None:
+def _write(rows: DataFrame, folder: Location, *partition_by: str, transient: bool) -> None:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    if transient:
+        writer.options(**_TRANSIENT)
     writer.partitionBy(list(partition_by)).parquet(folder.path)

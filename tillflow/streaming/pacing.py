@@ -22,6 +22,9 @@ from tillflow.sources.files import Location, spooled, staged
 
 _SLICE = "slice_from"
 
+# A larger file counts as several, so that the size of the files does not decide that of the state.
+_MOST_ROWS_PER_FILE = 2**19
+
 
 @dataclass(frozen=True)
 class PacedInput:
@@ -42,9 +45,10 @@ class PacedInput:
 
         def hold(rows: DataFrame, number: int) -> None:
             with spooled(rows) as arrived:
-                count = math.ceil(len(arrived.inputFiles()) / files) if files else 1
+                worth = max(len(arrived.inputFiles()), arrived.count() / _MOST_ROWS_PER_FILE)
+                count = math.ceil(worth / files) if files else 1
                 sliced = arrived.withColumn(_SLICE, _slice_start(arrived, self.order, count))
-                with staged(sliced, self.folder, _SLICE) as stage:
+                with staged(sliced, self.folder, _SLICE, transient=True) as stage:
                     stage.move_to(self.folder / f"held/batch={number}")
 
         return self._writer(hold)
