@@ -127,3 +127,22 @@ def test_one_large_file_is_cut_into_several_plainly_encoded_slices(spark, tmp_pa
     assert len({file.parent for file in files}) == 3
     columns = pq.read_metadata(files[0]).row_group(0).to_dict()["columns"]
     assert not any(column["has_dictionary_page"] for column in columns)
+
+
+def test_a_sliced_join_runs_no_batch_without_input(spark, tmp_path):
+    for part in range(3):
+        numbers = range(part, 30, 3)
+        tables = {
+            "order_info": [fact(n, n * 60) for n in numbers],
+            "order_detail": [fact(n, n * 60 + 3, order_id=n) for n in numbers],
+            "dim_lookup": [],
+        }
+        odd_shop.write_tables(tables, tmp_path, part)
+    replay = Replay(spark, str(tmp_path))
+    output, run = replay.path("output"), replace(replay.run(), batch_limit=1, state_partitions=1)
+    query = start_wide_orders(replay, output, run)
+    query.awaitTermination()
+    joined = read_topic(spark, output, schemas.ORDER_WIDE).select("detail_id")
+    assert_rows(joined, [(n,) for n in range(30)])
+    taken = [batch.numInputRows for batch in query.recentProgress if "addBatch" in batch.durationMs]
+    assert min(taken) > 0

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from enum import Enum
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tillflow.functions.columns import named
 from tillflow.functions.times import TIME_SHIFT, duration, interval, shifted
 from tillflow.schemas import IDENTITY
-from tillflow.session import overridden
+from tillflow.session import concurrently, overridden
 from tillflow.sources.files import Location
 from tillflow.sources.topics import Intake, create_topics, read_topic, write_topic
 from tillflow.streaming.pacing import FedQuery, PacedInput, release_in_order
@@ -47,6 +47,9 @@ _MOUNTED_CHECKPOINT = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# Where slice follows slice, each one's batch also lets go of old state. Spark's empty batches in
+# between would only scan all state and plan the output once more.
+_BACK_TO_BACK = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 # A query copies the session's settings as it starts, so jobs start one at a time.
 _starting = threading.Lock()
@@ -230,9 +233,13 @@ class Run:
         self, spark: SparkSession, stream: DataStreamWriter, inputs: list[PacedInput]
     ) -> StreamingQuery:
         """Work off the backlog before returning, and then stop or go on live."""
-        for source in inputs:
+
+        def cut(source: PacedInput) -> None:
             self._launch(spark, source.slicer(self.batch_limit), every=None).awaitTermination()
-        job = self._launch(spark, stream, self.trigger if self.mode is Mode.LIVE else timedelta(0))
+
+        concurrently(spark, *(partial(cut, source) for source in inputs))
+        every = self.trigger if self.mode is Mode.LIVE else timedelta(0)
+        job = self._launch(spark, stream, every, back_to_back=self.mode is Mode.FINAL)
         try:
             for start in release_in_order(inputs):
                 if self.mode is Mode.FINAL:
@@ -247,6 +254,10 @@ class Run:
             if self.mode is Mode.FINAL:
                 end_input(spark, self.checkpoint)
                 job.processAllAvailable()
+                # A watermark takes effect one batch later, and only new input starts a batch here.
+                again = Location(spark, f"{self.checkpoint}/{_CLOCK}/{_END_TICK}-{uuid4().hex}")
+                again.publish_text(str(_END_OF_TIME_MS))
+                job.processAllAvailable()
         except BaseException:
             job.stop()
             raise
@@ -254,13 +265,18 @@ class Run:
         return job
 
     def _launch(
-        self, spark: SparkSession, stream: DataStreamWriter, every: timedelta | None
+        self,
+        spark: SparkSession,
+        stream: DataStreamWriter,
+        every: timedelta | None,
+        back_to_back: bool = False,
     ) -> StreamingQuery:
         if every is None:
             stream.trigger(availableNow=True)
         else:
             stream.trigger(processingTime=duration(every))
-        with _starting, overridden(spark, self._settings(Location(spark, self.checkpoint))):
+        settings = self._settings(Location(spark, self.checkpoint))
+        with _starting, overridden(spark, settings | (_BACK_TO_BACK if back_to_back else {})):
             return stream.start()
 
     @cached_property
