@@ -5,9 +5,10 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, data_dir, duckdb_over, frame
-from tillflow.models import propensity, segments
+from tillflow.models import propensity, recommendations, segments
 from tillflow.models.store import load_model
 from tillflow.plans import models, models_sql
 from tillflow.sources.snapshots import read_snapshot
@@ -101,6 +102,40 @@ def test_a_user_who_has_tried_nearly_everything_gets_the_rest(spark, odd_dir, tm
     checked_recommendations(spark, odd_dir, str(tmp_path))
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_tastes_are_repeated_means_and_cost_few_bytes_per_history_row(spark, tmp_path):
+    users, skus, steps = 4_000, 3_000, 2
+    chosen = np.random.default_rng(0).integers(skus, size=(users, 5)).tolist()
+    pairs = [(user, sku) for user in range(users) for sku in {0, *chosen[user]}]
+    listed = spark.createDataFrame(pairs, "user_id long, sku_id long")
+    listed.repartition(8).write.parquet(f"{tmp_path}/histories")
+    histories = spark.read.parquet(f"{tmp_path}/histories")
+    popular = recommendations.popularity(histories)
+
+    before = shuffled_bytes(spark)
+    found = sorted(recommendations.tastes(histories, popular, steps=steps).collect())
+    assert shuffled_bytes(spark) - before < 200 * len(pairs) * (2 * steps + 1)
+
+    def means(keys, points):
+        sums = np.zeros((keys.max() + 1, points.shape[1]))
+        np.add.at(sums, keys, points)
+        return sums / np.bincount(keys).clip(1)[:, None]
+
+    user, sku = np.array(pairs).T
+    draws = spark.range(skus).select(*(F.xxhash64("id", F.lit(axis + 1)) for axis in range(64)))
+    starts = np.array(draws.collect())[sku] / 2.0**63 / np.sqrt(np.bincount(sku))[sku, None]
+    expected = means(user, starts)
+    for _ in range(steps):
+        expected = means(user, means(sku, expected[user])[sku])
+    error = np.array([row.taste.toArray() for row in found]) - expected
+    assert abs(error).max() < 1e-4 * abs(expected).max()
+
+
 def test_segments_are_tight_and_the_saved_model_reproduces_them(spark, tmp_path):
     buyers = models.buyer_segments(spark, data_dir("sf0.01"), str(tmp_path))
     assert_matches_sql(buyers.drop("segment"), models_sql.BUYER_HABITS, data_dir("sf0.01"))

@@ -15,7 +15,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from tillflow.functions.numbers import or_zero
 from tillflow.functions.times import parse_time, shop_date
 from tillflow.operators.ranking import top_places
 from tillflow.operators.sequences import Sequences
-from tillflow.operators.skew import join_back
+from tillflow.operators.skew import hot_key_cuts, join_back
 from tillflow.session import materialize
 from tillflow.sources.snapshots import replace_snapshot
 
@@ -32,6 +31,8 @@ _PAIR = ["user_id", "sku_id"]
 # The groups' centres travel to every task, so their number has a bound.
 _MOST_GROUPS = 2_000
 
+_MOST_UNITS = 2**15 - 1
+
 
 def interactions(orders: DataFrame, details: DataFrame, actions: DataFrame) -> DataFrame:
     """Who ordered, carted or favoured which SKU at what ``time``."""
@@ -60,20 +61,33 @@ def tastes(histories: DataFrame, popular: DataFrame, size: int = 64, steps: int
 
     SKUs start at random points. Users then move to the mean of their SKUs and SKUs to the mean of
     their users, so many ``steps`` over. That is a power iteration towards the main directions.
+    Every move sends a point along each history row, so points travel with 16 bits per axis.
     """
+    hot_keys = {key: list(hot_key_cuts(histories, key)) for key in _PAIR}
+    sums = F.array(*(F.sum(F.col("units")[axis] * F.col("unit")) for axis in range(size)))
 
     def mean_by(key: str, placed: DataFrame, other: str) -> DataFrame:
         reached = join_back(histories, placed, [other], "inner")
-        return reached.groupBy(key).agg(Summarizer.mean(F.col("taste")).alias("taste"))
+        is_hot = F.col(key).isin(hot_keys[key]).eqNullSafe(True)
+        # A partial sum is four times as wide as a point, so only hot keys add up before a shuffle.
+        hot, rare = (
+            rows.groupBy(key).agg(sums.alias("point"), F.count("*").alias("point_ct"))
+            for rows in (reached.where(is_hot), reached.where(~is_hot).repartition(key))
+        )
+        unit = (F.col("unit") / F.col("point_ct")).alias("unit")
+        return materialize(_packed(hot.union(rare)).select(key, "units", unit), "points")
 
     draws = F.transform(
         F.sequence(F.lit(1), F.lit(size)),
         lambda axis: F.xxhash64("sku_id", axis) / 2.0**63 / F.sqrt("user_ct"),
     )
-    skus = popular.select("sku_id", array_to_vector(draws).alias("taste"))
+    skus = _packed(popular.select("sku_id", draws.alias("point")))
     for _ in range(steps):
         skus = mean_by("sku_id", mean_by("user_id", skus, "sku_id"), "user_id")
-    return materialize(mean_by("user_id", skus, "sku_id"), "tastes")
+    users = mean_by("user_id", skus, "sku_id").repartition("user_id")
+    taste = array_to_vector(F.transform("units", lambda units: units * F.col("unit")))
+    ordered = users.sortWithinPartitions("user_id").select("user_id", taste.alias("taste"))
+    return materialize(ordered, "tastes")
 
 
 def taste_groups(histories: DataFrame, popular: DataFrame) -> DataFrame:
@@ -145,6 +159,14 @@ def train_and_recommend(taken_up: DataFrame, test_from: date, folder: str) -> Da
     return stored
 
 
+def _packed(points: DataFrame) -> DataFrame:
+    """Replace each ``point`` by whole ``units`` per axis, of a ``unit`` that suits its longest."""
+    longest = F.greatest(F.array_max("point"), -F.array_min("point"))
+    scaled = points.withColumn("unit", F.when(longest > 0, longest / _MOST_UNITS).otherwise(1.0))
+    units = F.transform("point", lambda value: F.rint(value / F.col("unit")).cast("smallint"))
+    return scaled.withColumn("units", units).drop("point")
+
+
 def _favourites(grouped: DataFrame, popular: DataFrame) -> DataFrame:
     """The ``score`` and ``rank`` of every SKU in each group's histories."""
     sizes = grouped.groupBy("group").agg(F.count("*").alias("size"))
