@@ -146,3 +146,20 @@ def test_a_sliced_join_runs_no_batch_without_input(spark, tmp_path):
     assert_rows(joined, [(n,) for n in range(30)])
     taken = [batch.numInputRows for batch in query.recentProgress if "addBatch" in batch.durationMs]
     assert min(taken) > 0
+
+
+def test_only_entry_pages_are_copied_whole_on_the_way_to_their_bounces(spark, tmp_path):
+    bulk = {"ch": "web", "displays": [{"item": "7", "item_type": "sku_id"}]}
+    pages = [page(1, "a", 0, **bulk), page(2, "a", 1, last="home", **bulk), page(3, "b", 0, **bulk)]
+    odd_shop.write_tables({"page_log": pages}, tmp_path)
+    replay = Replay(spark, str(tmp_path))
+    run = replace(replay.run(), checkpoint=f"{tmp_path}/job", batch_limit=1, state_partitions=1)
+    start_bounces(replay, replay.path("output"), run).awaitTermination()
+
+    def bulk_in(topic):
+        rows = read_topic(spark, topic, schemas.PAGE_VIEW)
+        return rows.selectExpr("seq", "common.ch", "displays[0].item")
+
+    copied = bulk_in(f"{tmp_path}/job/inputs/rows/released")
+    assert_rows(copied, [(1, "web", "7"), (2, None, None), (3, "web", "7")])
+    assert_rows(bulk_in(replay.path("output")), [(3, "web", "7")])

@@ -11,7 +11,7 @@ from tillflow import backfills, schemas
 from tillflow.functions.pages import page_day
 from tillflow.operators import identity, journeys, lateness, sketches, summaries, visits
 from tillflow.plans.replay import Replay
-from tillflow.session import scratch_folder
+from tillflow.session import concurrently, scratch_folder
 from tillflow.sources.day_table import DayTable
 from tillflow.sources.shop_tables import ShopTables
 from tillflow.sources.topics import read_topic
@@ -45,8 +45,12 @@ def bounce_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find visits and bounces and roll them up with the pages; returns the visitor summary."""
     replay = Replay(spark, data_dir, "page_log")
-    for query in (_start_unique_visits(replay), _start_bounces(replay)):
-        query.awaitTermination()
+    # A sliced job works off its input before its start returns, so each needs its own thread.
+    concurrently(
+        spark,
+        lambda: _start_unique_visits(replay).awaitTermination(),
+        lambda: _start_bounces(replay).awaitTermination(),
+    )
     inputs = replay.source("page_log"), replay.path("visits"), replay.path("bounces")
     table = replay.path("visitor_stats")
     summarize_visitors(spark, *inputs, table, replay.run()).awaitTermination()

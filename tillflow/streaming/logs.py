@@ -21,7 +21,12 @@ from tillflow.sources.files import spooled
 from tillflow.sources.keyed_table import KeyedTable
 from tillflow.sources.topics import create_topics, read_lines, write_lines, write_topic
 from tillflow.streaming.runtime import Batch, Run
-from tillflow.streaming.state import decide_bounces, first_arrivals, hold_until_decided
+from tillflow.streaming.state import (
+    decide_bounces,
+    first_arrivals,
+    hold_until_decided,
+    slim_followers,
+)
 
 TOKEN_COUNT = schemas.struct(token=schemas.TEXT, ct=schemas.LONG)
 
@@ -102,7 +107,8 @@ def find_bounces(
     Bounces are published a ``slot`` of event time at once. Longer slots need less state per page.
     """
     create_topics(spark, bounces)
-    timed = run.watermarked(_timed_pages(spark, pages, run), "event_time", lateness)
+    viewed = slim_followers(_timed_pages(spark, pages, run))
+    timed = run.watermarked(viewed, "event_time", lateness)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with spooled(rows) as released:

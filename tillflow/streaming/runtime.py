@@ -219,7 +219,9 @@ class Run:
             with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 write(batch, Batch(number, f"{number:09d}-by-{writer_id}"))
 
-        stream = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
+        # A process's first ``foreachBatch`` sets up the way back to Python, and is not thread-safe.
+        with _starting:
+            stream = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
         stream.option("checkpointLocation", self.checkpoint)
         inputs = list(self._paced_inputs.values())
         self._paced_inputs.clear()

@@ -35,6 +35,12 @@ def first_arrivals(
     return seen.where("in_one_batch").select("first.*")
 
 
+def slim_followers(pages: DataFrame) -> DataFrame:
+    """Blank the bulky parts of pages that begin no visit, which only decide on the page before."""
+    bulky = ("common", "displays", "actions", "err")
+    return pages.withColumns({name: F.when(is_entry(), F.col(name)) for name in bulky})
+
+
 def hold_until_decided(pages: DataFrame, timeout: timedelta, slot: timedelta) -> DataFrame:
     """Keep watermarked pages in state until every bounce of their time slot can be decided.
 
