@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import odd_shop
 from tests.support import START_MS, assert_rows, fact, page
 from tillflow import schemas
+from tillflow.operators.skew import NO_SPREAD
 from tillflow.plans import traffic
 from tillflow.plans.replay import Replay
 from tillflow.session import overridden
@@ -163,3 +164,47 @@ def test_only_entry_pages_are_copied_whole_on_the_way_to_their_bounces(spark, tm
     copied = bulk_in(f"{tmp_path}/job/inputs/rows/released")
     assert_rows(copied, [(1, "web", "7"), (2, None, None), (3, "web", "7")])
     assert_rows(bulk_in(replay.path("output")), [(3, "web", "7")])
+
+
+@pytest.fixture
+def sliced_join(spark, tmp_path, monkeypatch):
+    """Starts a join of 30 orders to their 150 lines, in three slices, into the topic ``wide``."""
+    monkeypatch.setattr(pacing, "_MOST_ROWS_PER_FILE", 50)
+    tables = {
+        "order_info": [fact(n, n * 60) for n in range(30)],
+        "order_detail": [fact(n, n // 5 * 60 + n % 5 - 2, order_id=n // 5) for n in range(150)],
+        "dim_lookup": [],
+    }
+    odd_shop.write_tables(tables, tmp_path)
+    replay = Replay(spark, str(tmp_path))
+    inputs = replay.source("order_info"), replay.source("order_detail")
+    places = *inputs, replay.dimensions("provinces"), f"{tmp_path}/wide"
+    run = replace(replay.run(), batch_limit=1, state_partitions=1)
+    return lambda: orders.widen_orders(spark, *places, run, spread=NO_SPREAD)
+
+
+def test_a_sliced_join_stores_only_the_lines_near_a_cut(spark, tmp_path, sliced_join):
+    batches = [batch for batch in sliced_join().recentProgress if "addBatch" in batch.durationMs]
+    joined = read_topic(spark, f"{tmp_path}/wide", schemas.ORDER_WIDE)
+    assert_rows(joined.select("detail_id", "order_id"), [(n, n // 5) for n in range(150)])
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in batches) <= 30 + 2 * 5
+    assert len(batches) == 1 + 3
+
+
+def test_a_sliced_join_resumes_while_its_clock_is_a_slice_ahead(
+    spark, tmp_path, monkeypatch, sliced_join
+):
+    crashes = iter([True, False, True])
+
+    def write_and_crash(*arguments):
+        write_topic(*arguments)
+        if next(crashes, False):
+            raise RuntimeError("planned crash")
+
+    monkeypatch.setattr(orders, "write_topic", write_and_crash)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="planned"):
+            sliced_join()
+    sliced_join()
+    joined = read_topic(spark, f"{tmp_path}/wide", schemas.ORDER_WIDE)
+    assert_rows(joined.select("detail_id", "order_id"), [(n, n // 5) for n in range(150)])

@@ -113,7 +113,10 @@ def interval_join(
     others = others.drop(schemas.POSITION)
     twins = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key) == F.col(twin) for key, twin in twins.items()]
-    joined = lines.join(others.withColumnsRenamed(twins), [*same_key, in_time])
+    others = others.withColumnsRenamed(twins)
+    # A stream join stores all of its left side, but of its right only what a later batch can match.
+    left, right = (others, lines) if lines.isStreaming else (lines, others)
+    joined = left.join(right, [*same_key, in_time]).select(lines["*"], others["*"])
     return joined.drop(*keys[1:], *twins.values())
 
 

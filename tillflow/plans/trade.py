@@ -32,17 +32,24 @@ _RANKING = schemas.struct(
 
 
 class _TradeReplay(Replay):
-    """A replay of orders and their lines, with joins salted for the hot orders in the tables."""
+    """A replay of orders and their lines, with joins salted for the hot orders in the tables.
 
-    def __init__(self, spark: SparkSession, data_dir: str, *also_streamed: str) -> None:
+    The wide topics hold JSON messages or, if ``typed``, the same rows as columns, of which a reader
+    scans only those it uses.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, *also_streamed: str, typed: bool = False
+    ) -> None:
         super().__init__(spark, data_dir, "order_info", "order_detail", *also_streamed)
+        self._topic = self.path if typed else self.json_topic
         self.inputs = self.source("order_info"), self.source("order_detail")
         self.line_spread = Spread.measured(self.tables.read("order_detail"), "order_id")
         self.order_spread = Spread.measured(self.tables.read("order_info"), "id")
 
     def wide_orders(self, *dimensions: str, as_of: date = AS_OF) -> str:
         """Build the order-wide topic from the named dimensions, and return its address."""
-        topic = self.json_topic("order_wide")
+        topic = self._topic("order_wide")
         orders.widen_orders(
             self.spark,
             *self.inputs,
@@ -57,7 +64,7 @@ class _TradeReplay(Replay):
 
     def wide_payments(self, wide_orders: str) -> str:
         """Build the payment-wide topic, and return its address."""
-        topic = self.json_topic("payment_wide")
+        topic = self._topic("payment_wide")
         orders.widen_payments(
             self.spark,
             self.source("payment_info"),
@@ -95,7 +102,9 @@ def product_stats_job(
     spark: SparkSession, data_dir: str, window_by: str | None = None
 ) -> DataFrame:
     """Build both wide layers and roll all SKU events up; returns the product summary."""
-    replay = _TradeReplay(spark, data_dir, "page_log", "payment_info", "sku_actions")
+    # Other windows may go by a wide row's arrival, which only a message records.
+    typed = window_by in (None, summaries.WALL_CLOCK)
+    replay = _TradeReplay(spark, data_dir, "page_log", "payment_info", "sku_actions", typed=typed)
     wide_orders, table = replay.wide_orders("skus"), replay.path("product_stats")
     summaries.summarize_products(
         spark,

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +28,15 @@ _MOST_ROWS_PER_FILE = 2**19
 
 @dataclass(frozen=True)
 class PacedInput:
-    """A stateless stream of ``rows`` on its way through ``folder``, in the order of a number."""
+    """A stateless stream of ``rows`` on its way through ``folder``, in the order of a number.
+
+    That number is a time in epoch milliseconds if the input is ``timed``, and otherwise ``seq``.
+    """
 
     rows: DataFrame
     order: Column
     folder: Location
+    timed: bool
 
     def released(self) -> DataFrame:
         """The stream that the job reads."""
@@ -69,6 +73,12 @@ class PacedInput:
                 places = (self.folder / f"{stage}/{batch}/{name}" for stage in ("held", "released"))
                 yield int(name.partition("=")[2]), *places
 
+    def release_until(self, number: int) -> None:
+        """Release every slice that starts at or before ``number``."""
+        for start, held, released in self.held():
+            if start <= number:
+                held.move_to(released)
+
     def _writer(self, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         def write_once(rows: DataFrame, number: int) -> None:
             places = (self.folder / f"{stage}/batch={number}" for stage in ("held", "released"))
@@ -109,17 +119,23 @@ class FedQuery(StreamingQuery):
         super().stop()
 
 
-def release_in_order(inputs: Iterable[PacedInput]) -> Iterator[int]:
-    """Release the held slices, about one per input at a time, and yield where each step starts.
+def release_in_order(inputs: Iterable[PacedInput]) -> Iterator[int | None]:
+    """Release the held slices in steps of at most one per input, and yield before each step.
 
-    No row of that step, or of any later one, lies before the yielded number.
+    No row of a later step lies before the yielded number. It is ``None`` before the last step,
+    which is empty if nothing is held.
     """
-    inputs = list(inputs)
-    slices = sorted((held for source in inputs for held in source.held()), key=lambda held: held[0])
-    for step in batched(slices, len(inputs)):
-        for _, held, released in step:
+    slices = ((number, *held) for number, source in enumerate(inputs) for held in source.held())
+    steps, starts = [{}], []
+    for number, start, held, released in sorted(slices, key=lambda found: found[1]):
+        if number in steps[-1]:
+            steps.append({})
+            starts.append(start)
+        steps[-1][number] = held, released
+    for step, next_start in zip_longest(steps, starts):
+        yield next_start
+        for held, released in step.values():
             held.move_to(released)
-        yield step[0][0]
 
 
 def _slice_start(rows: DataFrame, order: Column, count: int) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from enum import Enum
@@ -47,9 +47,12 @@ _MOUNTED_CHECKPOINT = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
-# Where slice follows slice, each one's batch also lets go of old state. Spark's empty batches in
-# between would only scan all state and plan the output once more.
-_BACK_TO_BACK = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# Where slice follows slice, each one's batch also lets go of its state. That needs lateness to be
+# judged by the watermark of the batch before, and makes Spark's empty batches useless.
+_BACK_TO_BACK = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 # A query copies the session's settings as it starts, so jobs start one at a time.
 _starting = threading.Lock()
@@ -127,7 +130,7 @@ class Run:
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """A job's only input, for which ``seq`` and not time decides what is to come first."""
-        return self._paced(rows, F.col("seq"), "rows")
+        return self._paced(rows, F.col("seq"), "rows", timed=False)
 
     def expiring(
         self, rows: DataFrame, time: str, lateness: timedelta, together: Column | None = None
@@ -213,53 +216,68 @@ class Run:
             raise ValueError(f"the input of the job at {self.checkpoint} was declared complete")
 
         writer_id = self.pinned(spark, "writer-id", uuid4().hex[:12])
+        inputs = list(self._paced_inputs.values())
+        self._paced_inputs.clear()
+        clocked = self.mode is Mode.FINAL and any(source.timed for source in inputs)
+        steps = _release_behind_clock(spark, self.checkpoint, inputs) if clocked else iter(())
 
         def handle(batch: DataFrame, number: int) -> None:
             # Spark turns adaptive execution off for stateful streams; what follows is batch work.
             with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 write(batch, Batch(number, f"{number:09d}-by-{writer_id}"))
+            # The job looks for no input until this returns, so its next batch gets a whole step.
+            next(steps, None)
 
         # A process's first ``foreachBatch`` sets up the way back to Python, and is not thread-safe.
         with _starting:
             stream = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
         stream.option("checkpointLocation", self.checkpoint)
-        inputs = list(self._paced_inputs.values())
-        self._paced_inputs.clear()
+        self._cut(spark, inputs)
+        if clocked:
+            next(steps)
+            return self._finish(spark, stream)
         if inputs:
             return self._start_paced(spark, stream, inputs)
         if self.mode is Mode.FINAL:
             end_input(spark, self.checkpoint)
         return self._launch(spark, stream, self.trigger if self.mode is Mode.LIVE else None)
 
-    def _start_paced(
-        self, spark: SparkSession, stream: DataStreamWriter, inputs: list[PacedInput]
-    ) -> StreamingQuery:
-        """Work off the backlog before returning, and then stop or go on live."""
+    def _cut(self, spark: SparkSession, inputs: list[PacedInput]) -> None:
+        """Hold the backlog back in slices, except those that the job's clock has reached."""
 
         def cut(source: PacedInput) -> None:
             self._launch(spark, source.slicer(self.batch_limit), every=None).awaitTermination()
+            if source.timed and (ticks := _ticks_told(spark, self.checkpoint)):
+                source.release_until(max(ticks))
 
         concurrently(spark, *(partial(cut, source) for source in inputs))
+
+    def _finish(self, spark: SparkSession, stream: DataStreamWriter) -> StreamingQuery:
+        """Run a job in which each batch releases the next one's input, until none is left."""
+        job = self._launch(spark, stream, timedelta(0), back_to_back=True)
+        try:
+            job.processAllAvailable()
+        finally:
+            job.stop()
+        return job
+
+    def _start_paced(
+        self, spark: SparkSession, stream: DataStreamWriter, inputs: list[PacedInput]
+    ) -> StreamingQuery:
+        """Work off the backlog before returning, and then stop or go on live."""
         every = self.trigger if self.mode is Mode.LIVE else timedelta(0)
         job = self._launch(spark, stream, every, back_to_back=self.mode is Mode.FINAL)
         try:
-            for start in release_in_order(inputs):
-                if self.mode is Mode.FINAL:
-                    _tick(spark, self.checkpoint, start - 1)
+            for _ in release_in_order(inputs):
                 job.processAllAvailable()
+            job.processAllAvailable()
             if self.mode is Mode.LIVE:
                 feeders = [
                     self._launch(spark, source.forwarder(), self.trigger) for source in inputs
                 ]
                 return FedQuery(job, feeders)
-            job.processAllAvailable()
             if self.mode is Mode.FINAL:
                 end_input(spark, self.checkpoint)
-                job.processAllAvailable()
-                # A watermark takes effect one batch later, and only new input starts a batch here.
-                again = Location(spark, f"{self.checkpoint}/{_CLOCK}/{_END_TICK}-{uuid4().hex}")
-                again.publish_text(str(_END_OF_TIME_MS))
-                job.processAllAvailable()
         except BaseException:
             job.stop()
             raise
@@ -286,11 +304,11 @@ class Run:
         """The inputs of the job that is being declared, until it starts."""
         return {}
 
-    def _paced(self, rows: DataFrame, order: Column, name: str) -> DataFrame:
+    def _paced(self, rows: DataFrame, order: Column, name: str, timed: bool = True) -> DataFrame:
         if not self._layout(rows.sparkSession)["paced"]:
             return rows
         folder = Location(rows.sparkSession, f"{self.checkpoint}/inputs/{name}")
-        self._paced_inputs[name] = PacedInput(rows, order, folder)
+        self._paced_inputs[name] = PacedInput(rows, order, folder, timed)
         return self._paced_inputs[name].released()
 
     def _layout(self, spark: SparkSession) -> dict[str, bool]:
@@ -338,8 +356,31 @@ def end_input(spark: SparkSession, checkpoint: str) -> None:
     Location(spark, f"{checkpoint}/{_CLOCK}/{_END_TICK}").publish_text(str(_END_OF_TIME_MS))
 
 
-def _tick(spark: SparkSession, checkpoint: str, ms: int) -> None:
-    Location(spark, f"{checkpoint}/{_CLOCK}/{ms}").publish_text(str(ms))
+def _tick(spark: SparkSession, checkpoint: str, ms: int, name: str | None = None) -> None:
+    Location(spark, f"{checkpoint}/{_CLOCK}/{name or ms}").publish_text(str(ms))
+
+
+def _ticks_told(spark: SparkSession, checkpoint: str) -> list[int]:
+    clock = Location(spark, checkpoint) / _CLOCK
+    return [int((clock / name).read_text()) for name in clock.names() if name[0] not in "._"]
+
+
+def _release_behind_clock(
+    spark: SparkSession, checkpoint: str, inputs: list[PacedInput]
+) -> Iterator[None]:
+    """Release complete input a step per batch, and tell each step's end one batch before it.
+
+    A tick closes windows and frees state in the next batch, but makes rows late only in the one
+    after. So a step is settled in its own batch, and a join stores only those rows of its right
+    side that a later step can match. Every tick has a new name, so that it starts a batch.
+    """
+    for next_start in release_in_order(inputs):
+        if next_start is None:
+            end_input(spark, checkpoint)
+        reached = _END_OF_TIME_MS if next_start is None else next_start - 1
+        _tick(spark, checkpoint, reached, uuid4().hex)
+        yield
+    _tick(spark, checkpoint, _END_OF_TIME_MS, uuid4().hex)
 
 
 def _timed_by(readings: DataFrame, time: str) -> DataFrame:
