@@ -2,16 +2,18 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_shop
-from tests.support import START_MS, assert_rows, fact, page
+from tests.stated import SQL_OF
+from tests.support import START_MS, assert_matches_sql, assert_rows, fact, page
 from tillflow import schemas
 from tillflow.operators.skew import NO_SPREAD
-from tillflow.plans import traffic
+from tillflow.plans import traffic, warehouse
 from tillflow.plans.replay import Replay
 from tillflow.session import overridden
 from tillflow.sources.day_table import DayTable
@@ -208,3 +210,33 @@ def test_a_sliced_join_resumes_while_its_clock_is_a_slice_ahead(
     sliced_join()
     joined = read_topic(spark, f"{tmp_path}/wide", schemas.ORDER_WIDE)
     assert_rows(joined.select("detail_id", "order_id"), [(n, n // 5) for n in range(150)])
+
+
+def test_the_product_chain_slices_raw_feeds_in_one_copy_and_side_by_side(
+    spark, odd_dir, monkeypatch
+):
+    at_once, spool, split, join = Replay.run, pacing.spooled, logs.split_logs, orders.widen_orders
+    spooled_columns, joining = [], Event()
+
+    def in_slices(replay, name="job"):
+        return replace(at_once(replay, name), batch_limit=1, state_partitions=1)
+
+    def note_and_spool(rows):
+        spooled_columns.append(rows.columns)
+        return spool(rows)
+
+    def split_beside_the_join(*arguments, **options):
+        assert joining.wait(300)
+        return split(*arguments, **options)
+
+    def tell_and_join(*arguments, **options):
+        joining.set()
+        return join(*arguments, **options)
+
+    monkeypatch.setattr(Replay, "run", in_slices)
+    monkeypatch.setattr(pacing, "spooled", note_and_spool)
+    monkeypatch.setattr(logs, "split_logs", split_beside_the_join)
+    monkeypatch.setattr(orders, "widen_orders", tell_and_join)
+    daily = warehouse.product_end_to_end(spark, odd_dir)
+    assert_matches_sql(daily, SQL_OF[warehouse.product_end_to_end], odd_dir)
+    assert spooled_columns.count(["seq"]) == 3

@@ -49,10 +49,9 @@ def route_changes_as_of(changes: DataFrame, rule_changes: DataFrame) -> DataFram
 
 def prune_columns(routed: DataFrame) -> DataFrame:
     """Cut each routed image to the fields that its rule lists, exactly as they are spelt there."""
-    listed = F.split("sink_columns", ",")
-    kept = F.map_filter("data", lambda field, _: F.array_contains("_listed", field))
+    kept = F.map_filter("data", lambda field, _: F.find_in_set(field, F.col("sink_columns")) > 0)
     data = F.when(F.col("route") == "unrouted", F.col("data")).otherwise(kept)
-    return routed.withColumn("_listed", listed).withColumn("data", data).drop("_listed")
+    return routed.withColumn("data", data)
 
 
 def split_routes(routed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

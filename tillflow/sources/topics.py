@@ -82,7 +82,12 @@ def read_topic(
     """
     if not holds_messages(address):
         return _read_files(spark, address, schema, intake)
-    messages = read_messages(spark, address, intake).withColumnRenamed("seq", "_message_seq")
+    return decode_messages(read_messages(spark, address, intake), schema, trusted)
+
+
+def decode_messages(messages: DataFrame, schema: StructType, trusted: bool = False) -> DataFrame:
+    """What ``read_messages`` gave, as the rows that ``read_topic`` gives."""
+    messages = messages.withColumnRenamed("seq", "_message_seq")
     rows = json_fields(messages, "value", omit(schema, "received_at"), trusted)
     if "seq" in schema.names:
         rows = rows.withColumn("seq", F.coalesce("seq", "_message_seq"))

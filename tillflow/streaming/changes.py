@@ -33,6 +33,7 @@ from tillflow.sources.dimension_store import ROW_KEY, DimensionStore
 from tillflow.sources.keyed_table import KeyedTable
 from tillflow.sources.topics import (
     create_topics,
+    decode_messages,
     holds_messages,
     read_messages,
     read_topic,
@@ -117,7 +118,7 @@ def route_change_stream(
     if uncaptured:
         envelopes = normalize_changes(read_changes(_read_feed(spark, changes, run)))
     else:
-        envelopes = run.in_order(run.read(spark, changes, schemas.CHANGE_ENVELOPE, trusted=True))
+        envelopes = _read_envelopes(spark, changes, run)
     dimensions = DimensionStore(spark, store).create()
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -251,3 +252,11 @@ def _read_feed(spark: SparkSession, feed: str, run: Run) -> DataFrame:
     if holds_messages(feed):
         return from_debezium(run.in_order(read_messages(spark, feed, run.intake)))
     return run.intake.dealt_out(run.in_order(run.read(spark, feed, schemas.CAPTURED_CHANGE)))
+
+
+def _read_envelopes(spark: SparkSession, topic: str, run: Run) -> DataFrame:
+    """A topic of envelopes. Messages are put in order undecoded, as maps are slow to copy."""
+    if not holds_messages(topic):
+        return run.in_order(run.read(spark, topic, schemas.CHANGE_ENVELOPE))
+    messages = run.in_order(read_messages(spark, topic, run.intake))
+    return decode_messages(messages, schemas.CHANGE_ENVELOPE, trusted=True)

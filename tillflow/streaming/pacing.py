@@ -48,10 +48,12 @@ class PacedInput:
         """A query that holds new rows back, in slices of about ``files`` files' worth."""
 
         def hold(rows: DataFrame, number: int) -> None:
-            with spooled(rows) as arrived:
+            # Timed rows have been decoded, whereas raw ones are cheaper to scan again than to copy.
+            with spooled(rows if self.timed else rows.select(self.order)) as arrived:
                 worth = max(len(arrived.inputFiles()), arrived.count() / _MOST_ROWS_PER_FILE)
                 count = math.ceil(worth / files) if files else 1
-                sliced = arrived.withColumn(_SLICE, _slice_start(arrived, self.order, count))
+                whole = arrived if self.timed else rows
+                sliced = whole.withColumn(_SLICE, _slice_start(arrived, self.order, count))
                 with staged(sliced, self.folder, _SLICE, transient=True) as stage:
                     stage.move_to(self.folder / f"held/batch={number}")
 

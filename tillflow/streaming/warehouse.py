@@ -19,6 +19,7 @@ from tillflow.codes import ACTION_TOPICS
 from tillflow.operators.changes import Startup
 from tillflow.operators.orders import LINE_BOUNDS
 from tillflow.operators.skew import NO_SPREAD, Spread
+from tillflow.session import concurrently
 from tillflow.sources.dimensions import DimensionSource
 from tillflow.sources.topics import KAFKA, create_topics, read_topic, topic_address
 from tillflow.streaming import changes, logs, orders, summaries
@@ -97,9 +98,23 @@ def product_chain(
 ) -> Jobs:
     """Run the jobs from raw log lines and the change feed to the summary ``product_stats``."""
     create_topics(spark, *map(warehouse.json_topic, _TRADE_FACTS))
-    capture, *wide_rows = _wide_rows(feed, rules, warehouse)
-    layers = [{**_split(raw_log, warehouse), **capture}, *wide_rows, _products(warehouse)]
-    return _start(spark, layers, run)
+    started = Jobs()
+
+    def start(*layers: Layer) -> None:
+        started.update(_start(spark, layers, run))
+
+    try:
+        # The feeds meet only in the summary, so the log uses the cores that trade jobs leave idle.
+        concurrently(
+            spark,
+            partial(start, _split(raw_log, warehouse)),
+            partial(start, *_wide_rows(feed, rules, warehouse)),
+        )
+        start(_products(warehouse))
+    except BaseException:
+        started.stop()
+        raise
+    return started
 
 
 def whole_warehouse(
