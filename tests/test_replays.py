@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_shop
 from tests.stated import SQL_OF
-from tests.support import START_MS, assert_matches_sql, assert_rows, fact, page
+from tests.support import START_MS, assert_matches_sql, assert_rows, fact, log_line, page, plan_of
 from tillflow import schemas
 from tillflow.operators.skew import NO_SPREAD
 from tillflow.plans import traffic, warehouse
@@ -240,3 +240,22 @@ def test_the_product_chain_slices_raw_feeds_in_one_copy_and_side_by_side(
     daily = warehouse.product_end_to_end(spark, odd_dir)
     assert_matches_sql(daily, SQL_OF[warehouse.product_end_to_end], odd_dir)
     assert spooled_columns.count(["seq"]) == 3
+
+
+def test_a_large_batch_of_lines_is_not_shuffled_to_meet_few_verdicts(spark, tmp_path, monkeypatch):
+    lines = [{"seq": n, "line": log_line(f"device {n % 3}", "1")} for n in range(10_000)]
+    odd_shop.write_tables({"log_lines": lines}, tmp_path)
+    replay, plans = Replay(spark, str(tmp_path)), []
+    topics = [replay.path(name) for name in ("starts", "pages", "displays", "dirty")]
+
+    def explain_and_write(rows, *arguments):
+        plans.append(plan_of(rows))
+        write_topic(rows, *arguments)
+
+    monkeypatch.setattr(logs, "write_topic", explain_and_write)
+    monkeypatch.setattr(logs, "concurrently", lambda _, *writes: [write() for write in writes])
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        logs.split_logs(spark, replay.source("log_lines"), *topics, replay.run()).awaitTermination()
+    flags = read_topic(spark, topics[1], schemas.PAGE_VIEW).select("seq", "common.is_new")
+    assert_rows(flags, [(n, "1" if n < 3 else "0") for n in range(10_000)])
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [False, True, True, True]

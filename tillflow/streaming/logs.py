@@ -62,9 +62,11 @@ def split_logs(
     honoured = first_arrivals(claims, ["mid"], ["seq"]).withColumn("honoured", F.lit(True))
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
+        # On their own the verdicts have a known size. Within a large batch they would look large,
+        # and each topic's records would be shuffled to meet them.
+        with cached(rows), spooled(rows.where("honoured").select("seq")) as verdicts:
             classified = rows.where(F.col("honoured").isNull()).drop("honoured")
-            records = logs.repair_new_flag(logs.clean_records(classified), rows.where("honoured"))
+            records = logs.repair_new_flag(logs.clean_records(classified), verdicts)
             page_views = logs.page_logs(records)
             concurrently(
                 rows.sparkSession,
